@@ -1,0 +1,32 @@
+"""The few file operations that outputs need, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for a location."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file that must not exist yet."""
+    system, location = locate(spark, path)
+    system.create(location, False).close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that must not be taken yet."""
+    system, old = locate(spark, source)
+    _, new = locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")

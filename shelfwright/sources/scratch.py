@@ -1,0 +1,60 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import re
+import tempfile
+import uuid
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfwright.sources.files import locate
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"set {SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="shelfwright-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused location in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/shelfwright-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage with a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class ScratchTables:
+    """Parquet tables that last until the end of a `with` block.
+
+    Unlike a checkpoint, a written table has a true size, from which Spark decides whether it can
+    broadcast it. On leaving, only the new folder that this object made for itself is removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        system, location = locate(self._spark, self._folder)
+        system.delete(location, True)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
