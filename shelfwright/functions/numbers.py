@@ -37,6 +37,11 @@ def amount_sum(value: Column | str) -> Column:
     return amount(F.sum(value))
 
 
+def log_size(value: Column | str) -> Column:
+    """ln(1 + x), with nulls and negatives as 0: the scale on which models compare amounts."""
+    return F.log1p(F.greatest(or_zero(value), F.lit(0)))
+
+
 def parse_int(text: Column) -> Column:
     """A 32-bit integer written as ASCII digits with optional sign and outer spaces, else null."""
     return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("int"))

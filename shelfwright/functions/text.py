@@ -21,6 +21,15 @@ def trim_white_space(text: Column | str) -> Column:
     return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
+def split_outside_quotes(line: Column | str) -> Column:
+    """A line, which has no line feed, split at the commas after an even number of quotes."""
+
+    def mark(stretch: Column, quotes_before: Column) -> Column:
+        return F.when(quotes_before % 2 == 0, F.translate(stretch, ",", "\n")).otherwise(stretch)
+
+    return F.split(F.array_join(F.transform(F.split(line, '"'), mark), '"'), "\n")
+
+
 def word_set(text: Column | str) -> Column:
     """The distinct lower-cased runs of letters and decimal digits, sorted."""
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)

@@ -4,13 +4,17 @@
 hour off around a clock change. These expressions use intervals, which no zone affects.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The moment that jobs take as "now" when the caller names none.
 DEFAULT_AS_OF = datetime(2024, 7, 1)
+# Models learn from what came before this moment and score the rest, unless told otherwise.
+DEFAULT_TRAINING_END = datetime(2024, 6, 1)
+
+MILLISECOND, SECOND, HOUR = timedelta(milliseconds=1), timedelta(seconds=1), timedelta(hours=1)
 
 
 def moment(value: datetime) -> Column:
@@ -18,6 +22,18 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def day(value: date) -> Column:
+    """A date literal."""
+    return F.lit(value.isoformat()).cast("date")
+
+
+def parse_us_date(text: Column) -> Column:
+    """A real date written exactly as `MM/dd/yyyy`, else null."""
+    month, day, year = text.substr(1, 2), text.substr(4, 2), text.substr(7, 4)
+    well_formed = text.rlike(r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z")
+    return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
+
+
 def whole_units_between(start: Column, end: Column, unit: timedelta) -> Column:
     """How many units fit from start to end, rounded down; negative if the end comes first."""
     span = end - start
@@ -37,8 +53,7 @@ def slot_start(number: Column, width: timedelta) -> Column:
 
 def hour_start(time: Column) -> Column:
     """The beginning of the clock hour."""
-    hour = timedelta(hours=1)
-    return slot_start(slot_number(time, hour), hour)
+    return slot_start(slot_number(time, HOUR), HOUR)
 
 
 def week_start(time: Column | str) -> Column:

@@ -1,0 +1,49 @@
+"""Cutting tables by time. The bounds are literals, so Parquet scans skip what lies outside."""
+
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from itertools import pairwise
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfwright.functions.times import moment
+
+
+@dataclass(frozen=True)
+class Period:
+    """The stretch from the earliest to the latest of some times; both are None if there are none."""
+
+    first: datetime | None
+    last: datetime | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: Column | str) -> Self:
+        return cls(*rows.agg(F.min(time), F.max(time)).first())
+
+    def holds(self, time: str, before: timedelta = timedelta(), after: timedelta = timedelta()):
+        """Whether the time lies in the period, ends included, once it's widened as given."""
+        return self.overlaps(time, time, before, after)
+
+    def starts_before(self, time: str) -> Column:
+        """Whether the time is after the period's beginning."""
+        return F.lit(False) if self.first is None else F.col(time) > moment(self.first)
+
+    def overlaps(self, start: str, end: str, before: timedelta, after: timedelta) -> Column:
+        """Whether a row's own stretch touches the period, once it's widened as given."""
+        if self.first is None:
+            return F.lit(False)
+        earliest, latest = moment(self.first) - F.lit(before), moment(self.last) + F.lit(after)
+        return (F.col(end) >= earliest) & (F.col(start) <= latest)
+
+
+def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
+    """All the rows, oldest first, in a number of parts that cover equally long stretches."""
+    period = Period.of(rows, time)
+    if period.first is None or parts == 1:
+        return [rows]
+    step = (period.last - period.first) / parts
+    is_past = [F.col(time) > moment(period.first + step * number) for number in range(1, parts)]
+    bounds = pairwise([F.lit(True), *is_past, F.lit(False)])
+    return [rows.where(past_start & ~past_end) for past_start, past_end in bounds]

@@ -1,6 +1,5 @@
 """Sessions: runs of a key's activity without a pause as long as a given gap."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,28 +8,27 @@ from pyspark.sql import functions as F
 from shelfwright.functions.times import slot_number
 
 
-def merge_sessions(
-    spans: DataFrame, key: str, gap: timedelta, counters: Sequence[str]
-) -> DataFrame:
-    """Join up the spans (`first_at`, `last_at`) that lie less than `gap` apart; sum the counters.
+def merge_sessions(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
+    """Join up a key's spans that lie less than `gap` apart, and sum all their other columns.
 
     A span is a single event or a session found earlier. Spans that start in the same slot of one
     gap's width always belong together, so they are aggregated first. The window then sees at most
     one row per slot of the calendar, however busy a key is.
     """
+    counters = [column for column in spans.columns if column not in (key, start, end)]
     totals = [
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
+        F.min(start).alias(start),
+        F.max(end).alias(end),
         *[F.sum(counter).alias(counter) for counter in counters],
     ]
-    slots = spans.groupBy(key, slot_number(F.col("first_at"), gap).alias("slot")).agg(*totals)
-    in_order = Window.partitionBy(key).orderBy("slot")
-    active_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("first_at") >= active_until + F.lit(gap), F.lit(True))
+    slots = spans.groupBy(key, slot_number(F.col(start), gap).alias("_slot")).agg(*totals)
+    in_order = Window.partitionBy(key).orderBy("_slot")
+    active_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col(start) >= active_until + F.lit(gap), F.lit(True))
     return (
-        slots.withColumn("opens", opens)
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy(key, "session")
+        slots.withColumn("_opens", opens)
+        .withColumn("_session", F.count_if("_opens").over(in_order))
+        .groupBy(key, "_session")
         .agg(*totals)
-        .drop("session")
+        .drop("_session")
     )

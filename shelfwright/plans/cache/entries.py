@@ -1,6 +1,7 @@
 """What the cache holds: each sku's latest write, until it expires."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +41,8 @@ class CacheTable:
 
     def apply(self, writes: DataFrame, batch: str) -> None:
         """Store each sku's latest write, unless its entry already comes from a later one."""
-        recency = ["cached_at", "message_id"]
-        newest = last_by(self._as_entries(writes), ["sku"], recency)
-        stored = self.entries.read_existing()
-        if stored is not None:
-            contested = stored.join(writes.select("sku").distinct(), "sku", "left_semi")
-            held = contested.select("sku", F.struct(*recency).alias("held"))
-            is_later = F.col("held").isNull() | (F.struct(*recency) > F.col("held"))
-            newest = newest.join(held, "sku", "left").where(is_later).drop("held")
-        self.entries.upsert(newest, batch)
+        keep_latest = partial(last_by, keys=["sku"], order=["cached_at", "message_id"])
+        self.entries.merge(self._as_entries(writes), keep_latest, batch)
 
     def catch_up(self, deliveries: DataFrame, as_of: datetime) -> None:
         """Apply the deliveries that are still live at a moment, once per moment."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import following, in_slices, preceding, row_number, running
-from shelfwright.plans.cache.messages import cache_writes
+from shelfwright.plans.cache.messages import DELIVERY_KEY, cache_writes
 from shelfwright.plans.catalog.products import PRODUCT_FIELDS
 from shelfwright.sources.scratch import ScratchTables, checkpoint, new_folder
 from shelfwright.sources.shop import Shop
@@ -48,8 +48,7 @@ class ProductHistory:
         """
         seen = self._sightings.read_existing()
         if seen is not None:
-            delivery = ["message_id", "delivered_at"]
-            deliveries = lookup(deliveries, seen.select(*delivery), delivery, "left_anti")
+            deliveries = lookup(deliveries, seen.select(DELIVERY_KEY), DELIVERY_KEY, "left_anti")
         with ScratchTables(self.spark) as scratch:
             sightings = cache_writes(deliveries).select("sku", *_SIGHTING_ORDER, *PRODUCT_FIELDS)
             affected = new = scratch.write(sightings.distinct())

@@ -22,6 +22,9 @@ MEMBERS = {
 }
 _OPTIONAL_TEXT = ("Name", "Description", "Upc")
 
+# Rows that agree in these columns are copies of one delivery.
+DELIVERY_KEY = ["message_id", "delivered_at"]
+
 
 def product_payload() -> Column:
     """The row's product as JSON."""
@@ -76,7 +79,7 @@ def valid(decoded: DataFrame) -> DataFrame:
 def invalid(decoded: DataFrame) -> DataFrame:
     """The decoded deliveries to quarantine, with their bodies; copies count once."""
     faulty = decoded.where(F.col("reason").isNotNull())
-    return faulty.select("message_id", "delivered_at", "reason", "body").distinct()
+    return faulty.select(*DELIVERY_KEY, "reason", "body").distinct()
 
 
 def cache_writes(deliveries: DataFrame) -> DataFrame:

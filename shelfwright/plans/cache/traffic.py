@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.numbers import or_zero
 from shelfwright.functions.sketches import distinct_sketch, merged_estimate
-from shelfwright.functions.times import slot_number, slot_start
+from shelfwright.functions.times import HOUR, slot_number, slot_start
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.similarity import one_edit_neighbours
 from shelfwright.plans.cache.entries import CACHE_LIFETIME
@@ -17,8 +17,6 @@ from shelfwright.plans.catalog.products import catalog_skus
 from shelfwright.sources.scratch import checkpoint
 from shelfwright.sources.shop import Shop
 
-HOUR = timedelta(hours=1)
-
 
 def keyed_requests(api_calls: DataFrame) -> DataFrame:
     """The product requests that name a sku."""

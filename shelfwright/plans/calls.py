@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 ORDER_ROUTE, PRODUCT_ROUTE, TICKET_ROUTE = "orders", "products", "picktickets"
 
+# Of several answers, the greatest in this order is the latest.
+ANSWER_ORDER = ("called_at", "call_id")
+
 
 def order_requests(api_calls: DataFrame) -> DataFrame:
     """One row of `call_id` and `order_number` per order lookup."""
@@ -12,10 +15,15 @@ def order_requests(api_calls: DataFrame) -> DataFrame:
     return requests.select("call_id", F.col("call_key").alias("order_number")).distinct()
 
 
+def product_calls(api_calls: DataFrame) -> DataFrame:
+    """The `call_id`, `sku` and `called_at` of the product lookups, copies included."""
+    calls = api_calls.where(F.col("route") == PRODUCT_ROUTE)
+    return calls.select("call_id", F.col("call_key").alias("sku"), "called_at")
+
+
 def product_requests(api_calls: DataFrame) -> DataFrame:
-    """One row of `call_id`, `sku` and `called_at` per product lookup."""
-    requests = api_calls.where(F.col("route") == PRODUCT_ROUTE)
-    return requests.select("call_id", F.col("call_key").alias("sku"), "called_at").distinct()
+    """`product_calls` without the copies."""
+    return product_calls(api_calls).distinct()
 
 
 def warehouse_answers(api_calls: DataFrame) -> DataFrame:

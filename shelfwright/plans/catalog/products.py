@@ -41,6 +41,11 @@ def products(catalog: Catalog) -> DataFrame:
     return _describe(entity_per_sku(catalog.entities), catalog)
 
 
+def product_names(catalog: Catalog) -> DataFrame:
+    """Only the `sku` and `name` of `products`."""
+    return with_default_values(entity_per_sku(catalog.entities), catalog, ["name"]).drop("entity_id")
+
+
 def products_among(catalog: Catalog, skus: DataFrame, at_most: int) -> DataFrame:
     """`products` for a list of no more than `at_most` skus; a short list shuffles no catalog."""
     listed = catalog.entities.join(broadcast_if_short(skus, at_most), "sku", "left_semi")

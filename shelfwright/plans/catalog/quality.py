@@ -16,7 +16,7 @@ from shelfwright.plans.catalog.attributes import (
     PRODUCT_ENTITY_TYPE,
     with_default_values,
 )
-from shelfwright.plans.catalog.products import entity_per_sku
+from shelfwright.plans.catalog.products import entity_per_sku, product_names
 from shelfwright.sources.shop import Catalog, Shop
 
 UPC_DIGITS = 12
@@ -120,6 +120,4 @@ def product_near_duplicates(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.8
 ) -> DataFrame:
     """Pairs of skus with nearly the same name, which may be one product listed twice."""
-    catalog = Shop(spark, data_dir).catalog
-    named = with_default_values(entity_per_sku(catalog.entities), catalog, ["name"])
-    return near_duplicates(named, min_similarity)
+    return near_duplicates(product_names(Shop(spark, data_dir).catalog), min_similarity)

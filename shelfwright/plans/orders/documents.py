@@ -1,5 +1,6 @@
 """Order documents: header, addresses and product lines, with unreadable orders set aside."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -108,17 +109,15 @@ def address_label() -> Column:
     )
 
 
-def address_labels(addresses: DataFrame) -> DataFrame:
-    """Per `order_id`, the label of its first `billing` and first `shipping` address, or null."""
+def address_labels(addresses: DataFrame, types: Sequence[str] = (BILLING, SHIPPING)) -> DataFrame:
+    """Per `order_id`, one column for each type with the label of its first such address or null."""
 
     def first_label(address_type: str) -> Column:
         of_type = F.when(F.col("address_type") == address_type, F.col("entity_id"))
         return F.min_by(address_label(), of_type).alias(address_type)
 
-    typed = addresses.where(F.col("address_type").isin(BILLING, SHIPPING))
-    return typed.groupBy(F.col("parent_id").alias("order_id")).agg(
-        first_label(BILLING), first_label(SHIPPING)
-    )
+    typed = addresses.where(F.col("address_type").isin(*types))
+    return typed.groupBy(F.col("parent_id").alias("order_id")).agg(*map(first_label, types))
 
 
 def rejects(order_headers: DataFrame, items: DataFrame, entities: DataFrame) -> DataFrame:
@@ -140,10 +139,11 @@ def rejects(order_headers: DataFrame, items: DataFrame, entities: DataFrame) ->
     )
     header_has_null = F.greatest(*[F.col(field).isNull() for field in REQUIRED_HEADER_FIELDS])
     first_fault = F.when(header_has_null, fault("NULL_REQUIRED_FIELD")).otherwise(F.col("fault"))
+    reason = F.get(F.lit(REJECT_REASONS), first_fault)
     return (
         order_headers.withColumnRenamed("id", "order_id")
         .join(item_faults, "order_id", "left")
-        .select("order_id", "order_number", F.lit(REJECT_REASONS)[first_fault].alias("reason"))
+        .select("order_id", "order_number", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

@@ -61,9 +61,7 @@ class DocumentStore:
                 self._not_yet_stored(present, since).withColumn("merge_action", action),
                 delete=ids.join(present, "id", "left_anti"),
             )
-            self.rejects.upsert(
-                rejected, delete=ids.toDF("order_id").join(rejected, "order_id", "left_anti")
-            )
+            self.rejects.upsert(rejected, delete=ids.toDF("order_id"))
             reached = F.coalesce(F.max("time"), moment(since))
             self._progress.replace(changes.agg(reached.alias("time")))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfwright.operators.groups import first_by
 from shelfwright.operators.joins import lookup
 
-CANCELED = "canceled"
-OPEN_STATES = ("new", "processing", "holded")
+CANCELED, PROCESSING = "canceled", "processing"
+OPEN_STATES = ("new", PROCESSING, "holded")
 FULFILLED_STATES = ("complete", "closed")
 FINISHED_STATES = (*FULFILLED_STATES, CANCELED)
 

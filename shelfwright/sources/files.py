@@ -9,6 +9,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The location with its scheme, as Spark resolves it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, location = locate(spark, folder)
@@ -17,6 +23,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     system, location = locate(spark, path)

@@ -36,11 +36,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder, and read them from there.
+
+    Unlike a checkpoint, a table is read by column and has a true size, from which Spark decides
+    whether it can be broadcast.
+    """
+    return _write(rows, new_folder(rows.sparkSession))
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class ScratchTables:
     """Parquet tables that last until the end of a `with` block.
 
-    Unlike a checkpoint, a written table has a true size, from which Spark decides whether it can
-    broadcast it. On leaving, only the new folder that this object made for itself is removed.
+    On leaving, only the new folder that this object made for itself is removed.
     """
 
     def __init__(self, spark: SparkSession):
@@ -55,6 +68,4 @@ class ScratchTables:
         system.delete(location, True)
 
     def write(self, rows: DataFrame) -> DataFrame:
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return _write(rows, f"{self._folder}/{uuid.uuid4().hex}")

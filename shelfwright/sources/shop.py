@@ -1,6 +1,7 @@
 """The input tables, read from a folder of Parquet against their declared schemas."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,13 @@ from shelfwright.sources import schemas
 from shelfwright.sources.schemas import TableSchema
 
 
+class TableSource(Protocol):
+    """Somewhere that the shop's tables can be copied from."""
+
+    def read_as_is(self, schema: TableSchema) -> DataFrame:
+        """The table with the columns and types it really has, to check against the declared ones."""
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The three tables of the entity-attribute-value product catalog."""
@@ -51,10 +59,12 @@ class Shop:
     def read(self, schema: TableSchema) -> DataFrame:
         return self.spark.read.schema(schema.ddl).parquet(self.path(schema))
 
-    def stream(self, schema: TableSchema, files_per_batch: int | None = None) -> DataFrame:
+    def read_as_is(self, schema: TableSchema) -> DataFrame:
+        return self.spark.read.parquet(self.path(schema), mergeSchema=True)
+
+    def stream(self, schema: TableSchema, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, however old a file is when it turns up."""
-        reader = self.spark.readStream.schema(schema.ddl).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(schema.ddl)
+        reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
         # A stream accepts a single file only through a pattern, hence the braces.
         return reader.parquet(f"{self.data_dir}/{{{schema.name}.parquet}}")

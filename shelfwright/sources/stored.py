@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.operators.groups import last_by
+from shelfwright.operators.periods import Period
 from shelfwright.sources import files
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
-UPSERTS_PER_COMPACTION = 16
+UPSERTS_PER_SIZE_CHECK = 8
 
 
 @dataclass(frozen=True)
@@ -90,15 +91,16 @@ class StoredTable(Output):
         """Make the rows the table's whole content, and return them as stored."""
         return self._scan([self._write(FULL, rows, batch)])
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Add the rows, and return them as stored."""
         if self.key:
             raise ValueError(f"{self.path} has a key, so rows are added with upsert")
-        self._write(APPEND, rows, batch)
+        return self._scan([self._write(APPEND, rows, batch)])
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, delete: DataFrame | None = None
     ) -> None:
-        """Insert or replace the rows by key, and drop the other keys given in `delete`.
+        """Drop the keys given in `delete`, then insert or replace the rows by key, in one step.
 
         Only the changes are written. Readers merge them in until a compaction folds them away.
         """
@@ -108,14 +110,33 @@ class StoredTable(Output):
         if not commits:
             self._write(FULL, rows, batch)
             return
-        changes = rows.withColumn("_deleted", F.lit(False))
+        changes = rows.withColumn("_present", F.lit(True))
         if delete is not None:
-            deleted = delete.select(*self.key, F.lit(True).alias("_deleted"))
+            deleted = delete.select(*self.key, F.lit(False).alias("_present"))
             changes = changes.unionByName(deleted, allowMissingColumns=True)
         self._write(UPSERT, changes.withColumn("_commit", F.lit(len(commits))), batch)
-        if len(_in_force(commits)) >= UPSERTS_PER_COMPACTION:
+        if self._is_worth_compacting():
             self.compact()
 
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch: str | None = None,
+        time: str | None = None,
+    ) -> None:
+        """Upsert what `combine` makes of the rows together with the stored rows of their keys.
+
+        If `time` names a time in the key, only that stretch of the stored table is read.
+        """
+        held = self.read_existing()
+        if held is not None:
+            if time:
+                held = held.where(Period.of(rows, time).holds(time))
+            touched = held.join(rows.select(*self.key).distinct(), self.key, "left_semi")
+            rows = rows.unionByName(touched)
+        self.upsert(combine(rows), batch)
+
     def compact(self) -> None:
         """Rewrite the table as one version with the same content."""
         self.replace(self.read())
@@ -138,9 +159,17 @@ class StoredTable(Output):
         if not self.key:
             raise ValueError(f"{self.path} holds upserts, so it must be opened with its key")
         changes = self._scan(upserts)
-        latest = last_by(changes, self.key, ["_commit"]) if len(upserts) > 1 else changes
+        latest = last_by(changes, self.key, ["_commit", "_present"]) if upserts[1:] else changes
         untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
-        return untouched.union(latest.where(~F.col("_deleted")).select(rows.columns))
+        return untouched.union(latest.where("_present").select(rows.columns))
+
+    def _is_worth_compacting(self) -> bool:
+        """Whether merging the changes in at each batch has by now cost about as much as a rewrite."""
+        base, *changes = _in_force(self.commits())
+        if not changes or len(changes) % UPSERTS_PER_SIZE_CHECK:
+            return False
+        changed_bytes = sum(files.size(self.spark, change.path) for change in changes)
+        return changed_bytes * len(changes) >= files.size(self.spark, base.path)
 
     def _write(self, kind: str, rows: DataFrame, batch: str | None) -> str:
         path = self._commit(kind, rows.write.parquet, batch)

@@ -1,0 +1,17 @@
+"""Running independent writes at the same time."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit the steps' Spark jobs side by side, so that the last tasks of one idle no executors.
+
+    Returns their results in order. All steps have ended by the time one's error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
