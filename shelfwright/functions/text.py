@@ -11,6 +11,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def null_if_empty(text: Column) -> Column:
+    """The text, or null for empty text."""
+    return F.nullif(text, F.lit(""))
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the pattern covers the whole text; `$` would let a final line feed through."""
     return text.rlike(rf"\A(?:{pattern})\z")

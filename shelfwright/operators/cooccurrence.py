@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.groups import top_per_group
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.partitions import spread
 from shelfwright.sources.scratch import checkpoint
 
 TILE_SIZE = 512
@@ -55,11 +56,8 @@ def _tiled_pairs(members: DataFrame, large: DataFrame, tile_size: int) -> DataFr
     visitors = tiles.where(F.col("tile") > 0).select(
         "basket", F.col("items").alias("visitors"), earlier_tiles.alias("tile")
     )
-    # A pair of tiles is small but yields many rows, so these partitions must not be coalesced.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     between_tiles = (
-        visitors.join(tiles, ["basket", "tile"])
-        .repartition(partitions, "basket", "tile", F.col("visitors")[0])
+        spread(visitors.join(tiles, ["basket", "tile"]), "basket", "tile", F.col("visitors")[0])
         .select("items", F.explode("visitors").alias("visitor"))
         .select("visitor", F.explode("items").alias("item"))
         .select(F.least("visitor", "item"), F.greatest("visitor", "item"))

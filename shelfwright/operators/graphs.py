@@ -10,16 +10,21 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 
 def cluster_by_shared_values(holdings: DataFrame) -> DataFrame:
-    """From rows of `node` and `value`, each node's `cluster`: the smallest node it is linked to.
+    """From rows of `node` and `value`, the `cluster` of each linked node: its smallest member.
 
     Nodes that hold the same value are linked, over any number of steps. Holders are never paired.
     Each value is represented by its smallest holder, and only representatives that meet in some
     node enter the graph.
     """
-    holdings = checkpoint(holdings)
-    representatives = holdings.groupBy("value").agg(F.min("node").alias("representative"))
-    links = lookup(holdings, representatives, "value", "inner").drop("value")
-    links = checkpoint(links.distinct())
+    with ScratchTables(holdings.sparkSession) as scratch:
+        holdings = scratch.write(holdings)
+        representatives = (
+            holdings.groupBy("value")
+            .agg(F.min("node").alias("representative"), F.max("node").alias("last_holder"))
+            .where(F.col("representative") < F.col("last_holder"))
+        )
+        links = lookup(holdings, representatives, "value", "inner")
+        links = checkpoint(links.select("node", "representative").distinct())
     anchors = links.groupBy("node").agg(F.min("representative").alias("anchor"))
     edges = lookup(links, anchors, "node").select("representative", "anchor")
     components = connected_components(edges).withColumnRenamed("node", "anchor")
@@ -74,7 +79,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     doubles the distance covered. While some chain still has an end ahead, one of its nodes reaches
     it, so an iteration that finishes no node leaves only cycles.
     """
-    walking = links.select("node", F.col("parent").alias("end"), F.lit(1).cast("long").alias("steps"))
+    walking = links.select("node", "parent", F.lit(1).cast("long")).toDF("node", "end", "steps")
     with ScratchTables(links.sparkSession) as scratch:
         walks = scratch.write(walking.withColumn("arrived", F.lit(False)))
         under_way = walks.count()

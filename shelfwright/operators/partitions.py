@@ -1,0 +1,11 @@
+"""Keeping work spread out where Spark would judge it by its bytes."""
+
+from pyspark.sql import Column, DataFrame
+
+
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Shuffle rows that are small but stand for much work into partitions that stay apart.
+
+    Adaptive execution merges small partitions, even if the next step multiplies every row.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -13,7 +13,7 @@ from shelfwright.functions.times import moment
 
 @dataclass(frozen=True)
 class Period:
-    """The stretch from the earliest to the latest of some times; both are None if there are none."""
+    """The stretch from the earliest to the latest of some times; None to None without any."""
 
     first: datetime | None
     last: datetime | None

@@ -1,60 +1,19 @@
-"""Exact similarity joins that go through shared signatures instead of comparing all pairs."""
+"""An exact similarity join of word sets, through shared signatures instead of all pairs."""
 
+import json
+import math
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.partitions import spread
 from shelfwright.sources.scratch import checkpoint
 
-# Sets that may lose more words than this and still be similar have too many subsets to list.
-MAX_DROPPED_WORDS = 2
-
-_INSERTED, _DELETED = 0, -1
-
-
-def one_edit_neighbours(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """For each `text` one edit away from some `word`: the number of `neighbours`, the `smallest`.
-
-    Both inputs are distinct and no text is itself a word. An edit inserts, deletes or replaces one
-    code point. Words are counted per signature before the join, and a text meets each neighbour
-    under exactly one signature. Strings with no counterpart of a near length are never expanded.
-    """
-    text_signatures = _edit_signatures(_near_in_length(texts, words), _INSERTED, _DELETED)
-    word_signatures = _edit_signatures(_near_in_length(words, texts), _DELETED, _INSERTED)
-    per_signature = word_signatures.groupBy("edit", "rest").agg(
-        F.count("*").alias("neighbours"), F.min("word").alias("smallest")
-    )
-    return (
-        text_signatures.join(per_signature, ["edit", "rest"])
-        .groupBy("text")
-        .agg(F.sum("neighbours").alias("neighbours"), F.min("smallest").alias("smallest"))
-    )
-
-
-def _near_in_length(strings: DataFrame, others: DataFrame) -> DataFrame:
-    length = F.length(others.columns[0])
-    lengths = others.select(F.explode(F.array(length - 1, length, length + 1)).alias("length"))
-    measured = strings.withColumn("length", F.length(strings.columns[0]))
-    return lookup(measured, lengths.distinct(), "length", "left_semi").drop("length")
-
-
-def _edit_signatures(strings: DataFrame, as_whole: int, as_shortened: int) -> DataFrame:
-    """Each string as a whole, less each character by position, and less any one character."""
-    (name,) = strings.columns
-    string, place = F.col(name), F.col("place")
-    shortened = F.overlay(string, F.lit(""), place, 1)
-    starts_run = (place == 1) | (F.substring(string, place, 1) != F.substring(string, place - 1, 1))
-    edits = (
-        F.when(place == 0, F.array(F.lit(as_whole)))
-        .when(starts_run, F.array(place, F.lit(as_shortened)))
-        .otherwise(F.array(place))
-    )
-    places = strings.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(string))))
-    rest = F.when(place == 0, string).otherwise(shortened)
-    return places.select(name, rest.alias("rest"), F.explode(edits).alias("edit"))
+# A set is short if it has few enough words, and may lose few enough of them, to list its subsets.
+MAX_SHORT_WORDS, MAX_DROPPED_WORDS = 20, 2
 
 
 def similar_sets(rows: DataFrame, threshold: Fraction, tile_size: int = 512) -> DataFrame:
@@ -63,12 +22,15 @@ def similar_sets(rows: DataFrame, threshold: Fraction, tile_size: int = 512) ->
     `rows` holds a unique `id` and `words`, a sorted, non-empty array of distinct strings without
     spaces. Equal sets are compared once and expanded to their ids afterwards.
     """
-    members = checkpoint(rows.select("id", F.array_join("words", " ").alias("set")))
-    sets = checkpoint(members.groupBy("set").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
+    members = checkpoint(spread(rows.select("id", F.array_join("words", " ").alias("set")), "id"))
+    sets = members.groupBy("set").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    sets = checkpoint(spread(sets, "set"))
     words = sets.select(F.struct("set", "tiles").alias("entry"), F.split("set", " ").alias("words"))
-    longest_short = 0 if threshold == 1 else -(-(MAX_DROPPED_WORDS + 1) // (1 - threshold)) - 1
+    words = words.withColumn("size", F.size("words"))
     pairs = words.select(F.col("entry").alias("a"), F.col("entry").alias("b"))
     if threshold < 1:
+        too_long = math.ceil((MAX_DROPPED_WORDS + 1) / (1 - threshold))
+        longest_short = min(too_long - 1, MAX_SHORT_WORDS)
         pairs = pairs.union(_pairs_by_subsets(words, threshold, longest_short))
         pairs = pairs.union(_pairs_by_rare_words(words, threshold, longest_short))
     one, other = F.split("a.set", " "), F.split("b.set", " ")
@@ -79,30 +41,27 @@ def similar_sets(rows: DataFrame, threshold: Fraction, tile_size: int = 512) ->
 
 def _pairs_by_subsets(sets: DataFrame, threshold: Fraction, longest: int) -> DataFrame:
     """Pairs of short sets. They meet on their intersection, and every match is a similar pair."""
-    recipes = []
-    for size in range(1, longest + 1):
-        for partner in range(1, longest + 1):
-            needed = -(-threshold * (size + partner) // (1 + threshold))
-            if needed <= min(size, partner) and needed < max(size, partner):
-                for kept in combinations(range(size), needed):
-                    recipes.append((size, partner, list(kept)))
-    recipes = sets.sparkSession.createDataFrame(recipes, "size int, partner int, kept array<int>")
+    recipes = [[] for _ in range(longest + 1)]
+    for size, partner in product(range(1, longest + 1), repeat=2):
+        needed = math.ceil(threshold * (size + partner) / (1 + threshold))
+        if needed <= min(size, partner) and needed < max(size, partner):
+            for kept in combinations(range(size), needed):
+                recipes[size].append({"partner": partner, "kept": kept})
+    recipes_type = "array<array<struct<partner: int, kept: array<int>>>>"
+    by_size = F.from_json(F.lit(json.dumps(recipes)), recipes_type)
     subset = F.xxhash64(F.transform("kept", lambda place: F.col("words")[place]))
-    signatures = (
-        sets.withColumn("size", F.size("words"))
-        .join(F.broadcast(recipes), "size")
-        .select("entry", subset.alias("subset"), "size", "partner")
+    signatures = sets.select("*", F.inline(F.get(by_size, "size"))).select(
+        "entry", subset.alias("subset"), "size", "partner"
     )
     ones = signatures.toDF("a", "subset", "size_a", "size_b")
     others = signatures.toDF("b", "subset", "size_b", "size_a")
-    matches = ones.join(others, ["subset", "size_a", "size_b"])
+    matches = ones.join(others.hint("merge"), ["subset", "size_a", "size_b"])
     return matches.where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
 def _pairs_by_rare_words(sets: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
     """Candidate pairs with a long set: similar sets must share one of their rarest words."""
-    sized = sets.withColumn("size", F.size("words"))
-    in_reach = sized.where(F.col("size") >= float(threshold * (longest_short + 1)))
+    in_reach = sets.where(F.col("size") >= math.ceil(threshold * (longest_short + 1)))
     uses = in_reach.select("entry", "size", F.explode("words").alias("word"))
     rarity = uses.groupBy("word").agg(F.count("*").alias("uses"))
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
@@ -128,10 +87,8 @@ def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:
         pairs = pairs.select("*", f"{side}.set", numbers.alias("tile"))
         pairs = pairs.join(tiles.withColumnRenamed("ids", f"ids_{side}"), ["set", "tile"])
         pairs = pairs.drop("set", "tile")
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pairs.select("ids_a", "ids_b", "similarity")
-        .repartition(partitions, F.col("ids_a")[0], F.col("ids_b")[0])
+        spread(pairs, F.array_min("ids_a"), F.array_min("ids_b"))
         .select("ids_b", "similarity", F.explode("ids_a").alias("one"))
         .select("one", "similarity", F.explode("ids_b").alias("other"))
         .where((F.col("similarity") < 1) | (F.col("one") < F.col("other")))

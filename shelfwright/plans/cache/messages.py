@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions import json_text
+from shelfwright.functions.logic import all_of
 from shelfwright.functions.numbers import MONEY, or_zero
 from shelfwright.functions.reuse import once
 from shelfwright.functions.text import from_base64, is_base64, or_empty, to_base64
@@ -38,13 +39,12 @@ def product_message() -> Column:
 
 
 def parse_payloads(rows: DataFrame) -> DataFrame:
-    """Read each JSON `payload` into `sku` and the product fields; `reason` is null if it's valid."""
+    """Read each JSON `payload` into `sku` and the product fields, or a `reason` why not."""
     members = F.col("_members")
     sku = json_text.string_value(members["Sku"])
     price = json_text.number_value(members["Price"], MONEY)
-    well_typed = F.least(
-        members["Price"].isNull() | price.isNotNull(),
-        *[json_text.is_optional_string(members[member]) for member in _OPTIONAL_TEXT],
+    well_typed = (members["Price"].isNull() | price.isNotNull()) & all_of(
+        json_text.is_optional_string(members[member]) for member in _OPTIONAL_TEXT
     )
     reason = (
         F.when(members.isNull(), "BAD_JSON")

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.functions.logic import any_of
 from shelfwright.functions.text import names_where
 from shelfwright.functions.times import DEFAULT_AS_OF, moment
 from shelfwright.operators.joins import broadcast_if_short
@@ -64,7 +65,7 @@ def outdated_entries(cached: DataFrame, catalog_products: DataFrame) -> DataFram
     }
     return (
         entries.join(catalog_products, "sku", "left")
-        .where(~listed | F.greatest(*differences.values()))
+        .where(~listed | any_of(differences.values()))
         .select(
             "sku",
             F.when(listed, REPLACE).otherwise(EVICT).alias("action"),

@@ -1,7 +1,8 @@
 -- Each product request answered from the cache, else from the catalog.
 SELECT r.call_id, r.sku,
-    CASE WHEN w.sku IS NOT NULL THEN 'cache' WHEN p.sku IS NOT NULL THEN 'database' ELSE 'missing' END
-        AS source,
+    CASE
+        WHEN w.sku IS NOT NULL THEN 'cache' WHEN p.sku IS NOT NULL THEN 'database' ELSE 'missing'
+    END AS source,
     if(w.sku IS NULL, p.name, w.name) AS name,
     if(w.sku IS NULL, p.price, w.price) AS price,
     if(w.sku IS NULL, p.description, w.description) AS description,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfwright.functions.numbers import or_zero
 from shelfwright.functions.sketches import distinct_sketch, merged_estimate
 from shelfwright.functions.times import HOUR, slot_number, slot_start
+from shelfwright.operators.edits import one_edit_neighbours
 from shelfwright.operators.joins import lookup
-from shelfwright.operators.similarity import one_edit_neighbours
 from shelfwright.plans.cache.entries import CACHE_LIFETIME
 from shelfwright.plans.calls import product_requests
 from shelfwright.plans.catalog.products import catalog_skus

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.sources.schemas import BACKEND_TYPES
 from shelfwright.sources.shop import Catalog
 
 PRODUCT_ENTITY_TYPE = "catalog_product"
 DEFAULT_STORE = 0
-BACKEND_TYPES = ("varchar", "text", "decimal", "int")
 
 # The product attributes that every shop is expected to have, with their backend types.
 STANDARD_ATTRIBUTES = {

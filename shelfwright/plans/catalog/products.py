@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.functions.logic import any_of
 from shelfwright.functions.numbers import cents, or_zero
 from shelfwright.operators.joins import broadcast_if_short, lookup
 from shelfwright.plans.catalog.attributes import (
@@ -43,7 +44,8 @@ def products(catalog: Catalog) -> DataFrame:
 
 def product_names(catalog: Catalog) -> DataFrame:
     """Only the `sku` and `name` of `products`."""
-    return with_default_values(entity_per_sku(catalog.entities), catalog, ["name"]).drop("entity_id")
+    named = with_default_values(entity_per_sku(catalog.entities), catalog, ["name"])
+    return named.drop("entity_id")
 
 
 def products_among(catalog: Catalog, skus: DataFrame, at_most: int) -> DataFrame:
@@ -93,7 +95,7 @@ def products_per_store(catalog: Catalog, max_listed_stores: int = MAX_LISTED_STO
             F.coalesce("own_name", "name").alias("name"),
             cents(or_zero(F.coalesce("own_price", "price"))).alias("price"),
             F.coalesce("own_status", "status").alias("status"),
-            F.greatest(*[F.col(f"own_{c}").isNotNull() for c in codes]).alias("overridden"),
+            any_of(F.isnotnull(f"own_{code}") for code in codes).alias("overridden"),
         )
     )
 

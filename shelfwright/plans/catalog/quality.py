@@ -5,18 +5,19 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.functions.logic import any_of
 from shelfwright.functions.numbers import or_zero
 from shelfwright.functions.reuse import once
 from shelfwright.functions.text import matches_whole, word_set
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.similarity import similar_sets
 from shelfwright.plans.catalog.attributes import (
-    BACKEND_TYPES,
     DEFAULT_STORE,
     PRODUCT_ENTITY_TYPE,
     with_default_values,
 )
 from shelfwright.plans.catalog.products import entity_per_sku, product_names
+from shelfwright.sources.schemas import BACKEND_TYPES
 from shelfwright.sources.shop import Catalog, Shop
 
 UPC_DIGITS = 12
@@ -26,8 +27,8 @@ def attribute_quality(catalog: Catalog) -> DataFrame:
     """Per attribute, how many products have it and how many of its value rows are at fault."""
     backend = F.col("backend_type")
     has_value = {kind: F.col(f"value_{kind}").isNotNull() for kind in BACKEND_TYPES}
-    filled = F.greatest(*[test & (backend == kind) for kind, test in has_value.items()])
-    misplaced = F.greatest(*[test & (backend != kind) for kind, test in has_value.items()])
+    filled = any_of(test & (backend == kind) for kind, test in has_value.items())
+    misplaced = any_of(test & (backend != kind) for kind, test in has_value.items())
     types = catalog.attributes.select("attribute_id", "backend_type")
     slots = (
         lookup(catalog.values, types, "attribute_id")

@@ -7,7 +7,7 @@ SELECT sku, upc,
     CASE
         WHEN coalesce(upc, '') = '' THEN 'MISSING'
         WHEN NOT regexp_full_match(upc, '[0-9]{12}') THEN 'BAD_FORMAT'
-        WHEN list_sum(list_transform(range(1, 13), lambda n: upc[n]::INT * (1 + n % 2 * 2))) % 10 > 0
+        WHEN list_sum([upc[n]::INT * (1 + n % 2 * 2) FOR n IN range(1, 13)]) % 10 > 0
             THEN 'BAD_CHECK_DIGIT'
         WHEN uses > 1 THEN 'SHARED'
     END AS fault,

@@ -21,7 +21,7 @@ COMPENSATION = "compensation"
 
 
 def with_metadata(reservations: DataFrame) -> DataFrame:
-    """Add the `event_type` and `order_number` that an entry's metadata names, where it is legible."""
+    """Add the `event_type` and `order_number` from an entry's metadata, where it is legible."""
     members = json_text.object_members(F.col("metadata"), ["event_type", "object_increment_id"])
     return reservations.withColumn("_members", once(members)).select(
         *reservations.columns,

@@ -38,7 +38,7 @@ def stock_against_reservations(
 
 
 def publish_csv(report: DataFrame, output: Output) -> DataFrame:
-    """Make the report the output's current version, as UTF-8 CSV, and return what the files hold."""
+    """Make the report the output's current version, as UTF-8 CSV, and return what that holds."""
     quantities = {name: whole_with_commas(name) for name in ("quantity", "reserved_quantity")}
     cells = report.withColumns(quantities).toDF(*CSV_HEADER)
     path = output.publish(lambda folder: cells.write.csv(folder, header=True, encoding="UTF-8"))

@@ -2,5 +2,5 @@
 SELECT *,
     json_extract_string(details, '$.object_increment_id') AS order_number,
     json_extract_string(details, '$.event_type') AS event_type
-FROM (SELECT *, CASE WHEN json_valid(metadata) THEN metadata END AS details FROM inventory_reservation)
+FROM (SELECT *, if(json_valid(metadata), metadata, NULL) AS details FROM inventory_reservation)
 WHERE json_type(details, '$.object_increment_id') = 'VARCHAR'

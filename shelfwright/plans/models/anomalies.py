@@ -12,7 +12,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import in_slices, row_number, running
 from shelfwright.plans.models.checkout import with_checkout_facts
 from shelfwright.plans.orders.terms import buyer
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.sources.scratch import checkpoint, measured
 from shelfwright.sources.shop import Shop
 
 # A class that is 2 ** 5 times rarer than the usual one is named among an order's reasons.
@@ -21,8 +21,8 @@ NOTABLE_BITS = 5
 
 def size_class(value: Column | str) -> Column:
     """The power of two that a number reaches, as text like `64+`."""
-    size = F.when(F.isnotnull(value), or_zero(value).cast("double"))
-    reached = F.pow(F.lit(2), F.floor(F.log2(size) + 1e-9)).cast("decimal(38,0)")
+    size = F.call_function("double", value)
+    reached = F.pow(F.lit(2), F.floor(F.log2(size) + 1e-9)).try_cast("long")
     return (
         F.when(size < 0, "negative")
         .when(size == 0, "0")
@@ -68,9 +68,7 @@ def rank_by_surprise(traits: DataFrame) -> DataFrame:
     counts = classes.groupBy("trait", "class").agg(F.count("*").alias("orders"))
     usual = counts.groupBy("trait").agg(F.max("orders").alias("usual"))
     bits = F.log2(F.col("usual") / F.col("orders")).cast("decimal(6,4)")
-    surprises = checkpoint(
-        lookup(counts, usual, "trait").select("trait", "class", bits.alias("bits"))
-    )
+    surprises = measured(lookup(counts, usual, "trait").withColumn("bits", bits))
     reason = F.struct(-F.col("bits"), F.concat_ws(": ", "trait", "class").alias("text"))
     notable = F.collect_list(F.when(F.col("bits") >= NOTABLE_BITS, reason))
     scores = (
@@ -81,7 +79,8 @@ def rank_by_surprise(traits: DataFrame) -> DataFrame:
             F.sort_array(notable)["text"].alias("reasons"),
         )
     )
-    ranked = running(in_slices(scores, [], [F.desc("score"), "order_id"]), [], anomaly_rank=row_number())
+    highest_first = in_slices(scores, [], [F.desc("score"), "order_id"])
+    ranked = running(highest_first, [], anomaly_rank=row_number())
     return ranked.select("order_id", "score", "anomaly_rank", "reasons")
 
 

@@ -11,60 +11,79 @@ from pyspark.sql import functions as F
 from shelfwright.functions.text import word_set
 from shelfwright.functions.times import DEFAULT_TRAINING_END, moment
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.partitions import spread
 from shelfwright.plans.catalog.attributes import with_default_values
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.sources.scratch import checkpoint, measured
 from shelfwright.sources.shop import Catalog, Shop
 
-# How often every word is taken to occur in every category, on top of what was seen.
-SMOOTHING = 1.0
+# Every word is taken to have this many more uses, spread over the categories like all words are.
+SMOOTHING = 10
+# A word tells something if its chi-squared value is this many deviations above that of chance.
+SIGNIFICANCE = 3
 # Log-likelihoods are added as decimals: the sum, and so the choice, is then the same in any order.
 EXACT = "decimal(8,6)"
 
 
 def described_products(catalog: Catalog) -> DataFrame:
     """Each catalog entity with its `category` and the distinct `words` of its text, less markup."""
-    products = with_default_values(catalog.entities, catalog, ["category", "name", "short_description"])
+    codes = ["category", "name", "short_description"]
+    products = spread(with_default_values(catalog.entities, catalog, codes), "entity_id")
     text = F.regexp_replace(F.concat_ws(" ", "name", "short_description"), "<[^<>]*+>", " ")
     return products.select("entity_id", "updated_at", "category", word_set(text).alias("words"))
 
 
-def predict_categories(training: DataFrame, scored: DataFrame) -> DataFrame:
-    """Add the `predicted_category`; a product without any known word gets the commonest one."""
-    uses = checkpoint(
-        training.select("category", F.explode("words").alias("word"))
-        .groupBy("word", "category")
-        .agg(F.count("*").alias("uses"))
-    )
-    vocabulary = uses.agg(F.count_distinct("word")).scalar()
-    categories = checkpoint(
+def category_sizes(training: DataFrame) -> DataFrame:
+    """Each `category` with its `prior`, the log of its product count, and its `share` of words."""
+    all_words = training.agg(F.sum(F.size("words"))).scalar()
+    return (
         training.groupBy("category")
-        .agg(F.count("*").alias("products"), F.sum(F.size("words")).alias("words"))
-        .select("category", "products", F.ln(F.col("words") / SMOOTHING + vocabulary).alias("cost"))
+        .agg(F.ln(F.count("*")).alias("prior"), F.sum(F.size("words")).alias("words"))
+        .select("category", "prior", F.try_divide("words", all_words).alias("share"))
     )
-    gain = F.log1p(F.col("uses") / SMOOTHING).cast(EXACT)
-    words = scored.select("entity_id", F.explode("words").alias("word"))
-    known_words = (
-        lookup(words, uses.select("word").distinct(), "word", "left_semi")
-        .groupBy("entity_id")
-        .agg(F.count("*").alias("known_words"))
-    )
-    evidence = (
-        lookup(words, uses.withColumn("gain", gain), "word", "inner")
-        .groupBy("entity_id", "category")
-        .agg(F.sum("gain").alias("gain"))
-        .join(known_words, "entity_id")
-    )
-    likelihood = F.ln("products") + F.col("gain") - F.col("known_words") * F.col("cost")
+
+
+def telling_words(training: DataFrame, categories: DataFrame) -> DataFrame:
+    """The `gain` in log-likelihood that a `word` gives each `category` it was seen in.
+
+    Words that are spread evenly are left out. They only add noise, and being the commonest words,
+    they would meet every category for every product.
+    """
+    uses, share = F.col("uses"), F.col("share")
+    counts = _per_word(training).groupBy("category", "word").agg(F.count("*").alias("uses"))
+    counts = checkpoint(lookup(counts, categories, "category"))
+    chi_squared = F.sum(uses**2 / share) / F.sum(uses) - F.sum(uses)
+    freedom = F.count("*") - 1
+    critical = categories.agg(freedom + SIGNIFICANCE * F.sqrt(2 * freedom)).scalar()
+    telling = counts.groupBy("word").agg(chi_squared.alias("chi")).where(F.col("chi") > critical)
+    gain = F.log1p(uses / (SMOOTHING * share)).cast(EXACT)
+    kept = lookup(counts, telling, "word", "left_semi")
+    return kept.select("word", "category", "prior", gain.alias("gain"))
+
+
+def predict_categories(training: DataFrame, scored: DataFrame) -> DataFrame:
+    """Add the `predicted_category`; where the words say too little, it is the commonest one."""
+
+    def likeliest(score: Column) -> Column:
+        return F.max(F.struct(score.alias("score"), "category"))
+
+    categories = measured(category_sizes(training))
+    model = measured(telling_words(training, categories))
     best = (
-        lookup(evidence, categories, "category")
+        lookup(_per_word(scored).drop("category"), model, "word", "inner")
+        .groupBy("entity_id", "category", "prior")
+        .agg(F.sum("gain").alias("gain"))
         .groupBy("entity_id")
-        .agg(F.max(F.struct(likelihood, "category"))["category"].alias("best"))
+        .agg(likeliest(F.col("prior") + F.col("gain")).alias("best"))
     )
-    commonest = categories.agg(F.max(F.struct("products", "category"))["category"]).scalar()
-    predicted = F.coalesce("best", commonest).alias("predicted_category")
+    commonest = categories.agg(likeliest(F.col("prior"))).scalar()
+    predicted = F.greatest("best", commonest)["category"].alias("predicted_category")
     return scored.join(best, "entity_id", "left").select(*scored.columns, predicted)
 
 
+def _per_word(products: DataFrame) -> DataFrame:
+    return products.select("entity_id", "category", F.explode("words").alias("word"))
+
+
 def product_category_model(
     spark: SparkSession, data_dir: str, training_end: datetime = DEFAULT_TRAINING_END
 ) -> DataFrame:

@@ -30,16 +30,17 @@ def weekly_demand(items: DataFrame, first_week: date, weeks: int) -> DataFrame:
     sales = (
         demanded_items(items)
         .groupBy("sku", offset.alias("week"), quantity)
-        .agg(F.count("*").alias("lines"), F.sum(quantity).alias("units"))
+        .agg(F.count("*").alias("lines"))
         .where(week < weeks)
     )
-    geometric_mean = F.exp(F.sum(lines * F.ln(quantity)) / F.sum(lines))
-    typical = sales.where(week < 0).groupBy("sku").agg(geometric_mean.alias("typical"))
+    past_lines = F.when(week < 0, lines)
+    geometric_mean = F.exp(F.sum(past_lines * F.ln(quantity)) / F.sum(past_lines))
+    typical = sales.groupBy("sku").agg(geometric_mean.alias("typical")).dropna()
     usual = lines * F.least(quantity.cast("double"), BULK_FACTOR * F.col("typical"))
     return (
         lookup(sales, typical, "sku", "inner")
         .groupBy("sku", "week")
-        .agg(F.sum("units").alias("units"), F.sum(usual).alias("usual_units"))
+        .agg(F.sum(lines * quantity).alias("units"), F.sum(usual).alias("usual_units"))
     )
 
 
@@ -72,7 +73,7 @@ def best_decay(history: DataFrame, oldest_week: int, weeks: int, decays: Sequenc
 
 
 def forecast(items: DataFrame, first_week: date, weeks: int) -> DataFrame:
-    """Each sku's forecast for some weeks, learnt from earlier ones only, beside its actual demand."""
+    """Each sku's forecast for some weeks, learnt from earlier ones, beside its actual demand."""
     if first_week.weekday() != 0:
         raise ValueError(f"weeks start on a Monday, which {first_week} is not")
     demand = checkpoint(weekly_demand(items, first_week, weeks))

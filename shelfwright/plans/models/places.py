@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.reuse import once
-from shelfwright.functions.text import or_empty
+from shelfwright.functions.text import null_if_empty, or_empty
 from shelfwright.operators.graphs import cluster_by_shared_values
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.partitions import spread
 from shelfwright.plans.orders.terms import SHIPPING
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.sources.scratch import checkpoint, measured
 from shelfwright.sources.shop import Shop
 
 PLACE_FIELDS = ("street", "city", "region", "country_id", "postcode")
@@ -45,17 +46,17 @@ ABBREVIATIONS = {
     "ter": "terrace",
     "w": "west",
 }
-# A unit is a known word with a number or letter, or any short word and number on a line of its own.
+# A unit is a known word with a number or letter, or any short word and number set off on its own.
 _UNIT_WORD = r"(?:\b(?:apartment|apt|flat|floor|fl|room|suite|ste|unit)\b|#)"
-_UNIT_NUMBER = r"[. #]*+(\d++\p{L}?|\p{L}\d*+)\b"
-_ENTRANCE = r" ?\b(?:back|front|rear|side)(?: (?:door|entrance|gate))?\.?"
-_END_OF_PART = r" ?(?:[\n,(]|\z)"
-_UNIT = _UNIT_WORD + _UNIT_NUMBER
-_UNIT_ON_ITS_OWN = rf"[\n,] ?\p{{L}}{{0,9}}[. #]*+(\d++\p{{L}}?)\.?(?:{_ENTRANCE})?{_END_OF_PART}"
-_AFTER_STREET_LINE = rf"(?s)(?<=\p{{L}}|\p{{L}}[. ]{{1,2}}\d{{0,6}})(?:{_UNIT}|(?:{_ENTRANCE})?{_END_OF_PART}).*"
+_UNIT = _UNIT_WORD + r"[. #]*+(\d++\p{L}?|\p{L}\d*+)\b"
+_ENTRANCE = r" \b(?:back|front|rear|side)(?: (?:door|entrance|gate))?\.?"
+_END_OF_PART = rf"(?:{_ENTRANCE})? ?(?:[\n,(]|\z)"
+_UNIT_ON_ITS_OWN = r"[\n,] ?\p{L}{0,9}[. #]*+(\d++\p{L}?)\.?" + _END_OF_PART
+# The street line runs from the start, through at least one letter, to a unit or a delivery note.
+_STREET_LINE = r"(?s)\A\P{L}*+\p{L}.*?" + f"(?={_UNIT}|{_END_OF_PART})"
 
-# Text longer than this is prose and not a street name, and matches only if it is the same throughout.
-LONGEST_STREET_LINE = 100
+# Longer text is prose and not a street name, and matches only if it is the same throughout.
+LONGEST_STREET_NAME = 100
 
 
 def spellings(addresses: DataFrame) -> DataFrame:
@@ -73,43 +74,60 @@ def spellings(addresses: DataFrame) -> DataFrame:
     return written.withColumn("spelling", F.unhex(F.sha2(F.to_json(identity), 256)))
 
 
-def index_entries(distinct: DataFrame) -> DataFrame:
-    """From rows of `node`, `recipient` and `form`, each `value` that a node is filed under."""
+def comparable_texts(distinct: DataFrame) -> DataFrame:
+    """Per `node`, rule and town: the `text` to compare with others in the same `block`."""
     street = F.regexp_replace(F.lower("form.street"), r"[^\S\n]+", " ")
-    units = F.concat_ws(" ", F.regexp_extract_all("street", F.lit(_UNIT)))
-    parsed = distinct.withColumn("street", once(street)).select(
-        "node",
+    named_units = null_if_empty(F.concat_ws(" ", F.regexp_extract_all("street", F.lit(_UNIT))))
+    parts = F.struct(
         _plain("recipient").alias("recipient"),
         or_empty(_plain("form.country_id")).alias("country"),
-        F.array(_plain("form.city"), _plain("form.postcode")).alias("towns"),
-        F.coalesce(F.nullif(units, F.lit("")), F.regexp_extract("street", _UNIT_ON_ITS_OWN, 1)).alias("unit"),
-        once(F.regexp_replace("street", _AFTER_STREET_LINE, "")).alias("line"),
+        F.array_compact(F.array(_plain("form.city"), _plain("form.postcode"))).alias("towns"),
+        F.coalesce(named_units, F.regexp_extract("street", _UNIT_ON_ITS_OWN, 1)).alias("unit"),
+        F.regexp_extract("street", _STREET_LINE, 0).alias("line"),
     )
     numbers = F.concat_ws(" ", F.regexp_extract_all("line", F.lit(r"\d++(?:\p{L}\b)?"), 0))
-    shortened = {word: short for short, word in ABBREVIATIONS.items()}
-    # Names are written out, or `St` and `Ct` would be a slip apart; a recipient's slips may hit `St`.
+    # Written out, `St` and `Ct` aren't a slip apart. Shortened, a slip in `Blvd` is only one.
     by_numbers = _rule(
         F.concat_ws("/", "country", numbers, "unit"), _reworded(r"\p{L}+", ABBREVIATIONS)
     )
+    shortened = {word: short for short, word in ABBREVIATIONS.items()}
     by_recipient = _rule(
         F.concat("country", F.lit(":"), "recipient"),
         F.concat(_reworded(r"\p{L}+|\d+", shortened), "unit"),
     )
-    text = F.col("text")
-    positions = F.sequence(F.lit(0), F.when(F.length(text) <= LONGEST_STREET_LINE, F.length(text)).otherwise(0))
-    rest = F.when(F.col("position") == 0, text).otherwise(F.overlay(text, F.lit(""), "position", 1))
     return (
-        parsed.select("node", "towns", F.inline(F.array(by_numbers, by_recipient)))
-        .select("*", F.explode("towns").alias("town"))
-        .where(F.col("town").isNotNull() & F.col("scope").isNotNull() & (text != ""))
-        .select("*", F.explode(positions).alias("position"))
-        .select("node", _wide_hash(F.col("scope"), F.col("town"), rest).alias("value"))
+        spread(distinct, "node")
+        .withColumn("street", once(street))
+        .select("node", F.inline(F.array(parts)))
+        .select("node", "towns", F.inline(F.array(by_numbers, by_recipient)))
+        .where(F.col("scope").isNotNull() & (F.col("text") != ""))
+        .withColumn("town", F.explode("towns"))
+        .select("node", F.concat_ws(" in ", "scope", "town").alias("block"), "text")
     )
 
 
+def index_entries(texts: DataFrame) -> DataFrame:
+    """Rows of `node` and `value`: each text, and what it becomes by losing one character.
+
+    The latter are made once per distinct text, and only in blocks that hold another.
+    """
+    text = F.col("text")
+    distinct = texts.groupBy("block", "text").agg(F.min("node").alias("node"))
+    crowded = distinct.groupBy("block").count().where(F.col("count") > 1)
+    shortened = (
+        spread(lookup(distinct, crowded, "block", "left_semi"), "node")
+        .where(F.length(text) <= LONGEST_STREET_NAME)
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
+        .select("node", "block", F.overlay(text, F.lit(""), "position", 1))
+    )
+    # Two hashes, as 64 bits would collide among billions of entries.
+    value = F.struct(*[F.xxhash64(F.lit(seed), "block", text) for seed in (1, 2)])
+    return texts.union(shortened).select("node", value.alias("value"))
+
+
 def _plain(text: str) -> Column:
     """Only the lower-cased letters and digits; null if there are none."""
-    return F.nullif(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", ""), F.lit(""))
+    return null_if_empty(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", ""))
 
 
 def _reworded(word_pattern: str, replacements: Mapping[str, str]) -> Column:
@@ -123,11 +141,6 @@ def _rule(scope: Column, text: Column) -> Column:
     return F.struct(scope.alias("scope"), text.alias("text"))
 
 
-def _wide_hash(*parts: Column) -> Column:
-    """A 128-bit hash, as 64 bits would collide among billions of entries."""
-    return F.struct(F.xxhash64(*parts).alias("one"), F.xxhash64(F.lit(1), *parts).alias("other"))
-
-
 def match_places(addresses: DataFrame) -> DataFrame:
     """Each shipping address with its place and that place's standard form.
 
@@ -140,11 +153,9 @@ def match_places(addresses: DataFrame) -> DataFrame:
             F.min("address_id").alias("node"), F.count("*").alias("uses")
         )
     )
-    placed = checkpoint(
-        distinct.join(cluster_by_shared_values(index_entries(distinct)), "node", "left").withColumn(
-            "place_id", F.coalesce("cluster", "node")
-        )
-    )
+    clusters = cluster_by_shared_values(index_entries(measured(comparable_texts(distinct))))
+    place_id = F.coalesce("cluster", "node")
+    placed = checkpoint(distinct.join(clusters, "node", "left").withColumn("place_id", place_id))
     completeness = sum(F.col("form")[field].isNotNull().cast("int") for field in PLACE_FIELDS)
     places = (
         placed.groupBy("place_id", "form")

@@ -12,17 +12,17 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import in_slices, row_number, running
 from shelfwright.plans.orders.terms import keyed_by_order_id
 from shelfwright.plans.sales.baskets import basket_members
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.sources.scratch import checkpoint, measured
 from shelfwright.sources.shop import Shop
 
 # A rule must hold in this many baskets, and in this share of the baskets that have its first sku.
-MIN_RULE_BASKETS, MIN_CONFIDENCE = 2, 0.01
+MIN_RULE_BASKETS, MIN_CONFIDENCE = 2, 0.05
 # Baskets added to a rule's denominator, so that two out of two doesn't count as certain.
 SHRINKAGE = 10
 
 
 def rules(members: DataFrame) -> DataFrame:
-    """Rows of `bought`, `sku` and `score`: the share of baskets with the one that have the other."""
+    """Rows of `bought`, `sku` and `score`: the share of the one's baskets that have the other."""
     both_ways = F.array(
         F.struct(F.col("item_a").alias("bought"), F.col("item_b").alias("sku")),
         F.struct(F.col("item_b").alias("bought"), F.col("item_a").alias("sku")),
@@ -37,19 +37,22 @@ def rules(members: DataFrame) -> DataFrame:
     )
 
 
-def popular_choices(purchases: DataFrame, count: int) -> DataFrame:
+def popularity_chart(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each purchased `sku` with its `place` by number of buyers, and their share as its `score`."""
+    share = F.col("count") / customers.agg(F.count("*")).scalar()
+    buyers = in_slices(purchases.groupBy("sku").count(), [], [F.desc("count"), "sku"])
+    return running(buyers, [], place=row_number()).select("sku", "place", share.alias("score"))
+
+
+def popular_choices(
+    purchases: DataFrame, customers: DataFrame, chart: DataFrame, count: int
+) -> DataFrame:
     """Per customer, popular skus with their share of buyers, among them the best `count` unbought.
 
     Those lie within `count` places behind the top of the chart or behind a sku that the customer
     has, and no further down than `count` plus the number of their purchases. So they are found from
     the purchases, without pairing customers with the chart.
     """
-    customers = checkpoint(purchases.groupBy("customer_id").agg(F.count("*").alias("purchases")))
-    share = F.col("count") / customers.agg(F.count("*")).scalar()
-    buyers = in_slices(purchases.groupBy("sku").count(), [], [F.desc("count"), "sku"])
-    chart = checkpoint(
-        running(buyers, [], place=row_number()).select("sku", "place", share.alias("score"))
-    )
     place, furthest = F.col("place"), F.col("purchases") + count
     owned = lookup(lookup(purchases, chart, "sku"), customers, "customer_id")
     places = (
@@ -72,10 +75,14 @@ def recommend(orders: DataFrame, items: DataFrame, count: int) -> DataFrame:
         .select("customer_id", F.col("item").alias("sku"))
         .distinct()
     )
-    suggested = lookup(purchases.toDF("customer_id", "bought"), rules(members), "bought", "inner")
+    customers = checkpoint(purchases.groupBy("customer_id").agg(F.count("*").alias("purchases")))
+    chart = measured(popularity_chart(purchases, customers))
+    # Guests' baskets help to find rules, but only skus that some customer bought are recommended.
+    usable = measured(lookup(rules(members), chart, "sku", "left_semi"))
+    suggested = lookup(purchases.toDF("customer_id", "bought"), usable, "bought", "inner")
     # Decimals add up to the same in any order, so equal scores stay equal and the sku decides.
     scores = (
-        popular_choices(purchases, count)
+        popular_choices(purchases, customers, chart, count)
         .unionByName(suggested.drop("bought"))
         .groupBy("customer_id", "sku")
         .agg(F.sum(F.col("score").cast("decimal(18,15)")).alias("score"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.numbers import or_zero
 from shelfwright.functions.times import DEFAULT_TRAINING_END, moment
 from shelfwright.operators.joins import lookup
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.sources.scratch import measured
 from shelfwright.sources.shop import Shop
 
 REFITS = 3
@@ -55,7 +55,7 @@ def tariffs(training: DataFrame) -> DataFrame:
     miss = F.abs(F.col("charged") - charge_under(F.col("tariff")))
     refit = fitted_tariff(1 / F.greatest(miss, F.lit(TOLERANCE))).alias("tariff")
     for _ in range(REFITS):
-        fits = lookup(training, checkpoint(fits), "service").groupBy("service").agg(refit)
+        fits = lookup(training, measured(fits), "service").groupBy("service").agg(refit)
     return fits
 
 

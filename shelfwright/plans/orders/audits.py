@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.numbers import amount, or_zero
 from shelfwright.functions.text import matches_whole
-from shelfwright.functions.times import whole_units_between
+from shelfwright.functions.times import SECOND, whole_units_between
 from shelfwright.operators.graphs import chain_ends
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import in_slices, preceding, running
@@ -20,6 +20,7 @@ from shelfwright.sources.shop import Shop
 
 TOLERANCE = "0.01"
 RESUBMISSION_WINDOW = timedelta(minutes=10)
+FINGERPRINT = ("basket_high", "basket_low")
 
 
 def total_mismatches(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -138,20 +139,20 @@ def numbering_findings(orders: DataFrame) -> DataFrame:
 
 
 def basket_fingerprints(items: DataFrame) -> DataFrame:
-    """Per `order_id`, a `basket` value that is equal for equal sets of skus and quantities.
+    """Per `order_id`, the `FINGERPRINT` columns: equal for equal sets of skus and quantities.
 
-    It is the XOR of 180 bits of each line's SHA-256, so it needs neither the lines' order nor a
-    list of them, and different baskets won't collide at any realistic number of orders.
+    Each is the XOR of a differently seeded hash of the lines, which needs neither their order nor
+    a list of them. At 128 bits, two baskets of one buyer won't collide.
     """
     lines = (
         simple_items(items)
         .dropna(subset=["sku", "qty_ordered"])
         .groupBy("order_id", "sku")
         .agg(F.sum("qty_ordered").alias("units"))
-        .select("order_id", F.sha2(F.concat_ws(":", "units", "sku"), 256).alias("digest"))
     )
-    words = [F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16, 31)]
-    return lines.groupBy("order_id").agg(F.array(*map(F.bit_xor, words)).alias("basket"))
+    return lines.groupBy("order_id").agg(
+        *[F.bit_xor(F.xxhash64(F.lit(half), "sku", "units")).alias(half) for half in FINGERPRINT]
+    )
 
 
 def double_submissions(orders: DataFrame, items: DataFrame, within: timedelta) -> DataFrame:
@@ -163,7 +164,7 @@ def double_submissions(orders: DataFrame, items: DataFrame, within: timedelta) -
         .dropna(subset=["buyer"])
         .join(basket_fingerprints(items), "order_id")
     )
-    keys, order = ["buyer", "basket"], ["created_at", "order_id"]
+    keys, order = [*FINGERPRINT, "buyer"], ["created_at", "order_id"]
     earlier, later = F.col("previous.created_at"), F.col("created_at")
     return (
         running(in_slices(placed, keys, order), keys, previous=preceding(F.struct(*order)))
@@ -171,7 +172,7 @@ def double_submissions(orders: DataFrame, items: DataFrame, within: timedelta) -
         .select(
             "order_id",
             F.col("previous.order_id").alias("previous_order_id"),
-            whole_units_between(earlier, later, timedelta(seconds=1)).alias("seconds_apart"),
+            whole_units_between(earlier, later, SECOND).alias("seconds_apart"),
         )
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions import json_text
+from shelfwright.functions.logic import any_of
 from shelfwright.functions.numbers import cents, whole
 from shelfwright.functions.text import or_empty
 from shelfwright.operators.joins import lookup
@@ -19,9 +20,10 @@ from shelfwright.plans.orders.terms import (
     keyed_by_order_id,
     simple_items,
 )
-from shelfwright.sources.scratch import new_folder
+from shelfwright.sources.scratch import ScratchTables, new_folder
 from shelfwright.sources.shop import Catalog, Shop
 from shelfwright.sources.stored import Output, StoredTable
+from shelfwright.sources.together import together
 
 REQUIRED_HEADER_FIELDS = (
     "order_number",
@@ -120,70 +122,69 @@ def address_labels(addresses: DataFrame, types: Sequence[str] = (BILLING, SHIPPI
     return typed.groupBy(F.col("parent_id").alias("order_id")).agg(*map(first_label, types))
 
 
-def rejects(order_headers: DataFrame, items: DataFrame, entities: DataFrame) -> DataFrame:
-    """The orders that can't become a document, each with one of `REJECT_REASONS`."""
+def checked_headers(tables: OrderTables) -> DataFrame:
+    """`headers` with a `reason`: one of `REJECT_REASONS`, or null if the order is readable."""
 
     def fault(reason: str) -> Column:
         return F.lit(REJECT_REASONS.index(reason))
 
-    lines = simple_items(items)
+    lines = simple_items(tables.items)
     incomplete = lines.where(F.col("sku").isNull() | F.col("qty_ordered").isNull())
     repeated = lines.groupBy("order_id", "sku").count().where(F.col("count") > 1)
-    unknown = lookup(lines, catalog_skus(entities), "sku", "left_anti")
+    unknown = lookup(lines, catalog_skus(tables.catalog.entities), "sku", "left_anti")
     item_faults = (
         incomplete.select("order_id", fault("NULL_REQUIRED_FIELD").alias("fault"))
         .union(repeated.select("order_id", fault("DUPLICATE_SKU")))
         .union(unknown.select("order_id", fault("MISSING_PRODUCT")))
-        .groupBy("order_id")
+        .groupBy(F.col("order_id").alias("id"))
         .agg(F.min("fault").alias("fault"))
     )
-    header_has_null = F.greatest(*[F.col(field).isNull() for field in REQUIRED_HEADER_FIELDS])
+    header_has_null = any_of(F.isnull(field) for field in REQUIRED_HEADER_FIELDS)
     first_fault = F.when(header_has_null, fault("NULL_REQUIRED_FIELD")).otherwise(F.col("fault"))
-    reason = F.get(F.lit(REJECT_REASONS), first_fault)
     return (
-        order_headers.withColumnRenamed("id", "order_id")
-        .join(item_faults, "order_id", "left")
-        .select("order_id", "order_number", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        headers(tables.orders, tables.payments)
+        .join(item_faults, "id", "left")
+        .withColumn("reason", F.get(F.lit(REJECT_REASONS), first_fault))
+        .drop("fault")
     )
 
 
-def readable(order_headers: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The headers of the orders that aren't rejected."""
-    return order_headers.join(rejected.select(F.col("order_id").alias("id")), "id", "left_anti")
+def rejects(checked: DataFrame) -> DataFrame:
+    """The checked orders that can't become a document."""
+    faulty = checked.where(F.col("reason").isNotNull())
+    return faulty.select(F.col("id").alias("order_id"), "order_number", "reason")
+
+
+def readable(checked: DataFrame) -> DataFrame:
+    """The headers of the checked orders that can."""
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def line_items(readable_headers: DataFrame, items: DataFrame, catalog: Catalog) -> DataFrame:
+def line_items(checked: DataFrame, tables: OrderTables) -> DataFrame:
     """The simple items of readable orders, with the catalog's present view of their products."""
-    order_ids = readable_headers.select(F.col("id").alias("order_id"))
-    lines = lookup(simple_items(items), order_ids, "order_id", "left_semi")
-    return lookup(lines, products(catalog), "sku", "inner").select(
+    order_ids = readable(checked).select(F.col("id").alias("order_id"))
+    lines = lookup(simple_items(tables.items), order_ids, "order_id", "left_semi")
+    return lookup(lines, products(tables.catalog), "sku").select(
         "item_id", "order_id", "sku", whole("qty_ordered").alias("quantity"), *PRODUCT_FIELDS
     )
 
 
-def documents(tables: OrderTables, rejected: DataFrame) -> DataFrame:
-    """One nested document per paid order that isn't in `rejected`.
+def documents(checked: DataFrame, tables: OrderTables) -> DataFrame:
+    """One nested document per readable order. `checked` is read twice, so should be stored.
 
-    Lines are collected only after the rejects are gone, so no list holds a sku twice.
+    Lines are collected only after the rejects are gone: every list is one that a document holds.
     """
-    order_headers = readable(headers(tables.orders, tables.payments), rejected)
     line = F.struct("name", "sku", "price", "description", "upc", "quantity").alias("line")
     lines = (
-        line_items(order_headers, tables.items, tables.catalog)
+        line_items(checked, tables)
         .groupBy(F.col("order_id").alias("id"))
         .agg(F.sort_array(F.collect_list(F.struct("item_id", line)))["line"].alias("line_items"))
     )
     labels = address_labels(tables.addresses).toDF("id", "customer", "recipient")
-    assembled = order_headers.join(labels, "id", "left").join(lines, "id", "left")
+    assembled = readable(checked).join(labels, "id", "left").join(lines, "id", "left")
     return assembled.select(*DOCUMENT_COLUMNS)
 
 
-def unreadable(tables: OrderTables) -> DataFrame:
-    """`rejects` for a set of order tables."""
-    return rejects(headers(tables.orders, tables.payments), tables.items, tables.catalog.entities)
-
-
 def order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat header per paid order, with its payment method and totals in cents."""
     shop = Shop(spark, data_dir)
@@ -205,24 +206,28 @@ def order_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid orders that can't be assembled into a document, and why."""
-    shop = Shop(spark, data_dir)
-    return rejects(headers(shop.orders, shop.payments), shop.items, shop.product_entities)
+    return rejects(checked_headers(OrderTables.of(Shop(spark, data_dir))))
 
 
 def order_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines to pick for all readable orders, with product details from the catalog."""
-    shop = Shop(spark, data_dir)
-    readable_headers = readable(order_headers(spark, data_dir), order_rejects(spark, data_dir))
-    return line_items(readable_headers, shop.items, shop.catalog)
+    tables = OrderTables.of(Shop(spark, data_dir))
+    return line_items(checked_headers(tables), tables)
 
 
 def order_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every readable order as a nested document, as a table and as JSON lines."""
     output_dir = output_dir or new_folder(spark)
+    table = StoredTable(spark, f"{output_dir}/documents")
+    quarantine = StoredTable(spark, f"{output_dir}/rejected_orders")
+    json_lines = Output(spark, f"{output_dir}/documents_json")
     tables = OrderTables.of(Shop(spark, data_dir))
-    rejected = StoredTable(spark, f"{output_dir}/rejected_orders").replace(unreadable(tables))
-    stored = StoredTable(spark, f"{output_dir}/documents").replace(documents(tables, rejected))
-    Output(spark, f"{output_dir}/documents_json").publish(
-        stored.write.options(**json_text.WRITE_OPTIONS).json
-    )
+    with ScratchTables(spark) as scratch:
+        checked = scratch.write(checked_headers(tables))
+        stored, _ = together(
+            spark,
+            lambda: table.replace(documents(checked, tables)),
+            lambda: quarantine.replace(rejects(checked)),
+        )
+    json_lines.publish(stored.write.options(**json_text.WRITE_OPTIONS).json)
     return stored

@@ -1,15 +1,23 @@
 """Keeping a stored table of order documents current without rebuilding it."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.times import moment
-from shelfwright.plans.orders.documents import DOCUMENT_COLUMNS, OrderTables, documents, unreadable
+from shelfwright.plans.orders.documents import (
+    DOCUMENT_COLUMNS,
+    OrderTables,
+    checked_headers,
+    documents,
+    readable,
+    rejects,
+)
 from shelfwright.sources.scratch import ScratchTables, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
+from shelfwright.sources.together import together
 
 
 def changed_since(time: datetime) -> Column:
@@ -46,24 +54,25 @@ class DocumentStore:
         Progress is stored last, so a stopped run is simply repeated. Orders stamped exactly at the
         stored time are read again, as more of them may have come in; unchanged ones aren't written.
         """
-        since = self.loaded_until()
+        since, now = self.loaded_until(), datetime.now(UTC).replace(tzinfo=None)
         changed = tables.orders.where(changed_since(since))
         changed_at = F.greatest("created_at", "updated_at").alias("time")
+        action = F.when(F.col("created_at") >= moment(since), "inserted").otherwise("updated")
+        # An order stamped with a future time must not make later runs skip everything until then.
+        reached = F.max(F.when(F.col("time") <= moment(now), F.col("time")))
         with ScratchTables(self.spark) as scratch:
             changes = scratch.write(changed.select(F.col("entity_id").alias("id"), changed_at))
             ids = changes.select("id")
             tables = tables.restricted_to(ids)
-            rejected = scratch.write(unreadable(tables))
-            present = scratch.write(documents(tables, rejected))
-
-            action = F.when(F.col("created_at") >= moment(since), "inserted").otherwise("updated")
-            self.documents.upsert(
-                self._not_yet_stored(present, since).withColumn("merge_action", action),
-                delete=ids.join(present, "id", "left_anti"),
+            checked = scratch.write(checked_headers(tables))
+            news = self._not_yet_stored(documents(checked, tables), since)
+            gone = ids.join(readable(checked), "id", "left_anti")
+            together(
+                self.spark,
+                lambda: self.documents.upsert(news.withColumn("merge_action", action), delete=gone),
+                lambda: self.rejects.upsert(rejects(checked), delete=ids.toDF("order_id")),
             )
-            self.rejects.upsert(rejected, delete=ids.toDF("order_id"))
-            reached = F.coalesce(F.max("time"), moment(since))
-            self._progress.replace(changes.agg(reached.alias("time")))
+            self._progress.replace(changes.agg(F.coalesce(reached, moment(since)).alias("time")))
 
     def _not_yet_stored(self, present: DataFrame, since: datetime) -> DataFrame:
         stored = self.documents.read_existing()

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
 from shelfwright.plans.calls import order_requests
-from shelfwright.plans.orders.documents import DOCUMENT_COLUMNS, OrderTables, documents, unreadable
+from shelfwright.plans.orders.documents import (
+    DOCUMENT_COLUMNS,
+    OrderTables,
+    checked_headers,
+    documents,
+    rejects,
+)
 from shelfwright.plans.orders.terms import order_per_number
 from shelfwright.sources.scratch import ScratchTables, new_folder
 from shelfwright.sources.shop import Shop
@@ -26,11 +32,11 @@ def answer_order_requests(
     asked_for = lookup(tables.orders, numbers, "increment_id", "left_semi")
     chosen = order_per_number(asked_for.join(paid_ids, "entity_id", "left_semi"))
     tables = tables.restricted_to(scratch.write(chosen.select("order_id")))
-    rejected = scratch.write(unreadable(tables))
-    found = documents(tables, rejected).select(
+    checked = scratch.write(checked_headers(tables))
+    found = documents(checked, tables).select(
         "order_number", F.struct(*DOCUMENT_COLUMNS).alias("document")
     )
-    known = found.unionByName(rejected.drop("order_id"), allowMissingColumns=True)
+    known = found.unionByName(rejects(checked).drop("order_id"), allowMissingColumns=True)
     outcome = (
         F.when(F.col("document").isNotNull(), "found")
         .when(F.col("reason").isNotNull(), "unreadable")

@@ -5,8 +5,9 @@ WITH requests AS (
     SELECT order_number, min(id) AS id FROM {{order_headers}} GROUP BY order_number
 )
 SELECT call_id, requests.order_number,
-    CASE WHEN d.id IS NOT NULL THEN 'found' WHEN reason IS NULL THEN 'not_found' ELSE 'unreadable' END
-        AS outcome,
+    CASE
+        WHEN d.id IS NOT NULL THEN 'found' WHEN reason IS NULL THEN 'not_found' ELSE 'unreadable'
+    END AS outcome,
     reason,
     CASE WHEN d.id IS NOT NULL THEN d END AS document
 FROM requests

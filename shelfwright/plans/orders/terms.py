@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.text import null_if_empty
 from shelfwright.operators.groups import first_by
 from shelfwright.operators.joins import lookup
 
@@ -44,15 +45,14 @@ def items_of(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def buyer() -> Column:
     """An order's buyer, guest or not: the trimmed, lower-cased e-mail address; null if empty."""
-    return F.nullif(F.lower(F.trim("customer_email")), F.lit("")).alias("buyer")
+    return null_if_empty(F.lower(F.trim("customer_email"))).alias("buyer")
 
 
 def first_payments(payments: DataFrame) -> DataFrame:
     """Each paid `order_id` with the `payment_method` of its first payment."""
-    first = first_by(payments.select("parent_id", "entity_id", "method"), ["parent_id"], ["entity_id"])
-    return first.select(
-        F.col("parent_id").alias("order_id"), F.col("method").alias("payment_method")
-    )
+    narrow = payments.select("parent_id", "entity_id", "method")
+    first = first_by(narrow, ["parent_id"], ["entity_id"])
+    return first.select("parent_id", "method").toDF("order_id", "payment_method")
 
 
 def first_addresses(addresses: DataFrame, address_type: str, columns: Sequence[str]) -> DataFrame:

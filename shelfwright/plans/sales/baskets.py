@@ -16,7 +16,7 @@ from shelfwright.sources.shop import Shop
 
 
 def basket_members(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct rows of `basket` (an order that stands) and `item` (a sku to pick), computed once."""
+    """Distinct rows of `basket` (a standing order) and `item` (a sku to pick), computed once."""
     lines = simple_items(items).dropna(subset=["sku"]).select("order_id", "sku")
     return checkpoint(items_of(standing_orders(orders), lines).toDF("basket", "item").distinct())
 
@@ -29,8 +29,8 @@ def pairs_with_lift(members: DataFrame, min_baskets: int) -> DataFrame:
     for side in "ab":
         pairs = lookup(pairs, support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
     lift = F.col("baskets") * basket_count / F.col("baskets_a") / F.col("baskets_b")
-    return pairs.select(
-        F.col("item_a").alias("sku_a"), F.col("item_b").alias("sku_b"), "baskets", lift.alias("lift")
+    return pairs.select("item_a", "item_b", "baskets", lift).toDF(
+        "sku_a", "sku_b", "baskets", "lift"
     )
 
 
@@ -64,7 +64,7 @@ def product_copurchase_rank(
     iterations: int = 20,
     damping: float = 0.85,
 ) -> DataFrame:
-    """How central each sku is among joint purchases, by PageRank: what to keep cached and stocked."""
+    """Each sku's PageRank among joint purchases, to choose what to keep cached and in stock."""
     shop = Shop(spark, data_dir)
     pairs = shared_baskets(basket_members(shop.orders, shop.items), min_baskets)
     return page_rank(pairs, iterations, damping).withColumnRenamed("node", "sku")

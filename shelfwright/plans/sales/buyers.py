@@ -45,7 +45,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 
 def identifiers(orders: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Rows of `order_id` and `identifier`: its account, e-mail and billing phones, marked by kind."""
+    """Rows of `order_id` and `identifier`: account, e-mail and billing phones, marked by kind."""
     own = F.array(F.concat(F.lit("account "), "customer_id"), F.concat(F.lit("e-mail "), buyer()))
     digits = F.regexp_replace("telephone", "[^0-9]+", "")
     phones = (

@@ -28,6 +28,8 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by at most one in this many orders of its group.
 QUANTILE_ACCURACY = 2_000
+# Up to here, an amount with four decimals fits the fifteen digits that a double keeps.
+EXACT_AS_DOUBLE = 10**11
 
 
 def revenue_with_subtotals(
@@ -120,18 +122,32 @@ def revenue_classes(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def total_quantiles(orders: DataFrame) -> DataFrame:
-    """`QUANTILES` of the order total per month and shipping service, from mergeable sketches."""
-    estimates = F.percentile_approx("base_grand_total", [*QUANTILES.values()], QUANTILE_ACCURACY)
+    """`QUANTILES` of the order total per month and shipping service, from mergeable sketches.
+
+    Sketches hold doubles. The rare totals that a double can't give back are looked up afterwards.
+    """
+    group = ["order_month", "shipping"]
+    totals = orders.dropna(subset=["base_grand_total"]).select(
+        month_start("created_at").alias("order_month"),
+        or_empty("shipping_description").alias("shipping"),
+        F.col("base_grand_total").alias("total"),
+        F.col("base_grand_total").cast("double").alias("estimate"),
+    )
+    quantiles = F.percentile_approx("estimate", [*QUANTILES.values()], QUANTILE_ACCURACY)
+    sketched = totals.groupBy(*group).agg(
+        F.count("*").alias("order_count"), quantiles.alias("estimates")
+    )
+    huge = (
+        totals.where(~F.col("total").between(-EXACT_AS_DOUBLE, EXACT_AS_DOUBLE))
+        .groupBy(*group, "estimate")
+        .agg(F.min("total").alias("total"))
+    )
+    estimates = sketched.select("*", F.posexplode("estimates").alias("place", "estimate"))
+    found = F.coalesce("total", F.col("estimate").try_cast("decimal(20,4)"))
     return (
-        orders.dropna(subset=["base_grand_total"])
-        .groupBy(
-            month_start("created_at").alias("order_month"),
-            or_empty("shipping_description").alias("shipping"),
-        )
-        .agg(
-            F.count("*").alias("order_count"),
-            *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)],
-        )
+        lookup(estimates, huge, [*group, "estimate"])
+        .groupBy(*group, "order_count")
+        .agg(*[F.min(F.when(F.col("place") == n, found)).alias(q) for n, q in enumerate(QUANTILES)])
     )
 
 

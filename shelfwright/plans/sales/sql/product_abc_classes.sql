@@ -1,6 +1,9 @@
 -- The skus classed by their cumulative share of revenue.
 WITH earning AS (
-    SELECT sku, sum(base_row_total) AS revenue FROM {{standing_items}} GROUP BY sku HAVING revenue > 0
+    SELECT sku, sum(base_row_total) AS revenue
+    FROM {{standing_items}}
+    GROUP BY sku
+    HAVING revenue > 0
 )
 SELECT sku, revenue, row_number() OVER best_first AS revenue_rank,
     sum(revenue) OVER best_first AS cumulative_revenue,

@@ -1,6 +1,7 @@
 -- Orders, revenue and shipping by month, country and payment method, with subtotals.
 WITH orders AS (
-    SELECT date_trunc('month', created_at)::DATE AS order_month, base_grand_total, base_shipping_amount,
+    SELECT date_trunc('month', created_at)::DATE AS order_month,
+        base_grand_total, base_shipping_amount,
         coalesce(a.country, '') AS country, coalesce(h.payment_method, '') AS payment_method
     FROM sales_order o
     LEFT JOIN (SELECT id, payment_method FROM {{order_headers}}) h ON h.id = o.entity_id

@@ -1,10 +1,13 @@
 """Landing a checked copy of the shop's tables, which the other jobs can take as their input."""
 
+import json
 from functools import partial, reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.sources.database import ShopDatabase
 from shelfwright.sources.schemas import SHOP_TABLES, TableSchema
 from shelfwright.sources.scratch import new_folder
 from shelfwright.sources.shop import Shop, TableSource
@@ -86,7 +89,8 @@ def land(source: TableSource, snapshots: Output) -> DataFrame:
 
     def write(folder: str) -> None:
         copy = Shop(spark, folder)
-        together(spark, *[partial(rows.write.parquet, copy.path(schema)) for rows, schema in tables])
+        copies = [partial(rows.write.parquet, copy.path(schema)) for rows, schema in tables]
+        together(spark, *copies)
         key_checks = [partial(key_faults, copy.read(s), s) for s in SHOP_TABLES if s.key]
         _fail_on(together(spark, partial(write_profile, copy), *key_checks))
 
@@ -99,7 +103,18 @@ def _fail_on(findings: list[list[str]]) -> None:
 
 
 def shop_tables_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    connection_file: str | None = None,
 ) -> DataFrame:
-    """Land a checked snapshot of the nine shop tables, and profile what was landed."""
-    return land(Shop(spark, data_dir), Output(spark, f"{output_dir or new_folder(spark)}/snapshot"))
+    """Land a checked snapshot of the nine shop tables, and profile what was landed.
+
+    The source is a folder of Parquet tables or the `jdbc:` URL of the shop's database, whose login
+    is read from `connection_file`, a JSON object of JDBC properties.
+    """
+    source = Shop(spark, data_dir)
+    if data_dir.startswith("jdbc:"):
+        properties = json.loads(Path(connection_file).read_text()) if connection_file else {}
+        source = ShopDatabase(spark, data_dir, properties)
+    return land(source, Output(spark, f"{output_dir or new_folder(spark)}/snapshot"))

@@ -21,7 +21,8 @@ WITH tables AS (
     SELECT 'eav_attribute' AS table_name, coalesce(list(COLUMNS(*)::VARCHAR = ''), [])
     FROM eav_attribute
     UNION ALL BY NAME
-    SELECT 'cataloginventory_stock_status' AS table_name, coalesce(list(COLUMNS(*)::VARCHAR = ''), [])
+    SELECT 'cataloginventory_stock_status' AS table_name,
+        coalesce(list(COLUMNS(*)::VARCHAR = ''), [])
     FROM cataloginventory_stock_status
     UNION ALL BY NAME
     SELECT 'inventory_reservation' AS table_name, coalesce(list(COLUMNS(*)::VARCHAR = ''), [])

@@ -13,12 +13,12 @@ from shelfwright.plans.orders.terms import ADDRESS_FIELDS, SHIPPING, order_per_n
 from shelfwright.plans.tickets import records as layout
 from shelfwright.plans.tickets.documents import VERSION_ORDER, has_header, tickets
 from shelfwright.plans.tickets.records import accepted, address, checked_files, field, records
-from shelfwright.sources.scratch import materialize
+from shelfwright.sources.scratch import measured
 from shelfwright.sources.shop import Shop
 
 
 def shifted_headers(entries: DataFrame) -> DataFrame:
-    """The headers with a comma inside quotes, which shifts their fields, read as they were meant."""
+    """The headers whose fields a comma inside quotes has shifted, read as they were meant."""
     headers = records(accepted(checked_files(entries))).where(
         F.col("record").startswith(f"{layout.HEADER},")
     )
@@ -43,10 +43,9 @@ def unit_differences(documents: DataFrame, orders: DataFrame, items: DataFrame)
     """Per order number and sku, where the current tickets and the order differ in units."""
     versions = documents.select("pick_ticket_number", *VERSION_ORDER, "order_number", "line_items")
     current = last_by(versions, ["pick_ticket_number"], VERSION_ORDER).where(has_header())
-    current = materialize(
-        lookup(current.select("order_number", "line_items"), order_per_number(orders), "order_number")
-    )
     order = ["order_number", "order_id"]
+    current = lookup(current, order_per_number(orders), "order_number")
+    current = measured(current.select(*order, "line_items"))
     ticketed = current.select(*order, F.inline("line_items")).select(*order, "sku", "units")
     ordered = lookup(simple_items(items), current.select(*order).distinct(), "order_id", "inner")
     ordered = ordered.dropna(subset=["sku"]).select(*order, "sku", "qty_ordered")

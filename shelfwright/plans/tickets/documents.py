@@ -17,8 +17,9 @@ from shelfwright.plans.tickets.records import (
 from shelfwright.sources.scratch import new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
+from shelfwright.sources.together import together
 
-# The warehouse's codes for the shop's store and sales channel. A ticket without header has no store.
+# The warehouse's codes for the shop's store and channel. A ticket without a header has no store.
 STORE, NO_STORE, CHANNEL = 1, 0, 1
 
 # Of a ticket's versions in several files, the greatest in this order is current.
@@ -47,11 +48,17 @@ def assemble(files: DataFrame) -> DataFrame:
         "file_name",
         "modified_at",
         field(layout.TICKET_NUMBER).alias("pick_ticket_number"),
-        F.when(record_type == layout.HEADER, F.struct(record_no, header.alias("header"))).alias("h"),
-        F.when(record_type == layout.DETAIL, F.struct(record_no, line.alias("line"))).alias("d"),
+        record_no,
+        F.when(record_type == layout.HEADER, header).alias("header"),
+        F.when(record_type == layout.DETAIL, line).alias("line"),
     )
+
+    def numbered(part: str) -> Column:
+        return F.when(F.isnotnull(part), F.struct(record_no, part))
+
     return parsed.groupBy("file_name", "modified_at", "pick_ticket_number").agg(
-        F.max("h")["header"].alias("header"), F.sort_array(F.collect_list("d")).alias("details")
+        F.max(numbered("header"))["header"].alias("header"),
+        F.sort_array(F.collect_list(numbered("line"))).alias("details"),
     )
 
 
@@ -136,11 +143,17 @@ def payloads(documents: DataFrame) -> DataFrame:
 def pick_ticket_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the tickets of all accepted files as nested documents, and quarantine the other files."""
+    """Store the tickets of all accepted files as nested documents; quarantine the other files."""
     output_dir = output_dir or new_folder(spark)
-    entries = Shop(spark, data_dir).export_files
-    StoredTable(spark, f"{output_dir}/rejected_files").replace(rejected(checked_files(entries)))
-    return StoredTable(spark, f"{output_dir}/tickets").replace(tickets(entries).drop("modified_at"))
+    table = StoredTable(spark, f"{output_dir}/tickets")
+    quarantine = StoredTable(spark, f"{output_dir}/rejected_files")
+    checked = checked_files(Shop(spark, data_dir).export_files)
+    stored, _ = together(
+        spark,
+        lambda: table.replace(as_documents(assemble(accepted(checked))).drop("modified_at")),
+        lambda: quarantine.replace(rejected(checked)),
+    )
+    return stored
 
 
 def pick_ticket_lines(spark: SparkSession, data_dir: str) -> DataFrame:

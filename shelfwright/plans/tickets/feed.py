@@ -1,4 +1,4 @@
-"""The export feed: which of its entries hold tickets, which are markers, and when it fell silent."""
+"""The export feed: which entries hold tickets, which are markers, and when it fell silent."""
 
 from datetime import timedelta
 
@@ -40,7 +40,7 @@ def file_actions(entries: DataFrame) -> DataFrame:
 def silences(entries: DataFrame, longer_than: timedelta) -> DataFrame:
     """The stretches between two exports that exceed a length.
 
-    No such stretch fits into a slot of that length, so only each slot's first and last export count.
+    None fits into a slot of that length, so only each slot's first and last export count.
     """
     exports = entries.where(is_ticket_file() | is_marker())
     slots = exports.groupBy(slot_number(F.col("modified_at"), longer_than).alias("slot")).agg(

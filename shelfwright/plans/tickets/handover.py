@@ -96,7 +96,7 @@ def latencies(orders: DataFrame, documents: DataFrame, api_calls: DataFrame) ->
 
 
 def daily_latency(order_latencies: DataFrame) -> DataFrame:
-    """Exact percentiles per day, from a histogram that has one row per second however busy it was."""
+    """Exact percentiles per day, from a histogram with one row per second however busy it was."""
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("so_far") * 100 >= F.col("of_day") * percent, F.col("seconds")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.numbers import parse_int
 from shelfwright.functions.reuse import let, once
-from shelfwright.functions.text import trim_white_space
+from shelfwright.functions.text import null_if_empty, trim_white_space
 from shelfwright.functions.times import parse_us_date
 from shelfwright.plans.orders.terms import ADDRESS_FIELDS
 from shelfwright.plans.tickets.feed import is_ticket_file
@@ -91,7 +91,7 @@ def ticket_count() -> Column:
 
 def _lines() -> Column:
     """The lines of the trimmed content; null if it's blank."""
-    return F.split(F.nullif(trim_white_space("content"), F.lit("")), r"\r?\n")
+    return F.split(null_if_empty(trim_white_space("content")), r"\r?\n")
 
 
 def _fault(reason: Column, record_no: Column) -> Column:

@@ -47,9 +47,13 @@ def run_summaries(entries: DataFrame, hours: Sequence[int]) -> DataFrame:
     return listed.join(parsed, "run_at", "left").withColumns(counts)
 
 
-def pick_lists(documents: DataFrame, catalog_products: DataFrame, hours: Sequence[int]) -> DataFrame:
+def pick_lists(
+    documents: DataFrame, catalog_products: DataFrame, hours: Sequence[int]
+) -> DataFrame:
     """The units per run and sku. A ticket sent twice within a run counts in its latest version."""
-    versions = documents.select(upload_run(hours), "pick_ticket_number", *VERSION_ORDER, "line_items")
+    versions = documents.select(
+        upload_run(hours), "pick_ticket_number", *VERSION_ORDER, "line_items"
+    )
     totals = (
         last_by(versions, ["run_at", "pick_ticket_number"], VERSION_ORDER)
         .select("run_at", "pick_ticket_number", F.inline("line_items"))

@@ -1,4 +1,4 @@
--- The orders in processing that hadn't reached the warehouse after a day, at the start of July 2024.
+-- The orders in processing that hadn't reached the warehouse after a day, as July 2024 began.
 SELECT entity_id AS order_id, increment_id AS order_number,
     if(count(pick_ticket_number) = 0, 'NO_TICKET', 'NOT_ACCEPTED') AS stage,
     (epoch_us(TIMESTAMP '2024-07-01') - epoch_us(created_at)) // 3600000000 AS hours_waiting

@@ -3,7 +3,9 @@ WITH grouped AS (
     SELECT file_name, pick_ticket_number,
         arg_max(fields, record_no) FILTER (record_type = 'PTH') AS h,
         list({
-            line_number: TRY_CAST(fields[4] AS INT), sku: fields[6], units: TRY_CAST(fields[11] AS INT)
+            line_number: TRY_CAST(fields[4] AS INT),
+            sku: fields[6],
+            units: TRY_CAST(fields[11] AS INT)
         } ORDER BY record_no) FILTER (record_type = 'PTD') AS lines
     FROM {{accepted_records}}
     GROUP BY file_name, pick_ticket_number

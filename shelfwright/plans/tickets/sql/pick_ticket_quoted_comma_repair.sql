@@ -5,7 +5,8 @@ WITH headers AS (
     FROM {{accepted_records}}
     WHERE record_type = 'PTH'
 )
-SELECT file_name, record_no, h[3] AS pick_ticket_number, (len(fields) - len(h))::INT AS quoted_commas,
+SELECT file_name, record_no, h[3] AS pick_ticket_number,
+    (len(fields) - len(h))::INT AS quoted_commas,
     fields[33] AS sent_shipping_method, h[33] AS shipping_method,
     {name: bare[13], street: bare[14], city: bare[15], state: h[16], country: h[17], zip: h[18]}
         AS customer,

@@ -4,11 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording the Python line behind every expression costs more than running a small batch.
+STATIC_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # Applied where the cluster leaves them unset. They affect speed only, never a result.
 SQL_DEFAULTS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams never drop late rows, so their state must be able to outgrow the heap.
+    # Let a stream's state outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -17,8 +20,9 @@ SQL_DEFAULTS = {
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; `settings` and the cluster's own configuration take precedence."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    """Start a session with the given settings, or join the one that is running."""
+    builder = SparkSession.builder.appName(name).config(map={**STATIC_SETTINGS, **(settings or {})})
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

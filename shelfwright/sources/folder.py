@@ -14,6 +14,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.operators.partitions import spread
 from shelfwright.sources import files
 
 ENTRY_SCHEMA = "name string, is_dir boolean, modified_at timestamp_ntz"
@@ -62,7 +63,7 @@ class DropFolder:
                         yield done.append_column("content", pa.array(contents, pa.binary()))
                         contents, size = [], 0
 
-        listed = self._spread(entries.select("name", "is_dir", "modified_at"))
+        listed = spread(entries.select("name", "is_dir", "modified_at"), "name")
         raw = listed.mapInArrow(read_files, f"{ENTRY_SCHEMA}, content binary")
         return raw.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
@@ -86,8 +87,4 @@ class DropFolder:
                     choices = (f"{target}.{number}" if number else target for number in count())
                     system.move(f"{root}/{name}", next(filter(is_absent, choices)))
 
-        self._spread(names.toDF("name")).foreachPartition(move_files)
-
-    def _spread(self, entries: DataFrame) -> DataFrame:
-        # Names are small but stand for much work, so their partitions must not be coalesced.
-        return entries.repartition(self.spark.sparkContext.defaultParallelism, "name")
+        spread(names.toDF("name"), "name").foreachPartition(move_files)

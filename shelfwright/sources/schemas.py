@@ -90,6 +90,8 @@ PRODUCT_ENTITIES = TableSchema(
     required=("entity_id", "type_id", "updated_at"),
     key="entity_id",
 )
+# The types that an attribute can have. Each has its own column among the values.
+BACKEND_TYPES = ("varchar", "text", "decimal", "int")
 PRODUCT_VALUES = TableSchema(
     "catalog_product_value",
     {

@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from typing import Self
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,19 +16,20 @@ SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    folder = (spark.conf.get(SETTING, None) or in_use).rstrip("/")
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="shelfwright-")
-    if not context.getCheckpointDir():
+    if not in_use or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
 def new_folder(spark: SparkSession) -> str:
     """An unused location in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/shelfwright-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/shelfwright-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -36,18 +38,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table in the shared folder, and read them from there.
+def measured(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table that lasts until the application ends.
 
-    Unlike a checkpoint, a table is read by column and has a true size, from which Spark decides
-    whether it can be broadcast.
+    A checkpoint keeps the size that Spark guessed for the rows, which is far off after they were
+    multiplied or boiled down. A table has a true size, so it is broadcast only if it is small.
     """
-    return _write(rows, new_folder(rows.sparkSession))
-
-
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    path = new_folder(rows.sparkSession)
+    table = _write(rows, path)
+    system, location = locate(rows.sparkSession, path)
+    system.deleteOnExit(location)
+    return table
 
 
 class ScratchTables:
@@ -69,3 +70,8 @@ class ScratchTables:
 
     def write(self, rows: DataFrame) -> DataFrame:
         return _write(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,7 +13,7 @@ class TableSource(Protocol):
     """Somewhere that the shop's tables can be copied from."""
 
     def read_as_is(self, schema: TableSchema) -> DataFrame:
-        """The table with the columns and types it really has, to check against the declared ones."""
+        """The table with the columns and types it really has, to check against the schema."""
 
 
 @dataclass(frozen=True)

@@ -164,7 +164,7 @@ class StoredTable(Output):
         return untouched.union(latest.where("_present").select(rows.columns))
 
     def _is_worth_compacting(self) -> bool:
-        """Whether merging the changes in at each batch has by now cost about as much as a rewrite."""
+        """Whether merging the changes in at each batch has by now cost as much as a rewrite."""
         base, *changes = _in_force(self.commits())
         if not changes or len(changes) % UPSERTS_PER_SIZE_CHECK:
             return False

@@ -63,7 +63,8 @@ def consume_queue_folder(
     """Apply the messages that jobs have queued under `output_dir` since the last time."""
     messages = QueueFolder(spark, f"{output_dir}/queue").stream()
     deliveries = messages.withColumn("delivered_at", moment(delivered_at))
-    consume(deliveries, CacheConsumer(spark, output_dir, lifetime).handle, output_dir, "cache_queue")
+    consumer = CacheConsumer(spark, output_dir, lifetime)
+    consume(deliveries, consumer.handle, output_dir, "cache_queue")
 
 
 def cache_refresh_cycle(
@@ -82,7 +83,8 @@ def cache_refresh_cycle(
     shop = Shop(spark, data_dir)
     cache = CacheTable(spark, output_dir, lifetime)
     cache.catch_up(shop.deliveries, as_of)
-    missing = uncached_recent_products(shop.items, cache.live(as_of), shop.catalog, as_of, item_count)
+    cached = cache.live(as_of)
+    missing = uncached_recent_products(shop.items, cached, shop.catalog, as_of, item_count)
     queued = queue_refresh(missing, as_of, output_dir).select("sku", "found")
     consume_queue_folder(spark, output_dir, as_of, lifetime)
     return (

@@ -67,7 +67,7 @@ def timely_holds(events: DataFrame, deadline: timedelta) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.sum(sign * F.col("holds")).alias("reservations"),
-            amount_sum(F.when(sign == 1, F.col("held")).otherwise(-F.col("held"))).alias("reserved"),
+            amount_sum(sign * F.col("held").cast("decimal(27,4)")).alias("reserved"),
             F.min(F.when(is_timely, F.col("next_hold_at"))).alias("first_reserved_at"),
         )
     )

@@ -6,6 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from shelfwright.sources import files
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,8 +34,12 @@ def consume(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_every.total_seconds()} seconds")
-    query = writer.start(checkpointLocation=f"{output_dir}/checkpoints/{name}")
+    progress = f"{output_dir}/checkpoints/{name}"
+    query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.list_names(stream.sparkSession, f"{progress}/commits"):
+        # No file has ever arrived. An empty batch creates the tables, so that they can be read.
+        handle(stream.sparkSession.createDataFrame([], stream.schema), f"{name}-start")

@@ -47,7 +47,7 @@ def sku_demand_window_stream(
     step: timedelta = WINDOW_STEP,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Track each sku's demand in sliding windows, which late items correct however late they are."""
+    """Track each sku's demand in sliding windows, which items correct however late they are."""
     output_dir = output_dir or new_folder(spark)
     windows = StoredTable(spark, f"{output_dir}/demand_windows", key=["window_start", "sku"])
 
@@ -77,7 +77,8 @@ def recent_products_stream(
     def handle(sold: DataFrame, batch: str) -> None:
         earlier = remembered.read_existing()
         candidates = sold if earlier is None else sold.unionByName(earlier)
-        published.replace(skus_among(remembered.replace(newest(candidates, item_count), batch)), batch)
+        kept = remembered.replace(newest(candidates, item_count), batch)
+        published.replace(skus_among(kept), batch)
 
     items = Shop(spark, data_dir).stream(ITEMS, pace.files_per_batch)
     consume(sold_items(items), handle, output_dir, "recent_products", pace)

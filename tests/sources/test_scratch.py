@@ -1,0 +1,21 @@
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+
+from shelfwright.sources.scratch import SETTING, ScratchTables, new_folder, shared_folder
+
+
+def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
+    neighbour = Path(new_folder(spark))
+    neighbour.mkdir()
+    with ScratchTables(spark) as scratch:
+        file = Path(scratch.write(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.is_relative_to(spark.conf.get(SETTING)) and file.exists()
+    assert not file.exists() and neighbour.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,0 +1,138 @@
+"""What a single late row does to results that were already stored."""
+
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+
+from shelfwright.plans.cache.entries import CACHE_LIFETIME
+from shelfwright.plans.cache.refresh import recent_products_to_cache
+from shelfwright.sources.queue import QueueFolder
+from shelfwright.sources.stored import StoredTable
+from shelfwright.streaming.cache import CacheConsumer, cache_apply_stream, cache_refresh_cycle
+from shelfwright.streaming.deliveries import queue_delivery_stream
+from shelfwright.streaming.lookups import lookup_session_stream, product_read_through_stream
+from shelfwright.streaming.reservations import order_reservation_join_stream, oversold_alert_stream
+from shelfwright.streaming.runner import Pace
+from shelfwright.streaming.sales import recent_products_stream
+from shelfwright.streaming.tickets import FeedTables, pick_ticket_stream
+from tests.support import rows
+from tests.support.comparison import by_key
+from tests.support.frames import tuples
+from tests.support.rows import NOW, call, delivery, item, message, order, product, reservation
+
+
+def at(**offset):
+    return NOW + timedelta(**offset)
+
+
+def test_a_late_request_joins_two_sessions(spark, add_rows, output_dir):
+    data_dir = add_rows(call("orders", "1", at(minutes=m), caller="app") for m in (0, 58))
+    assert lookup_session_stream(spark, data_dir, output_dir).count() == 2
+    add_rows(call("products", None, at(minutes=29), caller="app"))
+    sessions = lookup_session_stream(spark, data_dir, output_dir)
+    assert tuples(sessions) == [("app", NOW, at(minutes=58), 2, 1)]
+
+
+def test_a_late_miss_shifts_every_later_expiry(spark, add_rows, output_dir):
+    def request(hour: int):
+        return call("products", "a", at(hours=hour), call_id=hour)
+
+    data_dir = add_rows(product(1, "a"), map(request, (0, 10, 50, 80, 90)))
+    product_read_through_stream(spark, data_dir, output_dir)
+    add_rows(map(request, (20, 40)))
+    answers = product_read_through_stream(spark, data_dir, output_dir)
+    assert tuples(answers.where("source = 'database'"), "call_id") == [(0,), (40,), (80,)]
+    assert by_key(answers, "call_id", "expires_at")[90] == at(hours=80) + CACHE_LIFETIME
+
+
+def test_a_late_first_delivery_moves_its_message_to_another_hour(spark, add_rows, output_dir):
+    data_dir = add_rows(delivery(None, at(hours=9), message_id=1, enqueued_at=at(hours=5)))
+    queue_delivery_stream(spark, data_dir, output_dir)
+    add_rows(delivery(None, at(seconds=2), message_id=1, enqueued_at=NOW))
+    hours = queue_delivery_stream(spark, data_dir, output_dir)
+    assert tuples(hours) == [(NOW, 1, 1, 2, 2000, 2000)]
+
+
+def test_orders_and_holds_match_whichever_comes_first(spark, add_rows, output_dir):
+    data_dir = add_rows(
+        [order(1, created_at=NOW), reservation("a", -1, created_at=at(minutes=1))],
+        reservation("a", -4, number="000000002", created_at=at(minutes=20)),
+    )
+    order_reservation_join_stream(spark, data_dir, output_dir)
+    add_rows(reservation("a", -2, created_at=at(minutes=10)), order(2, created_at=at(minutes=10)))
+    assert tuples(order_reservation_join_stream(spark, data_dir, output_dir)) == [
+        (1, 2, -3, at(minutes=1)),
+        (2, 1, -4, at(minutes=20)),
+    ]
+
+
+def test_an_alert_goes_when_the_sku_recovers(spark, add_rows, output_dir):
+    data_dir = add_rows(
+        product(1, "a"), rows.stock(1, 2), reservation("a", -3), reservation("b", -1)
+    )
+    alerts = oversold_alert_stream(spark, data_dir, output_dir)
+    assert by_key(alerts, "sku", "shortfall") == {"a": 1, "b": 1}
+    add_rows(reservation("a", 1))
+    alerts = oversold_alert_stream(spark, data_dir, output_dir)
+    assert by_key(alerts, "sku", "shortfall") == {"b": 1}
+
+
+def test_an_invalid_delivery_is_quarantined_once_with_its_body(spark, add_rows, output_dir):
+    # A body that is corrupted on purpose, delivered in two batches.
+    corrupted = delivery("not base64")
+    add_rows(corrupted, delivery(message(Sku="a")))
+    cache = cache_apply_stream(spark, add_rows(corrupted), output_dir, pace=Pace(files_per_batch=1))
+    quarantine = CacheConsumer(spark, output_dir, CACHE_LIFETIME).quarantine
+    assert tuples(cache, "sku") == [("a",)]
+    assert len(quarantine.commits()) == 2
+    assert tuples(quarantine.read(), "body", "reason") == [("not base64", "BAD_BASE64")]
+
+
+def test_a_cycle_consumes_what_a_stopped_one_had_queued(spark, add_rows, output_dir):
+    data_dir = add_rows(product(1, "a", name='Zelt "für"\n2'), item(1, "a"), item(2, "unknown"))
+    recent_products_to_cache(spark, data_dir, output_dir)
+    cache = cache_refresh_cycle(spark, data_dir, output_dir)
+    assert tuples(cache, "name", "expires_at", "refreshed") == [
+        ('Zelt "für"\n2', NOW + CACHE_LIFETIME, True)
+    ]
+    assert QueueFolder(spark, f"{output_dir}/queue").receipts().count() == 1
+
+
+def test_the_feed_leaves_payloads_rejects_and_actions(spark, add_rows, output_dir):
+    contents = {"PT_WSI_1": rows.detail_record("T1"), "PT_WSI_2": "", "PT_NO_UPDATE": "", "x": ""}
+    data_dir = add_rows(rows.export_file(name, content) for name, content in contents.items())
+    for _ in range(2):
+        pick_ticket_stream(spark, data_dir, output_dir)
+    tables = FeedTables(spark, output_dir)
+    assert tuples(tables.payloads.read(), "pick_ticket_number") == [("T1",)]
+    assert by_key(tables.quarantine.read(), "file_name", "reason") == {"PT_WSI_2": "EMPTY_FILE"}
+    actions = by_key(tables.actions.read(), "file_name", "action")
+    assert [actions[name] for name in contents] == ["archive", "archive", "delete", "ignore"]
+
+
+def test_a_stream_whose_table_has_no_file_yet_gives_an_empty_result(spark, tmp_path, output_dir):
+    (tmp_path / "sales_order_item.parquet").mkdir()
+    assert recent_products_stream(spark, str(tmp_path), output_dir).isEmpty()
+
+
+def test_a_polling_stream_publishes_new_files_until_it_is_stopped(spark, add_rows, output_dir):
+    published = StoredTable(spark, f"{output_dir}/recent_products")
+    pace = Pace(poll_every=timedelta(milliseconds=200))
+    data_dir = add_rows(item(1, "first"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(recent_products_stream, spark, data_dir, output_dir, pace=pace)
+
+        def await_lists(count: int) -> None:
+            deadline = time.monotonic() + 120
+            while len(published.commits()) < count:
+                assert time.monotonic() < deadline and not running.done()
+                time.sleep(0.1)
+
+        try:
+            await_lists(1)
+            add_rows(item(2, "second"))
+            await_lists(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(running.result(), "sku") == [("first",), ("second",)]

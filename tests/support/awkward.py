@@ -31,7 +31,8 @@ BAD_BODIES = [
     "e30",
     rows.message(Sku="100") + "\n",
     rows.encoded(b'{"Sku": "\xff"}'),
-    *map(rows.encoded, ["null", "[]", "7", " ", '{"Sku": "100"', '{"Sku": "100"} x', "{'Sku': '1'}"]),
+    *map(rows.encoded, ["null", "[]", "7", " "]),
+    *map(rows.encoded, ['{"Sku": "100"', '{"Sku": "100"} x', "{'Sku': '1'}"]),
     rows.encoded('[{"Sku": "100"}]'),
     rows.message(sku="100"),
     rows.message(Sku=100),
@@ -50,6 +51,7 @@ BAD_RECORDS = [
     *[rows.header_record("T1", date=d) for d in ("6/3/2024", "02/30/2024", "01/01/0000", "")],
     *[rows.detail_record("T1", units=n) for n in ("1.5", "", "2147483648", "１", "\t1", "+ 1")],
 ]
+VALUE_FAULTS = [{"value_int": 1}, {"attribute_id": 1}, {"attribute_id": 3}]
 ORDER_COUNT, PRODUCT_COUNT, FILE_COUNT = 300, 18, 70
 
 
@@ -66,6 +68,9 @@ class AwkwardShop:
     def pick(self, *choices):
         return self.random.choice(choices)
 
+    def below(self, limit: int) -> int:
+        return self.random.randrange(limit)
+
     def mostly(self, usual, *others):
         return usual if self.random.random() < 0.88 else self.pick(*others)
 
@@ -76,7 +81,7 @@ class AwkwardShop:
         return self.mostly(self.pick("100", "100", "100", *LISTED_SKUS), *UNLISTED_SKUS)
 
     def order_number(self) -> str:
-        return f"{self.random.randrange(ORDER_COUNT):09d}"
+        return f"{self.below(ORDER_COUNT):09d}"
 
     def nudge(self) -> timedelta:
         minutes, microseconds = self.pick(0, 0, 10, 30, 60, 180), self.pick(0, 0, 0, 1, -1)
@@ -88,12 +93,14 @@ class AwkwardShop:
     def time(self) -> datetime:
         days_ago = timedelta(days=self.pick(7, 14, 28, 30, 35, 45))
         clock_change = datetime(2024, 3, 10, 2)
-        return self.pick(self.recent_time(), self.mostly(NOW - days_ago, clock_change) + self.nudge())
+        recent, older = self.recent_time(), self.mostly(NOW - days_ago, clock_change)
+        return self.pick(recent, older + self.nudge())
 
     def orders(self) -> Iterator[Row]:
         for order_id in range(ORDER_COUNT):
             own = f"{order_id:09d}"
-            number = self.mostly(own, self.order_number(), "000000007", "7", f"{own}-1", "9" * 18, None)
+            odd_numbers = [self.order_number(), "000000007", "7", f"{own}-1", "9" * 18, None]
+            number = self.mostly(own, *odd_numbers)
             created_at = self.time()
             if self.mostly(True, False):
                 yield self.order(order_id, number, created_at)
@@ -119,9 +126,9 @@ class AwkwardShop:
             weight=self.pick(*QUANTITIES, None),
             created_at=created_at,
             updated_at=self.pick(created_at, self.time()),
-            customer_id=self.pick(self.random.randrange(100), None),
-            customer_email=self.pick(f"{self.random.randrange(150)}@test.example", self.pick(*EMAILS)),
-            relation_parent_id=self.pick(None, None, order_id - 1, self.random.randrange(order_id + 9)),
+            customer_id=self.pick(self.below(100), None),
+            customer_email=self.pick(f"{self.below(150)}@test.example", self.pick(*EMAILS)),
+            relation_parent_id=self.pick(None, None, order_id - 1, self.below(order_id + 9)),
         )
 
     def order_parts(self, order_id: int, created_at: datetime) -> Iterator[Row]:
@@ -136,7 +143,7 @@ class AwkwardShop:
                 street=self.pick(*STREETS, "1 Elm\nSt", None),
                 city=self.mostly("Testville", *TEXTS),
                 country_id=self.mostly("US", "us", "CA", "", None),
-                telephone=self.mostly(f"555-010-{self.random.randrange(900):04d}", *PHONES),
+                telephone=self.mostly(f"555-010-{self.below(900):04d}", *PHONES),
             )
         for _ in self.some(0, 1, 1, 2, 3, 9):
             yield rows.item(
@@ -155,7 +162,8 @@ class AwkwardShop:
         for _ in self.some(0, 1, 2, 3):
             event = self.pick("order_placed", "order_placed", "shipment_created")
             metadata = json.dumps({"object_increment_id": number, "event_type": event})
-            broken = [None, "", metadata[:-1], f"[{metadata}]", metadata * 2, '{"object_increment_id": 7}']
+            numeric = '{"object_increment_id": 7}'
+            broken = [None, "", metadata[:-1], f"[{metadata}]", metadata * 2, numeric]
             yield rows.reservation(
                 sku,
                 self.mostly(self.pick(-1, -1, 1), -0.4, -1234.5, 2.5, 0),
@@ -164,7 +172,7 @@ class AwkwardShop:
             )
 
     def catalog(self) -> Iterator[Row]:
-        choices = {"text": TEXTS, "decimal": [10, 0.125, -0.005, 19.994999, None], "int": [1, 2, None]}
+        choices = {"decimal": [10, 0.125, -0.005, 19.994999, None], "int": [1, 2, None]}
         special = {"name": NAMES, "upc": BARCODES}
         yield rows.attribute(1, "name", "varchar", of="customer")
         yield rows.attribute(2, "status", "int", of="customer")
@@ -174,8 +182,8 @@ class AwkwardShop:
             for code, kind in list(STANDARD_ATTRIBUTES.items())[:-1]:
                 for _ in self.some(0, 1, 2, 3):
                     value = self.pick(*special.get(code, choices.get(kind, TEXTS)))
-                    fault = self.mostly({}, {"value_int": 1}, {"attribute_id": 1}, {"attribute_id": 3})
-                    yield rows.product_value(entity_id, code, value, self.pick(0, 0, 0, 1, -2), **fault)
+                    fault, store_id = self.mostly({}, *VALUE_FAULTS), self.pick(0, 0, 0, 1, -2)
+                    yield rows.product_value(entity_id, code, value, store_id, **fault)
             for _ in self.some(0, 1, 1, 2):
                 yield rows.stock(entity_id, self.pick(*QUANTITIES, 20, None), self.pick(0, 1, None))
 
@@ -201,13 +209,14 @@ class AwkwardShop:
         others = ["_PT_WSI", ".PT_WSI é%20#", "PT_NO_UPDATE_PT_WSI", "pt_wsi", "PT-WSI"]
         for number in range(FILE_COUNT):
             name = f"{self.pick(*['PT_WSI'] * 9, 'PT_NO_UPDATE', *others)}_{number}.csv"
-            tickets = [self.mostly(f"T{self.random.randrange(60)}", "", " T1") for _ in self.some(1, 4)]
+            tickets = [self.mostly(f"T{self.below(60)}", "", " T1") for _ in self.some(1, 4)]
             records = [record for ticket in tickets for record in self.ticket_records(ticket)]
             self.random.shuffle(records)
             if number < len(BAD_RECORDS):
                 records = [records[0], BAD_RECORDS[number], *records, self.pick(*BAD_RECORDS)]
-            padding = self.pick("", "\n", "  \r\n")
-            content = self.mostly(padding + self.pick("\n", "\r\n").join(records) + padding, padding, None)
+            padding = self.pick("", "\n", "\N{NO-BREAK SPACE}\N{EM SPACE}\r\n")
+            text = padding + self.pick("\n", "\r\n").join(records) + padding
+            content = self.mostly(text, padding, None)
             yield rows.export_file(name, content, self.time(), is_dir=number % 23 == 22)
             for ticket in tickets:
                 yield from self.answers(name, ticket)
@@ -217,7 +226,8 @@ class AwkwardShop:
         for _ in self.some(0, 1, 1, 1, 2):
             number = self.mostly(self.order_number(), "000000007", "", "none")
             date = self.pick("06/03/2024", "02/29/2024", "01/01/0001")
-            yield rows.header_record(ticket, number, date, self.pick(*STREETS), self.pick("GND", ""))
+            street, method = self.pick(*STREETS), self.pick("GND", "")
+            yield rows.header_record(ticket, number, date, street, method)
         for _ in self.some(0, 1, 3):
             units = self.pick("1", "2", " +3 ", "-1", "007", "2147483647")
             yield rows.detail_record(ticket, self.sku().strip("\n"), units, self.pick("1", "2"))
@@ -237,6 +247,8 @@ class AwkwardShop:
     def lookups(self) -> Iterator[Row]:
         for _ in range(500):
             route = self.pick("products", "products", "orders")
-            key = self.mostly(self.sku() if route == "products" else self.order_number(), "x" * 300, None)
+            known = self.sku() if route == "products" else self.order_number()
+            key = self.mostly(known, "x" * 300, None)
             caller = self.pick("app", "app", "App", "", None)
-            yield from [rows.call(route, key, self.recent_time(), caller=caller)] * self.pick(1, 1, 2)
+            lookup = rows.call(route, key, self.recent_time(), caller=caller)
+            yield from [lookup] * self.pick(1, 1, 2)

@@ -46,13 +46,16 @@ def write_tables(folder: Path, *rows: Row | Iterable[Row]) -> str:
     """Add one file to each table that the rows are for. The first call creates all tables."""
     rows = [row for some in rows for row in ([some] if isinstance(some, Row) else some)]
     if not (folder / f"{schemas.ATTRIBUTES.name}.parquet").exists():
-        rows += [attribute(ATTRIBUTE_IDS[code], code, kind) for code, kind in STANDARD_ATTRIBUTES.items()]
+        rows += [attribute(ATTRIBUTE_IDS[c], c, kind) for c, kind in STANDARD_ATTRIBUTES.items()]
     for table in (*SHOP_TABLES, *FEED_TABLES):
         path = folder / f"{table.name}.parquet"
         own = [row.values for row in rows if row.table is table]
         if own or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            pq.write_table(_arrow(table, own), path / f"{len(list(path.iterdir())):04d}.parquet")
+            name = f"{len(list(path.iterdir())):04d}.parquet"
+            # A running stream must not see the file before it's complete.
+            pq.write_table(_arrow(table, own), path / f"_{name}")
+            (path / f"_{name}").rename(path / name)
     return str(folder)
 
 
@@ -121,7 +124,7 @@ def attribute(attribute_id: int, code: str, kind: str, of: str = "catalog_produc
     return Row(schemas.ATTRIBUTES, dict(zip(schemas.ATTRIBUTES.columns, values)))
 
 
-def product(entity_id: int, sku: str | None, updated_at: datetime = EARLIER, **defaults) -> list[Row]:
+def product(entity_id: int, sku: str | None, updated_at=EARLIER, **defaults) -> list[Row]:
     """A catalog entity and its default values, given by attribute code."""
     entity = {"entity_id": entity_id, "sku": sku, "type_id": "simple", "updated_at": updated_at}
     values = [product_value(entity_id, code, value) for code, value in defaults.items()]
