@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.groups import top_per_group
 from shelfwright.operators.joins import lookup
-from shelfwright.operators.partitions import spread
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.runtime.partitions import spread
+from shelfwright.runtime.scratch import checkpoint
 
 TILE_SIZE = 512
 

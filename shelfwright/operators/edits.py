@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
-from shelfwright.operators.partitions import spread
+from shelfwright.runtime.partitions import spread
 
 BLOCK_LENGTH = 128
 

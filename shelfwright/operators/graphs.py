@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
-from shelfwright.sources.scratch import ScratchTables, checkpoint
+from shelfwright.runtime.scratch import ScratchTables, checkpoint
 
 ITERATIONS_PER_CHECKPOINT = 5
 

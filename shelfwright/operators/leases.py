@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.times import whole_units_between
 from shelfwright.operators.groups import top_per_group
 from shelfwright.operators.joins import lookup
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.runtime.scratch import checkpoint
 
 EVENTS_PER_PERIOD = 256
 

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions.numbers import or_zero
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.runtime.scratch import checkpoint
 
-_SLICE, _POSITION = "_slice", "_position"
+_SLICE, _POSITION, _MAY_BE_SPLIT = "_slice", "_position", "_may_be_split"
+# `monotonically_increasing_id` counts rows in this many bits and puts the partition above them.
+_ROW_NUMBER_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,15 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     """
     ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     marks = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return checkpoint(ranges.withColumns(marks))
+    sliced = checkpoint(ranges.withColumns(marks))
+
+    # Only a group that opens a later slice can have been split, so there is one per slice at most.
+    groups = sliced.withColumn("_group", F.xxhash64(F.lit(0), *keys))
+    opens_slice = F.col(_POSITION) == F.shiftleft(F.col(_SLICE).cast("long"), _ROW_NUMBER_BITS)
+    openers = groups.where(opens_slice & (F.col(_SLICE) > 0)).select("_group").collect()
+    listed = ", ".join(str(group) for (group,) in set(openers))
+    may_be_split = F.expr(f"_group IN ({listed})") if listed else F.lit(False)
+    return groups.withColumn(_MAY_BE_SPLIT, may_be_split).drop("_group")
 
 
 def running(sliced: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
@@ -101,9 +111,8 @@ def _carried(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure
 
     Only a slice's first and last group can be split, so there are at most two rows per slice.
     """
-    parts = sliced.groupBy(*keys, _SLICE).agg(
-        *[m.fold(m.value, _along(m, _POSITION)).alias(f"_{name}") for name, m in measures.items()]
-    )
+    folds = [m.fold(m.value, _along(m, _POSITION)).alias(f"_{n}") for n, m in measures.items()]
+    parts = sliced.where(F.col(_MAY_BE_SPLIT)).groupBy(*keys, _SLICE).agg(*folds)
     return (
         parts.select(
             *[F.col(name).alias(f"_of_{name}") for name in [*keys, _SLICE]],

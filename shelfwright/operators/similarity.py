@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
-from shelfwright.operators.partitions import spread
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.runtime.partitions import spread
+from shelfwright.runtime.scratch import checkpoint
 
 # A set is short if it has few enough words, and may lose few enough of them, to list its subsets.
 MAX_SHORT_WORDS, MAX_DROPPED_WORDS = 20, 2

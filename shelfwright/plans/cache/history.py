@@ -7,7 +7,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import following, in_slices, preceding, row_number, running
 from shelfwright.plans.cache.messages import DELIVERY_KEY, cache_writes
 from shelfwright.plans.catalog.products import PRODUCT_FIELDS
-from shelfwright.sources.scratch import ScratchTables, checkpoint, new_folder
+from shelfwright.runtime.scratch import ScratchTables, checkpoint, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 

@@ -1,23 +1,25 @@
 """Answering product requests from the cache first and the catalog second."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.functions.times import hour_start
+from shelfwright.functions.times import HOUR, hour_start
 from shelfwright.operators.joins import as_of_join, lookup
 from shelfwright.plans.cache.entries import CACHE_LIFETIME
-from shelfwright.plans.cache.messages import cache_writes, product_message
+from shelfwright.plans.cache.messages import DELIVERY_KEY, cache_writes, product_message
 from shelfwright.plans.calls import product_requests
 from shelfwright.plans.catalog.products import PRODUCT_FIELDS, catalog_skus, products
+from shelfwright.runtime.scratch import new_folder
 from shelfwright.sources.queue import QueueFolder
-from shelfwright.sources.scratch import new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 
 CACHE, DATABASE, MISSING = "cache", "database", "missing"
 REQUEST_SCHEMA = "call_id bigint, sku string, called_at timestamp_ntz"
+CANDIDATE_LIFETIME_HOURS = (1, 3, 6, 12, 24, 36, 48, 72, 168)
 
 
 def with_cached(requests: DataFrame, writes: DataFrame, lifetime: timedelta) -> DataFrame:
@@ -39,7 +41,7 @@ def answer_product_requests(
 
     A hit is served whole: its gaps aren't filled from the catalog, which may not even have it.
     """
-    writes = cache_writes(deliveries).select("sku", "message_id", "delivered_at", *PRODUCT_FIELDS)
+    writes = cache_writes(deliveries).select("sku", *DELIVERY_KEY, *PRODUCT_FIELDS)
     listed = catalog_products.select("sku", F.struct(*PRODUCT_FIELDS).alias("listed"))
     hit = F.col("cached").isNotNull()
     source = F.when(hit, CACHE).when(F.col("listed").isNotNull(), DATABASE).otherwise(MISSING)
@@ -56,7 +58,7 @@ def hourly_hit_rates(
     requests: DataFrame, deliveries: DataFrame, entities: DataFrame, lifetime: timedelta
 ) -> DataFrame:
     """Per clock hour, how many requests each source answered."""
-    writes = cache_writes(deliveries).select("sku", "message_id", "delivered_at")
+    writes = cache_writes(deliveries).select("sku", *DELIVERY_KEY)
     per_sku = (
         with_cached(requests, writes, lifetime)
         .groupBy(hour_start(F.col("called_at")).alias("hour_start"), "sku")
@@ -77,6 +79,38 @@ def hourly_hit_rates(
     )
 
 
+def hits_by_lifetime(
+    requests: DataFrame, deliveries: DataFrame, catalog_products: DataFrame, hours: Sequence[int]
+) -> DataFrame:
+    """For each lifetime, the hits that the same writes would have given, and the outdated ones.
+
+    A request meets the same write under every lifetime, so one join serves them all.
+    """
+
+    def figures(lifetime_hours: int) -> Column:
+        hit = F.col("called_at") < F.col("cached.at") + F.lit(lifetime_hours * HOUR)
+        return F.struct(
+            F.lit(lifetime_hours).alias("lifetime_hours"),
+            F.count("*").alias("requests"),
+            F.count_if(hit).alias("hits"),
+            F.count_if(hit & F.col("cached.outdated")).alias("outdated_hits"),
+        )
+
+    content = F.struct(*PRODUCT_FIELDS)
+    listed = catalog_products.select("sku", content.alias("listed"))
+    outdated = ~content.eqNullSafe(F.col("listed"))
+    writes = lookup(cache_writes(deliveries), listed, "sku").select(
+        "sku", *DELIVERY_KEY, outdated.alias("outdated")
+    )
+    return (
+        with_cached(requests, writes, max(hours) * HOUR)
+        .agg(F.array(*map(figures, hours)).alias("figures"))
+        .select(F.inline("figures"))
+        .where(F.col("requests") > 0)
+        .withColumn("hit_rate", F.col("hits") / F.col("requests"))
+    )
+
+
 def product_lookup(
     spark: SparkSession,
     data_dir: str,
@@ -112,3 +146,15 @@ def cache_hit_rate_hourly(
     shop = Shop(spark, data_dir)
     requests = product_requests(shop.api_calls)
     return hourly_hit_rates(requests, shop.deliveries, shop.product_entities, lifetime)
+
+
+def cache_lifetime_tradeoff(
+    spark: SparkSession, data_dir: str, hours: Sequence[int] = CANDIDATE_LIFETIME_HOURS
+) -> DataFrame:
+    """What other cache lifetimes would gain in hits and cost in outdated answers.
+
+    A hit is outdated if it differs from the catalog as it is now.
+    """
+    shop = Shop(spark, data_dir)
+    requests = product_requests(shop.api_calls)
+    return hits_by_lifetime(requests, shop.deliveries, products(shop.catalog), hours)

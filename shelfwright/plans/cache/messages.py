@@ -9,7 +9,7 @@ from shelfwright.functions.numbers import MONEY, or_zero
 from shelfwright.functions.reuse import once
 from shelfwright.functions.text import from_base64, is_base64, or_empty, to_base64
 from shelfwright.plans.catalog.products import PRODUCT_FIELDS
-from shelfwright.sources.scratch import new_folder
+from shelfwright.runtime.scratch import new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 

@@ -14,8 +14,8 @@ from shelfwright.plans.cache.entries import CACHE_LIFETIME, CacheTable, unexpire
 from shelfwright.plans.cache.messages import product_message, product_payload
 from shelfwright.plans.cache.recent import RECENT_ITEM_COUNT, recently_sold
 from shelfwright.plans.catalog.products import PRODUCT_FIELDS, products, products_among
+from shelfwright.runtime.scratch import checkpoint, new_folder
 from shelfwright.sources.queue import QueueFolder
-from shelfwright.sources.scratch import checkpoint, new_folder
 from shelfwright.sources.shop import Catalog, Shop
 from shelfwright.sources.stored import StoredTable
 

@@ -14,7 +14,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.plans.cache.entries import CACHE_LIFETIME
 from shelfwright.plans.calls import product_requests
 from shelfwright.plans.catalog.products import catalog_skus
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.runtime.scratch import checkpoint
 from shelfwright.sources.shop import Shop
 
 

@@ -16,7 +16,7 @@ from shelfwright.plans.catalog.attributes import (
     resolve,
     with_default_values,
 )
-from shelfwright.sources.scratch import new_folder
+from shelfwright.runtime.scratch import new_folder
 from shelfwright.sources.shop import Catalog, Shop
 from shelfwright.sources.stored import StoredTable
 

@@ -12,7 +12,8 @@ from shelfwright.functions.times import DEFAULT_AS_OF, moment
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import in_slices, lowest, running, total
 from shelfwright.plans.orders.terms import FINISHED_STATES
-from shelfwright.sources.scratch import new_folder
+from shelfwright.runtime.partitions import on_all_cores
+from shelfwright.runtime.scratch import new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 
@@ -110,7 +111,7 @@ def reservation_aging(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """How much of each sku is still held, and for how long, to find holds that were forgotten."""
-    return holds_by_age(Shop(spark, data_dir).reservations, as_of)
+    return holds_by_age(on_all_cores(Shop(spark, data_dir).reservations), as_of)
 
 
 def reservation_compensation(
@@ -126,7 +127,7 @@ def reservation_compensation(
     output_dir = output_dir or new_folder(spark)
     shop = Shop(spark, data_dir)
     ledger = StoredTable(spark, f"{output_dir}/ledger")
-    new, copied = shop.reservations, ledger.read_existing()
+    new, copied = on_all_cores(shop.reservations), ledger.read_existing()
     if copied is not None:
         new = new.join(copied, "reservation_id", "left_anti")
     # One compensation can outgrow the shop's quantity type, so the copy has a wider one.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.numbers import whole, whole_with_commas
 from shelfwright.functions.text import matches_whole
 from shelfwright.plans.catalog.attributes import resolve
-from shelfwright.sources.scratch import new_folder
+from shelfwright.runtime.scratch import new_folder
 from shelfwright.sources.shop import Catalog, Shop
 from shelfwright.sources.stored import Output
 

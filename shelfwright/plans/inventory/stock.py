@@ -11,7 +11,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import in_slices, running, total
 from shelfwright.plans.catalog.attributes import with_default_values
 from shelfwright.plans.catalog.products import entity_per_sku
-from shelfwright.plans.orders.terms import OPEN_STATES, demanded_items, items_of, simple_items
+from shelfwright.plans.orders.terms import demanded_items, items_of, open_orders, simple_items
 from shelfwright.sources.shop import Shop
 
 STATUS_ENABLED = 1
@@ -92,6 +92,5 @@ def stock_days_of_cover(
 def open_order_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock shared out among open order lines, first come first served, with backorders."""
     shop = Shop(spark, data_dir)
-    open_orders = shop.orders.where(F.col("state").isin(*OPEN_STATES))
-    lines = items_of(open_orders, demanded_items(shop.items))
+    lines = items_of(open_orders(shop.orders), demanded_items(shop.items))
     return allocate(lines, stock_on_hand(shop.product_entities, shop.stock))

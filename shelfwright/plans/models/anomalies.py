@@ -12,7 +12,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import in_slices, row_number, running
 from shelfwright.plans.models.checkout import with_checkout_facts
 from shelfwright.plans.orders.terms import buyer
-from shelfwright.sources.scratch import checkpoint, measured
+from shelfwright.runtime.scratch import checkpoint, measured
 from shelfwright.sources.shop import Shop
 
 # A class that is 2 ** 5 times rarer than the usual one is named among an order's reasons.

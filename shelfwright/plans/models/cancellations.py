@@ -12,7 +12,7 @@ from shelfwright.functions.numbers import log_size
 from shelfwright.functions.times import DEFAULT_TRAINING_END, moment
 from shelfwright.plans.models.checkout import with_checkout_facts
 from shelfwright.plans.orders.terms import CANCELED, FINISHED_STATES
-from shelfwright.sources.scratch import checkpoint, new_folder
+from shelfwright.runtime.scratch import checkpoint, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import Output
 

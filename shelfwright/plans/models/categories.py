@@ -5,15 +5,15 @@ The model is a pair of tables, so neither the vocabulary nor the categories must
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.text import word_set
 from shelfwright.functions.times import DEFAULT_TRAINING_END, moment
 from shelfwright.operators.joins import lookup
-from shelfwright.operators.partitions import spread
 from shelfwright.plans.catalog.attributes import with_default_values
-from shelfwright.sources.scratch import checkpoint, measured
+from shelfwright.runtime.partitions import spread
+from shelfwright.runtime.scratch import checkpoint, measured
 from shelfwright.sources.shop import Catalog, Shop
 
 # Every word is taken to have this many more uses, spread over the categories like all words are.

@@ -10,7 +10,7 @@ from shelfwright.functions.numbers import amount_sum, or_zero
 from shelfwright.functions.times import day, week_start
 from shelfwright.operators.joins import lookup
 from shelfwright.plans.orders.terms import demanded_items
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.runtime.scratch import checkpoint
 from shelfwright.sources.shop import Shop
 
 DEFAULT_FIRST_WEEK = date(2024, 6, 3)

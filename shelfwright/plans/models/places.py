@@ -19,9 +19,9 @@ from shelfwright.functions.reuse import once
 from shelfwright.functions.text import null_if_empty, or_empty
 from shelfwright.operators.graphs import cluster_by_shared_values
 from shelfwright.operators.joins import lookup
-from shelfwright.operators.partitions import spread
 from shelfwright.plans.orders.terms import SHIPPING
-from shelfwright.sources.scratch import checkpoint, measured
+from shelfwright.runtime.partitions import spread
+from shelfwright.runtime.scratch import checkpoint, measured
 from shelfwright.sources.shop import Shop
 
 PLACE_FIELDS = ("street", "city", "region", "country_id", "postcode")

@@ -12,7 +12,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import in_slices, row_number, running
 from shelfwright.plans.orders.terms import keyed_by_order_id
 from shelfwright.plans.sales.baskets import basket_members
-from shelfwright.sources.scratch import checkpoint, measured
+from shelfwright.runtime.scratch import checkpoint, measured
 from shelfwright.sources.shop import Shop
 
 # A rule must hold in this many baskets, and in this share of the baskets that have its first sku.

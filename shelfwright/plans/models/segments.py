@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.numbers import amount_sum, log_size
 from shelfwright.functions.times import DEFAULT_AS_OF, day, moment
 from shelfwright.plans.orders.terms import standing_orders
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.runtime.scratch import checkpoint
 from shelfwright.sources.shop import Shop
 
 MEASURES = ("recency_days", "order_count", "spend")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.numbers import or_zero
 from shelfwright.functions.times import DEFAULT_TRAINING_END, moment
 from shelfwright.operators.joins import lookup
-from shelfwright.sources.scratch import measured
+from shelfwright.runtime.scratch import measured
 from shelfwright.sources.shop import Shop
 
 REFITS = 3

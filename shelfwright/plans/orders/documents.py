@@ -20,10 +20,10 @@ from shelfwright.plans.orders.terms import (
     keyed_by_order_id,
     simple_items,
 )
-from shelfwright.sources.scratch import ScratchTables, new_folder
+from shelfwright.runtime.scratch import ScratchTables, new_folder
+from shelfwright.runtime.together import together
 from shelfwright.sources.shop import Catalog, Shop
 from shelfwright.sources.stored import Output, StoredTable
-from shelfwright.sources.together import together
 
 REQUIRED_HEADER_FIELDS = (
     "order_number",

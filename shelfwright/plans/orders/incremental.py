@@ -14,10 +14,10 @@ from shelfwright.plans.orders.documents import (
     readable,
     rejects,
 )
-from shelfwright.sources.scratch import ScratchTables, new_folder
+from shelfwright.runtime.scratch import ScratchTables, new_folder
+from shelfwright.runtime.together import together
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
-from shelfwright.sources.together import together
 
 
 def changed_since(time: datetime) -> Column:

@@ -13,7 +13,7 @@ from shelfwright.plans.orders.documents import (
     rejects,
 )
 from shelfwright.plans.orders.terms import order_per_number
-from shelfwright.sources.scratch import ScratchTables, new_folder
+from shelfwright.runtime.scratch import ScratchTables, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 

@@ -33,6 +33,11 @@ def standing_orders(orders: DataFrame) -> DataFrame:
     return orders.where(~F.col("state").eqNullSafe(CANCELED))
 
 
+def open_orders(orders: DataFrame) -> DataFrame:
+    """The orders that are still to be shipped."""
+    return orders.where(F.col("state").isin(*OPEN_STATES))
+
+
 def keyed_by_order_id(orders: DataFrame) -> DataFrame:
     """The orders with `entity_id` under the name that their lines use."""
     return orders.withColumnRenamed("entity_id", "order_id")

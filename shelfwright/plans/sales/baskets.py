@@ -11,7 +11,7 @@ from shelfwright.operators.graphs import page_rank
 from shelfwright.operators.itemsets import frequent_sets
 from shelfwright.operators.joins import lookup
 from shelfwright.plans.orders.terms import items_of, simple_items, standing_orders
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.runtime.scratch import checkpoint
 from shelfwright.sources.shop import Shop
 
 

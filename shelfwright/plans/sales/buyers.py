@@ -18,7 +18,7 @@ from shelfwright.plans.orders.terms import (
     simple_items,
     standing_orders,
 )
-from shelfwright.sources.scratch import checkpoint, new_folder
+from shelfwright.runtime.scratch import checkpoint, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 

@@ -19,7 +19,7 @@ from shelfwright.plans.orders.terms import (
     keyed_by_order_id,
     standing_orders,
 )
-from shelfwright.sources.scratch import checkpoint
+from shelfwright.runtime.scratch import checkpoint
 from shelfwright.sources.shop import Shop
 
 # A sku is in a class while the skus ranked above it hold less than this percentage of the revenue.

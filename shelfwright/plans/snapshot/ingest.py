@@ -7,12 +7,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.runtime.scratch import new_folder
+from shelfwright.runtime.together import together
 from shelfwright.sources.database import ShopDatabase
 from shelfwright.sources.schemas import SHOP_TABLES, TableSchema
-from shelfwright.sources.scratch import new_folder
 from shelfwright.sources.shop import Shop, TableSource
 from shelfwright.sources.stored import Output
-from shelfwright.sources.together import together
 
 PROFILE_SCHEMA = (
     "table_name string, column_name string, row_count bigint, null_count bigint, empty_count bigint"

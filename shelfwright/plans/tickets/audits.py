@@ -13,7 +13,7 @@ from shelfwright.plans.orders.terms import ADDRESS_FIELDS, SHIPPING, order_per_n
 from shelfwright.plans.tickets import records as layout
 from shelfwright.plans.tickets.documents import VERSION_ORDER, has_header, tickets
 from shelfwright.plans.tickets.records import accepted, address, checked_files, field, records
-from shelfwright.sources.scratch import measured
+from shelfwright.runtime.scratch import measured
 from shelfwright.sources.shop import Shop
 
 

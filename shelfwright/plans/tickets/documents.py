@@ -14,10 +14,10 @@ from shelfwright.plans.tickets.records import (
     records,
     rejected,
 )
-from shelfwright.sources.scratch import new_folder
+from shelfwright.runtime.scratch import new_folder
+from shelfwright.runtime.together import together
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
-from shelfwright.sources.together import together
 
 # The warehouse's codes for the shop's store and channel. A ticket without a header has no store.
 STORE, NO_STORE, CHANNEL = 1, 0, 1

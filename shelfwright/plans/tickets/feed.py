@@ -56,11 +56,11 @@ def silences(entries: DataFrame, longer_than: timedelta) -> DataFrame:
 
 def pick_ticket_file_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry of the export folder as a file to archive, a marker to delete, or one to leave."""
-    return file_actions(Shop(spark, data_dir).export_files)
+    return file_actions(Shop(spark, data_dir).export_listing)
 
 
 def export_feed_gaps(
     spark: SparkSession, data_dir: str, longer_than: timedelta = LONGEST_NORMAL_SILENCE
 ) -> DataFrame:
     """The outages of the feed, in which the shop exported neither tickets nor a marker."""
-    return silences(Shop(spark, data_dir).export_files, longer_than)
+    return silences(Shop(spark, data_dir).export_listing, longer_than)

@@ -41,6 +41,23 @@ def never_accepted(api_calls: DataFrame) -> DataFrame:
     )
 
 
+def accepted_repeatedly(api_calls: DataFrame) -> DataFrame:
+    """The tickets with more than one successful answer, and from how many files."""
+    return (
+        warehouse_answers(api_calls)
+        .where(is_success())
+        .distinct()
+        .groupBy(TICKET)
+        .agg(
+            F.count("*").alias("acceptances"),
+            F.count_distinct("file_name").alias("files"),
+            F.min("called_at").alias("first_accepted_at"),
+            F.max("called_at").alias("last_accepted_at"),
+        )
+        .where(F.col("acceptances") > 1)
+    )
+
+
 def overdue_orders(
     orders: DataFrame, items: DataFrame, as_of: datetime, waiting_for: timedelta
 ) -> DataFrame:
@@ -122,6 +139,11 @@ def pick_ticket_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return never_accepted(Shop(spark, data_dir).api_calls)
 
 
+def pick_ticket_double_acceptances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickets that the warehouse accepted more than once, and may ship twice."""
+    return accepted_repeatedly(Shop(spark, data_dir).api_calls)
+
+
 def orders_awaiting_warehouse(
     spark: SparkSession,
     data_dir: str,

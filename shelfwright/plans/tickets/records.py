@@ -9,7 +9,7 @@ from shelfwright.functions.text import null_if_empty, trim_white_space
 from shelfwright.functions.times import parse_us_date
 from shelfwright.plans.orders.terms import ADDRESS_FIELDS
 from shelfwright.plans.tickets.feed import is_ticket_file
-from shelfwright.sources.scratch import new_folder
+from shelfwright.runtime.scratch import new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 

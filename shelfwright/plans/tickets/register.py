@@ -1,6 +1,6 @@
 """A register of the current version of every ticket, although tickets are sent again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.operators.groups import last_by
@@ -8,10 +8,10 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.periods import split_by_time
 from shelfwright.plans.tickets.documents import VERSION_ORDER, tickets
 from shelfwright.plans.tickets.records import checked_files, rejected
-from shelfwright.sources.scratch import ScratchTables, new_folder
+from shelfwright.runtime.scratch import ScratchTables, new_folder
+from shelfwright.runtime.together import together
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
-from shelfwright.sources.together import together
 
 TICKET = "pick_ticket_number"
 VERSION_COLUMNS = (TICKET, "file_name", "modified_at", "order_number", "line_items")
@@ -25,6 +25,30 @@ def register_rows(versions: DataFrame, sightings: DataFrame) -> DataFrame:
     return last_by(versions, [TICKET], VERSION_ORDER).join(history, TICKET)
 
 
+def changed_units(documents: DataFrame) -> DataFrame:
+    """Per resent ticket, the skus whose units differ between its first and its current version."""
+
+    def units_of(version: int) -> Column:
+        return F.sum(F.when(F.col("version") == version, F.col("units")).otherwise(0))
+
+    content, order = F.struct("file_name", "line_items"), F.struct(*VERSION_ORDER)
+    return (
+        documents.groupBy(TICKET)
+        .agg(F.min_by(content, order).alias("first"), F.max_by(content, order).alias("current"))
+        .where(F.col("first.file_name") != F.col("current.file_name"))
+        .select(
+            TICKET,
+            F.col("first.file_name").alias("first_file"),
+            F.col("current.file_name").alias("current_file"),
+            F.posexplode(F.array("first", "current")).alias("version", "content"),
+        )
+        .select("*", F.inline("content.line_items"))
+        .groupBy(TICKET, "first_file", "current_file", "sku")
+        .agg(units_of(0).alias("first_units"), units_of(1).alias("current_units"))
+        .where(F.col("first_units") != F.col("current_units"))
+    )
+
+
 class TicketRegister:
     """The register, the files that each ticket was seen in, and the files that were set aside."""
 
@@ -68,3 +92,8 @@ def pick_ticket_register_upsert(
     for entries in split_by_time(Shop(spark, data_dir).export_files, "modified_at", batches):
         register.merge(entries)
     return register.current.read()
+
+
+def pick_ticket_resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in tickets that were sent again, after the warehouse may have begun picking."""
+    return changed_units(tickets(Shop(spark, data_dir).export_files))

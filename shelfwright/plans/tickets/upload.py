@@ -10,12 +10,12 @@ from shelfwright.plans.calls import ANSWER_ORDER, is_success, warehouse_answers
 from shelfwright.plans.tickets.documents import as_documents, assemble, payload, tickets
 from shelfwright.plans.tickets.feed import ARCHIVE_FOLDER, is_marker, is_ticket_file
 from shelfwright.plans.tickets.records import accepted, checked_files, rejected
+from shelfwright.runtime.scratch import ScratchTables, new_folder
+from shelfwright.runtime.together import together
 from shelfwright.sources.folder import DropFolder
 from shelfwright.sources.queue import QueueFolder
-from shelfwright.sources.scratch import ScratchTables, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
-from shelfwright.sources.together import together
 
 log = logging.getLogger(__name__)
 

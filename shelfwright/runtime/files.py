@@ -20,7 +20,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # Fetched as one text, `{path,path}`, since each entry would cost several calls into the JVM.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{system.makeQualified(location).toString()}/")[1:])
 
 
 def size(spark: SparkSession, path: str) -> int:

@@ -8,7 +8,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.sources.files import locate
+from shelfwright.runtime.files import locate
 
 SETTING = "spark.checkpoint.dir"
 

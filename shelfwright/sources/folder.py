@@ -14,8 +14,8 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.operators.partitions import spread
-from shelfwright.sources import files
+from shelfwright.runtime import files
+from shelfwright.runtime.partitions import spread
 
 ENTRY_SCHEMA = "name string, is_dir boolean, modified_at timestamp_ntz"
 ENTRIES_PER_BATCH = 10_000

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.sources import files
+from shelfwright.runtime import files
 
 _RECEIPT_SCHEMA = "token string, body string"
 

@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.runtime.partitions import on_all_cores
 from shelfwright.sources import schemas
 from shelfwright.sources.schemas import TableSchema
 
@@ -43,8 +44,6 @@ class Shop:
     product_entities = _table(schemas.PRODUCT_ENTITIES)
     stock = _table(schemas.STOCK)
     reservations = _table(schemas.RESERVATIONS)
-    deliveries = _table(schemas.DELIVERIES)
-    export_files = _table(schemas.EXPORT_FILES)
     api_calls = _table(schemas.API_CALLS)
 
     @property
@@ -53,6 +52,21 @@ class Shop:
             self.product_entities, self.read(schemas.PRODUCT_VALUES), self.read(schemas.ATTRIBUTES)
         )
 
+    @property
+    def deliveries(self) -> DataFrame:
+        """The queue's deliveries, ready to be decoded."""
+        return on_all_cores(self.read(schemas.DELIVERIES))
+
+    @property
+    def export_files(self) -> DataFrame:
+        """The entries of the export folder, ready to be parsed."""
+        return on_all_cores(self.read(schemas.EXPORT_FILES))
+
+    @property
+    def export_listing(self) -> DataFrame:
+        """The entries of the export folder without their content."""
+        return self.read(schemas.EXPORT_FILES).drop("content")
+
     def path(self, schema: TableSchema) -> str:
         return f"{self.data_dir}/{schema.name}.parquet"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.groups import last_by
 from shelfwright.operators.periods import Period
-from shelfwright.sources import files
+from shelfwright.runtime import files
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 UPSERTS_PER_SIZE_CHECK = 8

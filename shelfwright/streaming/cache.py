@@ -11,12 +11,13 @@ from shelfwright.plans.cache.entries import CACHE_LIFETIME, CacheTable
 from shelfwright.plans.cache.messages import DELIVERY_KEY, cache_writes, decode, invalid, valid
 from shelfwright.plans.cache.recent import RECENT_ITEM_COUNT
 from shelfwright.plans.cache.refresh import queue_refresh, uncached_recent_products
+from shelfwright.runtime.partitions import on_all_cores
+from shelfwright.runtime.scratch import ScratchTables, new_folder
+from shelfwright.runtime.together import together
 from shelfwright.sources.queue import QueueFolder
 from shelfwright.sources.schemas import DELIVERIES
-from shelfwright.sources.scratch import ScratchTables, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
-from shelfwright.sources.together import together
 from shelfwright.streaming.memory import SeenRows, SessionTable
 from shelfwright.streaming.runner import Pace, consume
 
@@ -31,10 +32,9 @@ class CacheConsumer:
 
     def handle(self, deliveries: DataFrame, batch: str) -> None:
         faulty_body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
+        columns = [*DELIVERY_KEY, "sku", "payload", "reason", faulty_body]
         with ScratchTables(self.spark) as scratch:
-            decoded = scratch.write(
-                decode(deliveries).select(*DELIVERY_KEY, "sku", "payload", "reason", faulty_body)
-            )
+            decoded = scratch.write(decode(on_all_cores(deliveries)).select(columns))
             together(
                 self.spark,
                 lambda: self.quarantine.upsert(invalid(decoded), batch),
@@ -109,13 +109,13 @@ def cache_expiry_stream(
         spark, f"{output_dir}/cached_periods", "sku", "cached_from", "last_write_at", lifetime
     )
 
-    def handle(writes: DataFrame, batch: str) -> None:
+    def handle(deliveries: DataFrame, batch: str) -> None:
+        writes = cache_writes(on_all_cores(deliveries)).select("sku", *DELIVERY_KEY)
         time = F.col("delivered_at")
         span = [time.alias("cached_from"), time.alias("last_write_at"), F.lit(1).alias("writes")]
         periods.add(seen.admit(writes, batch).select("sku", *span), batch)
 
-    deliveries = Shop(spark, data_dir).stream(DELIVERIES, pace.files_per_batch)
-    writes = cache_writes(deliveries).select("sku", *DELIVERY_KEY)
-    consume(writes, handle, output_dir, "cache_expiry", pace)
+    queue = Shop(spark, data_dir).stream(DELIVERIES, pace.files_per_batch)
+    consume(queue, handle, output_dir, "cache_expiry", pace)
     expires_at = (F.col("last_write_at") + F.lit(lifetime)).alias("expires_at")
     return periods.read().select("sku", "cached_from", expires_at, "writes")

@@ -7,8 +7,8 @@ from shelfwright.functions.times import MILLISECOND, hour_start, whole_units_bet
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.periods import Period
 from shelfwright.plans.cache.messages import DELIVERY_KEY
+from shelfwright.runtime.scratch import ScratchTables, new_folder
 from shelfwright.sources.schemas import DELIVERIES
-from shelfwright.sources.scratch import ScratchTables, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 from shelfwright.streaming.memory import SeenRows

@@ -12,8 +12,8 @@ from shelfwright.plans.cache.entries import CACHE_LIFETIME
 from shelfwright.plans.cache.lookup import CACHE, DATABASE, MISSING
 from shelfwright.plans.calls import ORDER_ROUTE, PRODUCT_ROUTE, product_calls
 from shelfwright.plans.catalog.products import products
+from shelfwright.runtime.scratch import ScratchTables, new_folder
 from shelfwright.sources.schemas import API_CALLS
-from shelfwright.sources.scratch import ScratchTables, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 from shelfwright.streaming.memory import SeenRows, SessionTable

@@ -11,8 +11,8 @@ from shelfwright.operators.ordered import following, in_slices, running, total
 from shelfwright.operators.periods import Period
 from shelfwright.plans.inventory.ledger import ORDER_PLACED, with_metadata
 from shelfwright.plans.inventory.stock import stock_on_hand
+from shelfwright.runtime.scratch import ScratchTables, new_folder
 from shelfwright.sources.schemas import ORDERS, RESERVATIONS
-from shelfwright.sources.scratch import ScratchTables, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 from shelfwright.streaming.runner import Pace, consume

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from shelfwright.sources import files
+from shelfwright.runtime import files
 
 
 @dataclass(frozen=True)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfwright.functions.numbers import amount_sum
 from shelfwright.plans.cache.recent import RECENT_ITEM_COUNT, newest, skus_among, sold_items
 from shelfwright.plans.orders.terms import simple_items
+from shelfwright.runtime.scratch import new_folder
 from shelfwright.sources.schemas import ITEMS
-from shelfwright.sources.scratch import new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 from shelfwright.streaming.runner import Pace, consume

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwright.plans.tickets.documents import as_documents, as_lines, assemble, payloads
 from shelfwright.plans.tickets.feed import file_actions
 from shelfwright.plans.tickets.records import accepted, checked_files, rejected
+from shelfwright.runtime.partitions import on_all_cores
+from shelfwright.runtime.scratch import ScratchTables, new_folder
+from shelfwright.runtime.together import together
 from shelfwright.sources.schemas import EXPORT_FILES
-from shelfwright.sources.scratch import ScratchTables, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
-from shelfwright.sources.together import together
 from shelfwright.streaming.runner import Pace, consume
 
 
@@ -25,7 +26,7 @@ class FeedTables:
 
     def handle(self, entries: DataFrame, batch: str) -> None:
         """The actions come last, so whoever carries them out never takes away an unread file."""
-        checked = checked_files(entries)
+        checked = checked_files(on_all_cores(entries))
         with ScratchTables(self.spark) as scratch:
             assembled, _ = together(
                 self.spark,

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfwright.runtime import files
 from shelfwright.session import start_session
-from shelfwright.sources import files
 from tests.support.awkward import AwkwardShop
 from tests.support.rows import write_tables
 from tests.support.stopping import Stopper

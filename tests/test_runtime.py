@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfwright.sources.scratch import SETTING, ScratchTables, new_folder, shared_folder
+from shelfwright.runtime.scratch import SETTING, ScratchTables, new_folder, shared_folder
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
