@@ -9,8 +9,9 @@ from dataclasses import is_dataclass
 from datetime import UTC, date, datetime, timedelta
 from typing import get_args, get_origin
 
-from shelfwright.jobs import all_jobs
+from shelfwright.jobs import Job, all_jobs
 from shelfwright.session import start_session
+from shelfwright.upkeep import compact_table, output_versions, table_rows
 
 DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -37,13 +38,19 @@ def day(text: str) -> date:
 READERS = {timedelta: duration, datetime: time, date: day}
 
 
+def all_commands() -> dict[str, Job]:
+    """The jobs, and the commands that look after their outputs."""
+    upkeep = (table_rows, output_versions, compact_table)
+    return all_jobs() | {command.__name__: command for command in upkeep}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shelfwright", description="Run a back-office job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_commands().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument("data_dir", help="the folder to read")
         command.add_argument("--result", help="a new folder for the result; else its top is shown")
         for parameter in _settings(job):
             _add_option(command, parameter)
@@ -54,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    job = all_jobs()[options.job]
+    job = all_commands()[options.job]
     result = job(start_session(options.job), options.data_dir, **_arguments(job, options))
     if options.result:
         result.write.parquet(options.result)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.numbers import whole, whole_with_commas
 from shelfwright.functions.text import matches_whole
+from shelfwright.operators.joins import lookup
 from shelfwright.plans.catalog.attributes import resolve
 from shelfwright.runtime.scratch import new_folder
 from shelfwright.sources.shop import Catalog, Shop
@@ -30,7 +31,7 @@ def stock_against_reservations(
         F.col("product_id").alias("entity_id"), whole("qty").alias("quantity"), "stock_status"
     )
     numeric = catalog.entities.where(matches_whole(F.col("sku"), "[0-9]+"))
-    listed = numeric.join(in_stock, "entity_id").join(statuses, "entity_id")
+    listed = lookup(numeric.join(in_stock, "entity_id"), statuses, "entity_id", "inner")
     reserved = reservations.select("sku", whole("quantity").alias("reserved_quantity"))
     return reserved.join(listed, "sku").select(
         "sku", "quantity", "reserved_quantity", "stock_status", "enabled_status"

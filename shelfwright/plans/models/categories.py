@@ -42,11 +42,12 @@ def category_sizes(training: DataFrame) -> DataFrame:
     )
 
 
-def telling_words(training: DataFrame, categories: DataFrame) -> DataFrame:
+def word_evidence(training: DataFrame, categories: DataFrame) -> DataFrame:
     """The `gain` in log-likelihood that a `word` gives each `category` it was seen in.
 
-    Words that are spread evenly are left out. They only add noise, and being the commonest words,
-    they would meet every category for every product.
+    A word is `telling` if it is spread more unevenly than chance allows. Others are kept only if
+    all their uses are in one category. The rest add noise, and being the commonest words, they
+    would meet every category for every product.
     """
     uses, share = F.col("uses"), F.col("share")
     counts = _per_word(training).groupBy("category", "word").agg(F.count("*").alias("uses"))
@@ -54,29 +55,34 @@ def telling_words(training: DataFrame, categories: DataFrame) -> DataFrame:
     chi_squared = F.sum(uses**2 / share) / F.sum(uses) - F.sum(uses)
     freedom = F.count("*") - 1
     critical = categories.agg(freedom + SIGNIFICANCE * F.sqrt(2 * freedom)).scalar()
-    telling = counts.groupBy("word").agg(chi_squared.alias("chi")).where(F.col("chi") > critical)
-    gain = F.log1p(uses / (SMOOTHING * share)).cast(EXACT)
-    kept = lookup(counts, telling, "word", "left_semi")
-    return kept.select("word", "category", "prior", gain.alias("gain"))
+    useful = (
+        counts.groupBy("word")
+        .agg(chi_squared.alias("chi_squared"), F.count("*").alias("categories"))
+        .withColumn("telling", F.col("chi_squared") > critical)
+        .where(F.col("telling") | (F.col("categories") == 1))
+    )
+    gain = F.log1p(uses / (SMOOTHING * share)).cast(EXACT).alias("gain")
+    kept = lookup(counts, useful, "word", "inner")
+    return kept.select("word", "category", "prior", "telling", gain)
 
 
 def predict_categories(training: DataFrame, scored: DataFrame) -> DataFrame:
-    """Add the `predicted_category`; where the words say too little, it is the commonest one."""
+    """Add the `predicted_category`: by telling words, else by other words, else the commonest."""
 
-    def likeliest(score: Column) -> Column:
-        return F.max(F.struct(score.alias("score"), "category"))
+    def likeliest(*order: Column | str) -> Column:
+        return F.max(F.struct(*order, "category"))["category"]
 
     categories = measured(category_sizes(training))
-    model = measured(telling_words(training, categories))
+    model = measured(word_evidence(training, categories))
     best = (
         lookup(_per_word(scored).drop("category"), model, "word", "inner")
-        .groupBy("entity_id", "category", "prior")
+        .groupBy("entity_id", "category", "prior", "telling")
         .agg(F.sum("gain").alias("gain"))
         .groupBy("entity_id")
-        .agg(likeliest(F.col("prior") + F.col("gain")).alias("best"))
+        .agg(likeliest("telling", F.col("prior") + F.col("gain")).alias("best"))
     )
-    commonest = categories.agg(likeliest(F.col("prior"))).scalar()
-    predicted = F.greatest("best", commonest)["category"].alias("predicted_category")
+    commonest = categories.agg(likeliest("prior")).scalar()
+    predicted = F.coalesce("best", commonest).alias("predicted_category")
     return scored.join(best, "entity_id", "left").select(*scored.columns, predicted)
 
 

@@ -34,8 +34,6 @@ REQUIRED_HEADER_FIELDS = (
     "order_total",
     "shipping_total",
 )
-# Why an order can't be read. Of several faults, the first in this list is reported.
-REJECT_REASONS = ["NULL_REQUIRED_FIELD", "DUPLICATE_SKU", "MISSING_PRODUCT"]
 DOCUMENT_COLUMNS = (
     "id",
     "order_number",
@@ -67,17 +65,20 @@ class OrderTables:
     def of(cls, shop: Shop) -> Self:
         return cls(shop.orders, shop.payments, shop.addresses, shop.items, shop.catalog)
 
-    def restricted_to(self, order_ids: DataFrame) -> "OrderTables":
-        """Only the rows of the orders in `order_ids`, cut down before anything is aggregated."""
+    def restricted_to(self, order_ids: DataFrame, scratch: ScratchTables) -> "OrderTables":
+        """Only the rows of the orders in `order_ids`. The items, which are read twice, are kept."""
 
         def keep(table: DataFrame, column: str) -> DataFrame:
             return lookup(table, order_ids.toDF(column), column, "left_semi")
 
+        lines = simple_items(self.items).select(
+            "item_id", "order_id", "sku", "qty_ordered", "product_type"
+        )
         return OrderTables(
             keep(self.orders, "entity_id"),
             keep(self.payments, "parent_id"),
             keep(self.addresses, "parent_id"),
-            keep(self.items, "order_id"),
+            scratch.write(keep(lines, "order_id")),
             self.catalog,
         )
 
@@ -123,30 +124,29 @@ def address_labels(addresses: DataFrame, types: Sequence[str] = (BILLING, SHIPPI
 
 
 def checked_headers(tables: OrderTables) -> DataFrame:
-    """`headers` with a `reason`: one of `REJECT_REASONS`, or null if the order is readable."""
-
-    def fault(reason: str) -> Column:
-        return F.lit(REJECT_REASONS.index(reason))
-
-    lines = simple_items(tables.items)
-    incomplete = lines.where(F.col("sku").isNull() | F.col("qty_ordered").isNull())
-    repeated = lines.groupBy("order_id", "sku").count().where(F.col("count") > 1)
-    unknown = lookup(lines, catalog_skus(tables.catalog.entities), "sku", "left_anti")
-    item_faults = (
-        incomplete.select("order_id", fault("NULL_REQUIRED_FIELD").alias("fault"))
-        .union(repeated.select("order_id", fault("DUPLICATE_SKU")))
-        .union(unknown.select("order_id", fault("MISSING_PRODUCT")))
-        .groupBy(F.col("order_id").alias("id"))
-        .agg(F.min("fault").alias("fault"))
+    """`headers` with the first `reason` why the order can't be read, or null if it can."""
+    listed = catalog_skus(tables.catalog.entities).withColumn("listed", F.lit(True))
+    faults = {
+        "incomplete": F.col("sku").isNull() | F.bool_or(F.isnull("qty_ordered")),
+        "repeated": F.count("*") > 1,
+        "unlisted": F.count("listed") == 0,
+    }
+    line_faults = (
+        lookup(simple_items(tables.items), listed, "sku")
+        .groupBy(F.col("order_id").alias("id"), "sku")
+        .agg(*[test.alias(fault) for fault, test in faults.items()])
+        .where(any_of(map(F.col, faults)))
+        .groupBy("id")
+        .agg(*[F.bool_or(fault).alias(fault) for fault in faults])
     )
-    header_has_null = any_of(F.isnull(field) for field in REQUIRED_HEADER_FIELDS)
-    first_fault = F.when(header_has_null, fault("NULL_REQUIRED_FIELD")).otherwise(F.col("fault"))
-    return (
-        headers(tables.orders, tables.payments)
-        .join(item_faults, "id", "left")
-        .withColumn("reason", F.get(F.lit(REJECT_REASONS), first_fault))
-        .drop("fault")
+    has_null = F.col("incomplete") | any_of(map(F.isnull, REQUIRED_HEADER_FIELDS))
+    reason = (
+        F.when(has_null, "NULL_REQUIRED_FIELD")
+        .when(F.col("repeated"), "DUPLICATE_SKU")
+        .when(F.col("unlisted"), "MISSING_PRODUCT")
     )
+    paid = headers(tables.orders, tables.payments)
+    return paid.join(line_faults, "id", "left").select(*paid.columns, reason.alias("reason"))
 
 
 def rejects(checked: DataFrame) -> DataFrame:

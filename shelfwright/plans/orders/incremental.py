@@ -63,7 +63,7 @@ class DocumentStore:
         with ScratchTables(self.spark) as scratch:
             changes = scratch.write(changed.select(F.col("entity_id").alias("id"), changed_at))
             ids = changes.select("id")
-            tables = tables.restricted_to(ids)
+            tables = tables.restricted_to(ids, scratch)
             checked = scratch.write(checked_headers(tables))
             news = self._not_yet_stored(documents(checked, tables), since)
             gone = ids.join(readable(checked), "id", "left_anti")

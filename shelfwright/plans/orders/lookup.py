@@ -31,7 +31,7 @@ def answer_order_requests(
     numbers = requests.select(F.col("order_number").alias("increment_id")).distinct()
     asked_for = lookup(tables.orders, numbers, "increment_id", "left_semi")
     chosen = order_per_number(asked_for.join(paid_ids, "entity_id", "left_semi"))
-    tables = tables.restricted_to(scratch.write(chosen.select("order_id")))
+    tables = tables.restricted_to(scratch.write(chosen.select("order_id")), scratch)
     checked = scratch.write(checked_headers(tables))
     found = documents(checked, tables).select(
         "order_number", F.struct(*DOCUMENT_COLUMNS).alias("document")

@@ -80,6 +80,7 @@ class StoredTable(Output):
     """A Parquet table that is replaced whole, and either appended to or upserted by its key.
 
     A write that names a `batch` happens at most once, which makes replays after a failure safe.
+    Only writers need to know the key.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -114,7 +115,8 @@ class StoredTable(Output):
         if delete is not None:
             deleted = delete.select(*self.key, F.lit(False).alias("_present"))
             changes = changes.unionByName(deleted, allowMissingColumns=True)
-        self._write(UPSERT, changes.withColumn("_commit", F.lit(len(commits))), batch)
+        number = F.lit(len(commits)).alias("_commit", metadata={"key": self.key})
+        self._write(UPSERT, changes.select("*", number), batch)
         if self._is_worth_compacting():
             self.compact()
 
@@ -156,11 +158,10 @@ class StoredTable(Output):
         upserts = [commit.path for commit in commits if commit.kind == UPSERT]
         if not upserts:
             return rows
-        if not self.key:
-            raise ValueError(f"{self.path} holds upserts, so it must be opened with its key")
         changes = self._scan(upserts)
-        latest = last_by(changes, self.key, ["_commit", "_present"]) if upserts[1:] else changes
-        untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
+        key = changes.schema["_commit"].metadata["key"]
+        latest = last_by(changes, key, ["_commit", "_present"]) if upserts[1:] else changes
+        untouched = rows.join(changes, key, "left_anti").select(rows.columns)
         return untouched.union(latest.where("_present").select(rows.columns))
 
     def _is_worth_compacting(self) -> bool:

@@ -1,5 +1,6 @@
 """The models on small and odd input. All people and addresses are made up for the tests."""
 
+import math
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -12,12 +13,41 @@ from shelfwright.plans.models.places import recipient_address_matching
 from shelfwright.plans.models.recommendations import product_recommendations
 from shelfwright.plans.models.segments import customer_segments
 from shelfwright.plans.models.shipping import shipping_charge_model
-from tests.support.comparison import by_key, rows_of
+from tests.support.comparison import by_key, rows_of, sql_rows
 from tests.support.frames import tuples
 from tests.support.rows import address, item, order, payment, product
 
 IN_TRAINING = datetime(2024, 5, 28)
 
+# Each model's key, and SQL for the keys that it must give a row for.
+COVERAGE = {
+    order_anomaly_scores: ("order_id", "SELECT entity_id FROM sales_order"),
+    order_cancel_risk: (
+        "order_id",
+        "SELECT entity_id FROM sales_order WHERE created_at >= '2024-06-01'",
+    ),
+    shipping_charge_model: (
+        "order_id",
+        "SELECT entity_id FROM sales_order WHERE created_at >= '2024-06-01'"
+        " AND shipping_description || weight || base_shipping_amount IS NOT NULL",
+    ),
+    recipient_address_matching: (
+        "address_id",
+        "SELECT entity_id FROM sales_order_address WHERE address_type = 'shipping'",
+    ),
+}
+
+
+@pytest.mark.parametrize("job", COVERAGE)
+def test_every_awkward_row_gets_one_finite_result(spark, awkward_dir, job):
+    key, sql = COVERAGE[job]
+    result = job(spark, awkward_dir)
+    rows = rows_of(result)
+    expected = sorted(row["entity_id"] for row in sql_rows(sql, awkward_dir))
+    assert sorted(row[key] for row in rows) == expected
+    figures = [name for name, kind in result.dtypes if kind == "double"]
+    assert all(0 <= row[name] < math.inf for row in rows for name in figures)
+
 
 def test_a_forecast_ignores_later_sales_and_damps_a_bulk_order(spark, add_rows):
     weeks = [IN_TRAINING - timedelta(weeks=number) for number in range(10)]

@@ -4,7 +4,9 @@ import pytest
 
 from shelfwright import cli
 from shelfwright.jobs import all_jobs
+from shelfwright.sources.stored import StoredTable
 from tests.support.comparison import by_key
+from tests.support.frames import frame, tuples
 from tests.support.rows import NOW, delivery, item, message
 
 
@@ -34,6 +36,18 @@ def test_a_stream_is_drained_and_its_result_shown(spark, add_rows, output_dir, c
     assert "sold-sku" in capsys.readouterr().out
 
 
+def test_a_table_is_read_and_compacted_without_knowing_its_key(spark, output_dir, capsys):
+    table = StoredTable(spark, output_dir, key=["key"])
+    for value in ("old value", "new value"):
+        table.upsert(frame(spark, [(1, value)], "key value"))
+    cli.main(["table_rows", output_dir])
+    shown = capsys.readouterr().out
+    assert "new value" in shown and "old value" not in shown
+    cli.main(["compact_table", output_dir])
+    assert capsys.readouterr().out.count("false") == 2
+    assert tuples(spark.read.parquet(table.current_path())) == [(1, "new value")]
+
+
 def test_lists_are_read_and_the_moment_defaults_to_the_present():
     parser = cli.build_parser()
     assert parser.parse_args(["warehouse_pick_list", "in", "--hours", "6", "18"]).hours == [6, 18]
