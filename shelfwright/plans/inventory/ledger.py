@@ -84,7 +84,11 @@ def unsettled(entries: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def compensating_entries(findings: DataFrame, ledger: DataFrame, as_of: datetime) -> DataFrame:
-    """Ledger entries that settle the findings. Their ids are negative, out of the shop's range."""
+    """Ledger entries that settle the findings.
+
+    Their ids count down from below zero and every id in use, away from those that the shop will
+    give out. If that range is used up, an entry gets none.
+    """
     lowest_id = ledger.agg(F.least(F.min("reservation_id"), F.lit(0))).scalar()
     metadata = F.struct(
         F.lit(COMPENSATION).alias("event_type"),
@@ -92,7 +96,7 @@ def compensating_entries(findings: DataFrame, ledger: DataFrame, as_of: datetime
         F.col("order_number").alias("object_increment_id"),
     )
     return findings.select(
-        (lowest_id - 1 - F.monotonically_increasing_id()).alias("reservation_id"),
+        F.try_subtract(lowest_id, F.monotonically_increasing_id() + 1).alias("reservation_id"),
         "sku",
         F.col("compensation").alias("quantity"),
         json_text.to_json(metadata).alias("metadata"),

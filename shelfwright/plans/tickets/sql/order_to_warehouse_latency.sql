@@ -1,7 +1,8 @@
 -- Per order day, the seconds from an order to its first acceptance.
 WITH latencies AS (
     SELECT created_at::DATE AS order_date,
-        floor((epoch_us(min(called_at)) - epoch_us(created_at)) / 1e6)::BIGINT AS seconds
+        epoch_us(min(called_at)) - epoch_us(created_at) AS microseconds,
+        microseconds // 1000000 - (microseconds % 1000000 < 0)::INT AS seconds
     FROM api_call a
     JOIN {{pick_ticket_documents}} t ON t.file_name = a.file_name AND pick_ticket_number = call_key
     JOIN {{numbered_orders}} USING (order_number)

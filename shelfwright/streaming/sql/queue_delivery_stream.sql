@@ -1,7 +1,8 @@
 -- The messages, redeliveries and lags of each hour of the queue.
 WITH messages AS (
     SELECT date_trunc('hour', enqueued_at) AS hour_start,
-        floor((epoch_us(delivered_at) - epoch_us(enqueued_at)) / 1000)::BIGINT AS lag_ms,
+        epoch_us(delivered_at) - epoch_us(enqueued_at) AS lag_us,
+        lag_us // 1000 - (lag_us % 1000 < 0)::INT AS lag_ms,
         count(*) OVER (PARTITION BY message_id) AS times
     FROM (SELECT DISTINCT message_id, enqueued_at, delivered_at FROM cache_queue_message)
     QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY delivered_at) = 1
