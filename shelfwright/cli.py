@@ -66,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.result:
         result.write.parquet(options.result)
     else:
-        result.show(truncate=40)
+        result.show(truncate=80)
 
 
 def _settings(function: Callable) -> list[inspect.Parameter]:

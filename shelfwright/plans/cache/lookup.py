@@ -120,12 +120,15 @@ def product_lookup(
 ) -> DataFrame:
     """Answer product requests, and queue what the catalog had to answer so that it gets cached.
 
-    The requests are those of the HTTP log, or any Parquet table of `REQUEST_SCHEMA`.
+    The requests are those of the HTTP log, or any Parquet table of `sku`, `called_at` and,
+    optionally, `call_id`.
     """
     output_dir = output_dir or new_folder(spark)
     shop = Shop(spark, data_dir)
     if requests_path:
-        requests = spark.read.schema(REQUEST_SCHEMA).parquet(requests_path).distinct()
+        given = spark.read.schema(REQUEST_SCHEMA).parquet(requests_path)
+        call_id = F.coalesce("call_id", F.xxhash64("sku", "called_at"))
+        requests = given.withColumn("call_id", call_id).distinct()
     else:
         requests = product_requests(shop.api_calls)
     answers = StoredTable(spark, f"{output_dir}/product_answers").replace(

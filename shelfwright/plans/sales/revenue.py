@@ -19,7 +19,7 @@ from shelfwright.plans.orders.terms import (
     keyed_by_order_id,
     standing_orders,
 )
-from shelfwright.runtime.scratch import checkpoint
+from shelfwright.runtime.scratch import checkpoint, measured
 from shelfwright.sources.shop import Shop
 
 # A sku is in a class while the skus ranked above it hold less than this percentage of the revenue.
@@ -78,7 +78,7 @@ def best_sellers(orders: DataFrame, items: DataFrame, places: int) -> DataFrame:
         "sku",
         F.struct(-F.col("units"), "sku").alias("standing"),
     )
-    leaders = checkpoint(leaders.join(week_before, ["week_start", "sku"], "left"))
+    leaders = measured(leaders.join(week_before, ["week_start", "sku"], "left"))
     rivals = week_before.select("week_start", F.col("standing").alias("rival"))
     previous_ranks = (
         lookup(rivals, leaders, "week_start", "inner")

@@ -14,10 +14,9 @@ from shelfwright.plans.orders.terms import (
     order_per_number,
     simple_items,
 )
-from shelfwright.plans.tickets.documents import has_header, tickets
+from shelfwright.plans.tickets.documents import TICKET, has_header, tickets
 from shelfwright.sources.shop import Shop
 
-TICKET = "pick_ticket_number"
 USUAL_HANDOVER_TIME = timedelta(hours=24)
 
 

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.groups import last_by
 from shelfwright.operators.joins import lookup
-from shelfwright.operators.periods import split_by_time
-from shelfwright.plans.tickets.documents import VERSION_ORDER, tickets
+from shelfwright.operators.spans import split_by_time
+from shelfwright.plans.tickets.documents import TICKET, VERSION_ORDER, tickets
 from shelfwright.plans.tickets.records import checked_files, rejected
 from shelfwright.runtime.scratch import ScratchTables, new_folder
 from shelfwright.runtime.together import together
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 
-TICKET = "pick_ticket_number"
 VERSION_COLUMNS = (TICKET, "file_name", "modified_at", "order_number", "line_items")
 
 

@@ -1,23 +1,36 @@
 """The few file operations that outputs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
-    """The Hadoop file system and path object for a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class OwnFolder:
+    """A new, uniquely named folder inside another. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "", suffix: str = ""):
+        self._spark = spark
+        self.name = f"{prefix}{uuid.uuid4().hex}{suffix}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.deleteOnExit(location)
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """The location with its scheme, as Spark resolves it."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
-    system, location = locate(spark, folder)
+    system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     # Fetched as one text, `{path,path}`, since each entry would cost several calls into the JVM.
@@ -29,20 +42,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def size(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file, or in all files under a folder."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     system.create(location, False).close()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that must not be taken yet."""
-    system, old = locate(spark, source)
-    _, new = locate(spark, target)
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
     system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for a location."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

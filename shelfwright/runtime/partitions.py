@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Shuffle rows that are small but stand for much work into partitions that stay apart.
 
-    Adaptive execution merges small partitions, even if the next step multiplies every row.
+    Adaptive execution merges small partitions, even if the next step multiplies every row. Two
+    partitions per core are enough, unless the cluster may yet grow.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        partitions = min(partitions, 2 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *by)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

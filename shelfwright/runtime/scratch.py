@@ -2,13 +2,12 @@
 
 import re
 import tempfile
-import uuid
 from typing import Self
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.runtime.files import locate
+from shelfwright.runtime.files import OwnFolder
 
 SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/shelfwright-{uuid.uuid4().hex}"
+    return _own_folder(spark).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -44,32 +43,30 @@ def measured(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size that Spark guessed for the rows, which is far off after they were
     multiplied or boiled down. A table has a true size, so it is broadcast only if it is small.
     """
-    path = new_folder(rows.sparkSession)
-    table = _write(rows, path)
-    system, location = locate(rows.sparkSession, path)
-    system.deleteOnExit(location)
+    folder = _own_folder(rows.sparkSession)
+    table = _write(rows, folder.path)
+    folder.remove_at_exit()
     return table
 
 
 class ScratchTables:
-    """Parquet tables that last until the end of a `with` block.
-
-    On leaving, only the new folder that this object made for itself is removed.
-    """
+    """Parquet tables that last until the end of a `with` block."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = new_folder(spark)
+        self._folder = _own_folder(spark)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        system, location = locate(self._spark, self._folder)
-        system.delete(location, True)
+        self._folder.remove()
 
     def write(self, rows: DataFrame) -> DataFrame:
-        return _write(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write(rows, OwnFolder(rows.sparkSession, self._folder.path).path)
+
+
+def _own_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), prefix="shelfwright-")
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:

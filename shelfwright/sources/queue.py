@@ -1,7 +1,5 @@
 """A message queue kept as a folder of text files, one message per line."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +21,18 @@ class QueueFolder:
 
     def send(self, messages: DataFrame) -> int:
         """Queue the rows of `token` and `body` that weren't queued before; return their number."""
-        parcel = uuid.uuid4().hex
-        draft = f"{self.path}/_drafts/{parcel}"
+        draft = files.OwnFolder(self.spark, f"{self.path}/_drafts")
         unsent = messages.select("token", "body").join(self.receipts(), "token", "left_anti")
-        unsent.write.parquet(f"{draft}/receipts")
-        receipts = self.spark.read.schema(_RECEIPT_SCHEMA).parquet(f"{draft}/receipts")
-        count = receipts.count()
-        if count:
-            receipts.select("body").write.text(f"{draft}/messages")
-            files.rename(self.spark, draft, f"{self.path}/parcels/{parcel}")
-        return count
+        try:
+            unsent.write.parquet(f"{draft.path}/receipts")
+            receipts = self.spark.read.schema(_RECEIPT_SCHEMA).parquet(f"{draft.path}/receipts")
+            count = receipts.count()
+            if count:
+                receipts.select("body").write.text(f"{draft.path}/messages")
+                files.rename(self.spark, draft.path, f"{self.path}/parcels/{draft.name}")
+            return count
+        finally:
+            draft.remove()
 
     def receipts(self) -> DataFrame:
         """The `token` and `body` of everything queued so far."""

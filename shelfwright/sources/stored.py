@@ -1,10 +1,9 @@
 """Outputs that change in whole steps, so that a stopped job never leaves half a result.
 
 Every write goes to a new subfolder and counts only once an empty file of the same name appears in
-`_commits`. Nothing is overwritten or removed. An output has one writer at a time.
+`_commits`. No finished write is changed or removed. An output has one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.operators.groups import last_by
-from shelfwright.operators.periods import Period
+from shelfwright.operators.spans import Span
 from shelfwright.runtime import files
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
@@ -70,22 +69,31 @@ class Output:
         for commit in commits:
             if commit.batch == batch:
                 return commit.path
-        name = f"{len(commits):09d}-{kind}-{uuid.uuid4().hex[:8]}-{batch or 'run'}"
-        write(f"{self.path}/{name}")
-        files.create_empty(self.spark, f"{self.path}/_commits/{name}")
-        return f"{self.path}/{name}"
+        prefix, suffix = f"{len(commits):09d}-{kind}-", f"-{batch or 'run'}"
+        attempt = files.OwnFolder(self.spark, self.path, prefix, suffix)
+        try:
+            write(attempt.path)
+        except Exception:
+            attempt.remove()
+            raise
+        files.create_empty(self.spark, f"{self.path}/_commits/{attempt.name}")
+        return attempt.path
 
 
 class StoredTable(Output):
     """A Parquet table that is replaced whole, and either appended to or upserted by its key.
 
     A write that names a `batch` happens at most once, which makes replays after a failure safe.
-    Only writers need to know the key.
+    Only writers need to know the key. With `sorted_by`, every file is in the order of that column,
+    so that a reader who wants a range of it skips most pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), sorted_by: str | None = None
+    ):
         super().__init__(spark, path)
         self.key = list(key)
+        self.sorted_by = sorted_by
         self._schemas = {}
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
@@ -121,23 +129,11 @@ class StoredTable(Output):
             self.compact()
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: str | None = None,
-        time: str | None = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None
     ) -> None:
-        """Upsert what `combine` makes of the rows together with the stored rows of their keys.
-
-        If `time` names a time in the key, only that stretch of the stored table is read.
-        """
-        held = self.read_existing()
-        if held is not None:
-            if time:
-                held = held.where(Period.of(rows, time).holds(time))
-            touched = held.join(rows.select(*self.key).distinct(), self.key, "left_semi")
-            rows = rows.unionByName(touched)
-        self.upsert(combine(rows), batch)
+        """Upsert what `combine` makes of the rows together with the stored rows of their keys."""
+        held = self.read_matching(rows)
+        self.upsert(combine(rows if held is None else rows.unionByName(held)), batch)
 
     def compact(self) -> None:
         """Rewrite the table as one version with the same content."""
@@ -164,6 +160,15 @@ class StoredTable(Output):
         untouched = rows.join(changes, key, "left_anti").select(rows.columns)
         return untouched.union(latest.where("_present").select(rows.columns))
 
+    def read_matching(self, rows: DataFrame, before: str | None = None) -> DataFrame | None:
+        """`read_existing`, for the keys of some rows only."""
+        held = self.read_existing(before)
+        if held is None:
+            return None
+        if self.sorted_by in self.key:
+            held = held.where(Span.of(rows, self.sorted_by).holds(self.sorted_by))
+        return held.join(rows.select(*self.key).distinct(), self.key, "left_semi")
+
     def _is_worth_compacting(self) -> bool:
         """Whether merging the changes in at each batch has by now cost as much as a rewrite."""
         base, *changes = _in_force(self.commits())
@@ -173,6 +178,8 @@ class StoredTable(Output):
         return changed_bytes * len(changes) >= files.size(self.spark, base.path)
 
     def _write(self, kind: str, rows: DataFrame, batch: str | None) -> str:
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
         path = self._commit(kind, rows.write.parquet, batch)
         self._schemas[path] = rows.schema
         return path

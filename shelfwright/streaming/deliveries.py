@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.times import MILLISECOND, hour_start, whole_units_between
 from shelfwright.operators.joins import lookup
-from shelfwright.operators.periods import Period
+from shelfwright.operators.spans import Span
 from shelfwright.plans.cache.messages import DELIVERY_KEY
 from shelfwright.runtime.scratch import ScratchTables, new_folder
 from shelfwright.sources.schemas import DELIVERIES
@@ -53,21 +53,22 @@ class DeliveryMonitor:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._seen = SeenRows(spark, f"{path}/queue_deliveries", DELIVERY_KEY, "delivered_at")
-        self.messages = StoredTable(spark, f"{path}/queue_messages", key=["message_id"])
+        self.messages = StoredTable(
+            spark, f"{path}/queue_messages", key=["message_id"], sorted_by="message_id"
+        )
         self.hours = StoredTable(spark, f"{path}/queue_hours", key=["hour_start"])
 
     def handle(self, deliveries: DataFrame, batch: str) -> None:
         """Work the touched hours out anew: a late first delivery can lower a lag or move it."""
         new = as_messages(self._seen.admit(deliveries, batch))
-        earlier = self.messages.read_existing(before=batch)
+        redelivered = self.messages.read_matching(new, before=batch)
         self.messages.merge(new, combine_messages, batch)
-        if earlier is None:
+        if redelivered is None:
             self.hours.upsert(hourly_figures(self.messages.read()), batch)
             return
-        redelivered = earlier.join(new.select("message_id").distinct(), "message_id", "left_semi")
         with ScratchTables(self.spark) as scratch:
             hours = scratch.write(new.unionByName(redelivered).select("hour_start").distinct())
-            near = self.messages.read().where(Period.of(hours, "hour_start").holds("hour_start"))
+            near = self.messages.read().where(Span.of(hours, "hour_start").holds("hour_start"))
             figures = hourly_figures(lookup(near, hours, "hour_start", "left_semi"))
             self.hours.upsert(figures, batch, delete=hours)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.leases import assign_leases
-from shelfwright.operators.periods import Period
+from shelfwright.operators.spans import Span
 from shelfwright.plans.cache.entries import CACHE_LIFETIME
 from shelfwright.plans.cache.lookup import CACHE, DATABASE, MISSING
 from shelfwright.plans.calls import ORDER_ROUTE, PRODUCT_ROUTE, product_calls
@@ -48,7 +48,7 @@ def open_to_change(answers: DataFrame, requests: DataFrame) -> DataFrame:
     later expiry, and the miss whose entry was in the cache at that moment.
     """
     since = requests.groupBy("sku").agg(F.min("called_at").alias("since"))
-    unexpired = answers.where(Period.of(requests, "called_at").starts_before("expires_at"))
+    unexpired = answers.where(F.col("expires_at") > Span.of(requests, "called_at").first)
     is_later = F.col("called_at") >= F.col("since")
     made_entry = (F.col("source") == DATABASE) & (F.col("expires_at") > F.col("since"))
     return lookup(unexpired, since, "sku", "inner").where(is_later | made_entry)
@@ -68,7 +68,9 @@ def product_read_through_stream(
     output_dir = output_dir or new_folder(spark)
     shop = Shop(spark, data_dir)
     seen = SeenRows(spark, f"{output_dir}/product_requests", ["call_id"], "called_at")
-    answers = StoredTable(spark, f"{output_dir}/read_through_answers", key=["call_id"])
+    answers = StoredTable(
+        spark, f"{output_dir}/read_through_answers", key=["call_id"], sorted_by="expires_at"
+    )
     with ScratchTables(spark) as scratch:
         listed = scratch.write(products(shop.catalog).select("sku", "name", "price"))
 

@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators.joins import lookup
-from shelfwright.operators.periods import Period
 from shelfwright.operators.sessions import merge_sessions
+from shelfwright.operators.spans import Span
 from shelfwright.sources.stored import StoredTable
 
 
@@ -15,7 +15,7 @@ class SeenRows:
     """Every distinct row of a stream. Copies of a row have its `key` and its `time`."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], time: str):
-        self._rows = StoredTable(spark, path)
+        self._rows = StoredTable(spark, path, sorted_by=time)
         self._key = list(key)
         self._time = time
 
@@ -24,7 +24,7 @@ class SeenRows:
         fresh = rows.distinct()
         earlier = self._rows.read_existing(before=batch)
         if earlier is not None:
-            same_time = earlier.where(Period.of(rows, self._time).holds(self._time))
+            same_time = earlier.where(Span.of(rows, self._time).holds(self._time))
             fresh = fresh.join(same_time, self._key, "left_anti")
         return self._rows.append(fresh, batch)
 
@@ -35,15 +35,15 @@ class SessionTable:
     def __init__(
         self, spark: SparkSession, path: str, key: str, start: str, end: str, gap: timedelta
     ):
-        self._sessions = StoredTable(spark, path, key=[key, start])
+        self._sessions = StoredTable(spark, path, key=[key, start], sorted_by=end)
         self._key, self._start, self._end, self._gap = key, start, end, gap
 
     def add(self, events: DataFrame, batch: str) -> None:
         """Merge in events that are shaped like sessions. A late one may join two sessions up."""
         reopened = self._sessions.read_existing()
         if reopened is not None:
-            period = Period.of(events, self._start)
-            near = reopened.where(period.overlaps(self._start, self._end, self._gap, self._gap))
+            reach = Span.of(events, self._start).widened(self._gap, self._gap)
+            near = reopened.where(reach.overlaps(self._start, self._end))
             reopened = lookup(near, events.select(self._key).distinct(), self._key, "left_semi")
             events = events.unionByName(reopened)
         merged = merge_sessions(events, self._key, self._start, self._end, self._gap)

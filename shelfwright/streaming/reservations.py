@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.numbers import amount, amount_sum
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import following, in_slices, running, total
-from shelfwright.operators.periods import Period
+from shelfwright.operators.spans import Span
 from shelfwright.plans.inventory.ledger import ORDER_PLACED, with_metadata
 from shelfwright.plans.inventory.stock import stock_on_hand
 from shelfwright.runtime.scratch import ScratchTables, new_folder
@@ -114,7 +114,7 @@ def order_reservation_join_stream(
     """
     output_dir = output_dir or new_folder(spark)
     shop = Shop(spark, data_dir)
-    log = StoredTable(spark, f"{output_dir}/orders_and_holds")
+    log = StoredTable(spark, f"{output_dir}/orders_and_holds", sorted_by="created_at")
     matches = StoredTable(spark, f"{output_dir}/order_reservations", key=["order_id"])
 
     def handle(arrivals: DataFrame, batch: str) -> None:
@@ -122,10 +122,9 @@ def order_reservation_join_stream(
         earlier = log.read_existing(before=batch)
         if earlier is not None:
             # The earlier orders that a new hold can match, and all holds that those can match.
-            period = Period.of(events, "created_at")
-            near = earlier.where(period.holds("created_at", deadline, deadline)).where(
-                F.col("order_id").isNull() | period.holds("created_at", before=deadline)
-            )
+            orders_in_reach = Span.of(events, "created_at").widened(before=deadline)
+            near = earlier.where(orders_in_reach.widened(after=deadline).holds("created_at"))
+            near = near.where(F.col("order_id").isNull() | orders_in_reach.holds("created_at"))
             numbers = events.select("order_number").distinct()
             events = events.union(lookup(near, numbers, "order_number", "left_semi"))
         matches.upsert(timely_holds(events, deadline), batch)

@@ -49,10 +49,12 @@ def sku_demand_window_stream(
 ) -> DataFrame:
     """Track each sku's demand in sliding windows, which items correct however late they are."""
     output_dir = output_dir or new_folder(spark)
-    windows = StoredTable(spark, f"{output_dir}/demand_windows", key=["window_start", "sku"])
+    windows = StoredTable(
+        spark, f"{output_dir}/demand_windows", key=["window_start", "sku"], sorted_by="window_start"
+    )
 
     def handle(rows: DataFrame, batch: str) -> None:
-        windows.merge(rows, window_totals, batch, time="window_start")
+        windows.merge(rows, window_totals, batch)
 
     items = Shop(spark, data_dir).stream(ITEMS, pace.files_per_batch)
     consume(in_windows(items, length, step), handle, output_dir, "demand_window", pace)

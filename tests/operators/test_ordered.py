@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shelfwright.operators import ordered
 from shelfwright.operators.joins import as_of_join
 from shelfwright.operators.leases import assign_leases
-from shelfwright.operators.periods import split_by_time
 from shelfwright.operators.sessions import merge_sessions
+from shelfwright.operators.spans import split_by_time
 from tests.support.frames import frame, tuples
 
 KEYS = ["hot"] * 7 + ["a", "z", None]

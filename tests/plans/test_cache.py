@@ -91,11 +91,12 @@ def test_a_lookup_queues_each_database_answer_once(spark, add_rows, output_dir):
 
 
 def test_a_lookup_takes_any_table_of_requests(spark, add_rows, tmp_path):
-    requests = frame(spark, [(1, "a", NOW)], "call_id sku called_at")
+    requests = frame(spark, [("a", NOW), ("b", NOW)], "sku called_at")
     requests.write.parquet(str(tmp_path / "requests"))
     data_dir = add_rows(product(1, "a"))
     answers = product_lookup(spark, data_dir, requests_path=str(tmp_path / "requests"))
-    assert tuples(answers, "call_id", "source") == [(1, "database")]
+    assert tuples(answers, "sku", "source") == [("a", "database"), ("b", "missing")]
+    assert None not in by_key(answers, "call_id", "sku")
 
 
 def test_the_refresh_queues_found_products_once_and_counts(spark, add_rows, output_dir, caplog):
