@@ -6,12 +6,12 @@ that they run refer to nothing in this package, which therefore needn't be insta
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, count
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.runtime import files
@@ -72,19 +72,31 @@ class DropFolder:
 
         Nothing there is overwritten: a name that is taken gets the first free suffix `.1`, `.2`...
         """
-        uri = self.uri
-
-        def move_files(rows: Iterator[Row]) -> None:
-            system, root = FileSystem.from_uri(uri)
 
+        def move(system: FileSystem, root: str, name: str) -> None:
             def is_absent(path: str) -> bool:
                 return system.get_file_info(path).type == FileType.NotFound
 
-            system.create_dir(f"{root}/{subfolder}")
-            for (name,) in rows:
-                if not is_absent(f"{root}/{name}"):
-                    target = f"{root}/{subfolder}/{name}"
-                    choices = (f"{target}.{number}" if number else target for number in count())
-                    system.move(f"{root}/{name}", next(filter(is_absent, choices)))
+            if not is_absent(f"{root}/{name}"):
+                system.create_dir(f"{root}/{subfolder}")
+                target = f"{root}/{subfolder}/{name}"
+                choices = (f"{target}.{number}" if number else target for number in count())
+                system.move(f"{root}/{name}", next(filter(is_absent, choices)))
+
+        self.for_each(spread(names.toDF("name"), "name"), move)
+
+    def for_each(self, rows: DataFrame, action: Callable[..., None]) -> None:
+        """Call `action` with the file system, the folder's path and each row's columns.
+
+        It runs on the executors, and again for the same rows if a task has to be repeated.
+        """
+        uri = self.uri
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                for row in batch.to_pylist():
+                    action(system, root, **row)
+            return iter(())
 
-        spread(names.toDF("name"), "name").foreachPartition(move_files)
+        rows.mapInArrow(apply, rows.schema).write.save(format="noop", mode="append")
