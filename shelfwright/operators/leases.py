@@ -1,17 +1,15 @@
 """Leases: fixed periods, each opened by the first event that finds none running."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.times import whole_units_between
-from shelfwright.operators.groups import top_per_group
 from shelfwright.operators.joins import lookup
-from shelfwright.runtime.scratch import checkpoint
+from shelfwright.operators.ordered import following, in_slices, running
+from shelfwright.runtime.scratch import ScratchTables, measured
 
-EVENTS_PER_PERIOD = 256
+MAX_LISTED_EVENTS = 50_000
 
 
 def assign_leases(
@@ -20,35 +18,32 @@ def assign_leases(
     time: str,
     event_id: str,
     length: timedelta,
-    events_per_period: int = EVENTS_PER_PERIOD,
+    max_listed: int = MAX_LISTED_EVENTS,
 ) -> DataFrame:
     """Add `opens_lease` and `lease_end` to events, taken per key in order of time and id.
 
     An event at or after the end of the running lease opens the next; others don't extend it. Each
-    lease depends on the one before, yet a key's events are never gathered in one place. A pass
-    looks at the earliest events of each period and follows the chain for as long as those decide
-    it. Keys that it can't finish go into another pass, so the result is exact for any setting.
+    lease depends on the one before, so a key's events are walked through as a list. A key with
+    more than `max_listed` events is first reduced to its openers by joins, which leaves at most one
+    event per lease length of the calendar. `events` is read several times.
     """
-    pending = events.select(key, F.col(time).alias("at"), F.col(event_id).alias("id"))
-    passes = []
-    while True:
-        chains = checkpoint(_follow_chains(pending, key, length, events_per_period))
-        passes.append(chains.select(key, "openers"))
-        unfinished = chains.where("undecided").select(key, "free_at")
-        if unfinished.isEmpty():
-            break
-        remaining = lookup(pending, unfinished, key, "inner").where(F.col("at") >= F.col("free_at"))
-        pending = checkpoint(remaining.drop("free_at"))
 
-    # A key has at most one opener per lease length of the calendar.
-    openers = (
-        reduce(DataFrame.union, passes)
-        .groupBy(key)
-        .agg(F.flatten(F.collect_list("openers")).alias("_openers"))
-    )
+    def add_if_opener(openers: Column, event: Column) -> Column:
+        is_covered = event["at"] < F.try_element_at(openers, F.lit(-1))["at"] + F.lit(length)
+        return F.when(is_covered, openers).otherwise(F.concat(openers, F.array(event)))
+
+    event = F.struct(F.col(time).alias("at"), F.col(event_id).alias("id"))
+    candidates = events.dropna(subset=[key]).select(key, event.alias("event"))
+    busy = measured(candidates.groupBy(key).count().where(F.col("count") > max_listed))
+    if not busy.isEmpty():
+        reduced = _openers_by_doubling(lookup(candidates, busy, key, "left_semi"), key, length)
+        candidates = lookup(candidates, busy, key, "left_anti").union(reduced)
+
+    none_yet = F.array().cast(f"array<{candidates.schema['event'].dataType.simpleString()}>")
+    walk = F.aggregate(F.sort_array(F.collect_list("event")), none_yet, add_if_opener)
     in_force = F.array_max(F.filter("_openers", lambda opener: opener["at"] <= F.col(time)))
     return (
-        lookup(events, openers, key)
+        lookup(events, candidates.groupBy(key).agg(walk.alias("_openers")), key)
         .withColumn("_opener", in_force)
         .select(
             *events.columns,
@@ -58,40 +53,33 @@ def assign_leases(
     )
 
 
-def _follow_chains(events: DataFrame, key: str, length: timedelta, per_period: int) -> DataFrame:
-    """Per key: the `openers` found, the end of their last lease, and whether more may follow.
+def _openers_by_doubling(events: DataFrame, key: str, length: timedelta) -> DataFrame:
+    """The events that are reached from each key's first by following `_successors`.
 
-    Periods are counted from the key's first event. A busy key opens its next lease right after the
-    last one ended, that is near the start of a period; a quiet key has all of its events in view.
+    Each pass lets the known openers jump ahead and then doubles the length of the jumps, so twice
+    as many are known after it.
     """
-    starts = events.groupBy(key).agg(F.min("at").alias("start"))
-    periods = lookup(events, starts, key, "inner").withColumn(
-        "period", whole_units_between(F.col("start"), F.col("at"), length)
-    )
-    in_view = top_per_group(periods, [key, "period"], ["at", "id"], per_period, "place")
-    period_end = F.col("start") + F.lit(length) * (F.col("period") + 1)
-    unseen_until = F.when(F.col("place") == per_period, period_end).alias("unseen_until")
+    start = [key, "event"]
+    with ScratchTables(events.sparkSession) as scratch:
+        jumps = scratch.write(_successors(events, key, length))
+        openers = scratch.write(events.groupBy(key).agg(F.min("event").alias("event")))
+        while True:
+            reached = scratch.write(jumps.join(openers, start, "left_semi").select(key, "target"))
+            if reached.isEmpty():
+                return measured(openers)
+            openers = openers.union(reached)
+            twice = lookup(jumps, jumps.toDF(key, "target", "further"), [key, "target"], "inner")
+            jumps = scratch.write(twice.select(*start, F.col("further").alias("target")))
 
-    def chain(openers: Column, free_at: Column, undecided: Column) -> Column:
-        return F.struct(
-            openers.alias("openers"), free_at.alias("free_at"), undecided.alias("undecided")
-        )
-
-    def step(state: Column, event: Column) -> Column:
-        opened = F.array_append(state["openers"], event.dropFields("unseen_until"))
-        is_free = state["free_at"].isNull() | (event["at"] >= state["free_at"])
-        may_be_missed = F.coalesce(state["free_at"] < event["unseen_until"], F.lit(False))
-        return (
-            F.when(state["undecided"], state)
-            .when(is_free, chain(opened, event["at"] + F.lit(length), F.lit(False)))
-            .otherwise(chain(state["openers"], state["free_at"], may_be_missed))
-        )
 
-    nothing_yet = chain(
-        F.array().cast("array<struct<at: timestamp_ntz, id: bigint>>"),
-        F.lit(None).cast("timestamp_ntz"),
-        F.lit(False),
+def _successors(events: DataFrame, key: str, length: timedelta) -> DataFrame:
+    """For the first `event` of each time, the `target` that would open the lease after its own."""
+    firsts = events.groupBy(key, "event.at").agg(F.min("event").alias("event"))
+    timeline = firsts.withColumn("is_arrival", F.explode(F.lit([False, True])))
+    when = F.when(F.col("is_arrival"), F.col("at")).otherwise(F.col("at") + F.lit(length))
+    next_arrival = following(F.when(F.col("is_arrival"), F.col("event")))
+    return (
+        running(in_slices(timeline, [key], [when, "is_arrival"]), [key], target=next_arrival)
+        .where(~F.col("is_arrival") & F.col("target").isNotNull())
+        .select(key, "event", "target")
     )
-    timeline = F.sort_array(F.collect_list(F.struct("at", "id", unseen_until)))
-    chains = in_view.groupBy(key).agg(F.aggregate(timeline, nothing_yet, step).alias("chain"))
-    return chains.select(key, "chain.*")

@@ -32,7 +32,11 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage with a reliable checkpoint."""
+    """Compute the rows once and cut their lineage with a reliable checkpoint.
+
+    Loops use `ScratchTables` instead: a checkpoint keeps Spark's guess at its size, each join
+    multiplies such guesses, and after some passes planning does little else.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -71,10 +71,12 @@ def test_as_of_join_finds_the_latest_fact_at_or_before_each_probe(spark):
     assert tuples(joined, "id", "fact.id") == [(n, latest(key, at)) for n, key, at in probes]
 
 
-@pytest.mark.parametrize("events_per_period", [2, 256])
-def test_leases_are_exact_however_few_events_a_pass_looks_at(spark, events_per_period):
+@pytest.mark.parametrize(
+    ("count", "minutes", "max_listed"), [(70, 60, 2), (70, 60, 256), (2_000, 1_500, 500)]
+)
+def test_leases_are_exact_for_quiet_and_busy_keys(spark, count, minutes, max_listed):
     length = timedelta(minutes=10)
-    rows = [event for event in events(4, 70, 60) if event[1]]
+    rows = [event for event in events(4, count, minutes) if event[1]]
     expected = []
     for group in per_key(rows):
         end = datetime.min
@@ -83,7 +85,7 @@ def test_leases_are_exact_however_few_events_a_pass_looks_at(spark, events_per_p
             end = at + length if opens else end
             expected.append((number, opens, end))
     requests = frame(spark, rows, "id key at")
-    leased = assign_leases(requests, "key", "at", "id", length, events_per_period)
+    leased = assign_leases(requests, "key", "at", "id", length, max_listed)
     assert tuples(leased, "id", "opens_lease", "lease_end") == sorted(expected)
 
 
