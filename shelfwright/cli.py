@@ -35,6 +35,12 @@ def day(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A Spark setting written as `key=value`."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 READERS = {timedelta: duration, datetime: time, date: day}
 
 
@@ -52,7 +58,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder to read")
         command.add_argument("--result", help="a new folder for the result; else its top is shown")
-        for parameter in _settings(job):
+        command.add_argument(
+            "--conf", type=setting, action="append", default=[], help="a Spark setting: key=value"
+        )
+        for parameter in _parameters(job):
             _add_option(command, parameter)
     return parser
 
@@ -62,21 +71,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     job = all_commands()[options.job]
-    result = job(start_session(options.job), options.data_dir, **_arguments(job, options))
+    spark = start_session(options.job, dict(options.conf))
+    result = job(spark, options.data_dir, **_arguments(job, options))
     if options.result:
         result.write.parquet(options.result)
     else:
         result.show(truncate=80)
 
 
-def _settings(function: Callable) -> list[inspect.Parameter]:
+def _parameters(function: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir")]
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if is_dataclass(parameter.annotation):
-        for member in _settings(parameter.annotation):
+        for member in _parameters(parameter.annotation):
             _add_option(command, member)
         return
     # For `X | None` and `Sequence[X]`, values are read as X.
@@ -102,4 +112,4 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict:
             return parameter.annotation(**_arguments(parameter.annotation, options))
         return getattr(options, parameter.name)
 
-    return {parameter.name: value(parameter) for parameter in _settings(function)}
+    return {parameter.name: value(parameter) for parameter in _parameters(function)}

@@ -41,9 +41,11 @@ def _tiles(members: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _pairs_within(tiles: DataFrame) -> DataFrame:
-    firsts = tiles.select("items", F.posexplode("items").alias("place", "item_a"))
+    """The pairs in each tile. Equal tiles are paired once, with their number as `baskets`."""
+    distinct = tiles.where(F.size("items") > 1).groupBy("items").agg(F.count("*").alias("baskets"))
+    firsts = distinct.select("*", F.posexplode("items").alias("place", "item_a"))
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    return firsts.select("item_a", F.explode(later_items).alias("item_b"))
+    return firsts.select("item_a", F.explode(later_items).alias("item_b"), "baskets")
 
 
 def _tiled_pairs(members: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
@@ -60,13 +62,13 @@ def _tiled_pairs(members: DataFrame, large: DataFrame, tile_size: int) -> DataFr
         spread(visitors.join(tiles, ["basket", "tile"]), "basket", "tile", F.col("visitors")[0])
         .select("items", F.explode("visitors").alias("visitor"))
         .select("visitor", F.explode("items").alias("item"))
-        .select(F.least("visitor", "item"), F.greatest("visitor", "item"))
+        .select(F.least("visitor", "item"), F.greatest("visitor", "item"), F.lit(1))
     )
     return _pairs_within(tiles).union(between_tiles)
 
 
 def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    return pairs.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
 
 
 def _add_baskets_set_aside(found: DataFrame, aside: DataFrame, in_large: DataFrame) -> DataFrame:
@@ -76,8 +78,4 @@ def _add_baskets_set_aside(found: DataFrame, aside: DataFrame, in_large: DataFra
         return probes.join(holders, ["basket", partner], "left_semi")
 
     extra = missed("item_a", "item_b").unionByName(missed("item_b", "item_a")).distinct()
-    return (
-        found.unionByName(_count(extra))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("baskets").alias("baskets"))
-    )
+    return _count(found.union(extra.select("item_a", "item_b", F.lit(1))))

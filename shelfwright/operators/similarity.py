@@ -60,22 +60,27 @@ def _pairs_by_subsets(sets: DataFrame, threshold: Fraction, longest: int) -> Dat
 
 
 def _pairs_by_rare_words(sets: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
-    """Candidate pairs with a long set: similar sets must share one of their rarest words."""
+    """Candidate pairs with a long set: similar sets must share one of their rarest words.
+
+    The larger set can lack a share of `1 - threshold` of its words in the other, the smaller only
+    about half that (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    So sets made from one template meet on its words only if they are in fact similar.
+    """
     in_reach = sets.where(F.col("size") >= math.ceil(threshold * (longest_short + 1)))
     uses = in_reach.select("entry", "size", F.explode("words").alias("word"))
     rarity = uses.groupBy("word").agg(F.count("*").alias("uses"))
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
-    slack = 1 - threshold
-    droppable = F.floor(F.col("size") * slack.numerator / slack.denominator).cast("int")
-    rare = (
-        lookup(uses, rarity, "word")
-        .groupBy("entry", "size")
-        .agg(F.slice(by_rarity, 1, droppable + 1).alias("rare"))
-        .select("entry", "size", F.explode("rare").alias("word"))
-    )
-    matches = rare.toDF("a", "size_a", "word").join(rare.toDF("b", "size_b", "word"), "word")
-    has_long_set = F.greatest("size_a", "size_b") > longest_short
-    return matches.where((F.col("a") < F.col("b")) & has_long_set).select("a", "b").distinct()
+    ranked = lookup(uses, rarity, "word").groupBy("size", "entry").agg(by_rarity.alias("words"))
+
+    def rarest_words(of: DataFrame, unshared: Fraction, side: str) -> DataFrame:
+        count = F.floor(F.col("size") * unshared.numerator / unshared.denominator).cast("int") + 1
+        word = F.explode(F.slice("words", 1, count)).alias("word")
+        return of.select(F.struct("size", "entry").alias(side), word)
+
+    smaller = rarest_words(ranked, (1 - threshold) / (1 + threshold), "smaller")
+    larger = rarest_words(ranked.where(F.col("size") > longest_short), 1 - threshold, "larger")
+    matches = smaller.join(larger, "word").where(F.col("smaller") < F.col("larger"))
+    return matches.select("smaller.entry", "larger.entry").toDF("a", "b").distinct()
 
 
 def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:

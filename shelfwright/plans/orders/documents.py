@@ -177,7 +177,6 @@ def documents(checked: DataFrame, tables: OrderTables) -> DataFrame:
     line = F.struct("name", "sku", "price", "description", "upc", "quantity").alias("line")
     lines = (
         line_items(checked, tables)
-        .repartition("order_id")
         .groupBy(F.col("order_id").alias("id"))
         .agg(F.sort_array(F.collect_list(F.struct("item_id", line)))["line"].alias("line_items"))
     )

@@ -4,8 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Recording the Python line behind every expression costs more than running a small batch.
-STATIC_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Fixed when the session starts, unless the caller's settings say otherwise.
+STATIC_SETTINGS = {
+    # Recording the Python line behind every expression costs more than running a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A scheduled job opens no web port unless it's asked to.
+    "spark.ui.enabled": "false",
+}
 
 # Applied where the cluster leaves them unset. They affect speed only, never a result.
 SQL_DEFAULTS = {

@@ -55,3 +55,10 @@ def test_similar_sets_finds_every_pair_of_short_and_long_sets(spark, threshold):
     ]
     rows = frame(spark, [(number, sorted(words)) for number, words in enumerate(sets)], "id words")
     assert tuples(similar_sets(rows, Fraction(threshold), tile_size=2)) == expected
+
+
+def test_a_large_family_of_long_sets_from_one_template_is_not_paired(spark):
+    template = [f"common{number}" for number in range(12)]
+    sets = [sorted([*template, f"a{n}", f"b{n}", f"c{n}"]) for n in range(20_000)]
+    rows = frame(spark, list(enumerate([*sets, sets[7][1:]])), "id words")
+    assert tuples(similar_sets(rows, Fraction(4, 5))) == [(7, 20_000, 14 / 15)]
