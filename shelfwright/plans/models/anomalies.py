@@ -34,7 +34,14 @@ def size_class(value: Column | str) -> Column:
 def order_traits(
     orders: DataFrame, items: DataFrame, payments: DataFrame, addresses: DataFrame
 ) -> DataFrame:
-    """Per `order_id`, one text column for each trait, holding the order's class."""
+    """Per `order_id`, one text column for each trait, holding the order's class.
+
+    A trait is null where it can't apply, so that an order without lines is unusual only once.
+    """
+
+    def or_unknown(value: Column | str) -> Column:
+        return F.coalesce(value, F.lit("unknown"))
+
     lines = items.groupBy("order_id").agg(
         F.count("*").alias("lines"),
         F.max("qty_ordered").alias("largest_quantity"),
@@ -47,24 +54,24 @@ def order_traits(
     unexplained = F.abs(F.col("base_grand_total") - sum(or_zero(part) for part in parts))
     discount_percent = F.try_divide(-100 * F.col("base_discount_amount").cast("double"), "goods")
     traits = {
-        "total": size_class("base_grand_total"),
-        "unexplained_amount": size_class(F.floor(unexplained)),
+        "total": or_unknown(size_class("base_grand_total")),
+        "unexplained_amount": F.when(F.isnotnull("lines"), size_class(F.floor(unexplained))),
         "discount_percent": size_class(or_zero(discount_percent)),
         "lines": size_class(or_zero("lines")),
         "largest_quantity": size_class("largest_quantity"),
-        "payment_method": F.col("payment_method"),
-        "addresses": F.col("address_match"),
+        "payment_method": or_unknown("payment_method"),
+        "addresses": or_unknown("address_match"),
         "destination": F.col("destination"),
         "hour": F.hour("created_at").cast("string"),
         "buyer_orders_that_day": size_class(F.coalesce("orders_that_day", F.lit(1))),
     }
-    classes = [F.coalesce(value, F.lit("unknown")).alias(name) for name, value in traits.items()]
+    classes = [value.alias(name) for name, value in traits.items()]
     return facts.join(lines, "order_id", "left").select("order_id", *classes)
 
 
 def rank_by_surprise(traits: DataFrame) -> DataFrame:
     """Each order's `score`, its `anomaly_rank` from 1, and its notable classes as `reasons`."""
-    classes = checkpoint(traits).unpivot("order_id", None, "trait", "class")
+    classes = checkpoint(traits).unpivot("order_id", None, "trait", "class").dropna()
     counts = classes.groupBy("trait", "class").agg(F.count("*").alias("orders"))
     usual = counts.groupBy("trait").agg(F.max("orders").alias("usual"))
     bits = F.log2(F.col("usual") / F.col("orders")).cast("decimal(6,4)")

@@ -1,8 +1,8 @@
 """Finding the shipping addresses that name the same place.
 
-Two spellings match if they are in the same country and the same town, by name or by postcode, and
+Two spellings match if they are in the same town, by name or by postcode, and
 
-- have the same house and unit numbers, and street names that differ by at most a slip, or
+- have the same country, house and unit numbers, and street names that differ by at most a slip, or
 - were given for the same recipient, and differ by at most a slip anywhere, numbers included.
 
 A slip is a character lost, added, mistyped or swapped with its neighbour. Spellings are never
@@ -91,10 +91,7 @@ def comparable_texts(distinct: DataFrame) -> DataFrame:
         F.concat_ws("/", "country", numbers, "unit"), _reworded(r"\p{L}+", ABBREVIATIONS)
     )
     shortened = {word: short for short, word in ABBREVIATIONS.items()}
-    by_recipient = _rule(
-        F.concat("country", F.lit(":"), "recipient"),
-        F.concat(_reworded(r"\p{L}+|\d+", shortened), "unit"),
-    )
+    by_recipient = _rule(F.col("recipient"), F.concat(_reworded(r"\p{L}+|\d+", shortened), "unit"))
     return (
         spread(distinct, "node")
         .withColumn("street", once(street))

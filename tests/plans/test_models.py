@@ -1,11 +1,13 @@
 """The models on small and odd input. All people and addresses are made up for the tests."""
 
 import math
+from collections import Counter
 from datetime import date, datetime, timedelta
+from random import Random
 
 import pytest
 
-from shelfwright.plans.models.anomalies import order_anomaly_scores
+from shelfwright.plans.models.anomalies import order_anomaly_scores, rank_by_surprise
 from shelfwright.plans.models.cancellations import order_cancel_risk, score_new_orders
 from shelfwright.plans.models.categories import product_category_model
 from shelfwright.plans.models.demand import sku_demand_forecast
@@ -14,7 +16,7 @@ from shelfwright.plans.models.recommendations import product_recommendations
 from shelfwright.plans.models.segments import customer_segments
 from shelfwright.plans.models.shipping import shipping_charge_model
 from tests.support.comparison import by_key, rows_of, sql_rows
-from tests.support.frames import tuples
+from tests.support.frames import frame, tuples
 from tests.support.rows import address, item, order, payment, product
 
 IN_TRAINING = datetime(2024, 5, 28)
@@ -162,6 +164,18 @@ def test_unusual_orders_rank_first_and_say_why(spark, add_rows):
     assert ranked[1:3] == [(2, 7, ["largest_quantity: 512+"]), (3, 0, [])]
 
 
+def test_an_anomaly_score_is_the_sum_of_its_classes_surprises(spark):
+    random = Random(1)
+    rows = [(n, random.choice("aaaabbc"), random.choice(["x", "x", "", None])) for n in range(200)]
+    counts = [Counter(row[trait] for row in rows if row[trait] is not None) for trait in (1, 2)]
+    expected = {
+        number: sum(math.log2(max(of.values()) / of[c]) for of, c in zip(counts, own) if c in of)
+        for number, *own in rows
+    }
+    ranked = rank_by_surprise(frame(spark, rows, "order_id one other"))
+    assert by_key(ranked, "order_id", "score") == pytest.approx(expected, abs=1e-3)
+
+
 def test_spellings_of_one_place_are_merged_and_its_neighbours_are_not(spark, add_rows):
     places = [
         [
@@ -172,7 +186,7 @@ def test_spellings_of_one_place_are_merged_and_its_neighbours_are_not(spark, add
             {"street": "12 Mapel Ridge St."},
             {"street": "12 Maple Rige St Rear", "city": None},
             {"street": '12 Maple Ridge St\n"Blue gate", ring 2 times. ' + "Thanks! " * 900},
-            {"street": "2 Maple Ridge St", "firstname": "Same"},
+            {"street": "2 Maple Ridge St", "firstname": "Same", "country_id": None},
         ],
         [
             {"street": "12 Maple Ridge St, Apt 4"},
