@@ -29,6 +29,7 @@ def object_members(text: Column, names: Sequence[str]) -> Column:
     An absent member is SQL null, which differs from a member that holds JSON null. Spark stops
     reading after the first value, so the text is parsed inside an array that ends with its own
     hash: the parser reaches that seal as the second element only if nothing trails the object.
+    A variant can't hold an object with a repeated key, so a named member like that gives null too.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"_sealed":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
@@ -48,10 +49,18 @@ def string_value(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
-def number_value(member: Column, decimal_type: str) -> Column:
-    """The member rounded to the type if it is a JSON number that fits, else null."""
-    is_number = F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, member.try_cast(decimal_type))
+def number_value(text: Column, members: Column, name: str, decimal_type: str) -> Column:
+    """The named member of the text, rounded to the type if it is a number that fits, else null.
+
+    A variant holds a number with an exponent or very many digits as a double, so that is read from
+    the text again. One of absurd magnitude isn't, as writing out its digits could take for ever.
+    """
+    member = members[name]
+    kind = F.schema_of_variant(member)
+    is_inexact = (kind == "DOUBLE") & F.abs(member.try_cast("double")).between(1e-40, 1e40)
+    return F.when(is_inexact, F.from_json(text, f"`{name}` {decimal_type}")[name]).when(
+        kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), member.try_cast(decimal_type)
+    )
 
 
 def is_optional_string(member: Column) -> Column:

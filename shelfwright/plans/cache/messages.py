@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions import json_text
 from shelfwright.functions.logic import all_of
-from shelfwright.functions.numbers import MONEY, or_zero
-from shelfwright.functions.reuse import once
+from shelfwright.functions.numbers import MONEY
+from shelfwright.functions.reuse import let, once
 from shelfwright.functions.text import from_base64, is_base64, or_empty, to_base64
 from shelfwright.plans.catalog.products import PRODUCT_FIELDS
 from shelfwright.runtime.scratch import new_folder
@@ -40,22 +40,29 @@ def product_message() -> Column:
 
 def parse_payloads(rows: DataFrame) -> DataFrame:
     """Read each JSON `payload` into `sku` and the product fields, or a `reason` why not."""
-    members = F.col("_members")
-    sku = json_text.string_value(members["Sku"])
-    price = json_text.number_value(members["Price"], MONEY)
-    well_typed = (members["Price"].isNull() | price.isNotNull()) & all_of(
-        json_text.is_optional_string(members[member]) for member in _OPTIONAL_TEXT
-    )
+    payload = F.col("payload")
+
+    def read(members: Column) -> Column:
+        price = json_text.number_value(payload, members, "Price", MONEY)
+        well_typed = all_of(json_text.is_optional_string(members[m]) for m in _OPTIONAL_TEXT)
+        return F.struct(
+            json_text.string_value(members["Sku"]).alias("sku"),
+            *[json_text.string_value(members[m]).alias(MEMBERS[m]) for m in _OPTIONAL_TEXT],
+            F.when(members["Price"].isNull(), 0).otherwise(price).alias("price"),
+            members.isNotNull().alias("_is_object"),
+            well_typed.alias("_well_typed"),
+        )
+
     reason = (
-        F.when(members.isNull(), "BAD_JSON")
-        .when(sku.isNull(), "MISSING_SKU")
-        .when(~well_typed, "BAD_FIELD")
+        F.when(~F.col("_is_object"), "BAD_JSON")
+        .when(F.isnull("sku"), "MISSING_SKU")
+        .when(F.isnull("price") | ~F.col("_well_typed"), "BAD_FIELD")
     )
-    texts = {MEMBERS[member]: json_text.string_value(members[member]) for member in _OPTIONAL_TEXT}
+    product = let(json_text.object_members(payload, list(MEMBERS)), read)
     return (
-        rows.withColumn("_members", once(json_text.object_members(F.col("payload"), list(MEMBERS))))
-        .withColumns({"sku": sku, "price": or_zero(price), **texts, "reason": reason})
-        .drop("_members")
+        rows.select("*", F.inline(F.array(product)))
+        .withColumn("reason", reason)
+        .drop("_is_object", "_well_typed")
     )
 
 

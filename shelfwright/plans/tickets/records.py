@@ -91,7 +91,9 @@ def ticket_count() -> Column:
 
 def _lines() -> Column:
     """The lines of the trimmed content; null if it's blank."""
-    return F.split(null_if_empty(trim_white_space("content")), r"\r?\n")
+    trimmed = null_if_empty(trim_white_space("content"))
+    # Splitting at one plain character is several times faster than at a pattern.
+    return F.split(F.replace(trimmed, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def _fault(reason: Column, record_no: Column) -> Column:

@@ -39,6 +39,7 @@ PAYLOADS = {
     '{"Sku": "a"},{"Sku": "b"}': "BAD_JSON",
     '{"Sku": "a"}]}': "BAD_JSON",
     '""': "BAD_JSON",
+    '{"Sku": "a", "Name": {"k": 1, "k": 2}}': "BAD_JSON",
 }
 
 

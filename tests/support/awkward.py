@@ -215,7 +215,7 @@ class AwkwardShop:
             if number < len(BAD_RECORDS):
                 records = [records[0], BAD_RECORDS[number], *records, self.pick(*BAD_RECORDS)]
             padding = self.pick("", "\n", "\N{NO-BREAK SPACE}\N{EM SPACE}\r\n")
-            text = padding + self.pick("\n", "\r\n").join(records) + padding
+            text = padding + self.pick("\n", "\r\n", "\r\r\n").join(records) + padding
             content = self.mostly(text, padding, None)
             yield rows.export_file(name, content, self.time(), is_dir=number % 23 == 22)
             for ticket in tickets:

@@ -72,7 +72,9 @@ def test_the_newest_items_are_found_without_sorting_the_table(spark, sample_dir,
 
 def test_a_message_is_decoded_once(spark, sample_dir, plan_of):
     plan = plan_of(all_jobs()["cache_live"](spark, sample_dir))
-    assert plan.count("from_json(") == plan.count("unbase64(") == 1
+    assert plan.count("unbase64(") == 1
+    # The whole message, and the price alone, which is read again only if it came out as a double.
+    assert re.findall(r"from_json\(StructField\((\w+)", plan) == ["_sealed", "Price"]
 
 
 def test_a_batch_reads_only_its_range_of_a_stored_table(spark, output_dir, plan_of):
