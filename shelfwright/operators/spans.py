@@ -40,6 +40,8 @@ class Span:
 
 def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     """All the rows, oldest first, in a number of parts that cover equally long stretches."""
+    if parts <= 1:
+        return [rows]
     span = Span.of(rows, time)
     step = (span.last - span.first) / parts
     is_past = [F.col(time) > span.first + step * number for number in range(1, parts)]

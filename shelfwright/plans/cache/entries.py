@@ -1,7 +1,6 @@
 """What the cache holds: each sku's latest write, until it expires."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +39,19 @@ class CacheTable:
         self.lifetime = lifetime
 
     def apply(self, writes: DataFrame, batch: str) -> None:
-        """Store each sku's latest write, unless its entry already comes from a later one."""
-        keep_latest = partial(last_by, keys=["sku"], order=["cached_at", "message_id"])
-        self.entries.merge(self._as_entries(writes), keep_latest, batch)
+        """Store each sku's latest write, unless its entry already comes from a later one.
+
+        Of the stored entries only the skus and their recency are read, not the payloads.
+        """
+        recency = ["cached_at", "message_id"]
+        entries = self._as_entries(writes)
+        newest = last_by(entries, ["sku"], recency)
+        stored = self.entries.read_matching(entries)
+        if stored is not None:
+            held = stored.select("sku", F.struct(*recency).alias("held"))
+            is_later = F.col("held").isNull() | (F.struct(*recency) > F.col("held"))
+            newest = newest.join(held, "sku", "left").where(is_later).drop("held")
+        self.entries.upsert(newest, batch)
 
     def catch_up(self, deliveries: DataFrame, as_of: datetime) -> None:
         """Apply the deliveries that are still live at a moment, once per moment."""
@@ -59,7 +68,7 @@ class CacheTable:
 
     def live_products(self, as_of: datetime) -> DataFrame:
         """The products of the live entries. An unreadable entry counts as absent."""
-        readable = parse_payloads(self.live(as_of)).where(F.col("reason").isNull())
+        readable = parse_payloads(self.live(as_of).drop("sku")).where(F.col("reason").isNull())
         return readable.select("sku", *PRODUCT_FIELDS, "expires_at")
 
     def _as_entries(self, writes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import following, in_slices, preceding, row_number, running
+from shelfwright.operators.spans import split_by_time
 from shelfwright.plans.cache.messages import DELIVERY_KEY, cache_writes
 from shelfwright.plans.catalog.products import PRODUCT_FIELDS
 from shelfwright.runtime.scratch import ScratchTables, checkpoint, new_folder
@@ -60,9 +61,10 @@ class ProductHistory:
 
 
 def product_version_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:
     """Merge the queue's deliveries into a stored history of what each product looked like when."""
     history = ProductHistory(spark, output_dir or new_folder(spark))
-    history.merge(Shop(spark, data_dir).deliveries)
+    for deliveries in split_by_time(Shop(spark, data_dir).deliveries, "delivered_at", batches):
+        history.merge(deliveries)
     return history.versions.read()

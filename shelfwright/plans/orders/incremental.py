@@ -38,11 +38,16 @@ class DocumentStore:
         self.rejects = StoredTable(spark, f"{path}/current_rejected_orders", key=["order_id"])
         self._progress = StoredTable(spark, f"{path}/documents_loaded_until")
 
-    def initialise(self, order_documents: DataFrame, loaded_until: datetime) -> None:
-        """Start from documents that reflect all changes before a time, unless already started."""
-        if not self._progress.commits():
-            self.documents.replace(order_documents.withColumn("merge_action", F.lit("kept")))
-            self._progress.replace(self.spark.range(1).select(moment(loaded_until).alias("time")))
+    def initialise(self, loaded: DataFrame, rejected: DataFrame, loaded_until: datetime) -> None:
+        """Start from documents and rejects that reflect all changes before a time, unless begun."""
+        if self._progress.commits():
+            return
+        together(
+            self.spark,
+            lambda: self.documents.replace(loaded.withColumn("merge_action", F.lit("kept"))),
+            lambda: self.rejects.replace(rejected),
+        )
+        self._progress.replace(self.spark.range(1).select(moment(loaded_until).alias("time")))
 
     def loaded_until(self) -> datetime:
         progress = self._progress.read_existing()

@@ -11,6 +11,7 @@ from shelfwright.operators.ordered import following, in_slices, running, total
 from shelfwright.operators.spans import Span
 from shelfwright.plans.inventory.ledger import ORDER_PLACED, with_metadata
 from shelfwright.plans.inventory.stock import stock_on_hand
+from shelfwright.runtime.partitions import on_all_cores
 from shelfwright.runtime.scratch import ScratchTables, new_folder
 from shelfwright.sources.schemas import ORDERS, RESERVATIONS
 from shelfwright.sources.shop import Shop
@@ -31,16 +32,19 @@ def shortfalls(balances: DataFrame, on_hand: DataFrame) -> DataFrame:
     )
 
 
-def orders_and_holds(orders: DataFrame, reservations: DataFrame) -> DataFrame:
-    """Both as events of an `order_number`: orders have an `order_id`, their holds a `quantity`."""
-    placed = orders.select(
-        F.col("entity_id").alias("order_id"),
-        F.col("increment_id").alias("order_number"),
-        "created_at",
-    )
-    holds = with_metadata(reservations).where(F.col("event_type") == ORDER_PLACED)
-    holds = holds.select("order_number", "created_at", "quantity").dropna()
-    return placed.unionByName(holds, allowMissingColumns=True)
+def both_sides(orders: DataFrame, reservations: DataFrame) -> DataFrame:
+    """The rows of both streams in one, so that a single checkpoint covers them."""
+    placed = orders.select(F.col("entity_id").alias("order_id"), "increment_id", "created_at")
+    entries = reservations.select("created_at", "quantity", "metadata")
+    return placed.unionByName(entries, allowMissingColumns=True)
+
+
+def orders_and_holds(rows: DataFrame) -> DataFrame:
+    """The events of each `order_number`: orders have an `order_id`, holds a `quantity`."""
+    is_hold = (F.col("event_type") == ORDER_PLACED) & F.col("order_number").isNotNull()
+    number = F.coalesce("increment_id", "order_number").alias("order_number")
+    events = with_metadata(rows).where(F.col("order_id").isNotNull() | is_hold)
+    return events.select("order_id", number, "created_at", "quantity")
 
 
 def timely_holds(events: DataFrame, deadline: timedelta) -> DataFrame:
@@ -118,7 +122,7 @@ def order_reservation_join_stream(
     matches = StoredTable(spark, f"{output_dir}/order_reservations", key=["order_id"])
 
     def handle(arrivals: DataFrame, batch: str) -> None:
-        events = log.append(arrivals, batch)
+        events = log.append(orders_and_holds(on_all_cores(arrivals)), batch)
         earlier = log.read_existing(before=batch)
         if earlier is not None:
             # The earlier orders that a new hold can match, and all holds that those can match.
@@ -130,5 +134,5 @@ def order_reservation_join_stream(
         matches.upsert(timely_holds(events, deadline), batch)
 
     streams = [shop.stream(table, pace.files_per_batch) for table in (ORDERS, RESERVATIONS)]
-    consume(orders_and_holds(*streams), handle, output_dir, "order_reservation", pace)
+    consume(both_sides(*streams), handle, output_dir, "order_reservation", pace)
     return matches.read()

@@ -134,7 +134,7 @@ def test_history_is_the_same_from_late_repeated_and_stopped_batches(
     deliveries = [row for row in AwkwardShop(seed=2).rows() if row.table is DELIVERIES]
     data_dir = add_rows(deliveries[::2])
     load = partial(product_version_history, spark, data_dir, output_dir)
-    load()
+    load(batches=2)
     add_rows(deliveries[1::2])
     assert stopper.stops(load, after_writing=f"{output_dir}/product_versions")
     assert_as_defined(load(), "product_version_history", data_dir)

@@ -27,6 +27,7 @@ def test_compensation_settles_the_ledger_once_despite_a_stop(spark, add_rows, ou
         [order(1, state="complete"), order(2)],
         [reservation("held", -2), reservation("released twice", 1)],
         reservation("still open", -1, number="000000002"),
+        # Metadata that is cut off on purpose, made up for the test.
         reservation("illegible", -1, metadata='{"object_increment_id": "0000'),
     )
     settle = partial(reservation_compensation, spark, data_dir, output_dir)

@@ -78,7 +78,7 @@ def test_an_alert_goes_when_the_sku_recovers(spark, add_rows, output_dir):
 
 
 def test_an_invalid_delivery_is_quarantined_once_with_its_body(spark, add_rows, output_dir):
-    # A body that is corrupted on purpose, delivered in two batches.
+    # A corrupted body, made up for the test and delivered in two batches.
     corrupted = delivery("not base64")
     add_rows(corrupted, delivery(message(Sku="a")))
     cache = cache_apply_stream(spark, add_rows(corrupted), output_dir, pace=Pace(files_per_batch=1))
