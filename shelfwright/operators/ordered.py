@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.numbers import or_zero
 from shelfwright.runtime.scratch import checkpoint
 
-_SLICE, _POSITION, _MAY_BE_SPLIT = "_slice", "_position", "_may_be_split"
+_SLICE, _POSITION, _MAY_BE_SPLIT, _UNPLACED = "_slice", "_position", "_may_be_split", "_unplaced"
 # `monotonically_increasing_id` counts rows in this many bits and puts the partition above them.
 _ROW_NUMBER_BITS = 33
 
@@ -78,13 +78,17 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     marks = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     sliced = checkpoint(ranges.withColumns(marks))
 
-    # Only a group that opens a later slice can have been split, so there is one per slice at most.
+    # Only a group that opens a later slice can have been split. One row per slice is fetched.
     groups = sliced.withColumn("_group", F.xxhash64(F.lit(0), *keys))
     opens_slice = F.col(_POSITION) == F.shiftleft(F.col(_SLICE).cast("long"), _ROW_NUMBER_BITS)
-    openers = groups.where(opens_slice & (F.col(_SLICE) > 0)).select("_group").collect()
-    listed = ", ".join(str(group) for (group,) in set(openers))
-    may_be_split = F.expr(f"_group IN ({listed})") if listed else F.lit(False)
-    return groups.withColumn(_MAY_BE_SPLIT, may_be_split).drop("_group")
+    later_openers = groups.where(opens_slice & (F.col(_SLICE) > 0))
+    opened_by = dict(later_openers.select(_SLICE, "_group").collect())
+    listed = ", ".join(map(str, set(opened_by.values())))
+    return groups.select(
+        *sliced.columns,
+        F.expr(f"_group IN ({listed})" if listed else "false").alias(_MAY_BE_SPLIT),
+        F.lit(True).alias(_UNPLACED, metadata={"slices": max(opened_by, default=0) + 1}),
+    )
 
 
 def running(sliced: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
@@ -99,13 +103,22 @@ def running(sliced: DataFrame, keys: Sequence[str], **measures: Measure) -> Data
         name: m.merge(F.col(f"_far_{name}"), F.col(f"_near_{name}")) for name, m in measures.items()
     }
     return (
-        sliced.withColumns(within_slice)
+        _one_task_per_slice(sliced)
+        .withColumns(within_slice)
         .join(F.broadcast(carried), same_part, "left")
         .withColumns(merged)
         .drop(*within_slice, *carried.columns)
     )
 
 
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Place the slices by number, unless an earlier `running` has. Hashing would pile some up."""
+    if _UNPLACED not in sliced.columns:
+        return sliced
+    slices = sliced.schema[_UNPLACED].metadata["slices"]
+    return sliced.drop(_UNPLACED).repartitionById(slices, _SLICE)
+
+
 def _carried(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """What each part of a split group takes over from the others.
 

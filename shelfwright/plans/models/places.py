@@ -52,6 +52,8 @@ _UNIT = _UNIT_WORD + r"[. #]*+(\d++\p{L}?|\p{L}\d*+)\b"
 _ENTRANCE = r" \b(?:back|front|rear|side)(?: (?:door|entrance|gate))?\.?"
 _END_OF_PART = rf"(?:{_ENTRANCE})? ?(?:[\n,(]|\z)"
 _UNIT_ON_ITS_OWN = r"[\n,] ?\p{L}{0,9}[. #]*+(\d++\p{L}?)\.?" + _END_OF_PART
+# A unit or a name, such as a firm's, may come before the part that starts with the house number.
+_LEAD_IN = rf"\A ?(?:{_UNIT}|\D*)[\n,] ?" + r"(?=\d+\p{L}? \p{L})"
 # The street line runs from the start, through at least one letter, to a unit or a delivery note.
 _STREET_LINE = r"(?s)\A\P{L}*+\p{L}.*?" + f"(?={_UNIT}|{_END_OF_PART})"
 
@@ -61,7 +63,7 @@ LONGEST_STREET_NAME = 100
 
 def spellings(addresses: DataFrame) -> DataFrame:
     """The shipping addresses, with a key for each distinct `spelling` of recipient and place."""
-    fields = [F.nullif(F.trim(field), F.lit("")).alias(field) for field in PLACE_FIELDS]
+    fields = [null_if_empty(F.trim(field)).alias(field) for field in PLACE_FIELDS]
     written = addresses.where(F.col("address_type") == SHIPPING).select(
         F.col("entity_id").alias("address_id"),
         F.col("parent_id").alias("order_id"),
@@ -83,7 +85,7 @@ def comparable_texts(distinct: DataFrame) -> DataFrame:
         or_empty(_plain("form.country_id")).alias("country"),
         F.array_compact(F.array(_plain("form.city"), _plain("form.postcode"))).alias("towns"),
         F.coalesce(named_units, F.regexp_extract("street", _UNIT_ON_ITS_OWN, 1)).alias("unit"),
-        F.regexp_extract("street", _STREET_LINE, 0).alias("line"),
+        F.regexp_extract(F.regexp_replace("street", _LEAD_IN, ""), _STREET_LINE, 0).alias("line"),
     )
     numbers = F.concat_ws(" ", F.regexp_extract_all("line", F.lit(r"\d++(?:\p{L}\b)?"), 0))
     # Written out, `St` and `Ct` aren't a slip apart. Shortened, a slip in `Blvd` is only one.
@@ -154,14 +156,12 @@ def match_places(addresses: DataFrame) -> DataFrame:
     place_id = F.coalesce("cluster", "node")
     placed = checkpoint(distinct.join(clusters, "node", "left").withColumn("place_id", place_id))
     completeness = sum(F.col("form")[field].isNotNull().cast("int") for field in PLACE_FIELDS)
+    merit = F.struct(completeness, "uses", F.bitwise_not("oldest"))
     places = (
         placed.groupBy("place_id", "form")
         .agg(F.sum("uses").alias("uses"), F.min("node").alias("oldest"))
         .groupBy("place_id")
-        .agg(
-            F.sum("uses").alias("place_addresses"),
-            F.max_by("form", F.struct(completeness, "uses", -F.col("oldest"))).alias("standard"),
-        )
+        .agg(F.sum("uses").alias("place_addresses"), F.max_by("form", merit).alias("standard"))
     )
     matched = lookup(written, placed.select("spelling", "place_id"), "spelling")
     return lookup(matched, places, "place_id").select(

@@ -59,6 +59,15 @@ def test_running_measures_carry_over_from_slice_to_slice(spark, keys):
     assert tuples(ordered.running(sliced, keys, **measures), "id", *measures) == sorted(expected)
 
 
+def test_a_single_group_is_worked_on_evenly_by_all_tasks(spark):
+    sliced = ordered.in_slices(spark.range(30_000).withColumn("key", F.lit("hot")), ["key"], ["id"])
+    numbered = ordered.running(sliced, ["key"], place=ordered.row_number())
+    numbered = ordered.running(numbered, ["key"], total=ordered.total(F.col("place")))
+    per_task = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for _, size, _ in tuples(per_task.agg(F.count("*"), F.max("total")))]
+    assert len(sizes) == 3 and max(sizes) < 13_000
+
+
 def test_as_of_join_finds_the_latest_fact_at_or_before_each_probe(spark):
     probes, facts = events(2, 150, 30), events(3, 40, 30)
 

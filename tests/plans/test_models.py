@@ -192,7 +192,10 @@ def test_spellings_of_one_place_are_merged_and_its_neighbours_are_not(spark, add
             {"street": "12 Maple Ridge St, Apt 4"},
             {"street": "12 Maple Ridge St #4"},
             {"street": "12 Maple Ridge St\nUit 4"},
+            {"street": "Flat 4, 12 Maple Ridge St"},
+            {"street": "c/o Test Ltd\n12 Maple Ridge St, Suite 4"},
         ],
+        [{"street": "Flat 4, 90 Oak Rd"}],
         [{"street": "12 Maple Ridge St, Apt 5"}],
         [{"street": "13 Maple Ridge St"}],
         [{"street": "12b Maple Ridge St"}],
