@@ -73,6 +73,8 @@ class Output:
         attempt = files.OwnFolder(self.spark, self.path, prefix, suffix)
         try:
             write(attempt.path)
+            if self.commits() != commits:
+                raise RuntimeError(f"another run has written to {self.path} in the meantime")
         except Exception:
             attempt.remove()
             raise

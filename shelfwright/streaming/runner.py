@@ -28,18 +28,26 @@ def consume(
     pace: Pace = Pace(),
 ) -> None:
     """Pass each batch, with a name that a replay repeats, to `handle`; resume where it stopped."""
+    spark = stream.sparkSession
+    progress, register = f"{output_dir}/checkpoints/{name}", f"{output_dir}/_streams"
+    has_run = name in files.list_names(spark, register)
+    if has_run and not files.list_names(spark, progress):
+        # Batches would be numbered from 0 again, and the tables would skip them as replays.
+        raise FileNotFoundError(f"{progress} is gone; restore it or use a new output folder")
+
     writer = stream.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
     if pace.poll_every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_every.total_seconds()} seconds")
-    progress = f"{output_dir}/checkpoints/{name}"
     query = writer.start(checkpointLocation=progress)
     try:
+        if not has_run:
+            files.create_empty(spark, f"{register}/{name}")
         query.awaitTermination()
     finally:
         query.stop()
-    if not files.list_names(stream.sparkSession, f"{progress}/commits"):
+    if not files.list_names(spark, f"{progress}/commits"):
         # No file has ever arrived. An empty batch creates the tables, so that they can be read.
-        handle(stream.sparkSession.createDataFrame([], stream.schema), f"{name}-start")
+        handle(spark.createDataFrame([], stream.schema), f"{name}-start")

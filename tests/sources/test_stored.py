@@ -22,6 +22,13 @@ def test_a_failed_write_leaves_the_previous_version(spark, output_dir, rows):
     assert len(table.superseded_paths()) == 1
 
 
+def test_a_write_that_another_overtook_is_refused(spark, output_dir, rows):
+    slow, fast = StoredTable(spark, output_dir), StoredTable(spark, output_dir)
+    with pytest.raises(RuntimeError, match="another run"):
+        slow.publish(lambda folder: fast.replace(rows((1, "fast"))))
+    assert tuples(slow.read()) == [(1, "fast")]
+
+
 def test_a_named_batch_is_written_once(spark, output_dir, rows):
     table = StoredTable(spark, output_dir)
     table.append(rows((1, "a")), "first")

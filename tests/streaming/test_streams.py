@@ -1,8 +1,11 @@
-"""What a single late row does to results that were already stored."""
+"""What late rows do to stored results, what else the streams store, and how they are run."""
 
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from shutil import copytree, ignore_patterns
+
+import pytest
 
 from shelfwright.plans.cache.entries import CACHE_LIFETIME
 from shelfwright.plans.cache.refresh import recent_products_to_cache
@@ -115,6 +118,14 @@ def test_a_stream_whose_table_has_no_file_yet_gives_an_empty_result(spark, tmp_p
     assert recent_products_stream(spark, str(tmp_path), output_dir).isEmpty()
 
 
+def test_a_stream_refuses_tables_that_lack_its_checkpoint(spark, add_rows, output_dir, tmp_path):
+    data_dir = add_rows(item(1, "a"))
+    recent_products_stream(spark, data_dir, output_dir)
+    copytree(output_dir, tmp_path / "copy", ignore=ignore_patterns("checkpoints"))
+    with pytest.raises(FileNotFoundError, match="restore it"):
+        recent_products_stream(spark, data_dir, str(tmp_path / "copy"))
+
+
 def test_a_polling_stream_publishes_new_files_until_it_is_stopped(spark, add_rows, output_dir):
     published = StoredTable(spark, f"{output_dir}/recent_products")
     pace = Pace(poll_every=timedelta(milliseconds=200))
