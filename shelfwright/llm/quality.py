@@ -104,7 +104,9 @@ def fit_quality_model(
         draws = np.random.default_rng(seed).standard_normal((len(STATISTICS), frequencies))
         features = FourierFeatures(center, draws / (bandwidth * scale[:, None]))
         gram, moments = _normal_equations(examples, features)
-        inverse = np.linalg.inv(gram + ridge * np.eye(len(features)))
+        # Not `linalg.inv`: some OpenBLAS builds deadlock in it once a process has forked the JVM.
+        strengths, axes = np.linalg.eigh(gram)
+        inverse = axes / (strengths + ridge) @ axes.T
         weights = inverse @ moments
         bins = _score_histogram(examples, features, weights, inverse)
     return QualityModel(features, weights, *isotonic_curve(bins or [(1, 0.0, 1.0)]))
