@@ -9,6 +9,7 @@ For null and repeated ids, see each operator. No documents in means no rows out.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.functions.reuse import once
 from shelfwright.llm.frames import shuffle_files_released
 from shelfwright.llm.line_dedup import drop_boilerplate
 from shelfwright.llm.minhash_dedup import drop_near_duplicates
@@ -38,8 +39,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that are boilerplate of their source."""
-    cleaned = drop_boilerplate(_wrapped(docs), host=F.col("row.source"))
-    return _unwrapped(cleaned, changed=F.col("n_dropped") > 0)
+    cleaned = drop_boilerplate(_set_aside(docs), host=F.col("source"))
+    return _like(docs, cleaned, changed=F.col("n_dropped") > 0)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each repeated passage only in the first document that has it."""
-    cleaned = remove_repeated_passages(_wrapped(docs), window=PASSAGE_BYTES)
-    return _unwrapped(cleaned, changed=F.size("removed_spans") > 0)
+    cleaned = remove_repeated_passages(_set_aside(docs), window=PASSAGE_BYTES)
+    return _like(docs, cleaned, changed=F.size("removed_spans") > 0)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,16 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Id and text, with the other columns set aside where an operator's results can't clash."""
-    others = F.struct("*").withField("text", F.lit(None).cast("string"))
-    return docs.select("doc_id", "text", others.alias("row"))
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with their extra columns renamed, so that no operator's result replaces one."""
+    own = ("doc_id", "text", "source", "n_chars")
+    return docs.toDF(*(name if name in own else f"extra_{n}" for n, name in enumerate(docs.columns)))
 
 
-def _unwrapped(cleaned: DataFrame, changed: Column) -> DataFrame:
-    row = F.col("row").withField("text", F.col("text"))
-    for field in cleaned.schema["row"].dataType:
-        if field.name == "n_chars":
-            row = row.withField("n_chars", F.length("text").cast(field.dataType))
-    # Unlike a filter, a generator isn't pushed down to where it would compute the text again.
-    return cleaned.select(F.inline(F.when(~changed | F.col("text").rlike(r"\S"), F.array(row))))
+def _like(docs: DataFrame, cleaned: DataFrame, changed: Column) -> DataFrame:
+    """The cleaned documents that have content left, with the columns of `docs`."""
+    kept = cleaned.withColumn("stays", once(~changed | F.col("text").rlike(r"\S"))).where("stays")
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(_set_aside(docs).columns).toDF(*docs.columns)
