@@ -11,7 +11,7 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _choose(rows, keys, order, F.min_by)
 
 
-def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each group that has the greatest values in the `order` columns."""
     return _choose(rows, keys, order, F.max_by)
 
@@ -30,7 +30,7 @@ def top_per_group(
 def _choose(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     pick: Callable[[Column, Column], Column],
 ) -> DataFrame:
     others = F.struct(*[column for column in rows.columns if column not in keys])

@@ -2,14 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.logic import any_of
 from shelfwright.functions.times import moment
 
+MAX_LISTED_VALUES = 256
+
 
 @dataclass(frozen=True)
 class Span:
@@ -20,11 +23,8 @@ class Span:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Self:
-        def literal(value: datetime | int | None) -> Column:
-            constant = moment(value) if isinstance(value, datetime) else F.lit(value)
-            return constant.cast(rows.schema[column].dataType)
-
-        return cls(*map(literal, rows.agg(F.min(column), F.max(column)).first()))
+        bounds = rows.agg(F.min(column), F.max(column)).first()
+        return cls(*(_literal(value, rows, column) for value in bounds))
 
     def widened(self, before: timedelta = timedelta(), after: timedelta = timedelta()) -> "Span":
         return Span(self.first - F.lit(before), self.last + F.lit(after))
@@ -38,6 +38,21 @@ class Span:
         return (F.col(end) >= self.first) & (F.col(start) <= self.last)
 
 
+def near_values(rows: DataFrame, column: str) -> Column:
+    """A filter that passes at least the rows' values of a column, for a table sorted by it.
+
+    A few values are named one by one, so the scan reads only their pages; many give their span.
+    """
+    listed = rows.select(column).dropna().distinct().take(MAX_LISTED_VALUES + 1)
+    if len(listed) > MAX_LISTED_VALUES:
+        return Span.of(rows, column).holds(column)
+    # Parquet would judge its pages by an IN list's extremes alone. Pairing keeps the tree shallow.
+    tests = [F.lit(False), *(F.col(column) == _literal(value, rows, column) for (value,) in listed)]
+    while len(tests) > 1:
+        tests = [any_of(pair) for pair in batched(tests, 2)]
+    return tests[0]
+
+
 def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     """All the rows, oldest first, in a number of parts that cover equally long stretches."""
     if parts <= 1:
@@ -47,3 +62,8 @@ def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     is_past = [F.col(time) > span.first + step * number for number in range(1, parts)]
     bounds = pairwise([F.lit(True), *is_past, F.lit(False)])
     return [rows.where(past_start & ~past_end) for past_start, past_end in bounds]
+
+
+def _literal(value: datetime | int | str | None, rows: DataFrame, column: str) -> Column:
+    constant = moment(value) if isinstance(value, datetime) else F.lit(value)
+    return constant.cast(rows.schema[column].dataType)

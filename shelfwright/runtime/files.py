@@ -1,6 +1,7 @@
 """The few file operations that outputs need, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,19 @@ def create_empty(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that must not be taken yet."""
     system, old = _locate(spark, source)

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 from urllib.parse import urlsplit
 
@@ -11,6 +14,8 @@ from shelfwright.runtime.files import OwnFolder
 
 SETTING = "spark.checkpoint.dir"
 
+_batch_scratch: ContextVar["ScratchTables | None"] = ContextVar("batch_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -37,6 +42,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     Loops use `ScratchTables` instead: a checkpoint keeps Spark's guess at its size, each join
     multiplies such guesses, and after some passes planning does little else.
     """
+    if scratch := _batch_scratch.get():
+        return scratch.write(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -47,6 +54,8 @@ def measured(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size that Spark guessed for the rows, which is far off after they were
     multiplied or boiled down. A table has a true size, so it is broadcast only if it is small.
     """
+    if scratch := _batch_scratch.get():
+        return scratch.write(rows)
     folder = _own_folder(rows.sparkSession)
     table = _write(rows, folder.path)
     folder.remove_at_exit()
@@ -69,6 +78,20 @@ class ScratchTables:
         return _write(rows, OwnFolder(rows.sparkSession, self._folder.path).path)
 
 
+@contextmanager
+def batch_scratch(spark: SparkSession) -> Iterator[ScratchTables]:
+    """Scratch tables that also take this thread's `checkpoint` and `measured` results.
+
+    For work that stores all that it produces, and is repeated without end in one application.
+    """
+    with ScratchTables(spark) as scratch:
+        outer = _batch_scratch.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _batch_scratch.reset(outer)
+
+
 def _own_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), prefix="shelfwright-")
 

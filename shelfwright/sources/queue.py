@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from shelfwright.runtime import files
 
 _RECEIPT_SCHEMA = "token string, body string"
+_LABEL_LENGTH = 40
 
 
 class QueueFolder:
     """Messages under `parcels/<id>/messages`, each parcel with receipts for what it holds.
 
     A sender gives every message a token. A parcel is prepared elsewhere and renamed into place, so
-    its messages and receipts appear together and a rerun can tell which tokens were sent.
+    its messages and receipts appear together and a rerun can tell which tokens were sent. A parcel's
+    id begins with the range of its tokens, and a send reads only the receipts of parcels whose range
+    meets its own. So tokens should begin with their purpose, followed by a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -22,23 +25,35 @@ class QueueFolder:
     def send(self, messages: DataFrame) -> int:
         """Queue the rows of `token` and `body` that weren't queued before; return their number."""
         draft = files.OwnFolder(self.spark, f"{self.path}/_drafts")
-        unsent = messages.select("token", "body").join(self.receipts(), "token", "left_anti")
+        unsent = messages.select("token", "body")
+        if parcels := self.parcels_in_reach(unsent):
+            unsent = unsent.join(self._receipts(*parcels), "token", "left_anti")
         try:
             unsent.write.parquet(f"{draft.path}/receipts")
-            receipts = self.spark.read.schema(_RECEIPT_SCHEMA).parquet(f"{draft.path}/receipts")
-            count = receipts.count()
+            receipts = self._receipts(draft.path)
+            count, first, last = _count_and_range(receipts)
             if count:
                 receipts.select("body").write.text(f"{draft.path}/messages")
-                files.rename(self.spark, draft.path, f"{self.path}/parcels/{draft.name}")
+                parcel = f"{self.path}/parcels/{first}-{last}-{draft.name}"
+                files.rename(self.spark, draft.path, parcel)
             return count
         finally:
             draft.remove()
 
-    def receipts(self) -> DataFrame:
-        """The `token` and `body` of everything queued so far."""
-        if not files.list_names(self.spark, f"{self.path}/parcels"):
-            return self.spark.sql("SELECT '' AS token, '' AS body WHERE false")
-        return self.spark.read.schema(_RECEIPT_SCHEMA).parquet(f"{self.path}/parcels/*/receipts")
+    def parcels_in_reach(self, messages: DataFrame) -> list[str]:
+        """The parcels that could hold one of the tokens; one whose id has no range always could."""
+        names = files.list_names(self.spark, f"{self.path}/parcels")
+        count, first, last = _count_and_range(messages) if names else (0, None, None)
+
+        def is_in_reach(name: str) -> bool:
+            *bounds, _ = name.split("-")
+            return not bounds or (bounds[0] <= last and first <= bounds[1])
+
+        return [f"{self.path}/parcels/{name}" for name in names if count and is_in_reach(name)]
+
+    def _receipts(self, *parcels: str) -> DataFrame:
+        reader = self.spark.read.schema(_RECEIPT_SCHEMA)
+        return reader.parquet(*(f"{parcel}/receipts" for parcel in parcels))
 
     def stream(self) -> DataFrame:
         """The queue as a stream of `message_id` and `body`; a replay gives the same ids."""
@@ -49,3 +64,9 @@ class QueueFolder:
             F.xxhash64("_metadata.file_name", "value").alias("message_id"),
             F.col("value").alias("body"),
         )
+
+
+def _count_and_range(messages: DataFrame) -> tuple[int, str | None, str | None]:
+    """Tokens are ranged by their first letters and digits, which any folder's name can hold."""
+    label = F.substring(F.regexp_replace("token", "[^0-9A-Za-z]", ""), 1, _LABEL_LENGTH)
+    return messages.agg(F.count("*"), F.min(label), F.max(label)).first()

@@ -1,7 +1,8 @@
 """Outputs that change in whole steps, so that a stopped job never leaves half a result.
 
 Every write goes to a new subfolder and counts only once an empty file of the same name appears in
-`_commits`. No finished write is changed or removed. An output has one writer at a time.
+`_commits` (continued in `_commits_1` and so on). No finished write is changed or removed. An output
+has one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,25 +13,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.operators.groups import last_by
-from shelfwright.operators.spans import Span
+from shelfwright.operators.spans import near_values
 from shelfwright.runtime import files
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
-UPSERTS_PER_SIZE_CHECK = 8
+MANIFEST = "_current.txt"
+COMMITS_PER_PAGE = 256
+# So many writes of one tier are folded into one of the next, so that readers open few folders.
+WRITES_PER_FOLD = 8
+
+_FOLD = "fold."
 
 
 @dataclass(frozen=True)
 class Commit:
     """One finished write: what it does to the output, the batch it came from, and its folder."""
 
+    number: int
     kind: str
     batch: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest write that this one stands for."""
+        if self.batch.startswith(_FOLD):
+            return int(self.batch.split(".")[2])
+        return 0 if self.kind == FULL else self.number
+
+    @property
+    def tier(self) -> int:
+        """How often its rows have been folded."""
+        return int(self.batch.split(".")[1]) if self.batch.startswith(_FOLD) else 0
+
 
 def _in_force(commits: list[Commit]) -> list[Commit]:
-    start = max((n for n, commit in enumerate(commits) if commit.kind == FULL), default=0)
-    return commits[start:]
+    newest_first, end = [], len(commits)
+    while end:
+        newest_first.append(commits[end - 1])
+        end = commits[end - 1].first
+    return newest_first[::-1]
 
 
 class Output:
@@ -39,18 +61,29 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._in_full_pages: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        commits = []
-        for name in files.list_names(self.spark, f"{self.path}/_commits"):
-            _number, kind, _attempt, batch = name.split("-", 3)
-            commits.append(Commit(kind, batch, f"{self.path}/{name}"))
-        return commits
+        """The finished writes, oldest first. Only the last page of them is ever listed again."""
+        commits = self._in_full_pages
+        while True:
+            page = self._page(len(commits))
+            commits = commits + list(map(self._commit_named, files.list_names(self.spark, page)))
+            if self._page(len(commits)) == page:
+                return commits
+            self._in_full_pages = commits
 
     def publish(self, write: Callable[[str], None]) -> str:
-        """Let `write` fill a new folder, make that the current version, and return its path."""
-        return self._commit(FULL, write, batch=None)
+        """Let `write` fill a new folder, make that the current version, and return its path.
+
+        For readers without this library, `MANIFEST` then lists its files, relative to the output.
+        """
+        path = self._commit(FULL, write, batch=None)
+        folder = path.rpartition("/")[2]
+        names = [name for name in files.list_names(self.spark, path) if name[0] not in "_."]
+        listing = "".join(f"{folder}/{name}\n" for name in names)
+        files.write_text(self.spark, f"{self.path}/{MANIFEST}", listing)
+        return path
 
     def current_path(self) -> str:
         """The folder of the latest finished write."""
@@ -62,7 +95,12 @@ class Output:
     def superseded_paths(self) -> list[str]:
         """The folders that new readers no longer use, for the owner's retention policy."""
         commits = self.commits()
-        return [commit.path for commit in commits[: len(commits) - len(_in_force(commits))]]
+        in_force = set(_in_force(commits))
+        return [commit.path for commit in commits if commit not in in_force]
+
+    def _commit_named(self, name: str) -> Commit:
+        number, kind, _attempt, batch = name.split("-", 3)
+        return Commit(int(number), kind, batch, f"{self.path}/{name}")
 
     def _commit(self, kind: str, write: Callable[[str], None], batch: str | None) -> str:
         commits = self.commits()
@@ -73,29 +111,42 @@ class Output:
         attempt = files.OwnFolder(self.spark, self.path, prefix, suffix)
         try:
             write(attempt.path)
-            if self.commits() != commits:
+            if len(self.commits()) != len(commits):
                 raise RuntimeError(f"another run has written to {self.path} in the meantime")
         except Exception:
             attempt.remove()
             raise
-        files.create_empty(self.spark, f"{self.path}/_commits/{attempt.name}")
+        files.create_empty(self.spark, f"{self._page(len(commits))}/{attempt.name}")
         return attempt.path
 
+    def _page(self, number: int) -> str:
+        """The folder that records the write with this number."""
+        page = number // COMMITS_PER_PAGE
+        return f"{self.path}/_commits_{page}" if page else f"{self.path}/_commits"
+
 
 class StoredTable(Output):
     """A Parquet table that is replaced whole, and either appended to or upserted by its key.
 
     A write that names a `batch` happens at most once, which makes replays after a failure safe.
-    Only writers need to know the key. With `sorted_by`, every file is in the order of that column,
-    so that a reader who wants a range of it skips most pages.
+    With `sorted_by`, every file is in the order of that column, so that a reader who wants some of
+    its values skips most pages. With `newest_by`, SQL expressions, a key keeps its greatest row by
+    them instead of its last written, so a writer needn't look at what is stored. Only writers need
+    to know any of this.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), sorted_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        sorted_by: str | None = None,
+        newest_by: Sequence[str] = (),
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.sorted_by = sorted_by
+        self.newest_by = list(newest_by)
         self._schemas = {}
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
@@ -106,7 +157,9 @@ class StoredTable(Output):
         """Add the rows, and return them as stored."""
         if self.key:
             raise ValueError(f"{self.path} has a key, so rows are added with upsert")
-        return self._scan([self._write(APPEND, rows, batch)])
+        path = self._write(APPEND, rows, batch)
+        self._fold()
+        return self._scan([path])
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, delete: DataFrame | None = None
@@ -117,6 +170,8 @@ class StoredTable(Output):
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
+        if self.newest_by and delete is not None:
+            raise ValueError(f"{self.path} keeps the newest rows, so a deletion must be a row too")
         commits = self.commits()
         if not commits:
             self._write(FULL, rows, batch)
@@ -125,10 +180,12 @@ class StoredTable(Output):
         if delete is not None:
             deleted = delete.select(*self.key, F.lit(False).alias("_present"))
             changes = changes.unionByName(deleted, allowMissingColumns=True)
-        number = F.lit(len(commits)).alias("_commit", metadata={"key": self.key})
+        merging = {"key": self.key} | ({"newest_by": self.newest_by} if self.newest_by else {})
+        number = F.lit(len(commits)).alias("_commit", metadata=merging)
         self._write(UPSERT, changes.select("*", number), batch)
         if self._is_worth_compacting():
             self.compact()
+        self._fold()
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str | None = None
@@ -139,7 +196,7 @@ class StoredTable(Output):
 
     def compact(self) -> None:
         """Rewrite the table as one version with the same content."""
-        self.replace(self.read())
+        self.replace(self._clustered(self.read()))
 
     def read(self) -> DataFrame:
         rows = self.read_existing()
@@ -153,12 +210,17 @@ class StoredTable(Output):
         if not commits:
             return None
         rows = self._scan([commit.path for commit in commits if commit.kind != UPSERT])
-        upserts = [commit.path for commit in commits if commit.kind == UPSERT]
+        upserts = [commit for commit in commits if commit.kind == UPSERT]
         if not upserts:
             return rows
-        changes = self._scan(upserts)
-        key = changes.schema["_commit"].metadata["key"]
-        latest = last_by(changes, key, ["_commit", "_present"]) if upserts[1:] else changes
+        latest = changes = self._scan([commit.path for commit in upserts])
+        merging = changes.schema["_commit"].metadata
+        key, newest_by = merging["key"], merging.get("newest_by", [])
+        if newest_by:
+            rivals = rows.join(changes, key, "left_semi").withColumn("_present", F.lit(True))
+            latest = changes.unionByName(rivals, allowMissingColumns=True)
+        if newest_by or upserts[1:] or upserts[0].tier:
+            latest = last_by(latest, key, [*map(F.expr, newest_by), "_commit", "_present"])
         untouched = rows.join(changes, key, "left_anti").select(rows.columns)
         return untouched.union(latest.where("_present").select(rows.columns))
 
@@ -168,22 +230,37 @@ class StoredTable(Output):
         if held is None:
             return None
         if self.sorted_by in self.key:
-            held = held.where(Span.of(rows, self.sorted_by).holds(self.sorted_by))
+            held = held.where(near_values(rows, self.sorted_by))
         return held.join(rows.select(*self.key).distinct(), self.key, "left_semi")
 
+    def _due_to_fold(self) -> list[Commit]:
+        """The latest writes, if there are enough of one kind and tier."""
+        *earlier, last = _in_force(self.commits())
+        alike = takewhile(lambda c: (c.kind, c.tier) == (last.kind, last.tier), reversed(earlier))
+        run = [last, *alike][::-1]
+        return run if len(run) >= WRITES_PER_FOLD else []
+
+    def _fold(self) -> None:
+        while run := self._due_to_fold():
+            rows = self._clustered(self._scan([commit.path for commit in run]))
+            self._write(run[0].kind, rows, f"{_FOLD}{run[0].tier + 1}.{run[0].first}")
+
     def _is_worth_compacting(self) -> bool:
-        """Whether merging the changes in at each batch has by now cost as much as a rewrite."""
-        base, *changes = _in_force(self.commits())
-        if not changes or len(changes) % UPSERTS_PER_SIZE_CHECK:
+        """Whether the changes have outgrown the rest, so that a rewrite costs about as they did."""
+        if not self._due_to_fold():
             return False
-        changed_bytes = sum(files.size(self.spark, change.path) for change in changes)
-        return changed_bytes * len(changes) >= files.size(self.spark, base.path)
+        base, *changes = (files.size(self.spark, part.path) for part in _in_force(self.commits()))
+        return sum(changes) >= base
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows
 
     def _write(self, kind: str, rows: DataFrame, batch: str | None) -> str:
         if self.sorted_by:
             rows = rows.sortWithinPartitions(self.sorted_by)
         path = self._commit(kind, rows.write.parquet, batch)
-        self._schemas[path] = rows.schema
+        in_use = {commit.path for commit in _in_force(self.commits())} & self._schemas.keys()
+        self._schemas = {known: self._schemas[known] for known in in_use} | {path: rows.schema}
         return path
 
     def _scan(self, paths: list[str]) -> DataFrame:

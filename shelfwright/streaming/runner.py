@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from shelfwright.runtime import files
+from shelfwright.runtime.scratch import batch_scratch
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,11 @@ def consume(
         # Batches would be numbered from 0 again, and the tables would skip them as replays.
         raise FileNotFoundError(f"{progress} is gone; restore it or use a new output folder")
 
-    writer = stream.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
+    def run_batch(rows: DataFrame, number: int | str) -> None:
+        with batch_scratch(spark):
+            handle(rows, f"{name}-{number}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     if pace.poll_every is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -50,4 +54,4 @@ def consume(
         query.stop()
     if not files.list_names(spark, f"{progress}/commits"):
         # No file has ever arrived. An empty batch creates the tables, so that they can be read.
-        handle(spark.createDataFrame([], stream.schema), f"{name}-start")
+        run_batch(spark.createDataFrame([], stream.schema), "start")

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwright.sources import stored
 from shelfwright.sources.queue import QueueFolder
-from shelfwright.sources.stored import UPSERTS_PER_SIZE_CHECK, StoredTable
+from shelfwright.sources.stored import WRITES_PER_FOLD, StoredTable
 from tests.support.frames import frame, tuples
 
 
@@ -49,7 +50,7 @@ def test_upserts_replace_delete_and_bring_back_rows(spark, output_dir, rows):
 
 def test_many_upserts_are_folded_into_one_version(spark, output_dir, rows):
     table = StoredTable(spark, output_dir, key=["key"])
-    count = UPSERTS_PER_SIZE_CHECK + 1
+    count = WRITES_PER_FOLD + 1
     for number in range(count):
         table.upsert(rows((number, "own"), (-1, str(number))), f"batch-{number}")
     table.upsert(rows((-1, "replayed")), "batch-3")
@@ -57,6 +58,37 @@ def test_many_upserts_are_folded_into_one_version(spark, output_dir, rows):
     assert tuples(table.read()) == [(-1, str(count - 1)), *[(n, "own") for n in range(count)]]
 
 
+def test_thirty_batches_leave_few_folders_to_open(spark, output_dir, rows, monkeypatch):
+    monkeypatch.setattr(stored, "WRITES_PER_FOLD", 3)
+    monkeypatch.setattr(stored, "COMMITS_PER_PAGE", 10)
+    table = StoredTable(spark, output_dir)
+    for number in range(30):
+        table.append(rows((number, "a")), f"batch-{number}")
+        assert len(table.commits()) - len(table.superseded_paths()) <= 6
+    table = StoredTable(spark, output_dir)
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert tuples(table.append(rows((-1, "replayed")), "batch-29")) == [(29, "a")]
+    assert tuples(table.read(), "key") == [(number,) for number in range(30)]
+    assert table.read_existing(before="batch-26").count() == 26
+
+
+def test_small_changes_are_folded_without_rewriting_the_table(spark, output_dir, rows, monkeypatch):
+    monkeypatch.setattr(stored, "WRITES_PER_FOLD", 2)
+    table = StoredTable(spark, output_dir, key=["key"], sorted_by="key")
+    table.upsert(spark.range(5000).selectExpr("id AS key", "sha1(string(id)) AS value"))
+    table.upsert(rows((1, "first"), (2, "first")))
+    table.upsert(rows((1, "second")), delete=rows((0, ""), (2, "")))
+    assert table.superseded_paths() == [commit.path for commit in table.commits()[1:3]]
+    assert tuples(StoredTable(spark, output_dir).read().where("key < 3")) == [(1, "second")]
+
+
+def test_the_newest_row_stays_whatever_is_written_after_it(spark, output_dir, rows):
+    table = StoredTable(spark, output_dir, key=["key"], newest_by=["value"])
+    table.upsert(rows((1, "b"), (2, "b"), (3, "b")))
+    table.upsert(rows((1, "a"), (2, "c"), (4, "a")))
+    assert tuples(StoredTable(spark, output_dir).read()) == [(1, "b"), (2, "c"), (3, "b"), (4, "a")]
+
+
 def test_misuse_is_reported(spark, output_dir, rows):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, output_dir).read()
@@ -73,3 +105,13 @@ def test_a_queue_takes_each_token_once(spark, output_dir):
     assert [queue.send(messages) for messages in (first, second, second)] == [2, 1, 0]
     lines = spark.read.text(f"{output_dir}/parcels/*/messages")
     assert tuples(lines) == [("new",), ("same",), ("same",)]
+
+
+def test_a_send_reads_only_the_receipts_that_can_match(spark, output_dir):
+    queue = QueueFolder(spark, output_dir)
+    tokens = ("lookup 2024-06-01 a", "lookup 2024-06-02 a", "refresh 2024-06-02 a")
+    sends = [frame(spark, [(token, "body")], "token body") for token in tokens]
+    for messages in sends:
+        assert queue.parcels_in_reach(messages) == []
+        queue.send(messages)
+    assert [len(queue.parcels_in_reach(messages)) for messages in sends] == [1, 1, 1]

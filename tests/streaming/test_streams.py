@@ -3,13 +3,14 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 from shutil import copytree, ignore_patterns
 
 import pytest
 
 from shelfwright.plans.cache.entries import CACHE_LIFETIME
 from shelfwright.plans.cache.refresh import recent_products_to_cache
-from shelfwright.sources.queue import QueueFolder
+from shelfwright.runtime.scratch import shared_folder
 from shelfwright.sources.stored import StoredTable
 from shelfwright.streaming.cache import CacheConsumer, cache_apply_stream, cache_refresh_cycle
 from shelfwright.streaming.deliveries import queue_delivery_stream
@@ -69,6 +70,16 @@ def test_orders_and_holds_match_whichever_comes_first(spark, add_rows, output_di
     ]
 
 
+@pytest.mark.parametrize("job", [order_reservation_join_stream, product_read_through_stream])
+def test_batches_leave_no_scratch_data(spark, add_rows, output_dir, job):
+    for number in range(3):
+        data_dir = add_rows(order(number), reservation("a", -1), call("products", "a"))
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    assert job(spark, data_dir, output_dir, pace=Pace(files_per_batch=1)).count() == 3
+    assert set(shared.rglob("part-*")) <= before
+
+
 def test_an_alert_goes_when_the_sku_recovers(spark, add_rows, output_dir):
     data_dir = add_rows(
         product(1, "a"), rows.stock(1, 2), reservation("a", -3), reservation("b", -1)
@@ -98,7 +109,7 @@ def test_a_cycle_consumes_what_a_stopped_one_had_queued(spark, add_rows, output_
     assert tuples(cache, "name", "expires_at", "refreshed") == [
         ('Zelt "für"\n2', NOW + CACHE_LIFETIME, True)
     ]
-    assert QueueFolder(spark, f"{output_dir}/queue").receipts().count() == 1
+    assert spark.read.text(f"{output_dir}/queue/parcels/*/messages").count() == 1
 
 
 def test_the_feed_leaves_payloads_rejects_and_actions(spark, add_rows, output_dir):
