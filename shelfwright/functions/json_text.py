@@ -1,4 +1,9 @@
-"""Strict JSON reading, and JSON writing that keeps nulls."""
+"""Strict JSON reading, and JSON writing that keeps nulls.
+
+Spark's reader turns any value into text, so it can't tell `1` from `"1"`, nor null from absent, and
+it refuses long numbers and names. So before a text is parsed, each of its strings, numbers and nulls
+becomes a string whose first character, its tag, says which it was.
+"""
 
 from collections.abc import Sequence
 
@@ -11,11 +16,23 @@ WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_NO_LIMIT = str(2**31 - 1)
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_malformed",
+    "maxStringLen": _NO_LIMIT,
+    "maxNestingDepth": _NO_LIMIT,
 }
+_STRING_TAG, _NUMBER_TAG, _NULL_TAG = "$", "#", "~"
+
+# JSON's grammar for strings and numbers. A name is taken with its colon. What can't begin a token
+# swallows the rest of the text and gives an empty one.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+_TOKEN = rf'(?s)({_STRING}(?:[ \t\r\n]*+:)?+|{_NUMBER}|null|[^"\d:n-]++)|.++'
+# A name of more bytes than this can't be one that is asked for, even if it is all escapes.
+_LONGEST_WANTED_NAME = 10_000
 
 
 def to_json(value: Column) -> Column:
@@ -24,21 +41,21 @@ def to_json(value: Column) -> Column:
 
 
 def object_members(text: Column, names: Sequence[str]) -> Column:
-    """A struct of the named members as variants; null unless the text is exactly one JSON object.
+    """A struct of the named members, tagged; null unless the text is exactly one JSON object.
 
     An absent member is SQL null, which differs from a member that holds JSON null. Spark stops
-    reading after the first value, so the text is parsed inside an array that ends with its own
-    hash: the parser reaches that seal as the second element only if nothing trails the object.
-    A variant can't hold an object with a repeated key, so a named member like that gives null too.
+    reading after the first value, so the text is parsed inside an array that ends with a seal: the
+    parser reaches that as the second element only if nothing trails the object. The seal has no
+    tag, so the text can't forge it.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"_sealed":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    members = ", ".join(f"`{name}`: variant" for name in names)
+    tagged = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN)), _tagged), "")
+    sealed = F.concat(F.lit('{"_sealed":['), tagged, F.lit(',{"_seal":"seal"}]}'))
+    members = ", ".join(f"`{name}`: string" for name in names)
     schema = f"_sealed array<struct<{members}, _seal: string>>, _malformed string"
 
     def unseal(parsed: Column) -> Column:
         values = parsed["_sealed"]
-        intact = parsed["_malformed"].isNull() & (F.get(values, 1)["_seal"] == seal)
+        intact = parsed["_malformed"].isNull() & (F.get(values, 1)["_seal"] == "seal")
         return F.when(intact, F.get(values, 0))
 
     return let(F.from_json(sealed, schema, _READ_OPTIONS), unseal)
@@ -46,23 +63,37 @@ def object_members(text: Column, names: Sequence[str]) -> Column:
 
 def string_value(member: Column) -> Column:
     """The member's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return _untagged(member, _STRING_TAG)
 
 
-def number_value(text: Column, members: Column, name: str, decimal_type: str) -> Column:
-    """The named member of the text, rounded to the type if it is a number that fits, else null.
+def number_value(member: Column, decimal_type: str) -> Column:
+    """The member rounded to the type if it is a number that fits, else null."""
 
-    A variant holds a number with an exponent or very many digits as a double, so that is read from
-    the text again. One of absurd magnitude isn't, as writing out its digits could take for ever.
-    """
-    member = members[name]
-    kind = F.schema_of_variant(member)
-    is_inexact = (kind == "DOUBLE") & F.abs(member.try_cast("double")).between(1e-40, 1e40)
-    return F.when(is_inexact, F.from_json(text, f"`{name}` {decimal_type}")[name]).when(
-        kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), member.try_cast(decimal_type)
-    )
+    def rounded(digits: Column) -> Column:
+        # One of absurd magnitude isn't converted, as writing out its digits could take for ever.
+        size = F.abs(digits.try_cast("double"))
+        return F.when(size < 1e-40, "0").when(size < 1e40, digits).try_cast(decimal_type)
+
+    return let(_untagged(member, _NUMBER_TAG), rounded)
 
 
 def is_optional_string(member: Column) -> Column:
     """Whether the member is absent, JSON null or a JSON string."""
-    return member.isNull() | F.schema_of_variant(member).isin("VOID", "STRING")
+    return member.isNull() | (member == _NULL_TAG) | member.startswith(_STRING_TAG)
+
+
+def _tagged(token: Column) -> Column:
+    is_long = F.octet_length(F.rtrim(token, F.lit(" \t\r\n:"))) > _LONGEST_WANTED_NAME
+    is_number = F.lit("-0123456789").contains(F.left(token, F.lit(1)))
+    return (
+        F.when(token == "", "malformed")
+        .when(token.endswith(":"), F.when(is_long, '"":').otherwise(token))
+        .when(token.startswith('"'), F.concat(F.lit(f'"{_STRING_TAG}'), F.substr(token, F.lit(2))))
+        .when(token == "null", f'"{_NULL_TAG}"')
+        .when(is_number, F.concat(F.lit(f'"{_NUMBER_TAG}'), token, F.lit('"')))
+        .otherwise(token)
+    )
+
+
+def _untagged(member: Column, tag: str) -> Column:
+    return F.when(member.startswith(tag), F.substr(member, F.lit(2)))

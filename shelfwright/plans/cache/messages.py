@@ -40,10 +40,9 @@ def product_message() -> Column:
 
 def parse_payloads(rows: DataFrame) -> DataFrame:
     """Read each JSON `payload` into `sku` and the product fields, or a `reason` why not."""
-    payload = F.col("payload")
 
     def read(members: Column) -> Column:
-        price = json_text.number_value(payload, members, "Price", MONEY)
+        price = json_text.number_value(members["Price"], MONEY)
         well_typed = all_of(json_text.is_optional_string(members[m]) for m in _OPTIONAL_TEXT)
         return F.struct(
             json_text.string_value(members["Sku"]).alias("sku"),
@@ -58,7 +57,7 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
         .when(F.isnull("sku"), "MISSING_SKU")
         .when(F.isnull("price") | ~F.col("_well_typed"), "BAD_FIELD")
     )
-    product = let(json_text.object_members(payload, list(MEMBERS)), read)
+    product = let(json_text.object_members(F.col("payload"), list(MEMBERS)), read)
     return (
         rows.select("*", F.inline(F.array(product)))
         .withColumn("reason", reason)
