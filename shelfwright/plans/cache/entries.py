@@ -15,6 +15,8 @@ from shelfwright.sources.stored import StoredTable
 # How long a write keeps its product cached.
 CACHE_LIFETIME = timedelta(hours=36)
 
+_RECENCY = ("cached_at", "message_id IS NULL", "message_id")
+
 
 def unexpired_writes(deliveries: DataFrame, as_of: datetime, lifetime: timedelta) -> DataFrame:
     """The writes of the last lifetime. Others are filtered at the scan and never decoded."""
@@ -32,53 +34,63 @@ def live_entries(deliveries: DataFrame, as_of: datetime, lifetime: timedelta) ->
 
 
 class CacheTable:
-    """The stored cache, one entry per sku. Expired entries stay; readers test `expires_at`."""
+    """The stored cache, one entry per sku. Expired entries stay; readers test `expires_at`.
+
+    Each sku keeps its latest write, in whatever order they are stored, so a batch is written without
+    reading anything. A write without a message is a correction, and outranks the deliveries of its
+    moment. An eviction is a correction without a payload, so no replay of old deliveries undoes it.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, lifetime: timedelta = CACHE_LIFETIME):
-        self.entries = StoredTable(spark, f"{output_dir}/cache", key=["sku"])
+        self.table = StoredTable(spark, f"{output_dir}/cache", ["sku"], "sku", newest_by=_RECENCY)
         self.lifetime = lifetime
 
-    def apply(self, writes: DataFrame, batch: str) -> None:
-        """Store each sku's latest write, unless its entry already comes from a later one.
-
-        Of the stored entries only the skus and their recency are read, not the payloads.
-        """
-        recency = ["cached_at", "message_id"]
-        entries = self._as_entries(writes)
-        newest = last_by(entries, ["sku"], recency)
-        stored = self.entries.read_matching(entries)
-        if stored is not None:
-            held = stored.select("sku", F.struct(*recency).alias("held"))
-            is_later = F.col("held").isNull() | (F.struct(*recency) > F.col("held"))
-            newest = newest.join(held, "sku", "left").where(is_later).drop("held")
-        self.entries.upsert(newest, batch)
+    def apply(self, writes: DataFrame, batch: str | None = None) -> None:
+        """Store writes, which are rows of `sku`, `message_id`, `payload` and `delivered_at`."""
+        self.table.upsert(self._latest_entries(writes), batch)
 
     def catch_up(self, deliveries: DataFrame, as_of: datetime) -> None:
-        """Apply the deliveries that are still live at a moment, once per moment."""
-        writes = unexpired_writes(deliveries, as_of, self.lifetime)
-        self.apply(writes, batch=f"until-{as_of:%Y%m%dT%H%M%S%f}")
+        """Apply the deliveries that are still live at a moment."""
+        self.apply(unexpired_writes(deliveries, as_of, self.lifetime))
 
-    def overwrite(self, writes: DataFrame, evict: DataFrame) -> None:
-        """Set one write per sku regardless of what is stored, and remove the skus in `evict`."""
-        self.entries.upsert(self._as_entries(writes), delete=evict)
+    def correct(self, payloads: DataFrame, as_of: datetime) -> None:
+        """Give each `sku` its `payload` from a moment on, or evict it if that is null."""
+        write = {"message_id": F.lit(None).cast("long"), "delivered_at": moment(as_of)}
+        self.apply(payloads.withColumns(write))
 
-    def live(self, as_of: datetime) -> DataFrame:
-        """The entries that haven't expired at a moment."""
-        return self.entries.read().where(F.col("expires_at") > moment(as_of))
+    def entries(self) -> DataFrame:
+        """The entries that haven't been evicted, expired or not."""
+        return self.table.read().where(F.col("payload").isNotNull())
 
-    def live_products(self, as_of: datetime) -> DataFrame:
-        """The products of the live entries. An unreadable entry counts as absent."""
-        readable = parse_payloads(self.live(as_of).drop("sku")).where(F.col("reason").isNull())
-        return readable.select("sku", *PRODUCT_FIELDS, "expires_at")
+    def live(self, as_of: datetime, deliveries: DataFrame | None = None) -> DataFrame:
+        """The entries that were written by a moment and haven't expired at it.
 
-    def _as_entries(self, writes: DataFrame) -> DataFrame:
-        return writes.select(
+        An entry that was written later hides what its sku had at that moment. That is rebuilt from
+        the `deliveries` if they are given; else the sku counts as absent.
+        """
+        is_later = F.col("cached_at") > moment(as_of)
+        live = self.entries().where(~is_later & (F.col("expires_at") > moment(as_of)))
+        overwritten = self.table.read().where(is_later).select("sku")
+        if deliveries is None or overwritten.isEmpty():
+            return live
+        rebuilt = self._latest_entries(unexpired_writes(deliveries, as_of, self.lifetime))
+        return live.unionByName(rebuilt.join(overwritten, "sku", "left_semi"))
+
+    def _latest_entries(self, writes: DataFrame) -> DataFrame:
+        entries = writes.select(
             "sku",
             "message_id",
             "payload",
             F.col("delivered_at").alias("cached_at"),
             (F.col("delivered_at") + F.lit(self.lifetime)).alias("expires_at"),
         )
+        return last_by(entries, ["sku"], list(map(F.expr, _RECENCY)))
+
+
+def cached_products(entries: DataFrame) -> DataFrame:
+    """The products of a cache table's entries. An unreadable entry counts as absent."""
+    readable = parse_payloads(entries.drop("sku")).where(F.col("reason").isNull())
+    return readable.select("sku", *PRODUCT_FIELDS, "cached_at", "expires_at")
 
 
 def cache_live(

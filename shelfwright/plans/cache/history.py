@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.ordered import following, in_slices, preceding, row_number, running
-from shelfwright.operators.spans import split_by_time
+from shelfwright.operators.spans import near_values, split_by_time
 from shelfwright.plans.cache.messages import DELIVERY_KEY, cache_writes
 from shelfwright.plans.catalog.products import PRODUCT_FIELDS
-from shelfwright.runtime.scratch import ScratchTables, checkpoint, new_folder
+from shelfwright.runtime.scratch import batch_scratch, checkpoint, new_folder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 
@@ -39,21 +39,22 @@ class ProductHistory:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.versions = StoredTable(spark, f"{path}/product_versions", key=["sku", "version"])
-        self._sightings = StoredTable(spark, f"{path}/product_sightings")
+        self._sightings = StoredTable(spark, f"{path}/product_sightings", sorted_by="sku")
 
     def merge(self, deliveries: DataFrame) -> None:
         """Rework the versions of the skus that these deliveries say something new about.
 
         More sightings never mean fewer versions, so no row has to be deleted. The sightings are
-        stored last: a batch that was stopped halfway still looks new and is merged again.
+        stored last: a batch that was stopped halfway still looks new and is merged again. They are
+        kept in order of sku, so a batch reads only the parts that its skus lie in.
         """
         seen = self._sightings.read_existing()
-        if seen is not None:
-            deliveries = lookup(deliveries, seen.select(DELIVERY_KEY), DELIVERY_KEY, "left_anti")
-        with ScratchTables(self.spark) as scratch:
+        with batch_scratch(self.spark) as scratch:
             sightings = cache_writes(deliveries).select("sku", *_SIGHTING_ORDER, *PRODUCT_FIELDS)
             affected = new = scratch.write(sightings.distinct())
             if seen is not None:
+                seen = seen.where(near_values(new, "sku"))
+                new = scratch.write(new.join(seen, DELIVERY_KEY, "left_anti").select(new.columns))
                 earlier = lookup(seen, new.select("sku").distinct(), "sku", "left_semi")
                 affected = new.unionByName(earlier)
             self.versions.upsert(versions(affected))

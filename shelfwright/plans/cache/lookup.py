@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.times import HOUR, hour_start
 from shelfwright.operators.joins import as_of_join, lookup
-from shelfwright.plans.cache.entries import CACHE_LIFETIME
+from shelfwright.operators.spans import Span, near_values
+from shelfwright.plans.cache.entries import CACHE_LIFETIME, CacheTable, cached_products
 from shelfwright.plans.cache.messages import DELIVERY_KEY, cache_writes, product_message
 from shelfwright.plans.calls import product_requests
 from shelfwright.plans.catalog.products import PRODUCT_FIELDS, catalog_skus, products
-from shelfwright.runtime.scratch import new_folder
+from shelfwright.runtime.scratch import ScratchTables, new_folder
 from shelfwright.sources.queue import QueueFolder
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
@@ -34,31 +35,55 @@ def with_cached(requests: DataFrame, writes: DataFrame, lifetime: timedelta) ->
     )
 
 
-def answer_product_requests(
-    requests: DataFrame, deliveries: DataFrame, catalog_products: DataFrame, lifetime: timedelta
-) -> DataFrame:
-    """Answer distinct rows of `call_id`, `sku` and `called_at`, and name each answer's `source`.
+def writes_in_reach(requests: DataFrame, deliveries: DataFrame, lifetime: timedelta) -> DataFrame:
+    """The writes that some request could meet. Others are filtered at the scan, undecoded."""
+    reach = Span.of(requests, "called_at").widened(before=lifetime)
+    return cache_writes(deliveries.where(reach.holds("delivered_at")))
+
+
+def probe_deliveries(
+    requests: DataFrame, deliveries: DataFrame, lifetime: timedelta, scratch: ScratchTables
+) -> tuple[DataFrame, DataFrame]:
+    """The hits, with their products, and the misses, of the cache that the deliveries filled.
+
+    Requests are matched to writes by keys alone. Only the hits then fetch their content.
+    """
+    writes = writes_in_reach(requests, deliveries, lifetime).drop("payload", "enqueued_at")
+    writes = scratch.write(writes.withColumn("entry", F.monotonically_increasing_id()))
+    probed = with_cached(requests, writes.select("sku", *DELIVERY_KEY, "entry"), lifetime)
+    probed = probed.select(*requests.columns, "cached.entry")
+    hits = lookup(probed, writes.select("entry", *PRODUCT_FIELDS), "entry", "inner")
+    is_miss = F.col("entry").isNull()
+    return hits.where(~is_miss).drop("entry"), probed.where(is_miss).drop("entry")
+
+
+def probe_table(requests: DataFrame, cache: CacheTable) -> tuple[DataFrame, DataFrame]:
+    """Like `probe_deliveries`, for a stored cache, which knows only each sku's present entry."""
+    entries = cache.entries().where(near_values(requests, "sku"))
+    entries = cached_products(entries.join(requests.select("sku").distinct(), "sku", "left_semi"))
+    probed = lookup(requests, entries, "sku")
+    time = F.col("called_at")
+    is_hit = F.coalesce((F.col("cached_at") <= time) & (time < F.col("expires_at")), F.lit(False))
+    hits = probed.where(is_hit).select(*requests.columns, *PRODUCT_FIELDS)
+    return hits, probed.where(~is_hit).select(requests.columns)
+
+
+def product_answers(hits: DataFrame, misses: DataFrame, catalog_products: DataFrame) -> DataFrame:
+    """The requests of a probe, each with its answer and that answer's `source`.
 
     A hit is served whole: its gaps aren't filled from the catalog, which may not even have it.
     """
-    writes = cache_writes(deliveries).select("sku", *DELIVERY_KEY, *PRODUCT_FIELDS)
-    listed = catalog_products.select("sku", F.struct(*PRODUCT_FIELDS).alias("listed"))
-    hit = F.col("cached").isNotNull()
-    source = F.when(hit, CACHE).when(F.col("listed").isNotNull(), DATABASE).otherwise(MISSING)
-    fields = [
-        F.when(hit, F.col("cached")[field]).otherwise(F.col("listed")[field]).alias(field)
-        for field in PRODUCT_FIELDS
-    ]
-    return lookup(with_cached(requests, writes, lifetime), listed, "sku").select(
-        "call_id", "sku", source.alias("source"), *fields
-    )
+    source = F.when(F.col("entity_id").isNotNull(), DATABASE).otherwise(MISSING)
+    looked_up = lookup(misses, catalog_products, "sku").withColumn("source", source)
+    answers = hits.withColumn("source", F.lit(CACHE)).unionByName(looked_up.drop("entity_id"))
+    return answers.select(*misses.columns, "source", *PRODUCT_FIELDS)
 
 
 def hourly_hit_rates(
     requests: DataFrame, deliveries: DataFrame, entities: DataFrame, lifetime: timedelta
 ) -> DataFrame:
     """Per clock hour, how many requests each source answered."""
-    writes = cache_writes(deliveries).select("sku", *DELIVERY_KEY)
+    writes = writes_in_reach(requests, deliveries, lifetime).select("sku", *DELIVERY_KEY)
     per_sku = (
         with_cached(requests, writes, lifetime)
         .groupBy(hour_start(F.col("called_at")).alias("hour_start"), "sku")
@@ -117,11 +142,13 @@ def product_lookup(
     output_dir: str | None = None,
     requests_path: str | None = None,
     lifetime: timedelta = CACHE_LIFETIME,
+    cache_dir: str | None = None,
 ) -> DataFrame:
     """Answer product requests, and queue what the catalog had to answer so that it gets cached.
 
     The requests are those of the HTTP log, or any Parquet table of `sku`, `called_at` and,
-    optionally, `call_id`.
+    optionally, `call_id`. The cache is rebuilt from the queue's deliveries, or is the one stored
+    under `cache_dir`, which also reflects refreshes and evictions.
     """
     output_dir = output_dir or new_folder(spark)
     shop = Shop(spark, data_dir)
@@ -131,15 +158,20 @@ def product_lookup(
         requests = given.withColumn("call_id", call_id).distinct()
     else:
         requests = product_requests(shop.api_calls)
-    answers = StoredTable(spark, f"{output_dir}/product_answers").replace(
-        answer_product_requests(requests, shop.deliveries, products(shop.catalog), lifetime)
-    )
-    QueueFolder(spark, f"{output_dir}/queue").send(
-        answers.where(F.col("source") == DATABASE).select(
-            F.concat(F.lit("lookup "), "call_id").alias("token"), product_message().alias("body")
+    with ScratchTables(spark) as scratch:
+        if cache_dir:
+            hits, misses = probe_table(requests, CacheTable(spark, cache_dir))
+        else:
+            hits, misses = probe_deliveries(requests, shop.deliveries, lifetime, scratch)
+        answers = StoredTable(spark, f"{output_dir}/product_answers").replace(
+            product_answers(hits, misses, products(shop.catalog))
         )
+    # Different tables of requests may use the same ids, so an id alone doesn't name a request.
+    token = F.concat_ws(" ", F.lit("lookup"), "called_at", "call_id", "sku").alias("token")
+    QueueFolder(spark, f"{output_dir}/queue").send(
+        answers.where(F.col("source") == DATABASE).select(token, product_message().alias("body"))
     )
-    return answers
+    return answers.drop("called_at")
 
 
 def cache_hit_rate_hourly(

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.logic import any_of
 from shelfwright.functions.text import names_where
-from shelfwright.functions.times import DEFAULT_AS_OF, moment
+from shelfwright.functions.times import DEFAULT_AS_OF
 from shelfwright.operators.joins import broadcast_if_short
-from shelfwright.plans.cache.entries import CACHE_LIFETIME, CacheTable, unexpired_writes
+from shelfwright.plans.cache.entries import (
+    CACHE_LIFETIME,
+    CacheTable,
+    cached_products,
+    unexpired_writes,
+)
 from shelfwright.plans.cache.messages import product_message, product_payload
 from shelfwright.plans.cache.recent import RECENT_ITEM_COUNT, recently_sold
 from shelfwright.plans.catalog.products import PRODUCT_FIELDS, products, products_among
@@ -83,10 +88,17 @@ def recent_products_to_cache(
     as_of: datetime = DEFAULT_AS_OF,
     item_count: int = RECENT_ITEM_COUNT,
     lifetime: timedelta = CACHE_LIFETIME,
+    cache_dir: str | None = None,
 ) -> DataFrame:
-    """Queue the recently sold products that the cache no longer holds; report unknown ones."""
+    """Queue the recently sold products that the cache no longer holds; report unknown ones.
+
+    The cache is rebuilt from the queue's deliveries, or is the one stored under `cache_dir`.
+    """
     shop = Shop(spark, data_dir)
-    cached = unexpired_writes(shop.deliveries, as_of, lifetime)
+    if cache_dir:
+        cached = CacheTable(spark, cache_dir, lifetime).live(as_of, shop.deliveries)
+    else:
+        cached = unexpired_writes(shop.deliveries, as_of, lifetime)
     uncached = uncached_recent_products(shop.items, cached, shop.catalog, as_of, item_count)
     return queue_refresh(uncached, as_of, output_dir or new_folder(spark))
 
@@ -121,16 +133,12 @@ def cache_catalog_sync(
     shop = Shop(spark, data_dir)
     cache = CacheTable(spark, output_dir, lifetime)
     cache.catch_up(shop.deliveries, as_of)
+    cached = cached_products(cache.live(as_of, shop.deliveries))
     changes = StoredTable(spark, f"{output_dir}/cache_changes").replace(
-        outdated_entries(cache.live_products(as_of), products(shop.catalog))
-    )
-    replacements = changes.where(F.col("action") == REPLACE).select(
-        "sku",
-        F.lit(None).cast("long").alias("message_id"),
-        product_payload().alias("payload"),
-        moment(as_of).alias("delivered_at"),
+        outdated_entries(cached, products(shop.catalog))
     )
-    cache.overwrite(replacements, evict=changes.where(F.col("action") == EVICT))
+    payload = F.when(F.col("action") == REPLACE, product_payload())
+    cache.correct(changes.select("sku", payload.alias("payload")), as_of)
     return changes.select(
         "sku", "action", "changed_fields", "cached_price", F.col("price").alias("catalog_price")
     )

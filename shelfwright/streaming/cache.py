@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.times import DEFAULT_AS_OF, moment
 from shelfwright.operators.joins import broadcast_if_short
-from shelfwright.plans.cache.entries import CACHE_LIFETIME, CacheTable
-from shelfwright.plans.cache.messages import DELIVERY_KEY, cache_writes, decode, invalid, valid
+from shelfwright.plans.cache.entries import CACHE_LIFETIME, CacheTable, cached_products
+from shelfwright.plans.cache.messages import (
+    DELIVERY_KEY,
+    cache_writes,
+    decode,
+    invalid,
+    product_message,
+    valid,
+)
 from shelfwright.plans.cache.recent import RECENT_ITEM_COUNT
 from shelfwright.plans.cache.refresh import queue_refresh, uncached_recent_products
 from shelfwright.runtime.partitions import on_all_cores
@@ -54,7 +61,7 @@ def cache_apply_stream(
     consumer = CacheConsumer(spark, output_dir, lifetime)
     deliveries = Shop(spark, data_dir).stream(DELIVERIES, pace.files_per_batch)
     consume(deliveries, consumer.handle, output_dir, "cache_apply", pace)
-    return consumer.cache.entries.read()
+    return consumer.cache.entries()
 
 
 def consume_queue_folder(
@@ -77,21 +84,24 @@ def cache_refresh_cycle(
 ) -> DataFrame:
     """Queue the recently sold products that the cache lacks, consume them, and show the cache.
 
-    Messages stay in the queue folder until they are consumed, by this run or by the next.
+    Messages stay in the queue folder until they are consumed, by this run or by the next. The cache
+    is shown as at `as_of`, even if the stored one has since had later writes.
     """
     output_dir = output_dir or new_folder(spark)
     shop = Shop(spark, data_dir)
     cache = CacheTable(spark, output_dir, lifetime)
     cache.catch_up(shop.deliveries, as_of)
-    cached = cache.live(as_of)
+    cached = cache.live(as_of, shop.deliveries)
     missing = uncached_recent_products(shop.items, cached, shop.catalog, as_of, item_count)
-    queued = queue_refresh(missing, as_of, output_dir).select("sku", "found")
+    queued = queue_refresh(missing, as_of, output_dir).where("found")
     consume_queue_folder(spark, output_dir, as_of, lifetime)
+    sent = queued.select(moment(as_of).alias("delivered_at"), product_message().alias("body"))
+    live = cache.live(as_of, shop.deliveries.unionByName(sent, allowMissingColumns=True))
     return (
-        cache.live_products(as_of)
-        .join(broadcast_if_short(queued, item_count), "sku", "left")
-        .withColumn("refreshed", F.col("found").eqNullSafe(True))
-        .drop("found")
+        cached_products(live)
+        .join(broadcast_if_short(queued.select("sku", "found"), item_count), "sku", "left")
+        .withColumn("refreshed", F.col("found").isNotNull())
+        .drop("found", "cached_at")
     )
 
 

@@ -8,13 +8,15 @@ from pathlib import Path
 from shelfwright.plans.cache.entries import CACHE_LIFETIME, CacheTable
 from shelfwright.plans.cache.history import product_version_history
 from shelfwright.plans.cache.lookup import product_lookup
-from shelfwright.plans.cache.messages import decode
+from shelfwright.plans.cache.messages import cache_message_rejects, decode
 from shelfwright.plans.cache.refresh import (
     cache_catalog_sync,
     cache_warmup_messages,
     recent_products_to_cache,
 )
 from shelfwright.sources.schemas import DELIVERIES
+from shelfwright.sources.stored import StoredTable
+from shelfwright.streaming.cache import cache_apply_stream, cache_refresh_cycle
 from tests.support.awkward import AwkwardShop
 from tests.support.comparison import assert_as_defined, by_key
 from tests.support.frames import frame, tuples
@@ -39,7 +41,10 @@ PAYLOADS = {
     '{"Sku": "a"},{"Sku": "b"}': "BAD_JSON",
     '{"Sku": "a"}]}': "BAD_JSON",
     '""': "BAD_JSON",
-    '{"Sku": "a", "Name": {"k": 1, "k": 2}}': "BAD_JSON",
+    '{"Sku": "a"},{"_seal": "seal"}]}': "BAD_JSON",
+    '{"Sku": "a", 1: 2}': "BAD_JSON",
+    '{"Sku": "a", "Name": {"k": 1, "k": 2}}': "BAD_FIELD",
+    '{"Sku": {"k": 1, "k": 2}}': "MISSING_SKU",
 }
 
 
@@ -57,6 +62,69 @@ def test_only_one_strict_json_object_with_the_right_types_is_valid(spark):
     assert by_key(decode(bodies), "text", "reason") == PAYLOADS
 
 
+def test_a_valid_message_may_be_of_any_size(spark):
+    members = {
+        "long text": f'"Description": "{"x" * 21_000_000}"',
+        "many escapes": '"Description": "%s"' % (r"\n" * 200_000),
+        "deep": f'"Other": {"[" * 50_000}{"]" * 50_000}',
+        "long price": f'"Price": 1.004{"9" * 1_200}',
+        "long name": f'"{"n" * 60_000}": 1',
+    }
+    bodies = [(encoded(f'{{"Sku": "{sku}", {member}}}'),) for sku, member in members.items()]
+    decoded = decode(frame(spark, bodies, "body"))
+    assert tuples(decoded.selectExpr("sku", "reason", "price", "length(description)")) == [
+        ("deep", None, 0, None),
+        ("long name", None, 0, None),
+        ("long price", None, 1, None),
+        ("long text", None, 0, 21_000_000),
+        ("many escapes", None, 0, 200_000),
+    ]
+
+
+def test_rejected_deliveries_are_kept_with_their_bodies(spark, add_rows, output_dir):
+    bodies = ["", "not base64", encoded("null"), message(Sku="a")]
+    data_dir = add_rows([delivery(body, message_id=n) for n, body in enumerate(bodies)] * 2)
+    reasons = [(0, EARLIER, "EMPTY_BODY"), (1, EARLIER, "BAD_BASE64"), (2, EARLIER, "BAD_JSON")]
+    assert tuples(cache_message_rejects(spark, data_dir, output_dir)) == reasons
+    quarantine = StoredTable(spark, f"{output_dir}/invalid_deliveries").read()
+    assert tuples(quarantine) == [(*row, body) for row, body in zip(reasons, bodies)]
+
+
+def test_the_cache_jobs_share_a_folder_as_time_goes_on(spark, add_rows, output_dir, tmp_path):
+    soon, later = NOW + timedelta(minutes=30), NOW + timedelta(hours=2)
+    data_dir = add_rows(
+        [*product(1, "kept", name="Old"), *product(2, "sold", name="Listed"), *product(3, "new")],
+        [item(1, "sold"), item(2, "new")],
+        delivery(message(Sku="deleted"), NOW),
+        delivery(message(Sku="kept", Name="Old"), EARLIER),
+        [delivery(message(Sku=sku, Name="Later"), later) for sku in ("kept", "sold")],
+    )
+    cache_apply_stream(spark, data_dir, output_dir)
+    changes = cache_catalog_sync(spark, data_dir, output_dir, NOW)
+    assert tuples(changes, "sku", "action") == [("deleted", "evict")]
+    cycle = cache_refresh_cycle(spark, data_dir, output_dir, soon)
+    assert tuples(cycle, "sku", "name", "expires_at", "refreshed") == [
+        ("kept", "Old", EARLIER + CACHE_LIFETIME, False),
+        ("new", None, soon + CACHE_LIFETIME, True),
+        ("sold", "Listed", soon + CACHE_LIFETIME, True),
+    ]
+    assert cache_catalog_sync(spark, data_dir, output_dir, soon).isEmpty()
+    written = by_key(CacheTable(spark, output_dir).entries(), "sku", "cached_at")
+    assert written == {"kept": later, "new": soon, "sold": later}
+    assert recent_products_to_cache(spark, data_dir, as_of=later, cache_dir=output_dir).isEmpty()
+
+    def sources(*skus: str, **cache) -> list[str]:
+        rows = [(2**40 + number, sku, soon) for number, sku in enumerate(skus)]
+        path = str(tmp_path / "-".join(skus))
+        frame(spark, rows, "call_id sku called_at").write.parquet(path)
+        answers = product_lookup(spark, data_dir, output_dir, path, **cache)
+        return [source for _, source in tuples(answers, "call_id", "source")]
+
+    assert sources("deleted", "new", cache_dir=output_dir) == ["missing", "cache"]
+    assert sources("new") + sources("sold") == ["database", "database"]
+    assert sorted(sent["Sku"] for sent in queued(output_dir)) == ["new", "new", "sold", "sold"]
+
+
 def test_warm_up_messages_carry_every_value_unharmed(spark, add_rows, output_dir):
     description = 'Zelt "für" 2 😀\n\\ </b> \x00' * 2_000
     data_dir = add_rows(product(1, " a", price="12345678901234.565", short_description=description))
