@@ -1,7 +1,8 @@
 """Order documents: header, addresses and product lines, with unreadable orders set aside."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from shelfwright.functions.logic import any_of
 from shelfwright.functions.numbers import cents, whole
 from shelfwright.functions.text import or_empty
 from shelfwright.operators.joins import lookup
-from shelfwright.plans.catalog.products import PRODUCT_FIELDS, catalog_skus, products
+from shelfwright.plans.catalog.products import PRODUCT_FIELDS, products, products_among
 from shelfwright.plans.orders.terms import (
     BILLING,
     SHIPPING,
@@ -49,6 +50,7 @@ DOCUMENT_COLUMNS = (
     "created_at",
     "updated_at",
 )
+_ITEM_COLUMNS = ("item_id", "order_id", "sku", "qty_ordered")
 
 
 @dataclass(frozen=True)
@@ -60,29 +62,46 @@ class OrderTables:
     addresses: DataFrame
     items: DataFrame
     catalog: Catalog
+    stored_lines: DataFrame | None = None
 
     @classmethod
     def of(cls, shop: Shop) -> Self:
         return cls(shop.orders, shop.payments, shop.addresses, shop.items, shop.catalog)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The simple items with their products. Both the faults and the documents come from them."""
+        if self.stored_lines is not None:
+            return self.stored_lines
+        return _described(self.items, products(self.catalog))
+
+    def with_lines_in(self, scratch: ScratchTables) -> "OrderTables":
+        """The same, with the items scanned and joined to the catalog once for all later steps."""
+        return replace(self, stored_lines=scratch.write(self.lines))
+
     def restricted_to(self, order_ids: DataFrame, scratch: ScratchTables) -> "OrderTables":
-        """Only the rows of the orders in `order_ids`. The items, which are read twice, are kept."""
+        """Like `with_lines_in`, for the orders in `order_ids` and only the products they have."""
 
         def keep(table: DataFrame, column: str) -> DataFrame:
             return lookup(table, order_ids.toDF(column), column, "left_semi")
 
-        lines = simple_items(self.items).select(
-            "item_id", "order_id", "sku", "qty_ordered", "product_type"
-        )
+        items = simple_items(self.items).select(*_ITEM_COLUMNS, "product_type")
+        items = scratch.write(keep(items, "order_id"))
+        ordered = products_among(self.catalog, items.select("sku").distinct(), items.count())
         return OrderTables(
             keep(self.orders, "entity_id"),
             keep(self.payments, "parent_id"),
             keep(self.addresses, "parent_id"),
-            scratch.write(keep(lines, "order_id")),
+            items,
             self.catalog,
+            scratch.write(_described(items, ordered)),
         )
 
 
+def _described(items: DataFrame, catalog_products: DataFrame) -> DataFrame:
+    return lookup(simple_items(items).select(*_ITEM_COLUMNS), catalog_products, "sku")
+
+
 def headers(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The flat part of a document. An order without any payment has none."""
     paid = keyed_by_order_id(orders).join(first_payments(payments), "order_id")
@@ -125,15 +144,13 @@ def address_labels(addresses: DataFrame, types: Sequence[str] = (BILLING, SHIPPI
 
 def checked_headers(tables: OrderTables) -> DataFrame:
     """`headers` with the first `reason` why the order can't be read, or null if it can."""
-    listed = catalog_skus(tables.catalog.entities).withColumn("listed", F.lit(True))
     faults = {
         "incomplete": F.col("sku").isNull() | F.bool_or(F.isnull("qty_ordered")),
         "repeated": F.count("*") > 1,
-        "unlisted": F.count("listed") == 0,
+        "unlisted": F.count("entity_id") == 0,
     }
     line_faults = (
-        lookup(simple_items(tables.items), listed, "sku")
-        .groupBy(F.col("order_id").alias("id"), "sku")
+        tables.lines.groupBy(F.col("order_id").alias("id"), "sku")
         .agg(*[test.alias(fault) for fault, test in faults.items()])
         .where(any_of(map(F.col, faults)))
         .groupBy("id")
@@ -163,8 +180,7 @@ def readable(checked: DataFrame) -> DataFrame:
 def line_items(checked: DataFrame, tables: OrderTables) -> DataFrame:
     """The simple items of readable orders, with the catalog's present view of their products."""
     order_ids = readable(checked).select(F.col("id").alias("order_id"))
-    lines = lookup(simple_items(tables.items), order_ids, "order_id", "left_semi")
-    return lookup(lines, products(tables.catalog), "sku").select(
+    return lookup(tables.lines, order_ids, "order_id", "left_semi").select(
         "item_id", "order_id", "sku", whole("qty_ordered").alias("quantity"), *PRODUCT_FIELDS
     )
 
@@ -221,8 +237,8 @@ def order_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = StoredTable(spark, f"{output_dir}/documents")
     quarantine = StoredTable(spark, f"{output_dir}/rejected_orders")
     json_lines = Output(spark, f"{output_dir}/documents_json")
-    tables = OrderTables.of(Shop(spark, data_dir))
     with ScratchTables(spark) as scratch:
+        tables = OrderTables.of(Shop(spark, data_dir)).with_lines_in(scratch)
         checked = scratch.write(checked_headers(tables))
         stored, _ = together(
             spark,

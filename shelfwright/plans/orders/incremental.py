@@ -1,11 +1,11 @@
 """Keeping a stored table of order documents current without rebuilding it."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.functions.times import moment
+from shelfwright.functions.times import DEFAULT_AS_OF, moment
 from shelfwright.plans.orders.documents import (
     DOCUMENT_COLUMNS,
     OrderTables,
@@ -53,31 +53,48 @@ class DocumentStore:
         progress = self._progress.read_existing()
         return datetime.min if progress is None else progress.first()["time"]
 
-    def merge_changes(self, tables: OrderTables) -> None:
-        """Merge in the orders created or updated since the last run.
+    def merge_changes(self, tables: OrderTables, as_of: datetime = DEFAULT_AS_OF) -> None:
+        """Merge in the orders created or updated since the last run, and those that came late.
 
         Progress is stored last, so a stopped run is simply repeated. Orders stamped exactly at the
         stored time are read again, as more of them may have come in; unchanged ones aren't written.
         """
-        since, now = self.loaded_until(), datetime.now(UTC).replace(tzinfo=None)
-        changed = tables.orders.where(changed_since(since))
-        changed_at = F.greatest("created_at", "updated_at").alias("time")
-        action = F.when(F.col("created_at") >= moment(since), "inserted").otherwise("updated")
+        since = self.loaded_until()
         # An order stamped with a future time must not make later runs skip everything until then.
-        reached = F.max(F.when(F.col("time") <= moment(now), F.col("time")))
+        reached = F.max(F.when(F.col("time") <= moment(as_of), F.col("time")))
         with ScratchTables(self.spark) as scratch:
-            changes = scratch.write(changed.select(F.col("entity_id").alias("id"), changed_at))
+            changes = scratch.write(self._changes(tables.orders, since))
             ids = changes.select("id")
             tables = tables.restricted_to(ids, scratch)
             checked = scratch.write(checked_headers(tables))
             news = self._not_yet_stored(documents(checked, tables), since)
+            news = news.join(changes.drop("time"), "id")
             gone = ids.join(readable(checked), "id", "left_anti")
             together(
                 self.spark,
-                lambda: self.documents.upsert(news.withColumn("merge_action", action), delete=gone),
+                lambda: self.documents.upsert(news, delete=gone),
                 lambda: self.rejects.upsert(rejects(checked), delete=ids.toDF("order_id")),
             )
-            self._progress.replace(changes.agg(F.coalesce(reached, moment(since)).alias("time")))
+            self._progress.replace(changes.agg(F.greatest(reached, moment(since)).alias("time")))
+
+    def _changes(self, orders: DataFrame, since: datetime) -> DataFrame:
+        """The `id`, `time` and `merge_action` of the orders to read.
+
+        Times alone would miss a late import or a late first payment, so the ids are compared too:
+        an order is also read if it isn't quarantined and has no document of its `updated_at`.
+        """
+        orders = orders.select(F.col("entity_id").alias("id"), "created_at", "updated_at")
+        stored, set_aside = self.documents.read_existing(), self.rejects.read_existing()
+        is_new = F.lit(True)
+        if stored is not None and set_aside is not None:
+            stored = stored.select("id", F.struct("updated_at").alias("stored"))
+            set_aside = set_aside.select(F.col("order_id").alias("id"), "reason")
+            is_behind = F.isnull("reason") & ~F.struct("updated_at").eqNullSafe(F.col("stored"))
+            orders = orders.join(stored, "id", "left").join(set_aside, "id", "left")
+            orders = orders.where(changed_since(since) | is_behind)
+            is_new = F.isnull("stored") | (F.col("created_at") >= moment(since))
+        action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
+        return orders.select("id", F.greatest("created_at", "updated_at").alias("time"), action)
 
     def _not_yet_stored(self, present: DataFrame, since: datetime) -> DataFrame:
         stored = self.documents.read_existing()
@@ -91,9 +108,12 @@ class DocumentStore:
 
 
 def order_documents_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Merge new and changed orders into the stored documents; the first run loads them all."""
     store = DocumentStore(spark, output_dir or new_folder(spark))
-    store.merge_changes(OrderTables.of(Shop(spark, data_dir)))
+    store.merge_changes(OrderTables.of(Shop(spark, data_dir)), as_of)
     return store.documents.read()

@@ -68,3 +68,14 @@ def test_stored_documents_follow_the_orders_through_a_stop(spark, tmp_path, outp
     assert by_key(merged, "id", "merge_action")[2] == "updated"
     assert by_key(store.rejects.read(), "order_id", "reason") == {3: "NULL_REQUIRED_FIELD"}
     assert store.loaded_until() == NOW
+
+
+def test_a_back_dated_order_and_a_late_first_payment_are_loaded(spark, add_rows, output_dir):
+    before = EARLIER - timedelta(seconds=1)
+    data_dir = add_rows(order(1), payment(1), order(2, created_at=before))
+    order_documents_upsert(spark, data_dir, output_dir)
+    add_rows(payment(2), order(3, created_at=before), payment(3))
+    merged = order_documents_upsert(spark, data_dir, output_dir)
+    assert by_key(merged, "id", "merge_action") == dict.fromkeys([1, 2, 3], "inserted")
+    assert_as_defined(merged.drop("merge_action"), "order_documents", data_dir)
+    assert DocumentStore(spark, output_dir).loaded_until() == EARLIER
