@@ -11,10 +11,10 @@ from shelfwright.plans.tickets.records import (
     address,
     checked_files,
     field,
-    records,
+    records_per_ticket,
     rejected,
 )
-from shelfwright.runtime.scratch import new_folder
+from shelfwright.runtime.scratch import ScratchTables, new_folder
 from shelfwright.runtime.together import together
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
@@ -28,38 +28,35 @@ VERSION_ORDER = ("modified_at", "file_name")
 
 
 def assemble(files: DataFrame) -> DataFrame:
-    """One row per ticket of the accepted files, with its last `header` and its `details` in order.
-
-    A ticket never spans files, so its list of details is smaller than the one row it came from.
-    """
-    record_type, record_no = field(layout.RECORD_TYPE), F.col("record_no")
-    header = F.struct(
-        field(layout.ORDER_NUMBER).alias("order_number"),
-        parse_us_date(field(layout.ORDER_DATE)).alias("order_date"),
-        address(layout.CUSTOMER).alias("customer"),
-        address(layout.RECIPIENT).alias("recipient"),
-        field(layout.SHIPPING_METHOD).alias("shipping_method"),
-    )
-    line = F.struct(
-        field(layout.LINE_NUMBER).try_cast("int").alias("line_number"),
-        field(layout.SKU).alias("sku"),
-        field(layout.UNITS).try_cast("int").alias("units"),
-    )
-    parsed = records(files).select(
-        "file_name",
-        "modified_at",
-        field(layout.TICKET_NUMBER).alias("pick_ticket_number"),
-        record_no,
-        F.when(record_type == layout.HEADER, header).alias("header"),
-        F.when(record_type == layout.DETAIL, line).alias("line"),
-    )
+    """One row per ticket of the accepted files, with its last `header` and ordered `details`."""
+
+    def of_type(kind: str) -> Column:
+        return F.filter("records", lambda one: field(layout.RECORD_TYPE, one["fields"]) == kind)
+
+    def header(record: Column) -> Column:
+        fields = record["fields"]
+        return F.struct(
+            field(layout.ORDER_NUMBER, fields).alias("order_number"),
+            parse_us_date(field(layout.ORDER_DATE, fields)).alias("order_date"),
+            address(layout.CUSTOMER, fields).alias("customer"),
+            address(layout.RECIPIENT, fields).alias("recipient"),
+            field(layout.SHIPPING_METHOD, fields).alias("shipping_method"),
+        )
 
-    def numbered(part: str) -> Column:
-        return F.when(F.isnotnull(part), F.struct(record_no, part))
+    def detail(record: Column) -> Column:
+        line = F.struct(
+            field(layout.LINE_NUMBER, record["fields"]).try_cast("int").alias("line_number"),
+            field(layout.SKU, record["fields"]).alias("sku"),
+            field(layout.UNITS, record["fields"]).try_cast("int").alias("units"),
+        )
+        return F.struct(record["record_no"].alias("record_no"), line.alias("line"))
 
-    return parsed.groupBy("file_name", "modified_at", "pick_ticket_number").agg(
-        F.max(numbered("header"))["header"].alias("header"),
-        F.sort_array(F.collect_list(numbered("line"))).alias("details"),
+    return records_per_ticket(files).select(
+        "file_name",
+        "modified_at",
+        field(layout.TICKET_NUMBER, F.col("records")[0]["fields"]).alias(TICKET),
+        F.try_element_at(F.transform(of_type(layout.HEADER), header), F.lit(-1)).alias("header"),
+        F.transform(of_type(layout.DETAIL), detail).alias("details"),
     )
 
 
@@ -148,12 +145,13 @@ def pick_ticket_documents(
     output_dir = output_dir or new_folder(spark)
     table = StoredTable(spark, f"{output_dir}/tickets")
     quarantine = StoredTable(spark, f"{output_dir}/rejected_files")
-    checked = checked_files(Shop(spark, data_dir).export_files)
-    stored, _ = together(
-        spark,
-        lambda: table.replace(as_documents(assemble(accepted(checked))).drop("modified_at")),
-        lambda: quarantine.replace(rejected(checked)),
-    )
+    with ScratchTables(spark) as scratch:
+        checked = scratch.write(checked_files(Shop(spark, data_dir).export_files))
+        stored, _ = together(
+            spark,
+            lambda: table.replace(as_documents(assemble(accepted(checked))).drop("modified_at")),
+            lambda: quarantine.replace(rejected(checked)),
+        )
     return stored
 
 

@@ -80,13 +80,42 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("fault").isNotNull()).select("file_name", "fault.*", "content")
 
 
+def records_per_ticket(files: DataFrame) -> DataFrame:
+    """One row per ticket of each accepted file, with its `records` in order.
+
+    These are structs of `record_no` and `fields`. A file is one row and a ticket never spans files,
+    so they are grouped within that row, without a shuffle.
+    """
+    ordered, starts = F.col("ordered"), F.col("starts")
+
+    def keyed(line: Column, index: Column) -> Column:
+        return F.struct(_ticket_of(line).alias("ticket"), index.alias("index"), line.alias("line"))
+
+    def if_first(record: Column, place: Column) -> Column:
+        return F.when(~record["ticket"].eqNullSafe(F.get(ordered, place - 1)["ticket"]), place)
+
+    def run(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(ordered))
+        return F.transform(F.sequence(start, end - 1), lambda place: parsed(ordered[place]))
+
+    def parsed(record: Column) -> Column:
+        fields = F.split(record["line"], ",")
+        return F.struct((record["index"] + 1).alias("record_no"), fields.alias("fields"))
+
+    return (
+        files.withColumn("ordered", once(F.sort_array(F.transform(_lines(), keyed))))
+        .withColumn("starts", F.array_compact(F.transform(ordered, if_first)))
+        .select("file_name", "modified_at", F.explode(F.transform(starts, run)).alias("records"))
+    )
+
+
 def ticket_count() -> Column:
     """The number of tickets in an accepted file."""
+    return F.size(F.array_distinct(F.transform(_lines(), _ticket_of)))
 
-    def number(line: Column) -> Column:
-        return field(TICKET_NUMBER, F.split(line, ",", TICKET_NUMBER + 2))
 
-    return F.size(F.array_distinct(F.transform(_lines(), number)))
+def _ticket_of(line: Column) -> Column:
+    return field(TICKET_NUMBER, F.split(line, ",", TICKET_NUMBER + 2))
 
 
 def _lines() -> Column:

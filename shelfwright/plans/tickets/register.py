@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.groups import last_by
 from shelfwright.operators.joins import lookup
-from shelfwright.operators.spans import split_by_time
-from shelfwright.plans.tickets.documents import TICKET, VERSION_ORDER, tickets
-from shelfwright.plans.tickets.records import checked_files, rejected
+from shelfwright.operators.spans import near_values, split_by_time
+from shelfwright.plans.tickets.documents import (
+    TICKET,
+    VERSION_ORDER,
+    as_documents,
+    assemble,
+    tickets,
+)
+from shelfwright.plans.tickets.records import accepted, checked_files, rejected
 from shelfwright.runtime.scratch import ScratchTables, new_folder
 from shelfwright.runtime.together import together
 from shelfwright.sources.shop import Shop
@@ -49,38 +55,44 @@ def changed_units(documents: DataFrame) -> DataFrame:
 
 
 class TicketRegister:
-    """The register, the files that each ticket was seen in, and the files that were set aside."""
+    """The register, the files that each ticket was seen in, and the files loaded or set aside.
+
+    Each table is in the order that a batch looks into it by, so only those parts are read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.current = StoredTable(spark, f"{path}/ticket_register", key=[TICKET])
+        self.current = StoredTable(spark, f"{path}/ticket_register", [TICKET], sorted_by=TICKET)
         self.quarantine = StoredTable(spark, f"{path}/unregistered_files", key=["file_name"])
-        self._sightings = StoredTable(spark, f"{path}/ticket_sightings")
+        self._sightings = StoredTable(spark, f"{path}/ticket_sightings", sorted_by=TICKET)
+        self._loaded = StoredTable(spark, f"{path}/registered_files", sorted_by="name")
 
     def merge(self, entries: DataFrame) -> None:
         """Merge in the ticket files that weren't loaded before; the others aren't even parsed.
 
-        The sightings are stored last, so a batch that was stopped halfway is merged again, and as
-        versions are counted from the sightings, none is counted twice.
+        The files are noted last, so a batch that was stopped halfway is merged again, and as
+        versions are counted from distinct sightings, none is counted twice.
         """
-        seen = self._sightings.read_existing()
-        if seen is not None:
-            loaded = seen.select(F.col("file_name").alias("name")).distinct()
-            entries = entries.join(loaded, "name", "left_anti")
+        loaded, seen = self._loaded.read_existing(), self._sightings.read_existing()
+        if loaded is not None:
+            entries = entries.join(loaded.where(near_values(entries, "name")), "name", "left_anti")
         with ScratchTables(self.spark) as scratch:
+            checked = scratch.write(checked_files(entries))
+            documents = as_documents(assemble(accepted(checked)))
             versions, _ = together(
                 self.spark,
-                lambda: scratch.write(tickets(entries).select(*VERSION_COLUMNS)),
-                lambda: self.quarantine.upsert(rejected(checked_files(entries))),
+                lambda: scratch.write(documents.select(*VERSION_COLUMNS)),
+                lambda: self.quarantine.upsert(rejected(checked)),
             )
             sightings = new = versions.select(TICKET, *VERSION_ORDER)
             if seen is not None:
+                versions = versions.union(self.current.read_matching(new).select(*VERSION_COLUMNS))
                 touched = new.select(TICKET).distinct()
-                held = self.current.read().select(*VERSION_COLUMNS)
-                versions = versions.union(held.join(touched, TICKET, "left_semi"))
-                sightings = new.union(lookup(seen, touched, TICKET, "left_semi"))
+                earlier = lookup(seen.where(near_values(new, TICKET)), touched, TICKET, "left_semi")
+                sightings = new.union(earlier).distinct()
             self.current.upsert(register_rows(versions, sightings))
             self._sightings.append(new)
+            self._loaded.append(accepted(checked).select(F.col("file_name").alias("name")))
 
 
 def pick_ticket_register_upsert(

@@ -66,26 +66,36 @@ class TicketUpload:
     def process(self, folder: DropFolder) -> None:
         """Submit and archive the folder's sound ticket files, and list its markers.
 
-        A faulty file stays where it is, since it may still be growing; it leaves the quarantine
-        once a later run accepts it. Markers are the shop's files, so deleting the listed ones is
-        left to the folder's owner.
+        A faulty file stays where it is, since it may still be growing, and is read again only when
+        its size or time has changed; it leaves the quarantine once a run accepts it. Markers are
+        the shop's files, so deleting the listed ones is left to the folder's owner.
         """
         with ScratchTables(self.spark) as scratch:
             entries = scratch.write(folder.entries())
-            checked = scratch.write(checked_files(folder.read(entries.where(is_ticket_file()))))
+            checked = scratch.write(checked_files(folder.read(self._unjudged(entries))))
+            stamps = entries.select(F.col("name").alias("file_name"), "modified_at", "size")
+            faulty = rejected(checked).join(stamps, "file_name")
             sound = accepted(checked)
             due = scratch.write(submissions(as_documents(assemble(sound))))
-            token = F.concat_ws(" ", F.sha2("payload", 256), "file_name").alias("token")
+            token = F.concat_ws(" ", "file_name", F.sha2("payload", 256)).alias("token")
             sent, *_ = together(
                 self.spark,
                 lambda: self.outbox.send(due.select(token, F.col("payload").alias("body"))),
                 lambda: self.submitted.upsert(due.drop("payload")),
-                lambda: self.quarantine.upsert(rejected(checked), delete=sound),
+                lambda: self.quarantine.upsert(faulty, delete=sound),
                 lambda: self.markers.replace(entries.where(is_marker()).select("name")),
             )
             folder.archive(sound.select("file_name"), ARCHIVE_FOLDER)
         log.info("%d tickets from %s put in the outbox", sent, folder.uri)
 
+    def _unjudged(self, entries: DataFrame) -> DataFrame:
+        """The ticket files, less those that were found faulty just as they are now."""
+        files, faulty = entries.where(is_ticket_file()), self.quarantine.read_existing()
+        if faulty is None:
+            return files
+        faulty = faulty.withColumnRenamed("file_name", "name")
+        return files.join(faulty, ["name", "modified_at", "size"], "left_anti")
+
     def record_outcomes(self, api_calls: DataFrame) -> DataFrame:
         """Store and return the outcome of every ticket submitted so far."""
         return self.outcomes.replace(outcomes(self.submitted.read(), api_calls))

@@ -5,19 +5,20 @@ what they read. So tasks go to the folder themselves, through Arrow's file syste
 that they run refer to nothing in this package, which therefore needn't be installed on executors.
 """
 
+import os
 import re
 from collections.abc import Callable, Iterator
 from itertools import batched, count
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.runtime import files
 from shelfwright.runtime.partitions import spread
 
-ENTRY_SCHEMA = "name string, is_dir boolean, modified_at timestamp_ntz"
+ENTRY_SCHEMA = "name string, is_dir boolean, modified_at timestamp_ntz, size long"
 ENTRIES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 32 * 2**20
 
@@ -27,20 +28,32 @@ class DropFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.uri = re.sub("^s3a:", "s3:", files.full_uri(spark, path))
 
     def entries(self) -> DataFrame:
-        """The folder's listing as `ENTRY_SCHEMA`. Store it if several steps must see the same."""
+        """The folder's listing as `ENTRY_SCHEMA`. Store it if several steps must see the same.
+
+        A local or mounted folder is listed page by page. Arrow lists other stores only in one go.
+        """
         uri = self.uri
 
-        def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def listing() -> Iterator[FileInfo]:
             system, root = FileSystem.from_uri(uri)
-            for infos in batched(system.get_file_info(FileSelector(root)), ENTRIES_PER_BATCH):
+            if isinstance(system, LocalFileSystem):
+                with os.scandir(root) as entries:
+                    yield from (system.get_file_info(entry.path) for entry in entries)
+            else:
+                yield from system.get_file_info(FileSelector(root))
+
+        def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for infos in batched(listing(), ENTRIES_PER_BATCH):
                 yield pa.record_batch(
                     {
                         "name": [info.base_name for info in infos],
                         "is_dir": [not info.is_file for info in infos],
                         "modified_at": pa.array([info.mtime for info in infos], pa.timestamp("us")),
+                        "size": pa.array([info.size for info in infos], pa.int64()),
                     }
                 )
 
@@ -63,7 +76,7 @@ class DropFolder:
                         yield done.append_column("content", pa.array(contents, pa.binary()))
                         contents, size = [], 0
 
-        listed = spread(entries.select("name", "is_dir", "modified_at"), "name")
+        listed = spread(entries.select("name", "is_dir", "modified_at", "size"), "name")
         raw = listed.mapInArrow(read_files, f"{ENTRY_SCHEMA}, content binary")
         return raw.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
@@ -78,11 +91,11 @@ class DropFolder:
                 return system.get_file_info(path).type == FileType.NotFound
 
             if not is_absent(f"{root}/{name}"):
-                system.create_dir(f"{root}/{subfolder}")
                 target = f"{root}/{subfolder}/{name}"
                 choices = (f"{target}.{number}" if number else target for number in count())
                 system.move(f"{root}/{name}", next(filter(is_absent, choices)))
 
+        files.make_folder(self.spark, f"{self.path}/{subfolder}")
         self.for_each(spread(names.toDF("name"), "name"), move)
 
     def for_each(self, rows: DataFrame, action: Callable[..., None]) -> None:

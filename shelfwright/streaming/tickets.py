@@ -26,8 +26,8 @@ class FeedTables:
 
     def handle(self, entries: DataFrame, batch: str) -> None:
         """The actions come last, so whoever carries them out never takes away an unread file."""
-        checked = checked_files(on_all_cores(entries))
         with ScratchTables(self.spark) as scratch:
+            checked = scratch.write(checked_files(on_all_cores(entries)))
             assembled, _ = together(
                 self.spark,
                 lambda: scratch.write(assemble(accepted(checked))),

@@ -1,6 +1,7 @@
 """Ticket jobs beyond their SQL definitions. The files, sound or corrupted, are made up."""
 
 import json
+import os
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -119,6 +120,15 @@ def test_a_later_upload_takes_a_completed_file_and_overwrites_no_archived_one(
     assert TicketUpload(spark, output_dir).quarantine.read().isEmpty()
 
 
+def test_an_unchanged_faulty_file_is_not_read_again(spark, empty_dir, folder, output_dir):
+    file = folder / "PT_WSI_1"
+    for date in ("13/13/2024", "06/03/2024"):
+        file.write_text(ticket("T1", date=date))
+        os.utime(file, (1_700_000_000, 1_700_000_000))
+        assert pick_ticket_upload(spark, empty_dir, str(folder), output_dir).isEmpty()
+    assert tuples(TicketUpload(spark, output_dir).quarantine.read(), "reason") == [("BAD_DATE",)]
+
+
 def test_an_older_file_arriving_late_is_counted_once_and_replaces_nothing(
     spark, add_rows, output_dir, stopper
 ):
