@@ -1,4 +1,4 @@
-"""Finding the words that are one edit away from a text, without comparing all pairs."""
+"""Finding strings that are one edit apart, without comparing all pairs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from shelfwright.runtime.partitions import spread
 
 BLOCK_LENGTH = 128
 
-_INSERT, _DELETE, _REPLACE = "i", "d", "r"
+_INSERT, _DELETE, _REPLACE, _SWAP = "i", "d", "r", "s"
 
 
 def one_edit_neighbours(
@@ -38,6 +38,40 @@ def one_edit_neighbours(
     )
 
 
+def with_slips(rows: DataFrame) -> DataFrame:
+    """Each row once for every `slip` of its `text`. Texts share one only if they are one apart.
+
+    A slip is a character lost, added, mistyped or swapped with its neighbour. It is written as a
+    position and what lies around it, so two different slips never meet. Capital letters mark what
+    must not slip, and otherwise equal their small forms. Blocks of about the root of a text's length
+    are hashed apart from the rest, so a text of any length is affordable.
+    """
+    text, edit, start, place = map(F.col, ("text", "_edit", "_start", "_place"))
+    width = F.when(edit == _INSERT, 0).when(edit == _REPLACE, 1).otherwise(2)
+    places = F.length(text) + 1 - width
+    step = F.greatest(F.sqrt(places).cast("int"), F.lit(BLOCK_LENGTH))
+    outside = F.lower(F.concat(F.left(text, start), F.substr(text, start + step + width)))
+    block = F.col("_block")
+    taken = F.substr(block, place, width)
+    swapped = F.when(edit == _SWAP, F.least(taken, F.reverse(taken))).otherwise("")
+    around = F.lower(F.overlay(block, F.lit(""), place, width))
+    others = [name for name in rows.columns if name != "text"]
+    return (
+        rows.withColumn("_edit", F.explode(F.lit([_INSERT, _REPLACE, _SWAP])))
+        .where(places > 0)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), places - 1, step)))
+        .select(
+            *others,
+            edit,
+            F.concat_ws(" ", start, F.when(outside != "", F.sha2(outside, 256))).alias("_context"),
+            F.substr(text, start + 1, step + width - 1).alias("_block"),
+        )
+        .withColumn("_place", F.explode(F.sequence(F.lit(1), F.length(block) + 1 - width)))
+        .where(taken == F.lower(taken))
+        .select(*others, F.concat_ws("/", "_context", place, swapped, around).alias("slip"))
+    )
+
+
 def _blocks(strings: DataFrame, shortening_edit: str, block_length: int) -> DataFrame:
     """Per string, kind of `edit` and `block`: the `context` that a counterpart must share."""
     (name,) = strings.columns

@@ -42,7 +42,7 @@ def category_sizes(training: DataFrame) -> DataFrame:
     )
 
 
-def word_evidence(training: DataFrame, categories: DataFrame) -> DataFrame:
+def word_evidence(training: DataFrame, categories: DataFrame, significance: float) -> DataFrame:
     """The `gain` in log-likelihood that a `word` gives each `category` it was seen in.
 
     A word is `telling` if it is spread more unevenly than chance allows. Others are kept only if
@@ -54,7 +54,8 @@ def word_evidence(training: DataFrame, categories: DataFrame) -> DataFrame:
     counts = checkpoint(lookup(counts, categories, "category"))
     chi_squared = F.sum(uses**2 / share) / F.sum(uses) - F.sum(uses)
     freedom = F.count("*") - 1
-    critical = categories.agg(freedom + SIGNIFICANCE * F.sqrt(2 * freedom)).scalar()
+    deviation = F.sqrt(2 * F.greatest(freedom, F.lit(1)))
+    critical = categories.agg(freedom + significance * deviation).scalar()
     useful = (
         counts.groupBy("word")
         .agg(chi_squared.alias("chi_squared"), F.count("*").alias("categories"))
@@ -66,14 +67,16 @@ def word_evidence(training: DataFrame, categories: DataFrame) -> DataFrame:
     return kept.select("word", "category", "prior", "telling", gain)
 
 
-def predict_categories(training: DataFrame, scored: DataFrame) -> DataFrame:
+def predict_categories(
+    training: DataFrame, scored: DataFrame, significance: float = SIGNIFICANCE
+) -> DataFrame:
     """Add the `predicted_category`: by telling words, else by other words, else the commonest."""
 
     def likeliest(*order: Column | str) -> Column:
         return F.max(F.struct(*order, "category"))["category"]
 
     categories = measured(category_sizes(training))
-    model = measured(word_evidence(training, categories))
+    model = measured(word_evidence(training, categories, significance))
     best = (
         lookup(_per_word(scored).drop("category"), model, "word", "inner")
         .groupBy("entity_id", "category", "prior", "telling")
@@ -91,11 +94,19 @@ def _per_word(products: DataFrame) -> DataFrame:
 
 
 def product_category_model(
-    spark: SparkSession, data_dir: str, training_end: datetime = DEFAULT_TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: datetime = DEFAULT_TRAINING_END,
+    significance: float = SIGNIFICANCE,
 ) -> DataFrame:
-    """A suggested category for products that have none or were edited lately."""
+    """A suggested category for products that have none or were edited lately.
+
+    Words that several categories use alike, within `significance` standard deviations, are left
+    out; with `-inf`, every word counts.
+    """
     products = checkpoint(described_products(Shop(spark, data_dir).catalog))
     is_training = F.col("category").isNotNull() & (F.col("updated_at") < moment(training_end))
-    return predict_categories(products.where(is_training), products.where(~is_training)).select(
+    training, scored = products.where(is_training), products.where(~is_training)
+    return predict_categories(training, scored, significance).select(
         "entity_id", F.col("category").alias("listed_category"), "predicted_category"
     )

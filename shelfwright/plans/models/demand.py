@@ -20,7 +20,7 @@ DECAYS = (0.5, 0.6, 0.7, 0.8, 0.85, 0.9, 0.95)
 BULK_FACTOR = 10
 
 
-def weekly_demand(items: DataFrame, first_week: date, weeks: int) -> DataFrame:
+def weekly_demand(items: DataFrame, first_week: date, weeks: int, bulk_factor: float) -> DataFrame:
     """Per `sku` sold before the first week and `week` counted from it: `units` and `usual_units`.
 
     The usual units leave out the excess of bulk orders, which says nothing about the next weeks.
@@ -36,7 +36,7 @@ def weekly_demand(items: DataFrame, first_week: date, weeks: int) -> DataFrame:
     past_lines = F.when(week < 0, lines)
     geometric_mean = F.exp(F.sum(past_lines * F.ln(quantity)) / F.sum(past_lines))
     typical = sales.groupBy("sku").agg(geometric_mean.alias("typical")).dropna()
-    usual = lines * F.least(quantity.cast("double"), BULK_FACTOR * F.col("typical"))
+    usual = lines * F.least(quantity.cast("double"), bulk_factor * F.col("typical"))
     return (
         lookup(sales, typical, "sku", "inner")
         .groupBy("sku", "week")
@@ -72,11 +72,13 @@ def best_decay(history: DataFrame, oldest_week: int, weeks: int, decays: Sequenc
     return min(zip(errors, decays))[1]
 
 
-def forecast(items: DataFrame, first_week: date, weeks: int) -> DataFrame:
+def forecast(
+    items: DataFrame, first_week: date, weeks: int, bulk_factor: float = BULK_FACTOR
+) -> DataFrame:
     """Each sku's forecast for some weeks, learnt from earlier ones, beside its actual demand."""
     if first_week.weekday() != 0:
         raise ValueError(f"weeks start on a Monday, which {first_week} is not")
-    demand = checkpoint(weekly_demand(items, first_week, weeks))
+    demand = checkpoint(weekly_demand(items, first_week, weeks, bulk_factor))
     history = demand.where(F.col("week") < 0)
     (oldest_week,) = history.agg(or_zero(F.min("week"))).first()
     decay = best_decay(history, oldest_week, weeks, DECAYS)
@@ -93,7 +95,14 @@ def forecast(items: DataFrame, first_week: date, weeks: int) -> DataFrame:
 
 
 def sku_demand_forecast(
-    spark: SparkSession, data_dir: str, first_week: date = DEFAULT_FIRST_WEEK, weeks: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    first_week: date = DEFAULT_FIRST_WEEK,
+    weeks: int = 4,
+    bulk_factor: float = BULK_FACTOR,
 ) -> DataFrame:
-    """Each sku's expected weekly demand for the coming weeks, for stock planning."""
-    return forecast(Shop(spark, data_dir).items, first_week, weeks)
+    """Each sku's expected weekly demand for the coming weeks, for stock planning.
+
+    A line counts with at most `bulk_factor` times its sku's typical quantity; with `inf`, in full.
+    """
+    return forecast(Shop(spark, data_dir).items, first_week, weeks, bulk_factor)

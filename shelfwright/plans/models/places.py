@@ -1,13 +1,13 @@
 """Finding the shipping addresses that name the same place.
 
-Two spellings match if they are in the same town, by name or by postcode, and
-
-- have the same country, house and unit numbers, and street names that differ by at most a slip, or
-- were given for the same recipient, and differ by at most a slip anywhere, numbers included.
-
-A slip is a character lost, added, mistyped or swapped with its neighbour. Spellings are never
-compared in pairs: each is filed under itself less any one character, and those that share an entry
-are linked. A place is a group of spellings linked over any number of steps.
+Two spellings match if they are in the same town, by name or by postcode, and have the same country,
+house and unit numbers, and street names that differ by at most a slip: a character lost, added,
+mistyped or swapped with its neighbour. Directions and names of one letter never slip, as "7 E Oak"
+and "7 W Oak" are two houses. Spellings that match over any number of steps are a group.
+
+A slip in a number would usually be the neighbours' address. So it counts only for a group that has
+a single recipient, which then joins that recipient's address a slip away. Groups that several
+people use are never joined. Spellings aren't compared in pairs, but meet on shared signatures.
 """
 
 from collections.abc import Mapping
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.reuse import once
 from shelfwright.functions.text import null_if_empty, or_empty
+from shelfwright.operators.edits import with_slips
 from shelfwright.operators.graphs import cluster_by_shared_values
 from shelfwright.operators.joins import lookup
 from shelfwright.plans.orders.terms import SHIPPING
@@ -37,12 +38,16 @@ ABBREVIATIONS = {
     "hwy": "highway",
     "ln": "lane",
     "n": "north",
+    "ne": "northeast",
+    "nw": "northwest",
     "pkwy": "parkway",
     "pl": "place",
     "rd": "road",
     "s": "south",
+    "se": "southeast",
     "sq": "square",
     "st": "street",
+    "sw": "southwest",
     "ter": "terrace",
     "w": "west",
 }
@@ -57,8 +62,7 @@ _LEAD_IN = rf"\A ?(?:{_UNIT}|\D*)[\n,] ?" + r"(?=\d+\p{L}? \p{L})"
 # The street line runs from the start, through at least one letter, to a unit or a delivery note.
 _STREET_LINE = r"(?s)\A\P{L}*+\p{L}.*?" + f"(?={_UNIT}|{_END_OF_PART})"
 
-# Longer text is prose and not a street name, and matches only if it is the same throughout.
-LONGEST_STREET_NAME = 100
+_NEVER_SLIPS = r"^(?:\p{L}|[ns][ew]|(?:north|south)?(?:east|west)|north|south)$"
 
 
 def spellings(addresses: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def spellings(addresses: DataFrame) -> DataFrame:
 
 
 def comparable_texts(distinct: DataFrame) -> DataFrame:
-    """Per `node`, rule and town: the `text` to compare with others in the same `block`."""
+    """Per `node`, rule (`by_recipient` or not) and town: the `text` to compare in its `block`."""
     street = F.regexp_replace(F.lower("form.street"), r"[^\S\n]+", " ")
     named_units = null_if_empty(F.concat_ws(" ", F.regexp_extract_all("street", F.lit(_UNIT))))
     parts = F.struct(
@@ -98,30 +102,52 @@ def comparable_texts(distinct: DataFrame) -> DataFrame:
         spread(distinct, "node")
         .withColumn("street", once(street))
         .select("node", F.inline(F.array(parts)))
-        .select("node", "towns", F.inline(F.array(by_numbers, by_recipient)))
+        .select("node", "towns", F.posexplode(F.array(by_numbers, by_recipient)))
+        .select("node", "towns", (F.col("pos") == 1).alias("by_recipient"), "col.*")
         .where(F.col("scope").isNotNull() & (F.col("text") != ""))
         .withColumn("town", F.explode("towns"))
-        .select("node", F.concat_ws(" in ", "scope", "town").alias("block"), "text")
+        .select("node", "by_recipient", F.concat_ws(" in ", "scope", "town").alias("block"), "text")
     )
 
 
-def index_entries(texts: DataFrame) -> DataFrame:
-    """Rows of `node` and `value`: each text, and what it becomes by losing one character.
+def matches(texts: DataFrame) -> DataFrame:
+    """For each `node` that matches another: its `group`, and its `circle` under its recipient.
 
-    The latter are made once per distinct text, and only in blocks that hold another.
+    Slips are worked out once per distinct text, and only in blocks that hold another.
     """
-    text = F.col("text")
+    texts = texts.select(
+        F.struct("by_recipient", "node").alias("node"),
+        F.concat_ws(" ", "by_recipient", "block").alias("block"),
+        "text",
+    )
     distinct = texts.groupBy("block", "text").agg(F.min("node").alias("node"))
     crowded = distinct.groupBy("block").count().where(F.col("count") > 1)
-    shortened = (
-        spread(lookup(distinct, crowded, "block", "left_semi"), "node")
-        .where(F.length(text) <= LONGEST_STREET_NAME)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .select("node", "block", F.overlay(text, F.lit(""), "position", 1))
-    )
+    slips = with_slips(spread(lookup(distinct, crowded, "block", "left_semi"), "node"))
+    entries = texts.select("node", "block", F.lower("text").alias("slip")).unionByName(slips)
     # Two hashes, as 64 bits would collide among billions of entries.
-    value = F.struct(*[F.xxhash64(F.lit(seed), "block", text) for seed in (1, 2)])
-    return texts.union(shortened).select("node", value.alias("value"))
+    value = F.struct(*[F.xxhash64(F.lit(seed), "block", "slip") for seed in (1, 2)])
+    clusters = cluster_by_shared_values(entries.select("node", value.alias("value")))
+    by_recipient, first = F.col("node.by_recipient"), F.col("cluster.node")
+    return clusters.groupBy(F.col("node.node").alias("node")).agg(
+        F.min(F.when(~by_recipient, first)).alias("group"),
+        F.min(F.when(by_recipient, first)).alias("circle"),
+    )
+
+
+def with_homes(grouped: DataFrame) -> DataFrame:
+    """Add `home`: a spelling's group or, if that has one recipient, the best group of its circles.
+
+    A group that others use too is best, then the most used.
+    """
+    someone = F.coalesce(_plain("recipient"), F.col("node").cast("string"))
+    groups = grouped.groupBy("group").agg(
+        (F.min(someone) < F.max(someone)).alias("shared"), F.sum("uses").alias("uses")
+    )
+    members = lookup(grouped.select("group", "circle").dropna().distinct(), groups, "group")
+    best = members.groupBy("circle").agg(F.max(F.struct("shared", "uses", "group")).alias("best"))
+    homes = lookup(members.where(~F.col("shared")), best, "circle").groupBy("group")
+    homes = homes.agg(F.max("best")["group"].alias("home"))
+    return lookup(grouped, homes, "group").withColumn("home", F.coalesce("home", "group"))
 
 
 def _plain(text: str) -> Column:
@@ -130,10 +156,12 @@ def _plain(text: str) -> Column:
 
 
 def _reworded(word_pattern: str, replacements: Mapping[str, str]) -> Column:
-    """The street line's words, some of them replaced, run together."""
+    """The street line's words run together, some replaced, and in capitals if they never slip."""
     table = F.map_from_arrays(F.lit(list(replacements)), F.lit(list(replacements.values())))
     words = F.regexp_extract_all("line", F.lit(word_pattern), 0)
-    return F.array_join(F.transform(words, lambda word: F.coalesce(table[word], word)), "")
+    words = F.transform(words, lambda word: F.coalesce(table[word], word))
+    marked = F.transform(words, lambda w: F.when(w.rlike(_NEVER_SLIPS), F.upper(w)).otherwise(w))
+    return F.array_join(marked, "")
 
 
 def _rule(scope: Column, text: Column) -> Column:
@@ -152,19 +180,20 @@ def match_places(addresses: DataFrame) -> DataFrame:
             F.min("address_id").alias("node"), F.count("*").alias("uses")
         )
     )
-    clusters = cluster_by_shared_values(index_entries(measured(comparable_texts(distinct))))
-    place_id = F.coalesce("cluster", "node")
-    placed = checkpoint(distinct.join(clusters, "node", "left").withColumn("place_id", place_id))
+    grouped = distinct.join(matches(measured(comparable_texts(distinct))), "node", "left")
+    grouped = checkpoint(grouped.withColumn("group", F.coalesce("group", "node")))
+    placed = checkpoint(with_homes(grouped))
     completeness = sum(F.col("form")[field].isNotNull().cast("int") for field in PLACE_FIELDS)
     merit = F.struct(completeness, "uses", F.bitwise_not("oldest"))
     places = (
-        placed.groupBy("place_id", "form")
+        placed.groupBy("home", "form")
         .agg(F.sum("uses").alias("uses"), F.min("node").alias("oldest"))
-        .groupBy("place_id")
-        .agg(F.sum("uses").alias("place_addresses"), F.max_by("form", merit).alias("standard"))
+        .groupBy("home")
+        .agg(F.min("oldest"), F.sum("uses"), F.max_by("form", merit))
+        .toDF("home", "place_id", "place_addresses", "standard")
     )
-    matched = lookup(written, placed.select("spelling", "place_id"), "spelling")
-    return lookup(matched, places, "place_id").select(
+    matched = lookup(written, placed.select("spelling", "home"), "spelling")
+    return lookup(matched, places, "home").select(
         "address_id",
         "order_id",
         "place_id",

@@ -21,19 +21,19 @@ MIN_RULE_BASKETS, MIN_CONFIDENCE = 2, 0.05
 SHRINKAGE = 10
 
 
-def rules(members: DataFrame) -> DataFrame:
+def rules(members: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """Rows of `bought`, `sku` and `score`: the share of the one's baskets that have the other."""
     both_ways = F.array(
         F.struct(F.col("item_a").alias("bought"), F.col("item_b").alias("sku")),
         F.struct(F.col("item_b").alias("bought"), F.col("item_a").alias("sku")),
     )
-    pairs = shared_baskets(members, MIN_RULE_BASKETS).select(F.inline(both_ways), "baskets")
+    pairs = shared_baskets(members, min_baskets).select(F.inline(both_ways), "baskets")
     support = members.groupBy(F.col("item").alias("bought")).count()
     confidence = F.col("baskets") / (F.col("count") + SHRINKAGE)
     return (
         lookup(pairs, support, "bought", "inner")
         .select("bought", "sku", confidence.alias("score"))
-        .where(F.col("score") >= MIN_CONFIDENCE)
+        .where(F.col("score") >= min_confidence)
     )
 
 
@@ -66,7 +66,13 @@ def popular_choices(
     return lookup(places, chart, "place", "inner").drop("place")
 
 
-def recommend(orders: DataFrame, items: DataFrame, count: int) -> DataFrame:
+def recommend(
+    orders: DataFrame,
+    items: DataFrame,
+    count: int,
+    min_baskets: int = MIN_RULE_BASKETS,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """For each customer in the orders, the unbought skus that rules and popularity favour most."""
     members = basket_members(orders, items)
     accounts = keyed_by_order_id(orders).select(F.col("order_id").alias("basket"), "customer_id")
@@ -78,7 +84,8 @@ def recommend(orders: DataFrame, items: DataFrame, count: int) -> DataFrame:
     customers = checkpoint(purchases.groupBy("customer_id").agg(F.count("*").alias("purchases")))
     chart = measured(popularity_chart(purchases, customers))
     # Guests' baskets help to find rules, but only skus that some customer bought are recommended.
-    usable = measured(lookup(rules(members), chart, "sku", "left_semi"))
+    found = rules(members, min_baskets, min_confidence)
+    usable = measured(lookup(found, chart, "sku", "left_semi"))
     suggested = lookup(purchases.toDF("customer_id", "bought"), usable, "bought", "inner")
     # Decimals add up to the same in any order, so equal scores stay equal and the sku decides.
     scores = (
@@ -97,8 +104,13 @@ def product_recommendations(
     data_dir: str,
     training_end: datetime = DEFAULT_TRAINING_END,
     count: int = 10,
+    min_baskets: int = MIN_RULE_BASKETS,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Skus to recommend to each registered customer, none of which they have bought yet."""
+    """Skus to recommend to each registered customer, none of which they have bought yet.
+
+    A rule must hold in `min_baskets` baskets and with `min_confidence`; with 1 and 0, all count.
+    """
     shop = Shop(spark, data_dir)
     training = shop.orders.where(F.col("created_at") < moment(training_end))
-    return recommend(training, shop.items, count)
+    return recommend(training, shop.items, count, min_baskets, min_confidence)

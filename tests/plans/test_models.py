@@ -12,7 +12,7 @@ from shelfwright.plans.models.cancellations import order_cancel_risk, score_new_
 from shelfwright.plans.models.categories import product_category_model
 from shelfwright.plans.models.demand import sku_demand_forecast
 from shelfwright.plans.models.places import recipient_address_matching
-from shelfwright.plans.models.recommendations import product_recommendations
+from shelfwright.plans.models.recommendations import product_recommendations, rules
 from shelfwright.plans.models.segments import customer_segments
 from shelfwright.plans.models.shipping import shipping_charge_model
 from tests.support.comparison import by_key, rows_of, sql_rows
@@ -66,6 +66,30 @@ def test_a_forecast_ignores_later_sales_and_damps_a_bulk_order(spark, add_rows):
     assert rows[4:] == [("steady", date(2024, 6, day), units, 2) for day, units in actuals.items()]
 
 
+def test_bulk_orders_can_be_made_to_count_in_full(spark, add_rows):
+    data_dir = add_rows([item(1, "a", n, created_at=IN_TRAINING) for n in [1] * 9 + [1024]])
+    for bulk_factor, units in ((10, 29), (math.inf, 1033)):
+        forecast = sku_demand_forecast(spark, data_dir, weeks=1, bulk_factor=bulk_factor)
+        assert tuples(forecast, "forecast_units") == [(units,)]
+
+
+def test_words_that_tell_little_can_be_made_to_count(spark, add_rows):
+    known = [("red", "few")] * 3 + [("red", "many")] + [("one two three four", "many")] * 3
+    data_dir = add_rows(
+        *[product(n, None, IN_TRAINING, name=t, category=c) for n, (t, c) in enumerate(known)],
+        product(10, "a", name="red"),
+    )
+    for significance, category in ((30, "many"), (-math.inf, "few")):
+        predicted = product_category_model(spark, data_dir, significance=significance)
+        assert tuples(predicted) == [(10, None, category)]
+
+
+def test_weak_rules_can_be_made_to_count(spark):
+    members = frame(spark, [(0, "pegs"), *((n, "tent") for n in range(30))], "basket item")
+    assert tuples(rules(members, 1, 0.05)) == [("pegs", "tent", 1 / 11)]
+    assert tuples(rules(members, 1, 0)) == [("pegs", "tent", 1 / 11), ("tent", "pegs", 1 / 40)]
+
+
 def test_a_forecast_starts_on_a_monday(spark, empty_dir):
     with pytest.raises(ValueError, match="Monday"):
         sku_demand_forecast(spark, empty_dir, first_week=date(2024, 6, 4))
@@ -196,6 +220,17 @@ def test_spellings_of_one_place_are_merged_and_its_neighbours_are_not(spark, add
             {"street": "c/o Test Ltd\n12 Maple Ridge St, Suite 4"},
         ],
         [{"street": "Flat 4, 90 Oak Rd"}],
+        [{"street": f"5 {'Long ' * 50}{name} {'Way ' * 62}St"} for name in ("Maple", "Mapel")],
+        [{"street": "100 West Main St"}, {"street": "100 W Main Street"}],
+        *([{"street": f"100 {side} Main St"}] for side in ("East", "Est")),
+        *([{"street": f"7 {side} Oak Ave", "firstname": "Both"}] for side in "EW"),
+        *([{"street": f"9 {side} Pine St"}] for side in ("NW", "NE", "N")),
+        *([{"street": f"3 Avenue {letter}"}] for letter in ("A", "B", "")),
+        *([{"street": f"4 {name} Rd"}] for name in ("Grove", "Rover")),
+        *(
+            [{"street": f"20 Elm St, Apt {unit}"} | who for who in ({}, {"firstname": "Both"})]
+            for unit in (1, 2)
+        ),
         [{"street": "12 Maple Ridge St, Apt 5"}],
         [{"street": "13 Maple Ridge St"}],
         [{"street": "12b Maple Ridge St"}],
