@@ -2,10 +2,12 @@
 
 import json
 import math
+from bisect import bisect_left
 from fractions import Fraction
+from functools import partial
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
@@ -14,6 +16,8 @@ from shelfwright.runtime.scratch import checkpoint
 
 # A set is short if it has few enough words, and may lose few enough of them, to list its subsets.
 MAX_SHORT_WORDS, MAX_DROPPED_WORDS = 20, 2
+# A long set's signatures have up to this many words: as many as keep it to so many for each word.
+MAX_SIGNATURE_WORDS, SIGNATURES_PER_WORD = 4, 16
 
 
 def similar_sets(rows: DataFrame, threshold: Fraction, tile_size: int = 512) -> DataFrame:
@@ -32,7 +36,7 @@ def similar_sets(rows: DataFrame, threshold: Fraction, tile_size: int = 512) ->
         too_long = math.ceil((MAX_DROPPED_WORDS + 1) / (1 - threshold))
         longest_short = min(too_long - 1, MAX_SHORT_WORDS)
         pairs = pairs.union(_pairs_by_subsets(words, threshold, longest_short))
-        pairs = pairs.union(_pairs_by_rare_words(words, threshold, longest_short))
+        pairs = pairs.union(pairs_by_rare_words(words, threshold, longest_short))
     one, other = F.split("a.set", " "), F.split("b.set", " ")
     shared, either = F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))
     similar = pairs.where(shared * threshold.denominator >= either * threshold.numerator)
@@ -59,28 +63,63 @@ def _pairs_by_subsets(sets: DataFrame, threshold: Fraction, longest: int) -> Dat
     return matches.where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
-def _pairs_by_rare_words(sets: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
-    """Candidate pairs with a long set: similar sets must share one of their rarest words.
+def pairs_by_rare_words(sets: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
+    """Candidate pairs `a`, `b` of `entry` values, where the `size` of one is over `longest_short`.
 
-    The larger set can lack a share of `1 - threshold` of its words in the other, the smaller only
+    The larger set can lack a share of `1 - threshold` of its `words` in the other, the smaller only
     about half that (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-    So sets made from one template meet on its words only if they are in fact similar.
+    So the k rarest words that they share are among that many plus k of the rarest of each. Sets
+    meet on such k words together, which few do by chance even if all their words are common.
     """
     in_reach = sets.where(F.col("size") >= math.ceil(threshold * (longest_short + 1)))
-    uses = in_reach.select("entry", "size", F.explode("words").alias("word"))
+    in_reach = in_reach.withColumn("name", F.unhex(F.sha2(F.array_join("words", " "), 256)))
+    uses = in_reach.select("name", "size", F.explode("words").alias("word"))
     rarity = uses.groupBy("word").agg(F.count("*").alias("uses"))
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
-    ranked = lookup(uses, rarity, "word").groupBy("size", "entry").agg(by_rarity.alias("words"))
+    ranked = lookup(uses, rarity, "word").groupBy("size", "name").agg(by_rarity.alias("words"))
+
+    def share(fraction: Fraction) -> Column:
+        return F.floor(F.col("size") * fraction.numerator / fraction.denominator).cast("int")
+
+    def words_for(size: Column) -> Column:
+        largest = _largest_sizes(threshold, math.ceil(threshold * (longest_short + 1)))
+        return sum(((size <= limit).cast("int") for limit in largest), F.lit(1))
+
+    # The larger set decides on k, so the smaller signs for each k that a partner of it could have.
+    own, partners = words_for(F.col("size")), words_for(share(1 / threshold))
+    smaller = ranked.withColumn("k", F.explode(F.sequence(partners, own)))
+    smaller = _signatures(smaller, share((1 - threshold) / (1 + threshold)), "smaller")
+    larger = ranked.where(F.col("size") > longest_short).withColumn("k", own)
+    larger = _signatures(larger, share(1 - threshold), "larger")
+    sizes = F.col("smaller.size") * threshold.denominator, F.col("larger.size") * threshold.numerator
+    pairs = lookup(smaller, larger, "signature", "inner")
+    pairs = pairs.where((F.col("smaller") < F.col("larger")) & (sizes[0] >= sizes[1]))
+    pairs = pairs.select("smaller.name", "larger.name").toDF("name_a", "name_b").distinct()
+    for side in ("a", "b"):
+        entries = in_reach.select("name", "entry").toDF(f"name_{side}", side)
+        pairs = lookup(pairs, entries, f"name_{side}", "inner")
+    return pairs.select("a", "b")
+
+
+def _largest_sizes(threshold: Fraction, least_shared: int) -> list[int]:
+    """For signatures of 2, 3, ... words, the size up to which a set doesn't have too many."""
+
+    def is_too_large(size: int, k: int) -> bool:
+        return math.comb(math.floor(size * (1 - threshold)) + k, k) > SIGNATURES_PER_WORD * size
+
+    lengths = range(2, min(MAX_SIGNATURE_WORDS, least_shared) + 1)
+    return [bisect_left(range(2**31), True, key=partial(is_too_large, k=k)) - 1 for k in lengths]
 
-    def rarest_words(of: DataFrame, unshared: Fraction, side: str) -> DataFrame:
-        count = F.floor(F.col("size") * unshared.numerator / unshared.denominator).cast("int") + 1
-        word = F.explode(F.slice("words", 1, count)).alias("word")
-        return of.select(F.struct("size", "entry").alias(side), word)
 
-    smaller = rarest_words(ranked, (1 - threshold) / (1 + threshold), "smaller")
-    larger = rarest_words(ranked.where(F.col("size") > longest_short), 1 - threshold, "larger")
-    matches = smaller.join(larger, "word").where(F.col("smaller") < F.col("larger"))
-    return matches.select("smaller.entry", "larger.entry").toDF("a", "b").distinct()
+def _signatures(ranked: DataFrame, unshared: Column, side: str) -> DataFrame:
+    """A hash of every choice of `k` among the first `unshared + k` of each row's `words`."""
+    rows = ranked.withColumns({"place": F.lit(-1), "signature": F.col("k").cast("long")})
+    for chosen in range(MAX_SIGNATURE_WORDS):
+        further = F.sequence(F.col("place") + 1, unshared + chosen)
+        places = F.when(F.col("k") > chosen, further).otherwise(F.array("place"))
+        rows = rows.withColumn("place", F.explode(places))
+        rows = rows.withColumn("signature", F.xxhash64("signature", F.get("words", "place")))
+    return rows.select(F.struct("size", "name").alias(side), "signature")
 
 
 def _expand(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """The similarity joins against comparing all pairs."""
 
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 from random import Random
 
 import pytest
 
-from shelfwright.operators.edits import one_edit_neighbours
-from shelfwright.operators.similarity import similar_sets
+from shelfwright.operators.edits import one_edit_neighbours, with_slips
+from shelfwright.operators.similarity import pairs_by_rare_words, similar_sets
 from tests.support.frames import frame, tuples
 
 
@@ -39,12 +40,25 @@ def test_very_long_strings_are_compared_throughout(spark):
     assert neighbours(spark, [text], words) == [(text, 2, text + "x")]
 
 
+@pytest.mark.parametrize("prefix", ["", "xy" * 63])
+def test_texts_share_a_slip_only_if_one_edit_or_swap_apart(spark, prefix):
+    random = Random(3)
+    texts = {prefix + "".join(random.choices("abc", k=random.randint(1, 4))) for _ in range(90)}
+    holders = defaultdict(set)
+    for text, slip in with_slips(frame(spark, list(zip(texts, texts)), "own text")).collect():
+        holders[slip].add(text)
+    swaps = {t: {t[:n] + t[n : n + 2][::-1] + t[n + 2 :] for n in range(len(t))} for t in texts}
+    assert {pair for some in holders.values() for pair in combinations(sorted(some), 2)} == {
+        (a, b) for a, b in combinations(sorted(texts), 2) if one_edit_apart(a, b) or b in swaps[a]
+    }
+
+
 @pytest.mark.parametrize("threshold", ["1/2", "4/5", "19/20", "1"])
 def test_similar_sets_finds_every_pair_of_short_and_long_sets(spark, threshold):
     random = Random(2)
     vocabulary = [f"w{number}" for number in range(60)]
     sets = []
-    for size in (1, 2, 4, 5, 6, 9, 13, 14, 15, 16, 20, 21, 40):
+    for size in (1, 2, 4, 5, 6, 9, 13, 14, 15, 16, 20, 21, 40, 44, 46):
         base = random.sample(vocabulary, size)
         for dropped, added in [(0, 0)] * 3 + [(1, 0), (0, 1), (1, 1), (2, 0), (0, 3)]:
             sets.append({*base[dropped:], *random.sample(vocabulary, added)} or {"w0"})
@@ -62,3 +76,14 @@ def test_a_large_family_of_long_sets_from_one_template_is_not_paired(spark):
     sets = [sorted([*template, f"a{n}", f"b{n}", f"c{n}"]) for n in range(20_000)]
     rows = frame(spark, list(enumerate([*sets, sets[7][1:]])), "id words")
     assert tuples(similar_sets(rows, Fraction(4, 5))) == [(7, 20_000, 14 / 15)]
+
+
+def test_long_sets_from_few_words_meet_few_others_by_chance(spark):
+    def candidates(count: int) -> int:
+        random = Random(count)
+        sets = [sorted(map(str, random.sample(range(300), 16))) for _ in range(count)]
+        rows = [(n, words, len(words)) for n, words in enumerate(sets + [s[1:] for s in sets])]
+        return pairs_by_rare_words(frame(spark, rows, "entry words size"), Fraction(4, 5), 14).count()
+
+    fewer, more = candidates(500), candidates(1000)
+    assert 500 <= fewer < 600 and 1000 <= more < 2.3 * fewer
