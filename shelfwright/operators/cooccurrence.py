@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.groups import top_per_group
-from shelfwright.operators.joins import lookup
+from shelfwright.operators.joins import lookup, multiplying_join
 from shelfwright.runtime.partitions import spread
 from shelfwright.runtime.scratch import checkpoint
 
@@ -73,7 +73,7 @@ def _count(pairs: DataFrame) -> DataFrame:
 
 def _add_baskets_set_aside(found: DataFrame, aside: DataFrame, in_large: DataFrame) -> DataFrame:
     def missed(item: str, partner: str) -> DataFrame:
-        probes = found.drop("baskets").join(aside.withColumnRenamed("item", item), item)
+        probes = multiplying_join(found.drop("baskets"), aside.toDF("basket", item), item)
         holders = in_large.withColumnRenamed("item", partner)
         return probes.join(holders, ["basket", partner], "left_semi")
 

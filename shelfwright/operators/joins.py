@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.ordered import in_slices, latest, running
+from shelfwright.runtime.partitions import spread
+from shelfwright.runtime.scratch import measured
 
 MAX_BROADCAST_KEYS = 100_000
+MAX_FAN_OUT = 256
 
 
 def broadcast_if_short(keys: DataFrame, at_most: int) -> DataFrame:
@@ -33,6 +36,28 @@ def lookup(
     return rows.join(table, same_key, how).drop(*theirs.values())
 
 
+def multiplying_join(
+    rows: DataFrame, table: DataFrame, key: str, fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Spark splits a join by the bytes that go in, so a key that is small going in and huge coming out
+    would stay in one task. Here a key with over `fan_out` rows in `table` has them cut into slices
+    of about that many, and `rows` are sent to each slice. No row then grows more than that.
+    """
+    table = measured(table.withColumn("_number", F.monotonically_increasing_id()))
+    slices = table.groupBy(key).agg(F.ceil(F.count("*") / fan_out).alias("_slices"))
+    crowded = slices.where(F.col("_slices") > 1)
+    if crowded.isEmpty():
+        return lookup(rows, table.drop("_number"), key, "inner")
+    count = F.coalesce("_slices", F.lit(1))
+    table = lookup(table, crowded, key).withColumn("_slice", F.pmod(F.xxhash64("_number"), count))
+    each_slice = F.explode(F.sequence(F.lit(0), count - 1))
+    rows = lookup(rows, crowded, key).withColumn("_slice", each_slice).drop("_slices")
+    table = table.drop("_number", "_slices")
+    return lookup(spread(rows), table, [key, "_slice"], "inner").drop("_slice")
+
+
 def as_of_join(
     probes: DataFrame, facts: DataFrame, key: str, time: str, tie_break: str, into: str
 ) -> DataFrame:

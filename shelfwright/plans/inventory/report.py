@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.numbers import whole, whole_with_commas
 from shelfwright.functions.text import matches_whole
-from shelfwright.operators.joins import lookup
+from shelfwright.operators.joins import lookup, multiplying_join
 from shelfwright.plans.catalog.attributes import resolve
 from shelfwright.runtime.scratch import new_folder
 from shelfwright.sources.shop import Catalog, Shop
@@ -15,14 +15,8 @@ from shelfwright.sources.stored import Output
 CSV_HEADER = ("SKU", "Quantity", "Reserved Quantity", "Stock Status", "Enabled Status")
 
 
-def stock_against_reservations(
-    catalog: Catalog, stock: DataFrame, reservations: DataFrame
-) -> DataFrame:
-    """One row per reservation, stock row above zero and status row of a product with a numeric sku.
-
-    The report's readers do their own summing, so repeated rows and the status rows of all stores
-    multiply the output. The products are put together first and meet the ledger in one join.
-    """
+def products_in_stock(catalog: Catalog, stock: DataFrame) -> DataFrame:
+    """One row per stock row above zero and status row of each product with a numeric sku."""
     (status,) = resolve(catalog, ["status"])
     statuses = catalog.values.where(status.has_row).select(
         "entity_id", status.value.alias("enabled_status")
@@ -32,8 +26,19 @@ def stock_against_reservations(
     )
     numeric = catalog.entities.where(matches_whole(F.col("sku"), "[0-9]+"))
     listed = lookup(numeric.join(in_stock, "entity_id"), statuses, "entity_id", "inner")
+    return listed.select("sku", "quantity", "stock_status", "enabled_status")
+
+
+def stock_against_reservations(
+    catalog: Catalog, stock: DataFrame, reservations: DataFrame
+) -> DataFrame:
+    """One row per reservation and row of `products_in_stock` with its sku.
+
+    The report's readers do their own summing, so repeated rows and the status rows of all stores
+    multiply the output. The products are put together first and meet the ledger in one join.
+    """
     reserved = reservations.select("sku", whole("quantity").alias("reserved_quantity"))
-    return reserved.join(listed, "sku").select(
+    return multiplying_join(reserved, products_in_stock(catalog, stock), "sku").select(
         "sku", "quantity", "reserved_quantity", "stock_status", "enabled_status"
     )
 
@@ -55,6 +60,9 @@ def reservation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reservation_report_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the reservation report as CSV, in place of the previous one."""
+    """Publish the reservation report as CSV, in place of the previous one.
+
+    `reservation_report_csv/_current.txt` in the output folder always lists the report's files.
+    """
     output = Output(spark, f"{output_dir or new_folder(spark)}/reservation_report_csv")
     return publish_csv(reservation_report(spark, data_dir), output)

@@ -34,6 +34,11 @@ def test_one_huge_basket_is_counted_without_being_paired(spark):
     assert tuples(shared_baskets(members(spark, baskets), 2)) == [(1, 2, 2), (1, 3, 2), (2, 3, 3)]
 
 
+def test_an_item_in_hundreds_of_large_baskets_is_counted_exactly(spark):
+    baskets = [[0, 1, 10 + number] for number in range(400)] + [[0, 2, 3]] * 299
+    assert tuples(shared_baskets(members(spark, baskets), 300, tile_size=2)) == [(0, 1, 400)]
+
+
 def test_frequent_sets_of_every_size_are_found(spark):
     baskets = random_baskets([1, 2, 3, 5] * 8 + [9], "abcdefghi") + [list("acegi")] * 3
     counts = Counter(

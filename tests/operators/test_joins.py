@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from shelfwright.operators.joins import lookup
+from shelfwright.operators.joins import lookup, multiplying_join
 from tests.support.frames import frame, tuples
 
 
@@ -27,3 +28,14 @@ def test_a_hot_key_is_split_although_the_table_was_aggregated_on_it(spark):
     placed = joined.select("*", F.spark_partition_id().alias("task")).toArrow().to_pylist()
     assert len(placed) == 60_000
     assert len({row["task"] for row in placed if row["key"] == 0}) > 1
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_a_key_that_is_small_going_in_and_huge_coming_out_is_split(spark, broadcast_up_to):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_up_to)
+    rows = session.range(300, numPartitions=1).selectExpr("id", "if(id < 200, -1, id) AS key")
+    joined = multiplying_join(rows, rows.selectExpr("key", "'same' AS value"), "key", fan_out=10)
+    placed = joined.select("id", F.spark_partition_id().alias("task")).toPandas()
+    assert placed.id.value_counts().to_dict() == {n: 200 if n < 200 else 1 for n in range(300)}
+    assert placed.task.value_counts().max() < 0.7 * len(placed)

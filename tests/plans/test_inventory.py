@@ -1,3 +1,4 @@
+from pathlib import Path
 from functools import partial
 from pathlib import Path
 
@@ -39,3 +40,13 @@ def test_compensation_settles_the_ledger_once_despite_a_stop(spark, add_rows, ou
     assert len(ids) == len(set(ids)) == 6
     set_aside = StoredTable(spark, f"{output_dir}/entries_without_order").read()
     assert tuples(set_aside, "sku") == [("illegible",)]
+
+
+def test_the_current_report_is_found_from_a_fixed_path(spark, add_rows, output_dir):
+    data_dir = add_rows(product(1, "7", status=1), stock(1, 5), reservation("7", -2))
+    for _ in range(2):
+        reservation_report_csv(spark, data_dir, output_dir)
+    folder = Path(output_dir, "reservation_report_csv")
+    names = (folder / "_current.txt").read_text().splitlines()
+    lines = [line for name in names for line in (folder / name).read_text().splitlines()[1:]]
+    assert lines == ["7,5,-2,1,1"]

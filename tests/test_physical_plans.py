@@ -1,11 +1,21 @@
 """What the jobs ask of the scans, and which shuffles they do without."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 
 from shelfwright.jobs import all_jobs
+from shelfwright.operators.spans import MAX_LISTED_VALUES
+from shelfwright.plans.cache.entries import CACHE_LIFETIME
+from shelfwright.plans.cache.lookup import probe_deliveries, writes_in_reach
+from shelfwright.plans.inventory.report import products_in_stock
+from shelfwright.plans.orders.documents import OrderTables, checked_headers, documents
+from shelfwright.plans.tickets.documents import tickets
+from shelfwright.runtime.scratch import ScratchTables
+from shelfwright.sources.schemas import EXPORT_FILES
+from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 from tests.support.frames import frame
 from tests.support.rows import EARLIER, NOW
@@ -33,7 +43,6 @@ def without_broadcasts(spark):
     [
         ("product_view", "In(attribute_id", "value_int"),
         ("product_view", "EqualTo(store_id,0)", "updated_at"),
-        ("reservation_report", "GreaterThan(qty,0", "metadata"),
         ("cache_live", "GreaterThan(delivered_at,2024-06-29T12:00)", "enqueued_at"),
         ("order_rejects", "EqualTo(product_type,simple)", "customer_email"),
         ("stock_days_of_cover", "GreaterThanOrEqual(created_at,2024-06-03T00:00)", "metadata"),
@@ -65,6 +74,12 @@ def test_growing_tables_are_neither_broadcast_nor_crossed(
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+def test_the_report_filters_stock_and_prunes_the_ledger_at_the_scan(spark, sample_dir, plan_of):
+    shop = Shop(spark, sample_dir)
+    assert "GreaterThan(qty,0" in plan_of(products_in_stock(shop.catalog, shop.stock))
+    assert "metadata" not in plan_of(all_jobs()["reservation_report"](spark, sample_dir))
+
+
 def test_the_newest_items_are_found_without_sorting_the_table(spark, sample_dir, plan_of):
     plan = plan_of(all_jobs()["recent_products"](spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
@@ -73,12 +88,37 @@ def test_the_newest_items_are_found_without_sorting_the_table(spark, sample_dir,
 def test_a_message_is_decoded_once(spark, sample_dir, plan_of):
     plan = plan_of(all_jobs()["cache_live"](spark, sample_dir))
     assert plan.count("unbase64(") == 1
-    # The whole message, and the price alone, which is read again only if it came out as a double.
-    assert re.findall(r"from_json\(StructField\((\w+)", plan) == ["_sealed", "Price"]
+    assert plan.count("regexp_extract_all(") == plan.count("from_json(") == 1
 
 
-def test_a_batch_reads_only_its_range_of_a_stored_table(spark, output_dir, plan_of):
+def test_a_batch_reads_only_its_keys_or_range_of_a_stored_table(spark, output_dir, plan_of):
     table = StoredTable(spark, output_dir, key=["at"], sorted_by="at")
     table.upsert(frame(spark, [(EARLIER,), (NOW,)], "at"))
     plan = plan_of(table.read_matching(frame(spark, [(NOW,)], "at")))
+    assert "EqualTo(at,2024-07-01T00:00)" in plan
+    many = [(NOW + timedelta(seconds=n),) for n in range(MAX_LISTED_VALUES + 1)]
+    plan = plan_of(table.read_matching(frame(spark, many, "at")))
     assert "GreaterThanOrEqual(at,2024-07-01T00:00)" in plan
+
+
+def test_a_lookup_decodes_only_its_span_and_orders_only_keys(spark, sample_dir, plan_of):
+    requests = frame(spark, [(1, "a", NOW)], "call_id sku called_at")
+    deliveries = Shop(spark, sample_dir).deliveries
+    plan = plan_of(writes_in_reach(requests, deliveries, CACHE_LIFETIME))
+    assert "GreaterThanOrEqual(delivered_at,2024-06-29T12:00)" in plan
+    assert "LessThanOrEqual(delivered_at,2024-07-01T00:00)" in plan
+    with ScratchTables(spark) as scratch:
+        _, misses = probe_deliveries(requests, deliveries, CACHE_LIFETIME, scratch)
+        plan = plan_of(misses)
+    assert "Window" in plan and "description" not in plan
+
+
+def test_tickets_are_assembled_without_a_shuffle(spark, sample_dir, plan_of):
+    assert "Exchange" not in plan_of(tickets(Shop(spark, sample_dir).read(EXPORT_FILES)))
+
+
+def test_orders_are_checked_and_assembled_from_one_pass_over_the_items(spark, sample_dir):
+    with ScratchTables(spark) as scratch:
+        tables = OrderTables.of(Shop(spark, sample_dir)).with_lines_in(scratch)
+        read = " ".join(documents(checked_headers(tables), tables).inputFiles())
+    assert "sales_order_address" in read and not re.findall("sales_order_item|catalog_", read)
