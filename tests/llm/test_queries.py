@@ -3,7 +3,6 @@
 import zlib
 from hashlib import sha256
 from itertools import accumulate
-from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -25,8 +24,8 @@ def checksum(ids: list[int]) -> int:
 
 
 @pytest.fixture(scope="module")
-def small_dir(sample_dir) -> str:
-    return str(Path(sample_dir).with_name("sf0.001"))
+def small_dir(samples) -> str:
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="module")
