@@ -6,12 +6,34 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwright.operators.graphs import connected_components
+from shelfwright.operators.joins import lookup
+from shelfwright.runtime.scratch import ScratchTables
 
 LINKS_PER_TASK = 1_000_000
 
 
+def with_components(
+    rows: DataFrame, id_column: str, links: DataFrame, scratch: ScratchTables
+) -> DataFrame:
+    """Stored rows with `component_id`, the least id that they reach, and `kept` if it's their own.
+
+    A row's `node` is the least id among its exact copies, and the stored `links` are between nodes.
+    So copies, however many, stay out of the graph. An id that has several nodes links them.
+    """
+    ends = rows.groupBy(id_column).agg(F.min("node").alias("least"), F.max("node").alias("most"))
+    same_id = lookup(rows, ends.where(F.col("least") < F.col("most")), id_column, "inner")
+    links = links.union(scratch.write(same_id.select("node", "least")))
+    component = F.coalesce("component", "node")
+    return lookup(rows, scratch.write(components_of(links)), "node").select(
+        *rows.columns,
+        component.alias("component_id"),
+        component.eqNullSafe(F.col(id_column)).alias("kept"),
+    )
+
+
 def components_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Rows of `node` and `component`, the smallest node it reaches, for all nodes but that one.
 

@@ -9,7 +9,7 @@ which passes on only link counts and a spanning forest, so pairs are never writt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.components import components_of
+from shelfwright.llm.components import with_components
 from shelfwright.llm.frames import all_slices, grouped, schema_with, slice_of
 from shelfwright.llm.subspaces import CELL, TILE, SubspaceJoin
 from shelfwright.llm.vectors import usable_vectors
@@ -46,21 +46,18 @@ def similar_embedding_groups(
         tiles = grouped(_tiles(nodes, join, 2 * cell_vectors, scratch), TILE)
         found = tiles.mapInArrow(join.join_tiles, "node long, variant long, links long, root long")
         found = scratch.write(found)
+        counts = found.groupBy("node", "variant").agg(F.sum("links").alias("links"))
+        linked = lookup(nodes, counts, ["node", "variant"]).select(
+            "digest", "node", (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+        )
         rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), _digest())
-        rows = lookup(rows, nodes.select("digest", "node", "variant", "copies"), "digest")
-        rows = scratch.write(rows.drop("digest"))
-        edges = found.select("node", "root").union(rows.select("vec_id", "node"))
-        components = scratch.write(components_of(edges.where(F.col("node") != F.col("root"))))
-        links = found.groupBy("node", "variant").agg(F.sum("links").alias("links"))
-        rows = lookup(rows, links, ["node", "variant"])
-        return measured(
-            lookup(rows, components.withColumnRenamed("node", "vec_id"), "vec_id").select(
-                "vec_id",
-                (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
-                F.coalesce("component", "vec_id").alias("component_id"),
-                F.col("component").isNull().alias("kept"),
-            )
+        rows = lookup(rows, linked.where(F.col("n_links") > 0), "digest").select(
+            "vec_id",
+            F.zeroifnull("n_links").alias("n_links"),
+            F.coalesce("node", "vec_id").alias("node"),
         )
+        links = found.select("node", "root")
+        return measured(with_components(scratch.write(rows), "vec_id", links, scratch).drop("node"))
 
 
 def _hash_of(*columns: Column | str) -> Column:
