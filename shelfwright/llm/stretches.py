@@ -73,6 +73,10 @@ class Stretches:
     def __len__(self) -> int:
         return len(self.places)
 
+    def __add__(self, other: Self) -> Self:
+        places = np.concatenate([self.places, other.places])
+        return type(self)(self.window, places, np.concatenate([self.text, other.text]))
+
     def take(self, rows: np.ndarray) -> Self:
         return type(self)(self.window, self.places.take(rows), self.text.take(rows, axis=0))
 
@@ -87,7 +91,8 @@ class Stretches:
 
     def present(self) -> np.ndarray:
         """A matrix of stretches by window numbers: true where the stretch has such a window."""
-        return np.arange(most_windows(self.window), dtype=np.int16) < self.places["windows"][:, None]
+        numbers = np.arange(most_windows(self.window), dtype=np.int16)
+        return numbers < self.places["windows"][:, None]
 
     def repeated(self) -> np.ndarray:
         """Like `present`, for the windows that a document with a smaller id has here too."""
@@ -96,8 +101,8 @@ class Stretches:
         doc_ids, width = contested.places["doc_id"], self.text.shape[1]
         digits, present = digits_of(contested.text), contested.present()
         # Equal stretches are found first, so that a passage with many copies is sorted once.
-        numbers = np.arange(len(rows))
-        model = first_equal(digits, numbers * width, bins << 16 | contested.places["windows"], width)
+        numbers, alike = np.arange(len(rows)), (bins << 16) | contested.places["windows"]
+        model = first_equal(digits, numbers * width, alike, width)
         stretch, shift = np.nonzero(present & (model == numbers)[:, None])
         first = first_equal(digits, stretch * width + shift, bins[stretch], self.window)
         found = np.zeros_like(present)

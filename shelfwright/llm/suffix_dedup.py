@@ -31,7 +31,12 @@ MAX_HOT_KEYS = 1_000_000
 _FEWEST_HOT_DOCUMENTS = 4096
 _SIGHTINGS_OF_HOT_KEY = 64
 
-_PARCEL = "target int, places binary, text binary, spans binary"
+# What a window takes in memory as part of a stretch, with some room to spare.
+_BYTES_PER_WINDOW = 7
+
+# Stretches that are still to be sorted, and spans that are settled.
+_Opened = tuple[Stretches, np.ndarray]
+_PARCEL = "target int, size long, places binary, text binary, spans binary"
 _SPANS = "doc_id long, variant long, start int, end int"
 _CUT = "struct<removed_spans: array<struct<start: int, end: int>>, kept: {}>"
 
@@ -113,13 +118,18 @@ class _Sort:
             yield from self._combine_and_deal(stretches, np.zeros(0, SPAN), reach, turn)
 
     def deal_again(self, reach: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := self._open(batches):
-            yield from self._combine_and_deal(*received, reach, 0)
+        for turn, (stretches, spans) in enumerate(self._portions(batches)):
+            yield from self._combine_and_deal(stretches, spans, reach, turn)
 
     def finish(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := self._open(batches):
-            stretches, spans = received
-            spans = np.concatenate([spans, stretches.spans(stretches.repeated())])
+        """A bucket is usually one portion. If copies swell it, only first occurrences are held."""
+        earlier = unsettled = None
+        for stretches, spans in self._portions(batches):
+            if earlier:
+                stretches += earlier.take(np.flatnonzero(unsettled))
+            repeated = stretches.repeated()
+            earlier, unsettled = stretches, (stretches.present() & ~repeated).any(axis=1)
+            spans = np.concatenate([spans, stretches.spans(repeated)])
             yield pa.record_batch({name: spans[name].copy() for name in SPAN.names})
 
     def _combine_and_deal(
@@ -150,15 +160,27 @@ class _Sort:
         parcels = []
         for first, share, settled in zip(firsts, shares, np.array_split(spans, len(firsts))):
             target = first + salt % min(reach, self.buckets - first)
-            parcels.append((target, *stretches.take(share).pack(compressor), settled.tobytes()))
+            sent = stretches.take(share)
+            size = sent.text.nbytes + sent.places.nbytes + settled.nbytes
+            parcels.append((target, size, *sent.pack(compressor), settled.tobytes()))
         targets, *content = zip(*parcels)
         columns = [pa.array(targets, pa.int32()), *map(pa.array, content)]
-        return pa.record_batch(columns, ["target", "places", "text", "spans"])
-
-    def _open(self, batches: Iterable[pa.RecordBatch]) -> tuple[Stretches, np.ndarray] | None:
-        parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
-        if not parcels:
-            return None
+        return pa.record_batch(columns, ["target", "size", "places", "text", "spans"])
+
+    def _portions(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Opened]:
+        """The parcels, opened so many at a time as the windows of an ordinary chunk would fill."""
+        parcels, size = [], 0
+        for batch in batches:
+            for parcel in batch.to_pylist():
+                if size > _BYTES_PER_WINDOW * self.chunk_bytes:
+                    yield self._open(parcels)
+                    parcels, size = [], 0
+                parcels.append(parcel)
+                size += parcel["size"]
+        if parcels:
+            yield self._open(parcels)
+
+    def _open(self, parcels: list[dict]) -> _Opened:
         packed = [(parcel["places"], parcel["text"]) for parcel in parcels]
         spans = np.frombuffer(b"".join(parcel["spans"] for parcel in parcels), SPAN)
         return Stretches.unpack(packed, self.window), spans

@@ -59,9 +59,9 @@ def test_a_match_needs_a_whole_window_within_one_earlier_document(spark):
 
 
 def test_very_long_periodic_texts(spark):
-    rows = [(1, "a" * 1_000_000), (2, "b" + "a" * 2_000_000)]
-    expected = [(1, (), b"a" * 1_000_000), (2, ((1, 2_000_001),), b"b")]
-    assert repeats(table(spark, rows), 50, bucket_bytes=2**19) == bag(expected)
+    rows = [(n, f"{n}" + "a" * 1_000_000) for n in (3, 1, 2)]
+    expected = [(1, (), rows[1][1].encode()), *((n, ((1, 1_000_001),), b"%d" % n) for n in (2, 3))]
+    assert repeats(table(spark, rows), 50, bucket_bytes=2**18) == bag(expected)
 
 
 def test_a_cut_character_goes_whole_and_other_columns_stay(spark):
