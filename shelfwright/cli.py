@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import UTC, date, datetime, timedelta
 from typing import get_args, get_origin
@@ -50,10 +50,10 @@ def all_commands() -> dict[str, Job]:
     return all_jobs() | {command.__name__: command for command in upkeep}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shelfwright", description="Run a back-office job on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("shelfwright", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_commands().items():
+    for name, job in (jobs or all_commands()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder to read")
@@ -66,11 +66,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the one of `jobs`, by default the shop's, that the arguments name."""
+    jobs = jobs or all_commands()
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    job = all_commands()[options.job]
+    job = jobs[options.job]
     spark = start_session(options.job, dict(options.conf))
     result = job(spark, options.data_dir, **_arguments(job, options))
     if options.result:
@@ -80,8 +82,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
-    parameters = inspect.signature(function).parameters.values()
-    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir")]
+    """All of them but a job's session and input folder."""
+    parameters = list(inspect.signature(function).parameters.values())
+    return parameters if is_dataclass(function) else parameters[2:]
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
