@@ -46,7 +46,8 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 
 def prose(chance: random.Random, words: int) -> str:
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    lengths = (chance.randint(1, 4) for _ in range(words))
+    return " ".join("".join(chance.choices(SYLLABLES, k=length)) for length in lengths)
 
 
 def edited(chance: random.Random, text: str, changes: int) -> str:

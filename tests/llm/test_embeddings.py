@@ -53,7 +53,8 @@ def test_odd_rows_link_as_documented(spark):
 @pytest.mark.parametrize("block_values", [64 * 25, 2**19])
 def test_neighbours_are_recalled_with_exact_scores(spark, block_values):
     scattered = np.random.default_rng(0).standard_normal((1200, 64)) + 3
-    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(scattered)] + clustered(300, 64, 2000)
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(scattered)]
+    rows += clustered(300, 64, 2000)
     embeddings = table(spark, rows, EMBEDDINGS)
     queries = [row for row in rows if row[0] % 50 == 0]
     index = OneBitIndex.build(embeddings)

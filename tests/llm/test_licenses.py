@@ -20,7 +20,7 @@ BSD_BINARY = "# 2. Redistributions in binary form must reproduce the above copyr
 BSD_NAME = """# 3. Neither the name of Example Ltd. nor the names of its contributors may be used
 # to endorse or promote products derived from this software without prior written permission.
 """
-BSD_END = '# THIS SOFTWARE IS PROVIDED "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+BSD_END = '# IT IS PROVIDED "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
 GNU = """This library is free software; you can redistribute it and/or modify it under the terms of
 the GNU Lesser General Public License as published by the Free Software Foundation; either
 version 2.1 of the License, or (at your option) any later version."""

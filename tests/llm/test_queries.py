@@ -70,10 +70,12 @@ def test_stored_token_ids(adaptive_spark, small_dir, documents, token_ids):
 
 
 def test_quality_is_predicted_without_the_held_out_labels(adaptive_spark, sample_dir, tmp_path):
-    scores = {row.doc_id: row for row in queries.quality_scores(adaptive_spark, sample_dir).collect()}
+    scored = queries.quality_scores(adaptive_spark, sample_dir)
+    scores = {row.doc_id: row for row in scored.collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in scores.items())
     labels = read(sample_dir, "labels", "doc_id", "quality")
-    assert np.mean([scores[n].predicted == label for n, label in labels if scores[n].held_out]) > 0.95
+    right = [scores[n].predicted == label for n, label in labels if scores[n].held_out]
+    assert np.mean(right) > 0.95
 
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     flipped = [(n, label ^ scores[n].held_out) for n, label in labels]
