@@ -1,8 +1,8 @@
 """Strict JSON reading, and JSON writing that keeps nulls.
 
 Spark's reader turns any value into text, so it can't tell `1` from `"1"`, nor null from absent, and
-it refuses long numbers and names. So before a text is parsed, each of its strings, numbers and nulls
-becomes a string whose first character, its tag, says which it was.
+it refuses long numbers and names. So before a text is parsed, each of its strings, numbers and
+nulls becomes a string whose first character, its tag, says which it was.
 """
 
 from collections.abc import Sequence

@@ -43,8 +43,8 @@ def with_slips(rows: DataFrame) -> DataFrame:
 
     A slip is a character lost, added, mistyped or swapped with its neighbour. It is written as a
     position and what lies around it, so two different slips never meet. Capital letters mark what
-    must not slip, and otherwise equal their small forms. Blocks of about the root of a text's length
-    are hashed apart from the rest, so a text of any length is affordable.
+    must not slip, and otherwise equal their small forms. Blocks of about the root of a text's
+    length are hashed apart from the rest, so a text of any length is affordable.
     """
     text, edit, start, place = map(F.col, ("text", "_edit", "_start", "_place"))
     width = F.when(edit == _INSERT, 0).when(edit == _REPLACE, 1).otherwise(2)

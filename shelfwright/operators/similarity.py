@@ -91,9 +91,9 @@ def pairs_by_rare_words(sets: DataFrame, threshold: Fraction, longest_short: int
     smaller = _signatures(smaller, share((1 - threshold) / (1 + threshold)), "smaller")
     larger = ranked.where(F.col("size") > longest_short).withColumn("k", own)
     larger = _signatures(larger, share(1 - threshold), "larger")
-    sizes = F.col("smaller.size") * threshold.denominator, F.col("larger.size") * threshold.numerator
-    pairs = lookup(smaller, larger, "signature", "inner")
-    pairs = pairs.where((F.col("smaller") < F.col("larger")) & (sizes[0] >= sizes[1]))
+    least_size = F.col("larger.size") * threshold.numerator / threshold.denominator
+    pairs = lookup(smaller, larger, "signature", "inner").where(F.col("smaller") < F.col("larger"))
+    pairs = pairs.where(F.col("smaller.size") >= least_size)
     pairs = pairs.select("smaller.name", "larger.name").toDF("name_a", "name_b").distinct()
     for side in ("a", "b"):
         entries = in_reach.select("name", "entry").toDF(f"name_{side}", side)

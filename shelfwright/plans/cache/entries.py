@@ -36,9 +36,9 @@ def live_entries(deliveries: DataFrame, as_of: datetime, lifetime: timedelta) ->
 class CacheTable:
     """The stored cache, one entry per sku. Expired entries stay; readers test `expires_at`.
 
-    Each sku keeps its latest write, in whatever order they are stored, so a batch is written without
-    reading anything. A write without a message is a correction, and outranks the deliveries of its
-    moment. An eviction is a correction without a payload, so no replay of old deliveries undoes it.
+    Each sku keeps its latest write, in whatever order they are stored, so a batch is written
+    without reading anything. A write without a message is a correction, and outranks the deliveries
+    of its moment. An eviction is a correction without a payload, which no replay can undo.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, lifetime: timedelta = CACHE_LIFETIME):

@@ -21,7 +21,7 @@ from shelfwright.plans.orders.terms import (
     keyed_by_order_id,
     simple_items,
 )
-from shelfwright.runtime.scratch import ScratchTables, new_folder
+from shelfwright.runtime.scratch import ScratchTables, measured, new_folder
 from shelfwright.runtime.together import together
 from shelfwright.sources.shop import Catalog, Shop
 from shelfwright.sources.stored import Output, StoredTable
@@ -70,7 +70,7 @@ class OrderTables:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The simple items with their products. Both the faults and the documents come from them."""
+        """The simple items with their products, from which both faults and documents come."""
         if self.stored_lines is not None:
             return self.stored_lines
         return _described(self.items, products(self.catalog))
@@ -228,6 +228,7 @@ def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines to pick for all readable orders, with product details from the catalog."""
     tables = OrderTables.of(Shop(spark, data_dir))
+    tables = replace(tables, stored_lines=measured(tables.lines))
     return line_items(checked_headers(tables), tables)
 
 

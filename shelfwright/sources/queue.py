@@ -13,9 +13,9 @@ class QueueFolder:
     """Messages under `parcels/<id>/messages`, each parcel with receipts for what it holds.
 
     A sender gives every message a token. A parcel is prepared elsewhere and renamed into place, so
-    its messages and receipts appear together and a rerun can tell which tokens were sent. A parcel's
-    id begins with the range of its tokens, and a send reads only the receipts of parcels whose range
-    meets its own. So tokens should begin with their purpose, followed by a time.
+    its messages and receipts appear together and a rerun can tell which tokens were sent. The id of
+    a parcel begins with the range of its tokens, and a send reads only the receipts of those whose
+    range meets its own. So tokens should begin with their purpose, followed by a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -4,7 +4,6 @@ All people, addresses, messages and files in them, sound or corrupted, are made
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from shelfwright.jobs import Job
@@ -13,22 +12,13 @@ from tests.support.rows import NOW
 TICK = timedelta(microseconds=1)
 HOME = ("Ana Test", "1 Elm St", "Testville", "WA", "US", "98000")
 
+# By its name, each example's job and the function that gives its input rows and expected tuples.
+EXAMPLES: dict[str, tuple[Job, Callable[[], tuple[list, list[tuple]]]]] = {}
 
-@dataclass(frozen=True)
-class Example:
-    """`rows` gives the input and the expected tuples: of all columns, or of the SQL in `shown`."""
 
-    job: Job
-    rows: Callable[[], tuple[list, list[tuple]]]
-    shown: tuple[str, ...]
-
-
-EXAMPLES: dict[str, Example] = {}
-
-
-def example(job: Job, *shown: str):
+def example(job: Job):
     def register(rows):
-        EXAMPLES[f"{job.__name__}-{rows.__name__}"] = Example(job, rows, shown or ("*",))
+        EXAMPLES[f"{job.__name__}-{rows.__name__}"] = job, rows
         return rows
 
     return register

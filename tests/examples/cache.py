@@ -6,7 +6,7 @@ from shelfwright.plans.cache.recent import recent_products, recent_products_back
 from shelfwright.plans.cache.traffic import hot_lookup_skus_approx, unknown_sku_suggestions
 from shelfwright.streaming.cache import cache_expiry_stream
 from tests.examples import TICK, ago, example
-from tests.support.rows import EARLIER, NOW, call, delivery, item, message, product
+from tests.support.rows import NOW, call, delivery, item, message, product
 
 
 @example(cache_live)
@@ -17,7 +17,10 @@ def an_entry_exactly_36_hours_old_is_gone():
         delivery(message(Sku="tied", Name="Loses", Upc="1"), NOW, message_id=1),
         delivery(message(Sku="tied", Name="Wins"), NOW, message_id=2),
         delivery(message(Sku="tied", Name="Not yet"), NOW + TICK),
-    ], [("last", None, -1.01, None, None, NOW + TICK), ("tied", "Wins", 0, None, None, ago(hours=-36))]
+    ], [
+        ("last", None, -1.01, None, None, NOW + TICK),
+        ("tied", "Wins", 0, None, None, ago(hours=-36)),
+    ]
 
 
 @example(cache_hit_rate_hourly)

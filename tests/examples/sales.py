@@ -11,7 +11,7 @@ JUNE, JULY = date(2024, 6, 1), date(2024, 7, 1)
 
 
 def baskets(*contents: str) -> list:
-    """An order for each string, with a line for each letter, and a canceled one that never counts."""
+    """An order for each string, with a line for each letter, and one that is canceled."""
     orders = [order(number, state=None) for number in range(len(contents))]
     items = [item(number, sku) for number, skus in enumerate(contents) for sku in skus]
     return [orders, items, order(-1, state="canceled"), [item(-1, sku) for sku in "abcd"]]

@@ -31,10 +31,9 @@ def results(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("examples")
 
     def run(name: str) -> tuple[list, list]:
-        example = EXAMPLES[name]
-        given, expected = example.rows()
-        result = example.job(spark, write_tables(root / name, *given))
-        return result.selectExpr(*example.shown).collect(), expected
+        job, rows = EXAMPLES[name]
+        given, expected = rows()
+        return job(spark, write_tables(root / name, *given)).collect(), expected
 
     with run_ahead(request, run) as futures:
         yield futures

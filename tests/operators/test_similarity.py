@@ -83,7 +83,8 @@ def test_long_sets_from_few_words_meet_few_others_by_chance(spark):
         random = Random(count)
         sets = [sorted(map(str, random.sample(range(300), 16))) for _ in range(count)]
         rows = [(n, words, len(words)) for n, words in enumerate(sets + [s[1:] for s in sets])]
-        return pairs_by_rare_words(frame(spark, rows, "entry words size"), Fraction(4, 5), 14).count()
+        rows = frame(spark, rows, "entry words size")
+        return pairs_by_rare_words(rows, Fraction(4, 5), 14).count()
 
     fewer, more = candidates(500), candidates(1000)
     assert 500 <= fewer < 600 and 1000 <= more < 2.3 * fewer

@@ -10,13 +10,16 @@ import pytest
 
 from shelfwright.plans.cache.entries import CACHE_LIFETIME
 from shelfwright.plans.cache.refresh import recent_products_to_cache
-from shelfwright.runtime.scratch import shared_folder
+from shelfwright.runtime.scratch import checkpoint, shared_folder
+from shelfwright.sources.schemas import API_CALLS
+from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 from shelfwright.streaming.cache import CacheConsumer, cache_apply_stream, cache_refresh_cycle
 from shelfwright.streaming.deliveries import queue_delivery_stream
 from shelfwright.streaming.lookups import lookup_session_stream, product_read_through_stream
+from shelfwright.streaming.memory import SeenRows
 from shelfwright.streaming.reservations import order_reservation_join_stream, oversold_alert_stream
-from shelfwright.streaming.runner import Pace
+from shelfwright.streaming.runner import Pace, consume
 from shelfwright.streaming.sales import recent_products_stream
 from shelfwright.streaming.tickets import FeedTables, pick_ticket_stream
 from tests.support import rows
@@ -80,6 +83,23 @@ def test_batches_leave_no_scratch_data(spark, add_rows, output_dir, job):
     assert set(shared.rglob("part-*")) <= before
 
 
+def test_thirty_batches_open_few_folders_and_leave_no_scratch_data(spark, add_rows, output_dir):
+    for number in range(30):
+        data_dir = add_rows(call("orders", "1", call_id=number), call("orders", "1", call_id=0))
+    seen = SeenRows(spark, f"{output_dir}/seen", ["call_id"], "called_at")
+    table, shared = StoredTable(spark, f"{output_dir}/seen"), Path(shared_folder(spark))
+    before, folders = set(shared.rglob("part-*")), []
+
+    def handle(calls, batch: str) -> None:
+        seen.admit(checkpoint(calls), batch)
+        folders.append(len(table.commits()) - len(table.superseded_paths()))
+
+    consume(Shop(spark, data_dir).stream(API_CALLS, 1), handle, output_dir, "calls")
+    assert len(folders) == 30 and max(folders) < 10
+    assert set(shared.rglob("part-*")) <= before
+    assert tuples(table.read(), "call_id") == [(number,) for number in range(30)]
+
+
 def test_an_alert_goes_when_the_sku_recovers(spark, add_rows, output_dir):
     data_dir = add_rows(
         product(1, "a"), rows.stock(1, 2), reservation("a", -3), reservation("b", -1)
