@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.times import DEFAULT_TRAINING_END, moment
 from shelfwright.operators.cooccurrence import shared_baskets
 from shelfwright.operators.groups import top_per_group
-from shelfwright.operators.joins import lookup
+from shelfwright.operators.joins import lookup, multiplying_join
 from shelfwright.operators.ordered import in_slices, row_number, running
 from shelfwright.plans.orders.terms import keyed_by_order_id
 from shelfwright.plans.sales.baskets import basket_members
@@ -85,8 +85,8 @@ def recommend(
     chart = measured(popularity_chart(purchases, customers))
     # Guests' baskets help to find rules, but only skus that some customer bought are recommended.
     found = rules(members, min_baskets, min_confidence)
-    usable = measured(lookup(found, chart, "sku", "left_semi"))
-    suggested = lookup(purchases.toDF("customer_id", "bought"), usable, "bought", "inner")
+    usable = lookup(found, chart, "sku", "left_semi")
+    suggested = multiplying_join(purchases.toDF("customer_id", "bought"), usable, "bought")
     # Decimals add up to the same in any order, so equal scores stay equal and the sku decides.
     scores = (
         popular_choices(purchases, customers, chart, count)
