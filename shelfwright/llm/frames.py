@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfwright.runtime.partitions import spread
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class PerWorker:
@@ -61,11 +64,16 @@ def grouped(rows: DataFrame, keys: tuple[str, ...], *then_by: str) -> DataFrame:
 
 
 @contextmanager
-def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of these writes at once, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def lean_writes(spark: SparkSession) -> Iterator[None]:
+    """Settings for writes that take all the text through Python; they never change a result.
+
+    Workers get small batches, and shuffle files are freed at once, not at some later collection.
+    """
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     try:
+        for key, value in _LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

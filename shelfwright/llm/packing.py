@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import binary_rows, ranges, row_numbers
 from shelfwright.llm.best_fit import Placement, best_fit_decreasing
-from shelfwright.llm.frames import ids_and_texts, slice_of
+from shelfwright.llm.frames import ids_and_texts, lean_writes, slice_of
 from shelfwright.llm.tokens import document_encoder
 from shelfwright.operators.joins import broadcast_if_short
 from shelfwright.runtime.scratch import measured
@@ -69,9 +69,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Sequences are numbered from 0 and filled from offset 0 without gaps. The result doesn't depend
     on how the input is partitioned: pieces of equal length are ordered by a hash of their row.
     """
-    rows = measured(
-        pieces.select("length", F.xxhash64("*").alias("tie_break"), F.struct("*").alias("piece"))
-    )
+    rows = pieces.select("length", F.xxhash64("*").alias("tie_break"), F.struct("*").alias("piece"))
+    with lean_writes(pieces.sparkSession):
+        rows = measured(rows)
     counts = dict(rows.groupBy("length").count().orderBy("length").take(capacity + 1))
     if not counts.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import flat_bytes, list_rows, offsets_of, run_starts, slices
-from shelfwright.llm.frames import ids_and_texts, shuffle_files_released, unused_name
+from shelfwright.llm.frames import ids_and_texts, lean_writes, unused_name
 from shelfwright.llm.stretches import LONGEST_WINDOW, SPAN, Stretches, most_windows
 from shelfwright.runtime.scratch import measured
 
-BUCKET_BYTES = 6 * 2**20
-FAN_OUT = 256
+BUCKET_BYTES = 4 * 2**20
+FAN_OUT = 512
 
 # Hot keys only steer windows to other buckets; which ones are found has no effect on the result.
 MAX_HOT_KEYS = 1_000_000
@@ -187,11 +187,11 @@ class _Sort:
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], window: int, size: int) -> Iterator[Stretches]:
-    """The windows of at most `size` bytes at a time; a long text is cut across chunks."""
+    """The windows of about `size` bytes at a time; a long text is cut across chunks."""
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
         ids = np.asarray(batch["doc_id"]), np.asarray(batch["variant"])
-        bounds = np.linspace(0, len(data), math.ceil(len(data) / size) + 1).astype(np.int64)
+        bounds = np.linspace(0, len(data), max(1, round(len(data) / size)) + 1).astype(np.int64)
         for low, high in zip(bounds, bounds[1:]):
             yield Stretches.cut(data[low : high + window - 1], offsets - low, *ids, window)
 
@@ -225,7 +225,7 @@ def _with_cut(
     # A hash would be an eighth of what is shuffled, so it goes along only if ids don't suffice.
     variant = F.lit(0).cast("long") if most_rows == 1 else F.xxhash64("text")
     texts = texts.withColumn("variant", variant)
-    with shuffle_files_released(documents.sparkSession):
+    with lean_writes(documents.sparkSession):
         spans = measured(repeated_spans(texts, total_bytes or 0, window, **tuning))
 
     owner, cut = unused_name(documents, "owner"), unused_name(documents, "cut")
