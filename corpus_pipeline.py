@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.reuse import once
-from shelfwright.llm.frames import shuffle_files_released
+from shelfwright.llm.frames import lean_writes
 from shelfwright.llm.line_dedup import drop_boilerplate
 from shelfwright.llm.minhash_dedup import drop_near_duplicates
 from shelfwright.llm.packing import pack_documents
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         result = stage(spark, docs, sf_dir)
-        with shuffle_files_released(spark):
+        with lean_writes(spark):
             docs = measured(result)
     return docs
 
@@ -81,7 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The documents with their extra columns renamed, so that no operator's result replaces one."""
     own = ("doc_id", "text", "source", "n_chars")
-    return docs.toDF(*(name if name in own else f"extra_{n}" for n, name in enumerate(docs.columns)))
+    names = [name if name in own else f"extra_{n}" for n, name in enumerate(docs.columns)]
+    return docs.toDF(*names)
 
 
 def _like(docs: DataFrame, cleaned: DataFrame, changed: Column) -> DataFrame:
