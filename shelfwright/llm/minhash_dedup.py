@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.components import components_of
+from shelfwright.llm.components import components_of, with_components
 from shelfwright.llm.frames import all_slices, grouped, ids_and_texts, slice_of
 from shelfwright.llm.shingle_matching import SKETCH, TILE, ShingleMatcher
 from shelfwright.operators.joins import broadcast_if_short, lookup
@@ -65,23 +65,19 @@ def near_duplicate_groups(
         sketches = scratch.write(sketched(texts).drop("text", "registers"))
         linkable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
         sets = scratch.write(_distinct_sets(linkable))
-        firsts = sets.where("copied").select("digest", F.col("node").alias("other"))
-        copies = lookup(linkable, firsts, "digest", "inner").select("node", "other")
         members = scratch.write(_shared_buckets(sets))
         nodes = members.select("node").distinct()
         candidates = texts.join(broadcast_if_short(nodes, nodes.count()), "node", "left_semi")
         candidates = scratch.write(sketched(candidates.dropna().distinct()))
-        search = _Search(matcher, candidates, scratch, tile_documents)
-        links = scratch.write(search.links(members).union(copies))
-        rows = lookup(sketches, scratch.write(components_of(links)), "node")
-        return measured(
-            rows.select(
-                F.col("node").alias("doc_id"),
-                "n_shingles",
-                F.coalesce("component", "node").alias("component_id"),
-                F.col("component").isNull().alias("kept"),
-            )
+        links = _Search(matcher, candidates, scratch, tile_documents).links(members)
+        firsts = sets.where("copied").select("digest", F.col("node").alias("first"))
+        rows = lookup(sketches, firsts, "digest").select(
+            F.col("node").alias("doc_id"),
+            "n_shingles",
+            F.when(F.col("first") < F.col("node"), F.col("first")).otherwise(F.col("node")),
         )
+        rows = scratch.write(rows.toDF("doc_id", "n_shingles", "node"))
+        return measured(with_components(rows, "doc_id", links, scratch).drop("node"))
 
 
 def drop_near_duplicates(
@@ -152,7 +148,7 @@ class _Search:
                 break
             work_before = work
         if rows:
-            found.append(self._tile_links(unsettled))
+            found.append(self.scratch.write(self._tile_links(unsettled)))
         return reduce(DataFrame.union, found)
 
     def _pivot_links(self, unsettled: DataFrame) -> DataFrame:
