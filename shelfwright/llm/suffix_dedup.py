@@ -10,6 +10,8 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from shelfwright.runtime.scratch import measured
 
 BUCKET_BYTES = 4 * 2**20
 FAN_OUT = 512
+MAX_TASKS = 100_000
 
 # Hot keys only steer windows to other buckets; which ones are found has no effect on the result.
 MAX_HOT_KEYS = 1_000_000
@@ -72,17 +75,19 @@ def repeated_spans(
     window: int,
     bucket_bytes: int = BUCKET_BYTES,
     fan_out: int = FAN_OUT,
+    max_tasks: int = MAX_TASKS,
     hot_documents: int | None = None,
 ) -> DataFrame:
     """From rows of `doc_id`, `variant` and `text`, overlapping spans that cover what is repeated.
 
-    A task sorts the windows of about `bucket_bytes` of text. One shuffle deals into at most
-    `fan_out` parts, so that parcels stay large enough to compress; a larger corpus takes more
-    shuffles. A key found in over `hot_documents` documents, by default enough for a quarter of a
-    bucket, is spread over all buckets. None of these three changes the result.
+    A bucket has the windows of about `bucket_bytes` of text, and up to `max_tasks` tasks sort one
+    bucket after another. One shuffle deals into at most `fan_out` parts, so that parcels stay large
+    enough to compress; a larger corpus takes more shuffles. A key found in over `hot_documents`
+    documents, by default enough for a quarter of a bucket, is spread over all buckets. None of
+    these four changes the result.
     """
-    if not 1 <= window <= LONGEST_WINDOW or fan_out < 2:
-        raise ValueError(f"window must be from 1 to {LONGEST_WINDOW}, and fan_out at least 2")
+    if not (1 <= window <= LONGEST_WINDOW and 2 <= fan_out <= 2**16):
+        raise ValueError(f"window must be from 1 to {LONGEST_WINDOW}, and fan_out from 2 to 65536")
     spark = texts.sparkSession
     buckets = max(math.ceil(total_bytes / bucket_bytes), spark.sparkContext.defaultParallelism)
     if hot_documents is None:
@@ -96,12 +101,13 @@ def repeated_spans(
     # Tasks read their rows in a fixed order, so that one that is run again sends the same parcels.
     parcels = texts.sortWithinPartitions("doc_id", "variant")
     parcels = parcels.mapInArrow(partial(sort.deal_texts, reach), _PARCEL)
+    tasks = min(buckets, max_tasks)
     while reach > 1:
         reach //= fan_out
-        parcels = parcels.repartitionById(buckets, "target")
-        parcels = parcels.sortWithinPartitions("places", "text", "spans")
+        parcels = parcels.repartitionById(tasks, "target").sortWithinPartitions(parcels.columns)
         parcels = parcels.mapInArrow(partial(sort.deal_again, reach), _PARCEL)
-    return parcels.repartitionById(buckets, "target").mapInArrow(sort.finish, _SPANS)
+    parcels = parcels.repartitionById(tasks, "target").sortWithinPartitions("target")
+    return parcels.mapInArrow(sort.finish, _SPANS)
 
 
 @dataclass(frozen=True)
@@ -118,19 +124,21 @@ class _Sort:
             yield from self._combine_and_deal(stretches, np.zeros(0, SPAN), reach, turn)
 
     def deal_again(self, reach: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, (stretches, spans) in enumerate(self._portions(batches)):
+        portions = chain.from_iterable(map(self._portions, _by_target(batches)))
+        for turn, (stretches, spans) in enumerate(portions):
             yield from self._combine_and_deal(stretches, spans, reach, turn)
 
     def finish(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A bucket is usually one portion. If copies swell it, only first occurrences are held."""
-        earlier = unsettled = None
-        for stretches, spans in self._portions(batches):
-            if earlier:
-                stretches += earlier.take(np.flatnonzero(unsettled))
-            repeated = stretches.repeated()
-            earlier, unsettled = stretches, (stretches.present() & ~repeated).any(axis=1)
-            spans = np.concatenate([spans, stretches.spans(repeated)])
-            yield pa.record_batch({name: spans[name].copy() for name in SPAN.names})
+        for parcels in _by_target(batches):
+            earlier = unsettled = None
+            for stretches, spans in self._portions(parcels):
+                if earlier:
+                    stretches += earlier.take(np.flatnonzero(unsettled))
+                repeated = stretches.repeated()
+                earlier, unsettled = stretches, (stretches.present() & ~repeated).any(axis=1)
+                spans = np.concatenate([spans, stretches.spans(repeated)])
+                yield pa.record_batch({name: spans[name].copy() for name in SPAN.names})
 
     def _combine_and_deal(
         self, stretches: Stretches, spans: np.ndarray, reach: int, turn: int
@@ -151,11 +159,13 @@ class _Sort:
         self, stretches: Stretches, rows: np.ndarray, spans: np.ndarray, reach: int, turn: int
     ) -> pa.RecordBatch:
         """A parcel for each `reach` buckets, sent to one of their tasks; spans go along evenly."""
-        firsts = range(0, self.buckets, reach)
-        part = (stretches.keys[rows] % self.buckets // reach).astype(np.int16)
-        bounds = np.cumsum(np.bincount(part, minlength=len(firsts)))[:-1]
-        shares = np.split(rows[np.argsort(part, kind="stable")], bounds)
         salt = turn + TaskContext.get().partitionId() * 1_000_003
+        part = stretches.keys[rows] % self.buckets // reach
+        # The parts in hand are few and consecutive, so their low bits tell them apart.
+        order = np.argsort(part.astype(np.uint16), kind="stable")
+        heads = np.flatnonzero(run_starts(part[order]))
+        shares = np.split(rows[order], heads[1:])
+        firsts = (reach * part[order[heads]]).tolist() or [salt % self.buckets]
         compressor = zstandard.ZstdCompressor(level=3)
         parcels = []
         for first, share, settled in zip(firsts, shares, np.array_split(spans, len(firsts))):
@@ -167,18 +177,16 @@ class _Sort:
         columns = [pa.array(targets, pa.int32()), *map(pa.array, content)]
         return pa.record_batch(columns, ["target", "size", "places", "text", "spans"])
 
-    def _portions(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Opened]:
+    def _portions(self, parcels: Iterable[dict]) -> Iterator[_Opened]:
         """The parcels, opened so many at a time as the windows of an ordinary chunk would fill."""
-        parcels, size = [], 0
-        for batch in batches:
-            for parcel in batch.to_pylist():
-                if size > _BYTES_PER_WINDOW * self.chunk_bytes:
-                    yield self._open(parcels)
-                    parcels, size = [], 0
-                parcels.append(parcel)
-                size += parcel["size"]
-        if parcels:
-            yield self._open(parcels)
+        portion, size = [], 0
+        for parcel in parcels:
+            if size > _BYTES_PER_WINDOW * self.chunk_bytes:
+                yield self._open(portion)
+                portion, size = [], 0
+            portion.append(parcel)
+            size += parcel["size"]
+        yield self._open(portion)
 
     def _open(self, parcels: list[dict]) -> _Opened:
         packed = [(parcel["places"], parcel["text"]) for parcel in parcels]
@@ -186,6 +194,11 @@ class _Sort:
         return Stretches.unpack(packed, self.window), spans
 
 
+def _by_target(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
+    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+    return (same_target for _, same_target in groupby(parcels, itemgetter("target")))
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], window: int, size: int) -> Iterator[Stretches]:
     """The windows of about `size` bytes at a time; a long text is cut across chunks."""
     for batch in batches:

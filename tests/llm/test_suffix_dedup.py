@@ -41,7 +41,7 @@ def test_the_radix_sort_groups_exactly_the_equal_windows(values, depth):
     ("window", "tuning"),
     [
         (50, {}),
-        (50, {"bucket_bytes": 9000, "fan_out": 3}),
+        (50, {"bucket_bytes": 900, "fan_out": 5, "max_tasks": 4}),
         (50, {"bucket_bytes": 20_000, "fan_out": 3, "hot_documents": 3}),
         (7, {"hot_documents": 10}),
         (101, {}),
