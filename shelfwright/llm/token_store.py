@@ -7,6 +7,7 @@ where each shard begins in the whole token stream. Spark writes both, so any fil
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import Self
 
 import numpy as np
@@ -16,17 +17,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import binary_rows, list_rows, offsets_of, slices
-from shelfwright.llm.frames import ids_and_texts
+from shelfwright.llm.frames import ids_and_texts, lean_writes
 from shelfwright.llm.tokens import document_encoder
 from shelfwright.llm.wavelet import WaveletMatrix
 from shelfwright.operators.joins import broadcast_if_short
 
 SHARD_TOKENS = 2**22
 
+# Some documents' ids, their token ids, and the offsets that part these.
+_Documents = tuple[pa.Array, np.ndarray, np.ndarray]
 _SHARD = (
     "shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,"
     " planes binary, ranks binary"
 )
+_ONE_FILE_PER_SHARD = {"maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
 # A shard's number has its writing task in the high bits, so numbers ascend with `doc_id`.
 _TASK_SHIFT = 32
 # Positions are matched to shards by pages of the token stream; a page has this many bits.
@@ -56,18 +60,15 @@ class TokenStore:
         encoder = document_encoder(self.spark, tokenizer_path, end_id)
 
         def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number = TaskContext.get().partitionId() << _TASK_SHIFT
-            for doc_ids, ids, offsets in encoder.get().encode_batches(batches):
-                lengths = np.diff(offsets)
-                for part in slices(lengths, shard_tokens):
-                    matrix = WaveletMatrix.build(ids[offsets[part.start] : offsets[part.stop]])
-                    yield _shard_row(number, doc_ids[part], lengths[part], matrix)
-                    number += 1
+            first_number = TaskContext.get().partitionId() << _TASK_SHIFT
+            shards = _regrouped(encoder.get().encode_batches(batches), shard_tokens)
+            return starmap(_shard_row, enumerate(shards, first_number))
 
         order = ["doc_id", F.xxhash64("text")]
         ordered = ids_and_texts(documents).repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = ordered.mapInArrow(build, _SHARD).write.option("maxRecordsPerFile", 1)
-        writer.parquet(f"{self.path}/shards", compression="zstd")
+        writer = ordered.mapInArrow(build, _SHARD).write.options(**_ONE_FILE_PER_SHARD)
+        with lean_writes(self.spark):
+            writer.parquet(f"{self.path}/shards", compression="zstd")
         _first_tokens(self._shards()).write.parquet(f"{self.path}/manifest")
         return self
 
@@ -151,15 +152,32 @@ class TokenStore:
         return self._shards().join(broadcast_if_short(starts, starts.count()), "shard")
 
 
-def _shard_row(
-    number: int, doc_ids: pa.Array, lengths: np.ndarray, matrix: WaveletMatrix
-) -> pa.RecordBatch:
+def _regrouped(batches: Iterable[_Documents], limit: int) -> Iterator[list[_Documents]]:
+    """Consecutive documents with up to `limit` tokens in all, whichever batches they came in."""
+    held, size = [], 0
+    for doc_ids, ids, offsets in batches:
+        for part in slices(np.diff(offsets), limit // 8):
+            bounds = offsets[part.start : part.stop + 1]
+            own = ids[bounds[0] : bounds[-1]]
+            if held and size + len(own) > limit:
+                yield held
+                held, size = [], 0
+            held.append((doc_ids[part], own, bounds))
+            size += len(own)
+    if held:
+        yield held
+
+
+def _shard_row(number: int, parts: list[_Documents]) -> pa.RecordBatch:
+    doc_ids, ids, offsets = zip(*parts)
+    matrix = WaveletMatrix.build(np.concatenate(ids))
+    lengths = np.concatenate(list(map(np.diff, offsets)))
     one_list = np.array([0, len(lengths)])
     return pa.record_batch(
         {
             "shard": [number],
             "n_tokens": [matrix.length],
-            "doc_ids": list_rows(doc_ids, one_list),
+            "doc_ids": list_rows(pa.concat_arrays(doc_ids), one_list),
             "doc_tokens": list_rows(lengths, one_list),
             "planes": [matrix.planes.tobytes()],
             "ranks": [matrix.ranks.tobytes()],

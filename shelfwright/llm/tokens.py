@@ -31,12 +31,13 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        by_words = _splits_at_spaces(json.loads(definition))
-        self._cache = WordCache(self._encode_words) if by_words else None
         tokens = self._tokenizer.get_vocab()
+        self._id_type = np.min_scalar_type(max(end_id, *tokens.values()))
         # A byte-level token is spelled with one character for each of its bytes.
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+        by_words = _splits_into_words(json.loads(definition))
+        self._cache = WordCache(self._encode_words, self._id_type) if by_words else None
 
     def encode(self, texts: pa.Array) -> Encoded:
         """A null text counts as empty."""
@@ -58,7 +59,7 @@ class DocumentEncoder:
     def _encode_words(self, words: pa.Array) -> Encoded:
         """Words are run together where they would be parted again: few long calls cost less."""
         data, offsets = flat_bytes(words)
-        apart = ~np.isin(offsets, _word_breaks(data), kind="table")
+        apart = ~np.append(_word_breaks(data), False)[offsets]
         apart[::_WORDS_PER_STRING] = True
         ids, _ = self._encode_each(binary_rows(data, offsets[apart]))
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
@@ -68,8 +69,8 @@ class DocumentEncoder:
         for part in text_slices(texts, _CALL_BYTES):
             some = strings[part].to_pylist()
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            rows += [np.array(one.ids, np.int32) for one in encoded]
-        return np.concatenate([np.zeros(0, np.int32), *rows]), offsets_of(list(map(len, rows)))
+            rows += [np.array(one.ids, self._id_type) for one in encoded]
+        return np.concatenate([np.zeros(0, self._id_type), *rows]), offsets_of(list(map(len, rows)))
 
 
 def document_encoder(spark: SparkSession, path: str, end_id: int) -> PerWorker:
@@ -77,8 +78,8 @@ def document_encoder(spark: SparkSession, path: str, end_id: int) -> PerWorker:
     return PerWorker(spark, DocumentEncoder, Path(path).read_text(encoding="utf-8"), end_id)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, where a token never leads from a word into space."""
+def _splits_into_words(definition: dict) -> bool:
+    """Whether this is plain byte-level BPE, where no token reaches across `_word_breaks`."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
@@ -88,17 +89,28 @@ def _splits_at_spaces(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch(r"[0-~/]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
 
 
 def _word_breaks(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow printable ASCII or a character of U+00C0 to U+07FF.
+    """True at bytes where a token is sure to begin; elsewhere the text is just left in one piece.
 
-    None of those is white space. After other characters the text is simply left in one piece.
+    They are the spaces and line feeds after a visible character, and the marks from `!` to `.`
+    after a letter. Besides ASCII, only characters of two bytes from U+00C0 on are looked at.
     """
-    at = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A))
-    lead, last = data[at], data[at + 1]
-    return at[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))] + 2
+    lead, last, byte = data[:-2], data[1:-1], data[2:]
+    after_visible = _between(last, 0x21, 0x7E) | _between(lead, 0xC3, 0xDF)
+    after_letter = _between(last | 0x20, ord("a"), ord("z"))
+    # The letters from à to ö.
+    after_letter |= (lead == 0xC3) & _between(last, 0xA0, 0xB6)
+    breaks = np.zeros(len(data), bool)
+    breaks[2:] = after_visible & ((byte == ord(" ")) | (byte == ord("\n")))
+    breaks[2:] |= after_letter & _between(byte, ord("!"), ord("."))
+    return breaks
+
+
+def _between(values: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (values >= low) & (values <= high)

@@ -4,6 +4,7 @@ Plane k holds bit k of every id, from the top. Between planes the ids are stably
 bit, so counting ones (rank) follows a position down and finding ones (select) follows it back up.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,6 +13,7 @@ import numpy as np
 # One stored count of ones for every 512 bits.
 _WORDS_PER_BLOCK = 8
 _BLOCK_BITS = 64 * _WORDS_PER_BLOCK
+_MOVED_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class WaveletMatrix:
         for shift, plane in zip(reversed(range(levels)), planes):
             bits = (ids & 2**shift) != 0
             plane[: (len(ids) + 7) // 8] = np.packbits(bits, bitorder="little")
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            ids = np.concatenate([ids[part].take(at) for part, at in _partition(bits)])
         planes = planes.view("<u8").reshape(levels, -1, _WORDS_PER_BLOCK)
         ranks = np.pad(np.bitwise_count(planes).sum(axis=2).cumsum(axis=1), ((0, 0), (1, 0)))
         return cls(len(ids), planes, ranks.astype("<u4"))
@@ -47,11 +49,13 @@ class WaveletMatrix:
     def all_ids(self) -> np.ndarray:
         """The whole sequence, by undoing each partition from the last plane up."""
         ids = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
-        for shift, plane in enumerate(self.planes[::-1]):
-            bits = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little")
-            zeros, ones = np.flatnonzero(bits == 0), np.flatnonzero(bits.view(bool))
+        for shift, level in enumerate(reversed(range(len(self.planes)))):
+            plane = self.planes[level].view(np.uint8)
+            bits = np.unpackbits(plane, count=self.length, bitorder="little").view(bool)
             below, ids = ids, np.empty_like(ids)
-            ids[zeros], ids[ones] = below[: len(zeros)], below[len(zeros) :] | 2**shift
+            below[self._zeros(level) :] |= 2**shift
+            for part, at in _partition(bits):
+                ids[part][at], below = below[: len(at)], below[len(at) :]
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -119,5 +123,13 @@ class WaveletMatrix:
         return positions
 
 
+def _partition(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Where the zeros are and then the ones, by stretches that fit the processor's cache."""
+    for chosen in (~bits, bits):
+        for start in range(0, len(bits), _MOVED_AT_ONCE):
+            part = slice(start, start + _MOVED_AT_ONCE)
+            yield part, chosen[part].nonzero()[0]
+
+
 def _blocks(length: int) -> int:
     return length // _BLOCK_BITS + 1

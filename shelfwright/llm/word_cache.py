@@ -4,49 +4,70 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfwright.llm.arrays import binary_rows, offsets_of, ranges
+from shelfwright.llm.arrays import binary_rows, flat_bytes, mixed, offsets_of, ranges
 
 # Flat token ids, and the offsets at which each text's ids begin.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-CACHE_BYTES = 8 * 2**20
+SLOTS = 2**20
+# A slot has room for a word and its length in so many bytes, and for so many ids.
+_KEY_BYTES, _MOST_IDS = 24, 14
 
 
 class WordCache:
-    """Remembers the ids of the words that a task has met, up to `CACHE_BYTES` of words."""
+    """A table of fixed size, in which each word has one slot and displaces whatever was there."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], Encoded]):
+    def __init__(self, encode_words: Callable[[pa.Array], Encoded], id_type: np.dtype):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.binary())
-        self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._keys = np.zeros((SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((SLOTS, _MOST_IDS), id_type)
+        self._counts = np.zeros(SLOTS, np.uint8)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> Encoded:
         """The ids of the texts in `data`, whose words begin at `breaks` and where a text does."""
-        begins = np.zeros(len(data) + 1, bool)
-        begins[breaks] = begins[offsets] = True
+        begins = np.append(breaks, True)
+        begins[offsets] = True
         bounds = np.flatnonzero(begins)
-        entries = self._entries(binary_rows(data, bounds))
-        starts = self._offsets[entries]
-        lengths = self._offsets[1:][entries] - starts
-        ids = self._ids[ranges(starts, lengths)]
-        if self._words.nbytes > CACHE_BYTES:
-            self._forget_latest()
-        return ids, offsets_of(lengths)[np.searchsorted(bounds, offsets)]
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The number of each word in the cache, which is extended by those it lacks."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        ids, offsets = self._encode_words(self._words[known:])
-        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
-        return np.asarray(numbered.indices)[known:].astype(np.int64)
-
-    def _forget_latest(self) -> None:
-        """Keep the words that were met first, among which are the common ones."""
-        while self._words.nbytes > CACHE_BYTES * 3 // 4:
-            self._words = self._words[: len(self._words) * 7 // 8]
-        self._offsets = self._offsets[: len(self._words) + 1]
-        self._ids = self._ids[: self._offsets[-1]]
+        words = binary_rows(data, bounds).dictionary_encode()
+        encoded, entries = self._look_up(words.dictionary)
+        ids, id_offsets = flat_bytes(encoded.take(entries.take(words.indices)))
+        text_offsets = id_offsets[np.searchsorted(bounds, offsets)] // self._ids.itemsize
+        return ids.view(self._ids.dtype), text_offsets
+
+    def _look_up(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The ids of distinct words as binary values, and which of these belongs to each word."""
+        keys, fits = _keys_of(words)
+        slots = (mixed(keys[:, 0] ^ mixed(keys[:, 1] ^ mixed(keys[:, 2]))) % SLOTS).view(np.int64)
+        is_known = fits & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        counts = self._counts[slots[known]]
+        ids = self._ids.ravel()[ranges(slots[known] * _MOST_IDS, counts)]
+        new_ids, new_offsets = self._encode_words(words.take(new))
+        new_counts = np.diff(new_offsets)
+
+        stored = np.flatnonzero(fits[new] & (new_counts <= _MOST_IDS))
+        taken, first = np.unique(slots[new[stored]], return_index=True)
+        stored = stored[first]
+        self._keys[taken], self._counts[taken] = keys[new[stored]], new_counts[stored]
+        self._ids[taken] = _windows(new_ids, _MOST_IDS)[new_offsets[stored]]
+
+        entries = np.empty(len(words), np.int32)
+        entries[np.concatenate([known, new])] = np.arange(len(words))
+        offsets = offsets_of(np.concatenate([counts, new_counts]))
+        return binary_rows(np.concatenate([ids, new_ids]), offsets), pa.array(entries)
+
+
+def _keys_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bytes, padded with zeros and ending in its length, and whether they all fit."""
+    data, offsets = flat_bytes(words)
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES).astype(np.uint8)
+    keys = _windows(data, _KEY_BYTES)[offsets[:-1]]
+    keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < lengths[:, None]
+    keys[:, -1] = lengths
+    return keys.view(np.uint64), lengths < _KEY_BYTES
+
+
+def _windows(values: np.ndarray, width: int) -> np.ndarray:
+    return sliding_window_view(np.pad(values, (0, width)), width)

@@ -19,7 +19,7 @@ from shelfwright.llm.tokens import DocumentEncoder
 from shelfwright.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import ODD_TEXTS, bag, prose, table, with_clashes
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　a1.'é漢🙂", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　a1.!'×é漢🙂", "  ", "'s", "the", "<|endoftext|>"]
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -27,7 +27,7 @@ def unpacked(ids: bytes) -> list[int]:
 
 
 def test_word_by_word_encoding_equals_the_library(vocabulary_path, token_ids, monkeypatch):
-    monkeypatch.setattr(word_cache, "CACHE_BYTES", 4000)
+    monkeypatch.setattr(word_cache, "SLOTS", 300)
     encoder, chance = DocumentEncoder(Path(vocabulary_path).read_text(), 0), random.Random(7)
     for _ in range(60):
         texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(30))) for _ in range(40)]
