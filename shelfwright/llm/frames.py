@@ -6,8 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.runtime.partitions import spread
-
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -58,20 +56,31 @@ def all_slices(slices: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), slices.cast("int") - 1))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def grouped(rows: DataFrame, keys: tuple[str, ...], *then_by: str) -> DataFrame:
-    """The rows dealt out and sorted by the keys, for a task to take one group after another."""
-    return spread(rows, *keys).sortWithinPartitions(*keys, *then_by)
+    """The rows dealt out and sorted by the keys, for a task to take one group after another.
+
+    The number of partitions is fixed, as small rows may stand for much work and mustn't be merged.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *then_by)
 
 
 @contextmanager
-def lean_writes(spark: SparkSession) -> Iterator[None]:
+def lean_writes(spark: SparkSession, rows_per_file: int | None = None) -> Iterator[None]:
     """Settings for writes that take all the text through Python; they never change a result.
 
     Workers get small batches, and shuffle files are freed at once, not at some later collection.
     """
-    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
+    settings = dict(_LEAN_SETTINGS)
+    if rows_per_file:
+        settings["spark.sql.files.maxRecordsPerFile"] = str(rows_per_file)
+    before = {key: spark.conf.get(key) for key in settings}
     try:
-        for key, value in _LEAN_SETTINGS.items():
+        for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:

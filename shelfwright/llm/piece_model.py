@@ -10,46 +10,71 @@ encoded by themselves, give those two pieces. So for BPE an entry is minus infin
 encoding of the text between two states begins and ends with just their pieces; one path remains.
 """
 
-from collections.abc import Iterator
-from itertools import product
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, product
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from shelfwright.llm.arrays import flat_bytes, offsets_of
+from shelfwright.llm.word_cache import Encoded, WordCache
+
 Span = tuple[int, int]
 
+# How a model spells a space. Here pieces and normalised texts have plain spaces instead.
+_SPACE = "\u2581"
+
 
 class PieceModel:
-    """Built from the content of a model file. `whole` encodes and decodes texts in one go."""
+    """Built from the content of a model file. `whole` is the library's own processor for it."""
 
     def __init__(self, content: bytes):
         self.whole = SentencePieceProcessor(model_proto=content)
         model = sentencepiece_model_pb2.ModelProto.FromString(content)
         self._merges = model.trainer_spec.model_type == model.trainer_spec.BPE
-        self._pieces = {p.piece for p in model.pieces if p.type in (p.NORMAL, p.USER_DEFINED)}
+        spelled = (p.piece for p in model.pieces if p.type in (p.NORMAL, p.USER_DEFINED))
+        self._pieces = {piece.replace(_SPACE, " ") for piece in spelled}
         self._longest = max(map(len, self._pieces))
         self._scores = np.array([piece.score for piece in model.pieces])
+        self._never_joined = _never_joined(self._pieces, model.trainer_spec.byte_fallback)
+        self._id_type = np.min_scalar_type(len(model.pieces))
+        self._cache = WordCache(self._encode_words, self._id_type)
         # Chunks are cut from normalised text, which must not be normalised or prefixed again.
         model.normalizer_spec.Clear()
         model.normalizer_spec.add_dummy_prefix = False
         model.normalizer_spec.remove_extra_whitespaces = False
         self._bare = SentencePieceProcessor(model_proto=model.SerializeToString())
 
+    def normalised(self, text: str) -> str:
+        return self.whole.normalize(text).replace(_SPACE, " ")
+
+    def encode(self, normalised: Sequence[str]) -> Encoded:
+        """The ids of normalised texts, or of parts of such."""
+        data, offsets = flat_bytes(pa.array(normalised, pa.string()))
+        breaks = np.zeros(len(data), bool)
+        breaks[1:] = self._never_joined[data[:-1], data[1:]]
+        return self._cache.encode(data, offsets, breaks)
+
+    def decode(self, ids: np.ndarray) -> str | None:
+        """The text of some ids, or None if one of them is unknown."""
+        known = ids.min(initial=0) >= 0 and ids.max(initial=0) < len(self._scores)
+        return (self.whole.decode(ids.tolist()) or "") if known else None
+
     def chunks(self, text: str, size: int, slack: int) -> Iterator[dict]:
         """A text in chunks of about `size` characters, with their `entries` and `exits`.
 
         A boundary moves by up to `slack` characters to where it has the fewest states. Chunks
         overlap by their states' pieces, and the ends of the text are empty spans.
         """
-        text = self.whole.normalize(text)
+        text = self.normalised(text)
         entries = [(0, 0)]
-        for number, boundary in enumerate(range(size, max(len(text), 1) + size, size)):
+        for boundary in range(size, max(len(text), 1) + size, size):
             nearby = range(boundary, min(boundary + slack + 1, len(text)))
             choices = (self._states(text, position) for position in nearby)
             exits = min(choices, key=len, default=[(len(text), len(text))])
             start, end = min(start for start, _ in entries), max(end for _, end in exits)
             yield {
-                "number": number,
                 "chunk": text[start:end],
                 "entries": (np.array(entries) - start).tolist(),
                 "exits": (np.array(exits) - start).tolist(),
@@ -61,18 +86,32 @@ class PieceModel:
         return 2 * self._longest + slack
 
     def transfer_matrix(self, chunk: str, entries: list[Span], exits: list[Span]) -> np.ndarray:
-        paths = (self.path(chunk, entry, leave) for entry, leave in product(entries, exits))
+        paths = self._paths(chunk, list(product(entries, exits)))
         scores = [-np.inf if ids is None else self._scores[ids].sum() for ids in paths]
         return np.reshape(scores, (len(entries), len(exits)))
 
-    def path(self, chunk: str, entry: Span, leave: Span) -> list[int] | None:
+    def path(self, chunk: str, entry: Span, leave: Span) -> np.ndarray | None:
         """The ids from the piece `entry` up to the piece `leave`, or None if there is no way."""
+        return next(self._paths(chunk, [(entry, leave)]))
+
+    def _paths(self, chunk: str, ends: list[tuple[Span, Span]]) -> Iterator[np.ndarray | None]:
+        def encoded(spans: list[Span]) -> list[np.ndarray]:
+            ids, offsets = self.encode([chunk[start:end] for start, end in spans])
+            return np.split(ids, offsets[1:-1])
+
         if not self._merges:
-            return self._bare.encode(chunk[entry[0] : leave[0]])
-        ids = self._bare.encode(chunk[entry[0] : leave[1]])
-        first, last = (self._bare.encode(chunk[start:end]) for start, end in (entry, leave))
-        own = len(ids) - len(last)
-        return ids[:own] if ids[: len(first)] == first and ids[own:] == last else None
+            yield from encoded([(entry[0], leave[0]) for entry, leave in ends])
+            return
+        spans = [span for entry, leave in ends for span in ((entry[0], leave[1]), entry, leave)]
+        for ids, first, last in batched(encoded(spans), 3):
+            own = len(ids) - len(last)
+            fits = np.array_equal(ids[: len(first)], first) and np.array_equal(ids[own:], last)
+            yield ids[:own] if fits else None
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        lists = self._bare.encode(words.cast(pa.string()).to_pylist(), num_threads=1)
+        ids = np.fromiter(chain.from_iterable(lists), self._id_type)
+        return ids, offsets_of(list(map(len, lists)))
 
     def _states(self, text: str, position: int) -> list[Span]:
         """The character itself, known or not, and every longer piece that has it."""
@@ -82,3 +121,14 @@ class PieceModel:
             for end in range(position + 1, min(start + self._longest, len(text)) + 1)
             if end - start == 1 or text[start:end] in self._pieces
         ]
+
+
+def _never_joined(pieces: set[str], byte_fallback: bool) -> np.ndarray:
+    """For two bytes, whether a piece must begin at the second: it's ASCII, and none has both."""
+    apart = np.zeros((256, 256), bool)
+    # Without byte fallback, neighbouring unknown characters become one id.
+    apart[:, :128] = [byte_fallback or chr(byte) in pieces for byte in range(128)]
+    for piece in pieces:
+        spelling = list(piece.encode())
+        apart[spelling[:-1], spelling[1:]] = False
+    return apart

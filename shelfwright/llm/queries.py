@@ -69,13 +69,8 @@ def sentence_piece_ids(
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     pieces = SentencePieces(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
     documents = ids_and_texts(read_table(spark, data_dir, "documents"))
-    encoded = pieces.encode(documents.withColumn("text_hash", F.xxhash64("text")))
-    return encoded.select(
-        "doc_id",
-        F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens"),
-        "ids",
-        (F.xxhash64(pieces.decode(F.col("ids"))) == F.col("text_hash")).alias("round_trip"),
-    )
+    n_tokens = F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens")
+    return pieces.encode(documents, verify=True).select("doc_id", n_tokens, "ids", "round_trip")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,6 @@ are combined to find the state at every boundary, and each chunk is then traced
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,20 +13,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import each_group, list_rows, offsets_of
-from shelfwright.llm.frames import PerWorker, grouped, unused_name
+from shelfwright.llm.arrays import each_group, list_rows, offsets_of, text_slices
+from shelfwright.llm.frames import PerWorker, grouped, lean_writes
 from shelfwright.llm.max_plus import best_states
 from shelfwright.llm.piece_model import PieceModel
-from shelfwright.operators.joins import lookup
-from shelfwright.runtime.partitions import spread
+from shelfwright.operators.joins import broadcast_if_short
 from shelfwright.runtime.scratch import measured
 
 CHUNK_CHARACTERS = 2**14
 BOUNDARY_SLACK = 24
 
-_CHUNKS = (
-    "digest string, number long, chunk string, entries array<array<long>>, exits array<array<long>>"
-)
+# How much text a task encodes at a time, and how much of a giant text lies in one stored file.
+_BYTES_AT_ONCE = 2**22
+_CHUNKS = "array<struct<chunk: string, entries: array<array<long>>, exits: array<array<long>>>>"
 
 
 class SentencePieces:
@@ -40,36 +37,42 @@ class SentencePieces:
     def encode(
         self,
         documents: DataFrame,
+        verify: bool = False,
         chunk_characters: int = CHUNK_CHARACTERS,
         slack: int = BOUNDARY_SLACK,
     ) -> DataFrame:
-        """The documents with `ids`, the pieces of their whole `text`, without start or end marks.
+        """The documents with `ids`, without start or end marks, in place of their whole `text`.
 
         The ids are those that the `sentencepiece` library gives, however the text is chunked; with
-        a unigram model, segmentations with equal scores may be chosen between differently. A null
-        text has null ids and an empty one has none. Each row is encoded by itself, repeated or not,
-        and keeps its other columns, except that one named `ids` is replaced.
+        a unigram model, segmentations with equal scores may be chosen between differently. With
+        `verify`, they are decoded again, and `round_trip` tells whether that gave the text back.
+
+        A null text has null ids and an empty one has none. Each row is encoded by itself, repeated
+        or not, and keeps its other columns; any that has a result's name is replaced.
         """
         model = self._model
         if chunk_characters < (least := model.get().least_chunk(slack)):
             raise ValueError(f"chunk_characters must be at least {least} for this model")
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
         def encode_whole(texts: pa.Array) -> pa.Array:
-            encode = model.get().whole.encode
-            return _id_lists(encode(text.as_py() or "") for text in texts)
-
-        text = F.col("text").cast("string")
+            parts = text_slices(texts, _BYTES_AT_ONCE)
+            return pa.concat_arrays([_encoded(model.get(), texts[part], verify) for part in parts])
+
+        results = ["ids", "round_trip"] if verify else ["ids"]
+        documents = documents.drop(*results)
+        # The placeholder keeps the struct from being empty, which Parquet can't store.
+        kept = [documents[n] for n, name in enumerate(documents.columns) if name != "text"]
+        others = F.struct(*kept, F.lit(True).alias("text")).alias("others")
+        rows = documents.select(F.col("text").cast("string").alias("text"), others)
+        text = F.col("text")
         # The length in bytes is known at once, and spares most texts the counting of characters.
         is_long = (F.octet_length(text) > chunk_characters) & (F.length(text) > chunk_characters)
-        short = documents.where(text.isNull() | ~is_long)
-        short = short.withColumn("ids", F.when(text.isNotNull(), encode_whole(text)))
-        digest, ids = unused_name(documents, "digest"), unused_name(documents, "long_ids")
-        long = documents.where(is_long).withColumn(digest, F.sha2(text, 256))
-        texts = long.select(F.col(digest).alias("digest"), text.alias("text"))
-        encoded = self._scan(texts, chunk_characters, slack).toDF(digest, ids)
-        long = lookup(long, encoded, digest, "inner").withColumn("ids", F.col(ids))
-        return short.union(long.drop(digest, ids))
+        short = rows.where(text.isNull() | ~is_long).withColumn("result", encode_whole(text))
+        long = self._scan(rows.where(is_long), chunk_characters, slack)
+        same_text = F.xxhash64(self.decode(F.col("ids"))) == F.col("text_hash")
+        both = short.select("others", "result.*").union(long.select("others", "ids", same_text))
+        return both.select("others.*", *results).drop("text")
 
     def decode(self, ids: Column) -> Column:
         """The text of a list of ids; null if the list or an id is null, or an id is unknown."""
@@ -77,46 +80,66 @@ class SentencePieces:
 
         @F.arrow_udf("string")
         def decode_all(lists: pa.Array) -> pa.Array:
-            return pa.array(map(partial(_decoded, model.get()), lists), pa.string())
+            def decoded(row: pa.ListScalar) -> str | None:
+                is_complete = row.is_valid and not row.values.null_count
+                return model.get().decode(np.asarray(row.values)) if is_complete else None
+
+            return pa.array(map(decoded, lists), pa.string())
 
         return decode_all(ids.cast("array<int>"))
 
-    def _scan(self, texts: DataFrame, size: int, slack: int) -> DataFrame:
-        """The ids for each distinct `digest` of a `text`."""
+    def _scan(self, rows: DataFrame, size: int, slack: int) -> DataFrame:
+        """For rows of `text` and `others`: the `others`, a `text_hash` and the `ids`."""
         model = self._model
 
-        def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            chunks = (
-                {"digest": digest} | chunk
-                for batch in batches
-                for digest, text in _python_rows(batch["digest"], batch["text"])
-                for chunk in model.get().chunks(text, size, slack)
-            )
-            for some in batched(chunks, 64):
-                yield pa.RecordBatch.from_pylist(list(some))
+        @F.arrow_udf(_CHUNKS)
+        def cut(texts: pa.Array) -> pa.Array:
+            return pa.array([list(model.get().chunks(text.as_py(), size, slack)) for text in texts])
 
         @F.arrow_udf("array<array<double>>")
         def transfer(chunks: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
-            rows = _python_rows(chunks, entries, exits)
-            return pa.array([model.get().transfer_matrix(*row).tolist() for row in rows])
+            each = _python_rows(chunks, entries, exits)
+            return pa.array([model.get().transfer_matrix(*chunk).tolist() for chunk in each])
 
         @F.arrow_udf("array<int>")
         def trace_back(chunks: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
-            return _id_lists(model.get().path(*row) for row in _python_rows(chunks, entries, exits))
-
-        chunks = spread(texts.distinct().mapInArrow(cut, _CHUNKS), "digest", "number")
-        chunks = measured(chunks.withColumn("matrix", transfer("chunk", "entries", "exits")))
-        matrices = grouped(chunks.select("digest", "number", "matrix"), ("digest",), "number")
-        states = matrices.mapInArrow(_states, "digest string, number long, entry long, exit long")
+            paths = [model.get().path(*chunk) for chunk in _python_rows(chunks, entries, exits)]
+            ids = np.concatenate(paths).astype(np.int32)
+            return list_rows(ids, offsets_of(list(map(len, paths))))
+
+        head = F.struct(F.xxhash64("text").alias("text_hash"), "others").alias("head")
+        chunks = rows.select(head, cut("text").alias("chunks"))
+        chunks = chunks.withColumn("document", F.monotonically_increasing_id())
+        chunks = chunks.select("*", F.posexplode_outer("chunks").alias("number", "of"))
+        first_head = F.when(F.col("number") == 0, F.col("head")).alias("head")
+        # Small files spread the chunks of a giant text over many tasks without a shuffle.
+        with lean_writes(rows.sparkSession, rows_per_file=max(1, _BYTES_AT_ONCE // size)):
+            chunks = measured(chunks.select("document", "number", first_head, "of.*"))
+
+        matrix = transfer("chunk", "entries", "exits").alias("matrix")
+        matrices = grouped(chunks.select("document", "number", matrix), ("document",), "number")
+        schema = "document long, number int, entry long, exit long"
+        states = measured(matrices.mapInArrow(_states, schema))
         ends = F.col("entries")[F.col("entry")], F.col("exits")[F.col("exit")]
-        part = F.struct("number", trace_back("chunk", *ends).alias("ids"))
-        traced = chunks.join(states, ["digest", "number"]).select("digest", part.alias("part"))
-        joined = F.flatten(F.sort_array(F.collect_list("part"))["ids"])
-        return traced.groupBy("digest").agg(joined)
+        traced = chunks.join(broadcast_if_short(states, states.count()), ["document", "number"])
+        traced = traced.withColumn("ids", trace_back("chunk", *ends))
+        ids = F.flatten(F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"]).alias("ids")
+        whole = traced.groupBy("document").agg(F.any_value("head", True).alias("head"), ids)
+        return whole.select("head.*", "ids")
+
+
+def _encoded(model: PieceModel, texts: pa.Array, verify: bool) -> pa.Array:
+    strings = texts.fill_null("").to_pylist()
+    ids, offsets = model.encode(list(map(model.normalised, strings)))
+    each = zip(strings, np.split(ids, offsets[1:-1]))
+    same = pa.array([verify and model.decode(own) == text for text, own in each])
+    bounds = pa.array(offsets, pa.int32())
+    lists = pa.ListArray.from_arrays(bounds, ids.astype(np.int32), mask=texts.is_null())
+    return pa.StructArray.from_arrays([lists, same], ["ids", "round_trip"])
 
 
 def _states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunks in each_group(batches, "digest"):
+    for chunks in each_group(batches, "document"):
         states = best_states([np.array(matrix.as_py()) for matrix in chunks["matrix"]])
         chunks = chunks.drop_columns("matrix").append_column("entry", pa.array(states[:-1]))
         yield chunks.append_column("exit", pa.array(states[1:]))
@@ -124,16 +147,3 @@ def _states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _python_rows(*columns: pa.Array) -> Iterator[list]:
     return ([value.as_py() for value in row] for row in zip(*columns))
-
-
-def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
-    rows = [np.array(ids, np.int32) for ids in lists]
-    return list_rows(np.concatenate(rows), offsets_of(list(map(len, rows))))
-
-
-def _decoded(model: PieceModel, row: pa.ListScalar) -> str | None:
-    if not row.is_valid or row.values.null_count:
-        return None
-    ids = np.asarray(row.values)
-    known = ids.min(initial=0) >= 0 and ids.max(initial=0) < model.whole.vocab_size()
-    return (model.whole.decode(ids.tolist()) or "") if known else None

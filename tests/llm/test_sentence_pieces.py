@@ -36,7 +36,7 @@ def scanned(model: PieceModel, text: str, size: int) -> list[int]:
     chunks = [(c["chunk"], c["entries"], c["exits"]) for c in model.chunks(text, size, slack=0)]
     states = best_states([model.transfer_matrix(*chunk) for chunk in chunks])
     ends = zip(chunks, states, states[1:])
-    return [n for (text, ins, outs), a, b in ends for n in model.path(text, ins[a], outs[b])]
+    return [int(n) for (text, ins, outs), a, b in ends for n in model.path(text, ins[a], outs[b])]
 
 
 @pytest.mark.parametrize("length", [1, 2, 3, 5, 6, 7])
@@ -77,14 +77,21 @@ def test_chunked_viterbi_scores_as_high_as_the_library(content):
 def test_ids_equal_the_library_and_decode_to_the_text(spark, content, pieces, tuning):
     giant = prose(random.Random(6), 300 if tuning else 100_000)
     rows = [*enumerate([*hard_texts(), *ODD_TEXTS]), (None, giant), *[(99, giant), (98, "hi")] * 2]
-    encoded = pieces.encode(with_clashes(table(spark, rows), "ids digest long_ids"), **tuning)
-    found = encoded.select("doc_id", pieces.decode(F.col("ids")), "digest", "ids").collect()
+    documents = with_clashes(table(spark, rows), "ids round_trip others number")
+    encoded = pieces.encode(documents, verify=True, **tuning)
+    found = encoded.select("doc_id", pieces.decode(F.col("ids")), "others", "round_trip", "ids")
     encode = PieceModel(content).whole.encode
-    assert bag((*row[:3], str(row.ids)) for row in found) == bag(
-        (doc_id, text, "mine", str(None if text is None else encode(text))) for doc_id, text in rows
+    assert bag((*row[:4], str(row.ids)) for row in found.collect()) == bag(
+        (doc_id, text, "mine", True, str(None if text is None else encode(text)))
+        for doc_id, text in rows
     )
 
 
+def test_a_text_that_has_the_models_own_space_mark_fails_the_round_trip(spark, pieces):
+    texts = table(spark, [("a\u2581b",), ("a\u2581b " * 100,)], "text string")
+    assert bag(pieces.encode(texts, verify=True, chunk_characters=64).drop("ids")) == {(False,): 2}
+
+
 def test_bad_ids_decode_to_null_and_no_documents_to_nothing(spark, pieces):
     lists = table(spark, [([1, None],), ([-1],), ([32_000],), (None,), ([1, 2],)], "ids array<int>")
     assert bag(lists.select(pieces.decode(F.col("ids")))) == {(None,): 4, ("",): 1}
