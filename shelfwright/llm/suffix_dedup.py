@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import flat_bytes, list_rows, offsets_of, run_starts, slices
-from shelfwright.llm.frames import ids_and_texts, lean_writes, unused_name
+from shelfwright.llm.frames import ids_and_texts, lean_writes, shuffle_partitions, unused_name
 from shelfwright.llm.stretches import LONGEST_WINDOW, SPAN, Stretches, most_windows
 from shelfwright.runtime.scratch import measured
 
@@ -89,7 +89,7 @@ def repeated_spans(
     if not (1 <= window <= LONGEST_WINDOW and 2 <= fan_out <= 2**16):
         raise ValueError(f"window must be from 1 to {LONGEST_WINDOW}, and fan_out from 2 to 65536")
     spark = texts.sparkSession
-    buckets = max(math.ceil(total_bytes / bucket_bytes), spark.sparkContext.defaultParallelism)
+    buckets = max(math.ceil(total_bytes / bucket_bytes), shuffle_partitions(spark))
     if hot_documents is None:
         per_bucket = 2 * total_bytes // (buckets * most_windows(window))
         hot_documents = max(_FEWEST_HOT_DOCUMENTS, per_bucket // 4)
