@@ -44,12 +44,13 @@ def multiplying_join(
     Spark splits a join by the bytes that go in, so a key that is small going in and huge coming out
     would stay in one task. Here a key with over `fan_out` rows in `table` has them cut into slices
     of about that many, and `rows` are sent to each slice. No row then grows more than that.
+    `table` is read several times.
     """
-    table = measured(table.withColumn("_number", F.monotonically_increasing_id()))
     slices = table.groupBy(key).agg(F.ceil(F.count("*") / fan_out).alias("_slices"))
     crowded = slices.where(F.col("_slices") > 1)
     if crowded.isEmpty():
-        return lookup(rows, table.drop("_number"), key, "inner")
+        return lookup(rows, table, key, "inner")
+    table = measured(table.withColumn("_number", F.monotonically_increasing_id()))
     count = F.coalesce("_slices", F.lit(1))
     table = lookup(table, crowded, key).withColumn("_slice", F.pmod(F.xxhash64("_number"), count))
     each_slice = F.explode(F.sequence(F.lit(0), count - 1))
