@@ -27,7 +27,7 @@ from shelfwright.operators.joins import broadcast_if_short, lookup
 from shelfwright.runtime.scratch import ScratchTables, measured
 
 # One side of a tile has about this many documents at most, and this many shingles.
-TILE_DOCUMENTS = 256
+TILE_DOCUMENTS = 128
 TILE_SHINGLES = 400_000
 
 _LINKS = "one long, other long"
