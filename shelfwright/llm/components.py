@@ -1,7 +1,7 @@
 """Connected components of near-duplicate links."""
 
-import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from shelfwright.operators.graphs import connected_components
 from shelfwright.operators.joins import lookup
 from shelfwright.runtime.scratch import ScratchTables
 
-LINKS_PER_TASK = 1_000_000
+LINKS_AT_ONCE = 1_000_000
 
 
 def with_components(
@@ -27,23 +27,23 @@ def with_components(
     same_id = lookup(rows, ends.where(F.col("least") < F.col("most")), id_column, "inner")
     links = links.union(scratch.write(same_id.select("node", "least")))
     component = F.coalesce("component", "node")
-    return lookup(rows, scratch.write(components_of(links)), "node").select(
+    return lookup(rows, components_of(links), "node").select(
         *rows.columns,
         component.alias("component_id"),
         component.eqNullSafe(F.col(id_column)).alias("kept"),
     )
 
 
-def components_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def components_of(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """Rows of `node` and `component`, the smallest node it reaches, for all nodes but that one.
 
-    `links` is a stored table of two integer columns. Tasks first contract about `links_per_task`
-    links each into stars; where that takes several tasks, their stars are merged by joins.
+    `links` is a stored table of two integer columns. Each task contracts the links that it reads
+    into stars, up to `links_at_once` at a time, which shortens chains before anything is shuffled.
+    Joins then merge the stars of all tasks.
     """
-    tasks = max(1, math.ceil(links.count() / links_per_task))
-    parts = links.toDF("one", "other").repartition(tasks)
-    stars = parts.mapInArrow(_contract, "node long, component long")
-    return stars if tasks == 1 else connected_components(stars)
+    contract = partial(_contract, links_at_once)
+    stars = links.toDF("one", "other").mapInArrow(contract, "node long, component long")
+    return connected_components(stars)
 
 
 def join_roots(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
@@ -55,11 +55,25 @@ def join_roots(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
             roots[:] = higher
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["one"], batch["other"]]) for batch in batches]
-    if ends:
-        nodes, numbered = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+def _contract(at_once: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ends in _portions(batches, at_once):
+        nodes, numbered = np.unique(ends, return_inverse=True)
         roots = np.arange(len(nodes))
         join_roots(roots, *numbered.reshape(2, -1))
         moved = nodes[roots] != nodes
         yield pa.record_batch({"node": nodes[moved], "component": nodes[roots][moved]})
+
+
+def _portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """The two ends of up to `size` links at a time."""
+    held, count = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            part = batch.slice(start, size)
+            if count + len(part) > size:
+                yield np.hstack(held)
+                held, count = [], 0
+            held.append(np.stack([part["one"], part["other"]]))
+            count += len(part)
+    if held:
+        yield np.hstack(held)

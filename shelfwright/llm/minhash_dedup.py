@@ -138,7 +138,7 @@ class _Search:
         found, work_before = [], float("inf")
         while True:
             found.append(self.scratch.write(self._pivot_links(unsettled)))
-            merged = self.scratch.write(components_of(found[-1])).toDF("component", "into")
+            merged = components_of(found[-1]).toDF("component", "into")
             members = lookup(unsettled, merged, "component").select(
                 "bucket", "node", "n_shingles", F.coalesce("into", "component").alias("component")
             )

@@ -77,10 +77,17 @@ def test_no_documents(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("links_per_task", [50, 1000])
-def test_components_are_the_same_from_one_task_or_several(spark, links_per_task):
+@pytest.mark.parametrize("links_at_once", [7, 50, 1000])
+def test_components_do_not_depend_on_how_links_are_portioned(spark, links_at_once):
     chance = random.Random(3)
     links = [(chance.randrange(200), chance.randrange(200)) for _ in range(150)]
-    found = components_of(table(spark, links, "a long, b long"), links_per_task)
+    found = components_of(table(spark, links, "a long, b long"), links_at_once)
     expected = least_reachable(range(200), links).items()
     assert bag(found) == bag((node, least) for node, least in expected if node != least)
+
+
+def test_a_long_chain_and_a_hub_that_span_all_tasks_are_two_components(spark):
+    chain = spark.range(1, 30_000, numPartitions=5).selectExpr("id", "id - 1")
+    hub = spark.range(40_000, 70_000, numPartitions=5).selectExpr("id", "70000L")
+    sizes = components_of(chain.union(hub), links_at_once=2500).groupBy("component").count()
+    assert bag(sizes) == bag([(0, 29_999), (40_000, 30_000)])
