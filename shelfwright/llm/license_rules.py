@@ -26,10 +26,11 @@ LEGAL_WORDS = (
     "published under",
 )
 
-_UNDER = (
+_STATED = (
     r"(?<!not )(?<!never )(?<!no longer )(?:licensed|released|distributed|available|published)"
     r" under (?:the terms of )?(?:the |an? )?"
 )
+_UNDER = rf"(?:{_STATED}|^spdx license identifier )"
 _GNU = rf"(?:{_UNDER}|redistribute it and or modify it under the terms of the )(?:gnu )?"
 _CREATIVE_COMMONS = rf"{_UNDER}(?:cc by|creative commons attribution)"
 _NC = r" (?:nc|non ?commercial)"
@@ -69,15 +70,21 @@ _GNU_GRANTS = {
 # One sentence that says which licence applies.
 _NOTICES = {
     "Apache-2.0": rf"{_UNDER}apache(?: software)?(?: license)?{_version('2.0')}",
-    "MIT": rf"{_UNDER}(?:mit|expat)\b",
+    "MIT": rf"{_UNDER}(?:mit|expat)\b(?! 0\b| no attribution)",
+    "MIT-0": rf"{_UNDER}mit (?:0|no attribution)\b",
+    "Zlib": rf"{_UNDER}zlib\b",
     "ISC": rf"{_UNDER}isc\b",
     "BSD-2-Clause": rf"{_UNDER}(?:bsd 2 clause|2 clause bsd|simplified bsd)\b",
     "BSD-3-Clause": rf"{_UNDER}(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)\b",
-    "BSL-1.0": rf"{_UNDER}boost software license",
-    "EPL-2.0": rf"{_UNDER}eclipse public license{_version('2.0')}",
-    "MPL-2.0": rf"(?:{_UNDER}|subject to the terms of the )mozilla public license{_version('2.0')}",
+    "BSL-1.0": rf"{_UNDER}(?:boost software license|bsl{_version('1.0')})",
+    "EPL-2.0": rf"{_UNDER}(?:eclipse public license|epl){_version('2.0')}",
+    "MPL-2.0": (
+        rf"(?:{_UNDER}|subject to the terms of the )(?:mozilla public license|mpl){_version('2.0')}"
+    ),
     "CC0-1.0": rf"{_UNDER}(?:creative commons )?(?:cc0|cc zero)\b",
-    "Unlicense": r"free and unencumbered software released into the public domain",
+    "Unlicense": (
+        rf"free and unencumbered software released into the public domain|{_UNDER}unlicense\b"
+    ),
     "LicenseRef-Public-Domain": (
         r"(?:is|are|hereby) (?:placed in|dedicated to|released into|in) the public domain"
     ),

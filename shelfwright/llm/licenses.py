@@ -18,6 +18,10 @@ UNKNOWN = "Unknown"
 
 # A full stop before space, but not after "v" or a company's abbreviation; or a blank line.
 _SENTENCE_END = r"[.!?](?<!\bv\.|\binc\.|\bltd\.|\bcorp\.|\bco\.)\s|\n[ \t\r*#/]*+\n"
+# One of the licences that an SPDX tag joins with OR and AND. A tag ends with its line.
+_TAG, _JOINT = "spdx-license-identifier:", r" (?:or|and) (?!later)"
+_TAGGED_LICENSE = rf"(?:{_TAG}|\G(?!^){_JOINT})((?:(?!{_JOINT})[^\n])*+)"
+_OR_LATER_SIGN = r"(?<=\d)\+"
 _NOT_A_WORD = r"[^\p{L}\p{N}.]+"
 _STRAY_POINT = r"(?<!\d)\.|\.(?!\d)"
 
@@ -31,8 +35,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     - `license_category`: the most restrictive kind among them; "unknown" if there are legal
       sentences but no licence, and "none" if there are neither, as for a null or empty text.
 
-    Sentences may be wrapped over lines and stand in comments. Each row is judged by itself and
-    keeps its other columns; any that has a result's name is replaced.
+    Sentences may be wrapped over lines and stand in comments. An `SPDX-License-Identifier` tag is
+    a sentence too, and names all its licences, also where it offers a choice. Each row is judged by
+    itself and keeps its other columns; any that has a result's name is replaced.
     """
     rows = documents.withColumn("license_sentences", sentence_identifiers(F.col("text")))
     rows = rows.withColumn("licenses", matched_licenses(F.col("license_sentences")))
@@ -50,7 +55,7 @@ def sentence_identifiers(text: Column) -> Column:
     parts = sorted({max(words.split(), key=len) for words in LEGAL_WORDS})
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     texts = F.filter(F.array(spelled), _contains_any(parts))
-    sentences = F.flatten(F.transform(texts, lambda whole: F.split(whole, _SENTENCE_END)))
+    sentences = F.flatten(F.transform(texts, _sentences))
     normalised = F.transform(F.filter(sentences, _contains_any(parts)), _normalised)
     return F.flatten(F.transform(F.filter(normalised, _contains_any(LEGAL_WORDS)), _identifiers))
 
@@ -65,7 +70,13 @@ def matched_licenses(identifiers: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]")))
 
 
+def _sentences(text: Column) -> Column:
+    """Each licence of a tag is made a tag, and so a sentence, of its own."""
+    return F.split(F.regexp_replace(text, _TAGGED_LICENSE, f"\n\n{_TAG} $1\n\n"), _SENTENCE_END)
+
+
 def _normalised(sentence: Column) -> Column:
+    sentence = F.regexp_replace(sentence, _OR_LATER_SIGN, " or later ")
     return F.trim(F.regexp_replace(F.regexp_replace(sentence, _STRAY_POINT, " "), _NOT_A_WORD, " "))
 
 

@@ -41,6 +41,17 @@ CASES = [
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("Available under CC0.", ["CC0-1.0"], "public_domain"),
     ("Released under the MIT License\nAll rights\nreserved", ["MIT", RESERVED], "restricted"),
+    ("#!/bin/sh\n# SPDX-License-Identifier: MIT\necho this or isc", ["MIT"], "permissive"),
+    ("/* SPDX-License-Identifier: GPL-2.0-or-later */", ["GPL-2.0-or-later"], "copyleft"),
+    ("// SPDX-License-Identifier: LGPL-2.1-only\nneeds 3 or later", ["LGPL-2.1-only"], "copyleft"),
+    ("SPDX-License-Identifier: (MPL-2.0 OR ISC) AND MIT", ["MPL-2.0", "ISC", "MIT"], "copyleft"),
+    ("SPDX-License-Identifier: MIT-0 OR Zlib", ["MIT-0", "Zlib"], "permissive"),
+    ("SPDX-License-Identifier: CC-BY-NC-SA-4.0", ["CC-BY-NC-SA-4.0"], "restricted"),
+    ("SPDX-License-Identifier: GPL-2.0+ WITH own-note", ["GPL-2.0-or-later"], "copyleft"),
+    ("SPDX-License-Identifier: Unlicense", ["Unlicense"], "public_domain"),
+    ("SPDX-License-Identifier: LicenseRef-Own", [], "unknown"),
+    ("SPDX-License-Identifier: x or " * 20_000, [], "unknown"),
+    ("SPDX-License-Identifier: ISC " + "x" * 50_000, ["ISC"], "permissive"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Licensed under the Apache License, Version 2.1.", [], "unknown"),
     ("She studied at MIT. The table is reserved.", [], "none"),
