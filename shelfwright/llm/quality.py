@@ -7,10 +7,11 @@ one place has a fixed size: the normal equations, and a histogram of scores for
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import lists_as_matrix, matrix_as_lists
@@ -23,6 +24,10 @@ from shelfwright.runtime.scratch import ScratchTables
 _BINS_PER_UNIT = 500
 # A statistic that hardly varies among the labelled rows isn't magnified beyond this.
 _LEAST_SCALE = 0.02
+_SAVED = (
+    "statistics array<string>, center array<double>, frequencies array<array<double>>,"
+    " weights array<double>, knots array<double>, levels array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,22 @@ class QualityModel:
     knots: np.ndarray
     levels: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, to score later documents without training again."""
+        features = self.features
+        arrays = features.center, features.frequencies, self.weights, self.knots, self.levels
+        row = list(STATISTICS), *(array.tolist() for array in arrays)
+        spark.createDataFrame([row], _SAVED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model; one that was trained on other statistics is refused."""
+        statistics, *arrays = spark.read.schema(_SAVED).parquet(path).first()
+        if statistics != list(STATISTICS):
+            raise ValueError(f"the model in {path} was trained on other statistics: {statistics}")
+        center, frequencies, *rest = map(np.array, arrays)
+        return cls(FourierFeatures(center, frequencies), *rest)
+
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
         return np.interp(self.features(statistics) @ self.weights, self.knots, self.levels)
 

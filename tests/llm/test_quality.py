@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.quality import (
     FourierFeatures,
+    QualityModel,
     document_statistics,
     fit_quality_model,
     isotonic_curve,
@@ -66,3 +67,16 @@ def test_held_out_texts_are_classed_and_calibrated_despite_noisy_labels(spark):
 def test_with_one_class_or_none_every_text_scores_the_same(spark, rows, labels, score):
     model = fit_quality_model(document_statistics(table(spark, rows)), table(spark, labels, LABELS))
     assert set(model.probabilities(text_statistics(pa.array(ODD_TEXTS)))) == {score}
+
+
+def test_a_saved_model_scores_as_before_unless_the_statistics_changed(spark, tmp_path, monkeypatch):
+    chance, size, path = np.random.default_rng(1), len(STATISTICS), str(tmp_path / "model")
+    features = FourierFeatures(chance.random(size), chance.random((size, 4)))
+    model = QualityModel(features, chance.random(9), np.array([-5.0, 5.0]), np.array([0.0, 1.0]))
+    model.save(spark, path)
+    statistics = text_statistics(pa.array(ODD_TEXTS))
+    scores = QualityModel.load(spark, path).probabilities(statistics).tolist()
+    assert len(set(scores)) > 3 and scores == model.probabilities(statistics).tolist()
+    monkeypatch.setattr("shelfwright.llm.quality.STATISTICS", STATISTICS[::-1])
+    with pytest.raises(ValueError, match="other statistics"):
+        QualityModel.load(spark, path)
