@@ -7,6 +7,7 @@ that error are measured exactly. Blocks of queries meet blocks of the index, so
 broadcast or has to fit in a task.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -18,17 +19,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import binary_as_matrix, each_group, lists_as_matrix, matrix_as_binary
-from shelfwright.llm.frames import all_slices, grouped, schema_with, slice_of
+from shelfwright.llm.frames import all_slices, grouped, schema_with, shuffle_partitions, slice_of
 from shelfwright.llm.vectors import lengths_of, random_rotation, usable_vectors
 from shelfwright.runtime.scratch import measured
 
-# A block of vectors or of queries has about this many components in all.
-BLOCK_VALUES = 2**19
+# A block of vectors or of queries has about this many components in all, at the least and most.
+BLOCK_VALUES = 2**19, 2**22
 # The estimate's error bound in standard deviations; one estimate in 740 falls short by more.
 CONFIDENCE = 3.0
 
 _TILE = ("dimensions", "query_block", "index_block")
+_TILES_PER_PARTITION = 4
 _ESTIMATES_AT_ONCE = 2**19
+# A row with fewer components still takes about the room of one with this many.
+_LEAST_WIDTH = 16
 
 
 @dataclass(frozen=True)
@@ -71,22 +75,26 @@ class OneBitIndex:
         k: int = 10,
         exclude_own: bool = True,
         confidence: float = CONFIDENCE,
-        block_values: int = BLOCK_VALUES,
+        block_values: int | None = None,
     ) -> DataFrame:
         """The `k` nearest found for each query: `query_id`, `rank`, `vec_id` and `score`.
 
         The score is the exact Euclidean distance in double precision, and ties go to the smaller
         id. Queries have the columns of the index and are left out by the same rules; of several
         with one id, the least vector is asked. Only vectors of a query's length are candidates,
-        and with `exclude_own`, none with its id.
+        and with `exclude_own`, none with its id. By default, blocks are sized by `block_size`.
         """
         centers, seed = self.centers, self.seed
         queries = usable_vectors(queries).groupBy("vec_id")
         queries = usable_vectors(queries.agg(F.min("embedding").alias("embedding")))
         queries = measured(queries.where(F.col("dimensions").isin(list(self.sizes))))
+        n_queries = queries.count()
+        partitions = shuffle_partitions(queries.sparkSession)
+        block_values = block_values or block_size(self.sizes, n_queries, partitions)
 
         def blocks(rows: Column) -> Column:
-            return F.ceil(rows.cast("double") * F.col("dimensions") / block_values)
+            width = F.greatest("dimensions", F.lit(_LEAST_WIDTH))
+            return F.ceil(rows.cast("double") * width / block_values)
 
         def search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             frame = _frames(centers, seed)
@@ -97,7 +105,7 @@ class OneBitIndex:
                     yield from block.nearest(asked, k, exclude_own)
 
         sizes = [F.when(F.col("dimensions") == size, rows) for size, rows in self.sizes.items()]
-        across, down = blocks(F.lit(queries.count())), blocks(F.coalesce(*sizes, F.lit(0)))
+        across, down = blocks(F.lit(n_queries)), blocks(F.coalesce(*sizes, F.lit(0)))
         # A row's place in its file tells even repeated rows apart, and is the same on every read.
         place = F.struct("vec_id", "_metadata.row_index")
         stored = self.codes.withColumn("index_block", slice_of(place, down))
@@ -111,6 +119,16 @@ class OneBitIndex:
         return ranked.where(F.col("rank") <= k)
 
 
+def block_size(sizes: dict[int, int], n_queries: int, partitions: int) -> int:
+    """The components in a block: as many as still leave every partition a few tiles.
+
+    Each side is shuffled once for every block of the other, so larger blocks mean less traffic.
+    """
+    products = sum(rows * n_queries * dimensions**2 for dimensions, rows in sizes.items())
+    least, most = BLOCK_VALUES
+    return min(max(math.isqrt(products // (_TILES_PER_PARTITION * partitions)), least), most)
+
+
 @dataclass(frozen=True)
 class _Frame:
     """The centre and rotation for the vectors of one length."""

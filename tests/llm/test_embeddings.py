@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from shelfwright.llm.embedding_dedup import similar_embedding_groups
-from shelfwright.llm.neighbours import OneBitIndex
+from shelfwright.llm.neighbours import OneBitIndex, block_size
 from tests.llm.corpus import (
     EMBEDDINGS,
     UNUSABLE_VECTORS,
@@ -86,3 +86,9 @@ def test_no_vectors(spark):
     assert similar_embedding_groups(nothing).collect() == []
     assert OneBitIndex.build(nothing).search(nothing).collect() == []
     assert OneBitIndex.build(table(spark, [(1, [1.0], 1)], EMBEDDINGS)).search(nothing).isEmpty()
+
+
+def test_blocks_grow_with_the_work_up_to_a_bound():
+    assert block_size({}, 0, 200) == block_size({64: 100_000}, 1000, 200) == 2**19
+    assert block_size({64: 2**23}, 2**17, 256) == 2**21
+    assert block_size({64: 10**9}, 10**7, 8000) == 2**22
