@@ -15,7 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import binary_as_matrix, each_group, lists_as_matrix, matrix_as_binary
@@ -33,6 +33,7 @@ _TILES_PER_PARTITION = 4
 _ESTIMATES_AT_ONCE = 2**19
 # A row with fewer components still takes about the room of one with this many.
 _LEAST_WIDTH = 16
+_CENTERS = "dimensions int, size long, center array<double>, seed long, first_draw double"
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,28 @@ class OneBitIndex:
         schema = schema_with(vectors, "bits binary, length double, alignment double")
         return cls(measured(vectors.mapInArrow(encode, schema)), centers, sizes, seed)
 
+    def save(self, path: str) -> None:
+        """Store the index in a folder that holds none yet. Its `centers` are written last."""
+        self.codes.write.parquet(f"{path}/codes")
+        centers = [
+            (dimensions, self.sizes[dimensions], center.tolist(), self.seed, _first_draw(self.seed))
+            for dimensions, center in self.centers.items()
+        ]
+        self.codes.sparkSession.createDataFrame(centers, _CENTERS).write.parquet(f"{path}/centers")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a saved index. Rotations are drawn from its seed again, so draws must be as then."""
+        rows = spark.read.schema(_CENTERS).parquet(f"{path}/centers").collect()
+        if any(row.first_draw != _first_draw(row.seed) for row in rows):
+            raise ValueError(f"{path} was built with other random numbers; build it again")
+        return cls(
+            spark.read.parquet(f"{path}/codes"),
+            {row.dimensions: np.array(row.center) for row in rows},
+            {row.dimensions: row.size for row in rows},
+            rows[0].seed if rows else 0,
+        )
+
     def search(
         self,
         queries: DataFrame,
@@ -129,6 +152,10 @@ def block_size(sizes: dict[int, int], n_queries: int, partitions: int) -> int:
     return min(max(math.isqrt(products // (_TILES_PER_PARTITION * partitions)), least), most)
 
 
+def _first_draw(seed: int) -> float:
+    return float(np.random.default_rng(seed).standard_normal())
+
+
 @dataclass(frozen=True)
 class _Frame:
     """The centre and rotation for the vectors of one length."""

@@ -88,6 +88,15 @@ def test_no_vectors(spark):
     assert OneBitIndex.build(table(spark, [(1, [1.0], 1)], EMBEDDINGS)).search(nothing).isEmpty()
 
 
+def test_a_saved_index_answers_as_before(spark, tmp_path):
+    embeddings = table(spark, clustered(300, 64) + clustered(30, 3, 1000), EMBEDDINGS)
+    queries = embeddings.where("vec_id % 100 = 0")
+    index = OneBitIndex.build(embeddings, seed=5)
+    index.save(str(tmp_path))
+    found = bag(OneBitIndex.load(spark, str(tmp_path)).search(queries))
+    assert found.total() == 40 and found == bag(index.search(queries))
+
+
 def test_blocks_grow_with_the_work_up_to_a_bound():
     assert block_size({}, 0, 200) == block_size({64: 100_000}, 1000, 200) == 2**19
     assert block_size({64: 2**23}, 2**17, 256) == 2**21
