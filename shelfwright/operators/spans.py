@@ -12,6 +12,9 @@ from shelfwright.functions.logic import any_of
 from shelfwright.functions.times import moment
 
 MAX_LISTED_VALUES = 256
+WANTED_SPANS = 64
+
+_LONGEST_PREFIX = 32
 
 
 @dataclass(frozen=True)
@@ -41,13 +44,16 @@ class Span:
 def near_values(rows: DataFrame, column: str) -> Column:
     """A filter that passes at least the rows' values of a column, for a table sorted by it.
 
-    A few values are named one by one, so the scan reads only their pages; many give their span.
+    A few values are named one by one, so the scan reads only their pages. Many give a span for each
+    cluster of them, so that one old key among new ones doesn't take in all that lies between.
     """
     listed = rows.select(column).dropna().distinct().take(MAX_LISTED_VALUES + 1)
     if len(listed) > MAX_LISTED_VALUES:
-        return Span.of(rows, column).holds(column)
+        tests = [span.holds(column) for span in _clusters(rows, column)]
+    else:
+        tests = [F.col(column) == _literal(value, rows, column) for (value,) in listed]
     # Parquet would judge its pages by an IN list's extremes alone. Pairing keeps the tree shallow.
-    tests = [F.lit(False), *(F.col(column) == _literal(value, rows, column) for (value,) in listed)]
+    tests.append(F.lit(False))
     while len(tests) > 1:
         tests = [any_of(pair) for pair in batched(tests, 2)]
     return tests[0]
@@ -64,6 +70,20 @@ def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     return [rows.where(past_start & ~past_end) for past_start, past_end in bounds]
 
 
+def _clusters(rows: DataFrame, column: str) -> list[Span]:
+    """The spans of values that begin alike, by the longest prefix that keeps them few."""
+    values = rows.select(F.col(column).alias("value")).dropna()
+    text = F.col("value").cast("string")
+    cut = values.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))))
+    prefixes = cut.groupBy("length").agg(F.approx_count_distinct(F.left(text, "length"))).collect()
+    longest = max(length for length, count in prefixes if count <= WANTED_SPANS)
+    groups = values.groupBy(F.left(text, F.lit(longest))).agg(F.min("value"), F.max("value"))
+    bounds = sorted(group[1:] for group in groups.take(MAX_LISTED_VALUES + 1))
+    if len(bounds) > MAX_LISTED_VALUES:
+        return [Span.of(rows, column)]
+    return [Span(*(_literal(value, rows, column) for value in ends)) for ends in bounds]
+
+
 def _literal(value: datetime | int | str | None, rows: DataFrame, column: str) -> Column:
     constant = moment(value) if isinstance(value, datetime) else F.lit(value)
     return constant.cast(rows.schema[column].dataType)
