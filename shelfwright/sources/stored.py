@@ -24,6 +24,8 @@ WRITES_PER_FOLD = 8
 
 _FOLD = "fold."
 
+Check = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -149,9 +151,14 @@ class StoredTable(Output):
         self.newest_by = list(newest_by)
         self._schemas = {}
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored."""
-        return self._scan([self._write(FULL, rows, batch)])
+    def replace(
+        self, rows: DataFrame, batch: str | None = None, check: Check | None = None
+    ) -> DataFrame:
+        """Make the rows the table's whole content, and return them as stored.
+
+        `check` sees them as written, before any reader does. If it raises, nothing changes.
+        """
+        return self._scan([self._write(FULL, rows, batch, check)])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add the rows, and return them as stored."""
@@ -255,10 +262,18 @@ class StoredTable(Output):
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows
 
-    def _write(self, kind: str, rows: DataFrame, batch: str | None) -> str:
+    def _write(
+        self, kind: str, rows: DataFrame, batch: str | None, check: Check | None = None
+    ) -> str:
         if self.sorted_by:
             rows = rows.sortWithinPartitions(self.sorted_by)
-        path = self._commit(kind, rows.write.parquet, batch)
+
+        def write(folder: str) -> None:
+            rows.write.parquet(folder)
+            if check:
+                check(self.spark.read.schema(rows.schema).parquet(folder))
+
+        path = self._commit(kind, write, batch)
         in_use = {commit.path for commit in _in_force(self.commits())} & self._schemas.keys()
         self._schemas = {known: self._schemas[known] for known in in_use} | {path: rows.schema}
         return path
