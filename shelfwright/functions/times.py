@@ -34,6 +34,11 @@ def parse_us_date(text: Column) -> Column:
     return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
+def format_us_date(value: Column) -> Column:
+    """A date written as `MM/dd/yyyy`."""
+    return F.format_string("%02d/%02d/%04d", F.month(value), F.day(value), F.year(value))
+
+
 def whole_units_between(start: Column, end: Column, unit: timedelta) -> Column:
     """How many units fit from start to end, rounded down; negative if the end comes first."""
     span = end - start

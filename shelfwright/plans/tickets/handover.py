@@ -18,6 +18,7 @@ from shelfwright.plans.tickets.documents import TICKET, has_header, tickets
 from shelfwright.sources.shop import Shop
 
 USUAL_HANDOVER_TIME = timedelta(hours=24)
+NO_TICKET, NOT_ACCEPTED = "NO_TICKET", "NOT_ACCEPTED"
 
 
 def never_accepted(api_calls: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def not_handed_over(overdue: DataFrame, documents: DataFrame, api_calls: DataFra
         .agg(F.count("accepted").alias("acceptances"))
     )
     has_no_ticket = F.col("acceptances").isNull()
-    stage = F.when(has_no_ticket, "NO_TICKET").otherwise("NOT_ACCEPTED")
+    stage = F.when(has_no_ticket, NO_TICKET).otherwise(NOT_ACCEPTED)
     return (
         lookup(overdue, progress, "order_number")
         .where(has_no_ticket | (F.col("acceptances") == 0))

@@ -85,17 +85,35 @@ class DropFolder:
 
         Nothing there is overwritten: a name that is taken gets the first free suffix `.1`, `.2`...
         """
+        files.make_folder(self.spark, f"{self.path}/{subfolder}")
+        self._move(names, "", f"{subfolder}/")
+
+    def stage(self, texts: DataFrame, subfolder: str) -> "DropFolder":
+        """Write rows of a name and a text as UTF-8 files into a subfolder, and return that."""
+
+        def write(system: FileSystem, root: str, name: str, content: str) -> None:
+            with system.open_output_stream(f"{root}/{name}", compression=None) as file:
+                file.write(content.encode())
 
+        staging = DropFolder(self.spark, f"{self.path}/{subfolder}")
+        files.make_folder(self.spark, staging.path)
+        staging.for_each(texts.toDF("name", "content"), write)
+        return staging
+
+    def release(self, names: DataFrame, subfolder: str) -> None:
+        """Like `archive`, but out of the subfolder."""
+        self._move(names, f"{subfolder}/", "")
+
+    def _move(self, names: DataFrame, old_prefix: str, new_prefix: str) -> None:
         def move(system: FileSystem, root: str, name: str) -> None:
             def is_absent(path: str) -> bool:
                 return system.get_file_info(path).type == FileType.NotFound
 
-            if not is_absent(f"{root}/{name}"):
-                target = f"{root}/{subfolder}/{name}"
+            source, target = f"{root}/{old_prefix}{name}", f"{root}/{new_prefix}{name}"
+            if not is_absent(source):
                 choices = (f"{target}.{number}" if number else target for number in count())
-                system.move(f"{root}/{name}", next(filter(is_absent, choices)))
+                system.move(source, next(filter(is_absent, choices)))
 
-        files.make_folder(self.spark, f"{self.path}/{subfolder}")
         self.for_each(spread(names.toDF("name"), "name"), move)
 
     def for_each(self, rows: DataFrame, action: Callable[..., None]) -> None:
