@@ -20,7 +20,7 @@ def assign_leases(
     length: timedelta,
     max_listed: int = MAX_LISTED_EVENTS,
 ) -> DataFrame:
-    """Add `opens_lease` and `lease_end` to events, taken per key in order of time and id.
+    """Add `opens_lease`, `opened_by` (an id) and `lease_end` to events, per key by time and id.
 
     An event at or after the end of the running lease opens the next; others don't extend it. Each
     lease depends on the one before, so a key's events are walked through as a list. A key with
@@ -47,7 +47,8 @@ def assign_leases(
         .withColumn("_opener", in_force)
         .select(
             *events.columns,
-            (F.col("_opener.id") == F.col(event_id)).alias("opens_lease"),
+            (F.col("_opener") == event).alias("opens_lease"),
+            F.col("_opener.id").alias("opened_by"),
             (F.col("_opener.at") + F.lit(length)).alias("lease_end"),
         )
     )

@@ -15,6 +15,9 @@ from shelfwright.sources.stored import StoredTable
 # How long a write keeps its product cached.
 CACHE_LIFETIME = timedelta(hours=36)
 
+# Who wrote an entry: the queue's consumer, a job that copies from the catalog, or a missed request.
+DELIVERY, REFRESH, REQUEST = "delivery", "refresh", "request"
+
 _RECENCY = ("cached_at", "message_id IS NULL", "message_id")
 
 
@@ -46,7 +49,10 @@ class CacheTable:
         self.lifetime = lifetime
 
     def apply(self, writes: DataFrame, batch: str | None = None) -> None:
-        """Store writes, which are rows of `sku`, `message_id`, `payload` and `delivered_at`."""
+        """Store writes, which are rows of `sku`, `message_id`, `payload` and `delivered_at`.
+
+        Unless they say whom they are `written_by`, those without a message count as a refresh.
+        """
         self.table.upsert(self._latest_entries(writes), batch)
 
     def catch_up(self, deliveries: DataFrame, as_of: datetime) -> None:
@@ -77,12 +83,16 @@ class CacheTable:
         return live.unionByName(rebuilt.join(overwritten, "sku", "left_semi"))
 
     def _latest_entries(self, writes: DataFrame) -> DataFrame:
+        if "written_by" not in writes.columns:
+            writer = F.when(F.isnull("message_id"), REFRESH).otherwise(DELIVERY)
+            writes = writes.withColumn("written_by", writer)
         entries = writes.select(
             "sku",
             "message_id",
             "payload",
             F.col("delivered_at").alias("cached_at"),
             (F.col("delivered_at") + F.lit(self.lifetime)).alias("expires_at"),
+            "written_by",
         )
         return last_by(entries, ["sku"], list(map(F.expr, _RECENCY)))
 

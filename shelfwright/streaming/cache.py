@@ -61,7 +61,7 @@ def cache_apply_stream(
     consumer = CacheConsumer(spark, output_dir, lifetime)
     deliveries = Shop(spark, data_dir).stream(DELIVERIES, pace.files_per_batch)
     consume(deliveries, consumer.handle, output_dir, "cache_apply", pace)
-    return consumer.cache.entries()
+    return consumer.cache.entries().drop("written_by")
 
 
 def consume_queue_folder(
