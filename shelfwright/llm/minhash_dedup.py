@@ -133,12 +133,13 @@ class _Search:
     def links(self, unsettled: DataFrame) -> DataFrame:
         """Enough links to connect all the similar nodes that share a bucket.
 
-        Pivots are tried again while much is left for the tiles and each try halves it.
+        Pivots are tried again while much is left for the tiles and each try halves it. Their links
+        are returned as the stars that they were merged into, so no chain is followed twice.
         """
         found, work_before = [], float("inf")
         while True:
-            found.append(self.scratch.write(self._pivot_links(unsettled)))
-            merged = components_of(found[-1]).toDF("component", "into")
+            found.append(components_of(self.scratch.write(self._pivot_links(unsettled))))
+            merged = found[-1].toDF("component", "into")
             members = lookup(unsettled, merged, "component").select(
                 "bucket", "node", "n_shingles", F.coalesce("into", "component").alias("component")
             )
