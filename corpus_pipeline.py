@@ -4,13 +4,15 @@ Each stage takes the documents that the stage before it kept. All but the last r
 that they were given, whatever else those are, with `n_chars` following a changed text. A document
 that loses all its content to a stage goes; one that came with a null or blank text is passed on.
 For null and repeated ids, see each operator. No documents in means no rows out.
+
+Texts reach Python in small batches, also when a stage is run and written on its own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.reuse import once
-from shelfwright.llm.frames import lean_writes
+from shelfwright.llm.frames import default_to_small_batches, lean_writes
 from shelfwright.llm.line_dedup import drop_boilerplate
 from shelfwright.llm.minhash_dedup import drop_near_duplicates
 from shelfwright.llm.packing import pack_documents
@@ -32,6 +34,7 @@ PASSAGE_BYTES = 100
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier trained on the folder's `labels` accepts; all, without labels."""
+    default_to_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     model = fit_quality_model(document_statistics(docs), labels)
     return docs.where(model.score_text(F.col("text")) >= LEAST_QUALITY)
@@ -50,6 +53,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each repeated passage only in the first document that has it."""
+    default_to_small_batches(spark)
     cleaned = remove_repeated_passages(_set_aside(docs), window=PASSAGE_BYTES)
     return _like(docs, cleaned, changed=F.size("removed_spans") > 0)
 

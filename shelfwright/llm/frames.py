@@ -6,10 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LEAN_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+# A batch is held several times over, by the worker and outside the JVM's heap.
+BATCH_BYTES = 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class PerWorker:
@@ -69,20 +70,34 @@ def grouped(rows: DataFrame, keys: tuple[str, ...], *then_by: str) -> DataFrame:
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *then_by)
 
 
+def default_to_small_batches(spark: SparkSession) -> None:
+    """The batches of `lean_writes` for a result that the caller will write, unless it set a size.
+
+    The setting stays in the session, as Spark reads it only when the result is computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 @contextmanager
-def lean_writes(spark: SparkSession, rows_per_file: int | None = None) -> Iterator[None]:
+def lean_writes(
+    spark: SparkSession, rows_per_file: int | None = None, batch_bytes: int = BATCH_BYTES
+) -> Iterator[None]:
     """Settings for writes that take all the text through Python; they never change a result.
 
     Workers get small batches, and shuffle files are freed at once, not at some later collection.
     """
-    settings = dict(_LEAN_SETTINGS)
+    settings = {_CLEANUP_SETTING: "true", _BATCH_SETTING: str(batch_bytes)}
     if rows_per_file:
         settings["spark.sql.files.maxRecordsPerFile"] = str(rows_per_file)
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

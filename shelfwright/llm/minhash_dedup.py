@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.components import components_of, with_components
-from shelfwright.llm.frames import all_slices, grouped, ids_and_texts, slice_of
+from shelfwright.llm.frames import all_slices, grouped, ids_and_texts, lean_writes, slice_of
 from shelfwright.llm.shingle_matching import SKETCH, TILE, ShingleMatcher
 from shelfwright.operators.joins import broadcast_if_short, lookup
 from shelfwright.runtime.scratch import ScratchTables, measured
@@ -61,7 +61,7 @@ def near_duplicate_groups(
         return texts.withColumn("sketch", sketch("text")).select(*texts.columns, "sketch.*")
 
     texts = ids_and_texts(documents).withColumnRenamed("doc_id", "node")
-    with ScratchTables(documents.sparkSession) as scratch:
+    with lean_writes(documents.sparkSession), ScratchTables(documents.sparkSession) as scratch:
         sketches = scratch.write(sketched(texts).drop("text", "registers"))
         linkable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
         sets = scratch.write(_distinct_sets(linkable))

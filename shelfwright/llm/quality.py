@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import lists_as_matrix, matrix_as_lists
-from shelfwright.llm.frames import ids_and_texts
+from shelfwright.llm.frames import ids_and_texts, lean_writes
 from shelfwright.llm.text_statistics import STATISTICS, text_statistics
 from shelfwright.operators.joins import lookup
 from shelfwright.runtime.scratch import ScratchTables
@@ -120,7 +120,8 @@ def fit_quality_model(
     means = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     examples = lookup(statistics, means.dropna(), "doc_id", "inner").select("statistics", "label")
     with ScratchTables(statistics.sparkSession) as scratch:
-        examples = scratch.write(examples)
+        with lean_writes(statistics.sparkSession):
+            examples = scratch.write(examples)
         center, scale = _center_and_scale(examples)
         draws = np.random.default_rng(seed).standard_normal((len(STATISTICS), frequencies))
         features = FourierFeatures(center, draws / (bandwidth * scale[:, None]))

@@ -21,6 +21,7 @@ from shelfwright.llm.arrays import (
     whole_groups,
 )
 from shelfwright.llm.hyperminhash import band_keys, may_reach, registers_of, rows_per_band
+from shelfwright.llm.memory import release_freed_memory
 from shelfwright.llm.words import CHUNK_BYTES, shingle_sets, shingles_of, word_hashes
 
 SKETCH = "struct<n_shingles: long, digest: binary, registers: binary, bands: array<long>>"
@@ -41,7 +42,9 @@ class ShingleMatcher:
     def sketch(self, texts: pa.Array) -> pa.Array:
         """A `SKETCH` of each text. Its `digest` is a 128-bit hash of the whole set."""
         costs = np.diff(flat_bytes(texts)[1]) + _SKETCHING_BYTES_PER_TEXT
-        return pa.concat_arrays([self._sketch(texts[part]) for part in slices(costs, CHUNK_BYTES)])
+        sketches = [self._sketch(texts[part]) for part in slices(costs, CHUNK_BYTES)]
+        release_freed_memory()
+        return pa.concat_arrays(sketches)
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
         words, _, offsets = word_hashes(texts)

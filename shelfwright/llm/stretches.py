@@ -28,6 +28,8 @@ LONGEST_WINDOW = 2**15 - 1
 # Anchors are found in blocks that fit the processor's cache; a position takes the low bits.
 _BLOCK = 2**15
 _POSITION_BITS = 16
+# Sorting takes about a hundred bytes a window, so keys are sorted in parts of about this many.
+WINDOWS_AT_ONCE = 2**17
 
 
 def anchor_length(window: int) -> int:
@@ -97,6 +99,16 @@ class Stretches:
     def repeated(self) -> np.ndarray:
         """Like `present`, for the windows that a document with a smaller id has here too."""
         rows, bins = self._contested()
+        repeated = np.zeros((len(self), most_windows(self.window)), bool)
+        parts = math.ceil(self.places["windows"][rows].sum() / WINDOWS_AT_ONCE)
+        part_of = bins % max(parts, 1)
+        for part in np.unique(part_of):
+            chosen = part_of == part
+            repeated[rows[chosen]] = self._repeated_among(rows[chosen], bins[chosen])
+        return repeated
+
+    def _repeated_among(self, rows: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The rows of `repeated` for all the stretches of some contested keys."""
         contested = self.take(rows)
         doc_ids, width = contested.places["doc_id"], self.text.shape[1]
         digits, present = digits_of(contested.text), contested.present()
@@ -107,9 +119,7 @@ class Stretches:
         first = first_equal(digits, stretch * width + shift, bins[stretch], self.window)
         found = np.zeros_like(present)
         found[stretch, shift] = doc_ids[stretch[first]] < doc_ids[stretch]
-        repeated = np.zeros((len(self), present.shape[1]), bool)
-        repeated[rows] = np.where((doc_ids[model] < doc_ids)[:, None], present, found[model])
-        return repeated
+        return np.where((doc_ids[model] < doc_ids)[:, None], present, found[model])
 
     def _contested(self) -> tuple[np.ndarray, np.ndarray]:
         """The stretches whose key occurs in several documents, by id, and a number for the key."""

@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import flat_bytes, list_rows, offsets_of, run_starts, slices
 from shelfwright.llm.frames import ids_and_texts, lean_writes, shuffle_partitions, unused_name
+from shelfwright.llm.memory import release_freed_memory
 from shelfwright.llm.stretches import LONGEST_WINDOW, SPAN, Stretches, most_windows
 from shelfwright.runtime.scratch import measured
 
@@ -120,8 +121,11 @@ class _Sort:
     hot_keys: Broadcast
 
     def deal_texts(self, reach: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, stretches in enumerate(_chunks(batches, self.window, self.chunk_bytes)):
-            yield from self._combine_and_deal(stretches, np.zeros(0, SPAN), reach, turn)
+        turns = count()
+        for stretches in _chunks(batches, self.window, self.chunk_bytes):
+            yield from self._combine_and_deal(stretches, np.zeros(0, SPAN), reach, next(turns))
+            del stretches
+            release_freed_memory()
 
     def deal_again(self, reach: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portions = chain.from_iterable(map(self._portions, _by_target(batches)))
@@ -139,6 +143,7 @@ class _Sort:
                 earlier, unsettled = stretches, (stretches.present() & ~repeated).any(axis=1)
                 spans = np.concatenate([spans, stretches.spans(repeated)])
                 yield pa.record_batch({name: spans[name].copy() for name in SPAN.names})
+        release_freed_memory()
 
     def _combine_and_deal(
         self, stretches: Stretches, spans: np.ndarray, reach: int, turn: int
@@ -238,7 +243,8 @@ def _with_cut(
     # A hash would be an eighth of what is shuffled, so it goes along only if ids don't suffice.
     variant = F.lit(0).cast("long") if most_rows == 1 else F.xxhash64("text")
     texts = texts.withColumn("variant", variant)
-    with lean_writes(documents.sparkSession):
+    # A batch is dealt as one chunk, and smaller ones would make parcels too small to compress.
+    with lean_writes(documents.sparkSession, batch_bytes=BUCKET_BYTES):
         spans = measured(repeated_spans(texts, total_bytes or 0, window, **tuning))
 
     owner, cut = unused_name(documents, "owner"), unused_name(documents, "cut")

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfwright.llm.arrays import flat_bytes, text_slices
+from shelfwright.llm.memory import release_freed_memory
 from shelfwright.llm.words import CHUNK_BYTES, distinct_per_row, shingle_sets, word_hashes
 
 _PROSE_MARKS = ".,;:'\"()-?"
@@ -37,6 +38,7 @@ STATISTICS = (
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of `STATISTICS` for each text; all zero for a null or empty one."""
     parts = [_statistics(texts[part]) for part in text_slices(texts, CHUNK_BYTES)]
+    release_freed_memory()
     return np.concatenate([np.zeros((0, len(STATISTICS))), *parts])
 
 

@@ -13,11 +13,12 @@ from tokenizers import Tokenizer
 
 from shelfwright.llm.arrays import binary_rows, flat_bytes, offsets_of, text_slices
 from shelfwright.llm.frames import PerWorker
+from shelfwright.llm.memory import release_freed_memory
 from shelfwright.llm.word_cache import Encoded, WordCache
 
 # How much text a task encodes at a time, and how much of that it hands to the library at once.
-_CHUNK_BYTES = 5 * 2**20
-_CALL_BYTES = 2**18
+_CHUNK_BYTES = 2**20
+_CALL_BYTES = 2**16
 _WORDS_PER_STRING = 256
 
 
@@ -51,8 +52,9 @@ class DocumentEncoder:
     def encode_batches(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """The `doc_id` values, token ids and offsets of a few megabytes of `text` at a time."""
+        """The `doc_id` values, token ids and offsets of about a megabyte of `text` at a time."""
         for batch in batches:
+            release_freed_memory()
             for part in text_slices(batch["text"], _CHUNK_BYTES):
                 yield batch["doc_id"][part], *self.encode(batch["text"][part])
 

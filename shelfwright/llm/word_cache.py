@@ -11,7 +11,7 @@ from shelfwright.llm.arrays import binary_rows, flat_bytes, mixed, offsets_of, r
 # Flat token ids, and the offsets at which each text's ids begin.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-SLOTS = 2**20
+SLOTS = 2**19
 # A slot has room for a word and its length in so many bytes, and for so many ids.
 _KEY_BYTES, _MOST_IDS = 24, 14
 

@@ -11,7 +11,7 @@ from xxhash import xxh3_64_intdigest
 from shelfwright.llm.arrays import mixed, offsets_of, ranges, run_starts
 
 # How much text a task splits into words at a time.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
 # Flat values, and the offsets at which each text's values begin.
 Ragged = tuple[np.ndarray, np.ndarray]
