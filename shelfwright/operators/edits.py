@@ -1,12 +1,15 @@
 """Finding strings that are one edit apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
 from shelfwright.runtime.partitions import spread
+from shelfwright.runtime.scratch import measured
 
 BLOCK_LENGTH = 128
+# Up to so many texts are compared in pairs, which costs less than shuffling all their slips.
+FEW_TEXTS = 256
 
 _INSERT, _DELETE, _REPLACE, _SWAP = "i", "d", "r", "s"
 
@@ -52,9 +55,6 @@ def with_slips(rows: DataFrame) -> DataFrame:
     step = F.greatest(F.sqrt(places).cast("int"), F.lit(BLOCK_LENGTH))
     outside = F.lower(F.concat(F.left(text, start), F.substr(text, start + step + width)))
     block = F.col("_block")
-    taken = F.substr(block, place, width)
-    swapped = F.when(edit == _SWAP, F.least(taken, F.reverse(taken))).otherwise("")
-    around = F.lower(F.overlay(block, F.lit(""), place, width))
     others = [name for name in rows.columns if name != "text"]
     return (
         rows.withColumn("_edit", F.explode(F.lit([_INSERT, _REPLACE, _SWAP])))
@@ -67,9 +67,91 @@ def with_slips(rows: DataFrame) -> DataFrame:
             F.substr(text, start + 1, step + width - 1).alias("_block"),
         )
         .withColumn("_place", F.explode(F.sequence(F.lit(1), F.length(block) + 1 - width)))
-        .where(taken == F.lower(taken))
-        .select(*others, F.concat_ws("/", "_context", place, swapped, around).alias("slip"))
+        .where(_may_slip(block, place, width))
+        .select(*others, _slip(F.col("_context"), block, place, width).alias("slip"))
+    )
+
+
+def with_shared_slips(rows: DataFrame, few: int = FEW_TEXTS) -> DataFrame:
+    """Enough of `with_slips` that texts of a `block` which are one apart still share a `slip`.
+
+    A text has three slips a character, and hardly any is shared. So in a block of `few` short texts
+    only one slip is kept for each pair that has some in common. A larger block is first split by
+    the halves of its texts, and only parts that are still large get all their slips. `few` doesn't
+    change which texts meet. Texts are distinct in their block, and `rows` is read several times.
+    """
+    in_blocks, crowded = _slips_of_pairs(rows.withColumn("_part", F.xxhash64("block")), few)
+    halves = F.array(*[F.xxhash64("block", half) for half in _halves(_folded("text"))])
+    crowded = spread(measured(crowded), "block", "text").withColumn("_part", F.explode(halves))
+    in_halves, crowded = _slips_of_pairs(crowded, few)
+    rest = with_slips(spread(crowded, "block", "text").distinct())
+    return in_blocks.unionByName(in_halves).unionByName(rest)
+
+
+def _slips_of_pairs(rows: DataFrame, few: int) -> tuple[DataFrame, DataFrame]:
+    """The slips that pairs share in each small `_part`, and the rows of all other parts."""
+    is_large = (F.count("*") > few) | (F.max(F.length("text")) >= BLOCK_LENGTH)
+    large = measured(rows.groupBy("_part").agg(is_large.alias("_large")).where("_large"))
+    small = lookup(rows, large, "_part", "left_anti")
+    one, other = _folded("one.text"), _folded("other.text")
+    same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    may_share = [
+        F.col("one._part") == F.col("other._part"),
+        F.col("one.block") == F.col("other.block"),
+        F.col("one.text") < F.col("other.text"),
+        F.levenshtein(one, other, 2) >= 0,
+        (F.levenshtein(one, other, 1) >= 0) | same_letters,
+    ]
+    shared = F.array_intersect(_all_slips(F.col("one.text")), _all_slips(F.col("other.text")))
+    slips = (
+        small.alias("one")
+        .join(small.alias("other").hint("merge"), may_share)
+        .withColumn("slip", F.explode(F.slice(shared, 1, 1)))
+        .select(F.inline(F.array(F.struct("one.*"), F.struct("other.*"))), "slip")
     )
+    return slips.drop("_part", "text"), lookup(rows, large, "_part", "left_semi").drop("_part")
+
+
+def _halves(text: Column) -> list[Column]:
+    """Beginnings and ends of a text, one of which it shares with any text that is a slip away.
+
+    They are cut for the length of the shorter of the two. A character lies between them, so that
+    not even a swap touches both.
+    """
+    halves = []
+    for length in (F.length(text), F.length(text) - 1):
+        head = ((length - 1) / 2).cast("int")
+        halves.append(F.concat_ws("<", length, F.left(text, head)))
+        halves.append(F.concat_ws(">", length, F.right(text, length - 1 - head)))
+    return halves
+
+
+def _folded(text: str) -> Column:
+    """In small letters, with one form of sigma, which alone is lowered by what stands around it."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
+def _all_slips(text: Column) -> Column:
+    """What `with_slips` gives for a text shorter than `BLOCK_LENGTH`, as an array."""
+
+    def of_width(width: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        places = F.filter(places, lambda place: _may_slip(text, place, width))
+        return F.transform(places, lambda place: _slip(F.lit(0), text, place, width))
+
+    return F.concat(*[of_width(F.lit(width)) for width in (0, 1, 2)])
+
+
+def _may_slip(block: Column, place: Column, width: Column) -> Column:
+    taken = F.substr(block, place, width)
+    return (F.length(taken) == width) & (taken == F.lower(taken))
+
+
+def _slip(context: Column, block: Column, place: Column, width: Column) -> Column:
+    taken = F.substr(block, place, width)
+    swapped = F.when(width == 2, F.least(taken, F.reverse(taken))).otherwise("")
+    around = F.lower(F.overlay(block, F.lit(""), place, width))
+    return F.concat_ws("/", context, place, swapped, around)
 
 
 def _blocks(strings: DataFrame, shortening_edit: str, block_length: int) -> DataFrame:

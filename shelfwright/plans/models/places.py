@@ -7,7 +7,7 @@ and "7 W Oak" are two houses. Spellings that match over any number of steps are
 
 A slip in a number would usually be the neighbours' address. So it counts only for a group that has
 a single recipient, which then joins that recipient's address a slip away. Groups that several
-people use are never joined. Spellings aren't compared in pairs, but meet on shared signatures.
+people use are never joined. Spellings meet on shared signatures; only a few are ever paired.
 """
 
 from collections.abc import Mapping
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.reuse import once
 from shelfwright.functions.text import null_if_empty, or_empty
-from shelfwright.operators.edits import with_slips
+from shelfwright.operators.edits import with_shared_slips
 from shelfwright.operators.graphs import cluster_by_shared_values
 from shelfwright.operators.joins import lookup
 from shelfwright.plans.orders.terms import SHIPPING
 from shelfwright.runtime.partitions import spread
-from shelfwright.runtime.scratch import checkpoint, measured
+from shelfwright.runtime.scratch import measured
 from shelfwright.sources.shop import Shop
 
 PLACE_FIELDS = ("street", "city", "region", "country_id", "postcode")
@@ -113,20 +113,21 @@ def comparable_texts(distinct: DataFrame) -> DataFrame:
 def matches(texts: DataFrame) -> DataFrame:
     """For each `node` that matches another: its `group`, and its `circle` under its recipient.
 
-    Slips are worked out once per distinct text, and only in blocks that hold another.
+    Slips are worked out once per distinct text. A text that meets no other is dropped early, so
+    the bytes moved for an address don't rise with the number of streets in its town.
     """
-    texts = texts.select(
-        F.struct("by_recipient", "node").alias("node"),
-        F.concat_ws(" ", "by_recipient", "block").alias("block"),
-        "text",
+    texts = texts.withColumn("block", F.concat_ws(" ", "by_recipient", "block"))
+    keys = ["by_recipient", "block", "text"]
+    distinct = measured(
+        texts.groupBy(keys).agg(F.min("node").alias("node"), (F.count("*") > 1).alias("copied"))
     )
-    distinct = texts.groupBy("block", "text").agg(F.min("node").alias("node"))
-    crowded = distinct.groupBy("block").count().where(F.col("count") > 1)
-    slips = with_slips(spread(lookup(distinct, crowded, "block", "left_semi"), "node"))
-    entries = texts.select("node", "block", F.lower("text").alias("slip")).unionByName(slips)
+    copies = lookup(texts, distinct.where("copied"), keys, "left_semi")
+    slips = with_shared_slips(distinct.drop("copied"))
+    entries = copies.withColumnRenamed("text", "slip").unionByName(slips)
+    node = F.struct("by_recipient", "node")
     # Two hashes, as 64 bits would collide among billions of entries.
     value = F.struct(*[F.xxhash64(F.lit(seed), "block", "slip") for seed in (1, 2)])
-    clusters = cluster_by_shared_values(entries.select("node", value.alias("value")))
+    clusters = cluster_by_shared_values(entries.select(node.alias("node"), value.alias("value")))
     by_recipient, first = F.col("node.by_recipient"), F.col("cluster.node")
     return clusters.groupBy(F.col("node.node").alias("node")).agg(
         F.min(F.when(~by_recipient, first)).alias("group"),
@@ -174,15 +175,15 @@ def match_places(addresses: DataFrame) -> DataFrame:
     `place_id` is the place's first address. The standard form is its most complete one, then the
     most used, then the oldest.
     """
-    written = checkpoint(spellings(addresses))
-    distinct = checkpoint(
+    written = measured(spellings(addresses))
+    distinct = measured(
         written.groupBy("spelling", "recipient", "form").agg(
             F.min("address_id").alias("node"), F.count("*").alias("uses")
         )
     )
     grouped = distinct.join(matches(measured(comparable_texts(distinct))), "node", "left")
-    grouped = checkpoint(grouped.withColumn("group", F.coalesce("group", "node")))
-    placed = checkpoint(with_homes(grouped))
+    grouped = measured(grouped.withColumn("group", F.coalesce("group", "node")))
+    placed = measured(with_homes(grouped))
     completeness = sum(F.col("form")[field].isNotNull().cast("int") for field in PLACE_FIELDS)
     merit = F.struct(completeness, "uses", F.bitwise_not("oldest"))
     places = (
@@ -192,15 +193,15 @@ def match_places(addresses: DataFrame) -> DataFrame:
         .agg(F.min("oldest"), F.sum("uses"), F.max_by("form", merit))
         .toDF("home", "place_id", "place_addresses", "standard")
     )
-    matched = lookup(written, placed.select("spelling", "home"), "spelling")
-    return lookup(matched, places, "home").select(
-        "address_id",
-        "order_id",
+    matched = lookup(placed, places, "home").select(
+        "spelling",
         "place_id",
         "place_addresses",
         "standard.*",
         F.col("form").eqNullSafe(F.col("standard")).alias("is_standard"),
     )
+    uses = written.select("address_id", "order_id", "spelling")
+    return lookup(uses, matched, "spelling").drop("spelling")
 
 
 def recipient_address_matching(spark: SparkSession, data_dir: str) -> DataFrame:

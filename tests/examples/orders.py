@@ -60,13 +60,17 @@ def quantities_round_away_from_zero():
     ]
 
 
-@example(order_rejects, "order_id", "reason")
+@example(order_rejects)
 def the_first_fault_is_named():
     return [
         [*product(1, "a"), *map(order, (1, 2, 3)), order(4, status=""), order(5, state=None)],
         [payment(1, entity_id=1, method=None), *map(payment, (1, 2, 3, 4))],
         [item(1, "x"), item(1, "x"), item(2, "x"), item(2, "x"), item(3, "a ")],
-    ], [(1, "NULL_REQUIRED_FIELD"), (2, "DUPLICATE_SKU"), (3, "MISSING_PRODUCT")]
+    ], [
+        (1, "000000001", "NULL_REQUIRED_FIELD"),
+        (2, "000000002", "DUPLICATE_SKU"),
+        (3, "000000003", "MISSING_PRODUCT"),
+    ]
 
 
 @example(order_double_submissions)

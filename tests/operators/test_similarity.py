@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from shelfwright.operators.edits import one_edit_neighbours, with_slips
+from shelfwright.operators.edits import one_edit_neighbours, with_shared_slips, with_slips
 from shelfwright.operators.similarity import pairs_by_rare_words, similar_sets
 from tests.support.frames import frame, tuples
 
@@ -53,6 +53,25 @@ def test_texts_share_a_slip_only_if_one_edit_or_swap_apart(spark, prefix):
     }
 
 
+@pytest.mark.parametrize("few", [1, 12, 1000])
+def test_shared_slips_join_the_same_texts_as_all_slips(spark, few):
+    def meetings(slips) -> set[tuple[int, int]]:
+        holders = defaultdict(set)
+        for block, slip, number in tuples(slips, "block", "slip", "number"):
+            holders[block, slip].add(number)
+        return {pair for some in holders.values() for pair in combinations(sorted(some), 2)}
+
+    random = Random(4)
+    texts = {
+        (block, prefix + "".join(random.choices("aabAé😀", k=random.randrange(6))))
+        for block, prefix in enumerate(["", "", "elm", "xy" * 62])
+        for _ in range(200)
+    }
+    rows = frame(spark, [(n, *text) for n, text in enumerate(sorted(texts))], "number block text")
+    expected = meetings(with_slips(rows))
+    assert len(expected) > 1000 and meetings(with_shared_slips(rows, few)) == expected
+
+
 @pytest.mark.parametrize("threshold", ["1/2", "4/5", "19/20", "1"])
 def test_similar_sets_finds_every_pair_of_short_and_long_sets(spark, threshold):
     random = Random(2)

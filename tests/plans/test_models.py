@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from shelfwright.operators.graphs import cluster_by_shared_values
 from shelfwright.plans.models.anomalies import order_anomaly_scores, rank_by_surprise
 from shelfwright.plans.models.cancellations import order_cancel_risk, score_new_orders
 from shelfwright.plans.models.categories import product_category_model
@@ -255,3 +256,25 @@ def test_spellings_of_one_place_are_merged_and_its_neighbours_are_not(spark, add
     standard = matched[4]["street"], matched[4]["postcode"], matched[4]["place_addresses"]
     assert standard == ("12 Maple Ridge St", "98000", 8)
     assert [number for number in range(8) if matched[number]["is_standard"]] == [1, 2]
+
+
+@pytest.mark.parametrize("streets", [100, 1000])
+def test_unrelated_streets_of_a_crowded_town_leave_no_signatures(
+    spark, add_rows, monkeypatch, streets
+):
+    signatures = []
+
+    def counted(holdings):
+        signatures.append(holdings.count())
+        return cluster_by_shared_values(holdings)
+
+    monkeypatch.setattr("shelfwright.plans.models.places.cluster_by_shared_values", counted)
+    random = Random(5)
+    names = ["Maple", "Mapel", *("".join(random.choices("abcdefgh", k=16)) for _ in range(streets))]
+    rows = [
+        address(1, entity_id=n, firstname=f"N{n}", street=f"1 {name} St")
+        for n, name in enumerate(names)
+    ]
+    places = by_key(recipient_address_matching(spark, add_rows(rows)), "address_id", "place_id")
+    assert places == {n: n for n in range(len(names))} | {1: 0}
+    assert signatures[0] < 10
