basket_pairs: gather baskets once and pair them as numbers

Symptom: basket_pairs shuffled 131 MB for 37 MB of input.
Evidence: Sizing, listing, merging and counting the baskets took four shuffles (41 MB), and 3.3 million candidate pairs travelled as two sku texts each (48 MB), of which 123 thousand were kept.
Fix: Gather the baskets in one shuffle as lists of sku numbers, take sizes, count and pairs from those lists, and name only the pairs that are kept. Huge baskets are still set aside or tiled.
Effect: at 1 GB of input CPU 430 -> 462 s, shuffle 1.54 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 445 -> 436 MB; at 6 GB of input CPU 1778 -> 1403 s, shuffle 9.19 -> 6.30 GB, spill 3.09 -> 0.92 GB, read 0.57 -> 0.65 GB, longest task 48 -> 15 s, peak JVM execution memory of a task 1426 -> 1074 MB; with hot keys, at 1 GB of input CPU 1099 -> 636 s, shuffle 4.49 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 774 -> 369 MB.

@@ -6,33 +6,53 @@ from pyspark.sql import functions as F
 from shelfwright.operators.groups import top_per_group
 from shelfwright.operators.joins import lookup, multiplying_join
 from shelfwright.runtime.partitions import spread
-from shelfwright.runtime.scratch import checkpoint
+from shelfwright.runtime.scratch import checkpoint, measured
 
 TILE_SIZE = 512
+# Up to this many items have so few pairs that it doesn't pay to shuffle them in search of equals.
+SHORT_TILE = 16
 
 
-def shared_baskets(members: DataFrame, at_least: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def basket_lists(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Every `basket` with its sorted `items`, or with null if they don't fit in a tile.
+
+    One item too many shows that they don't, so no task shuffles more of a huge basket than that.
+    """
+    leading = top_per_group(members, ["basket"], [F.asc_nulls_last("item")], tile_size + 1, "place")
+    if_they_fit = F.when(F.size("items") <= tile_size, F.col("items"))
+    return checkpoint(_tiles(leading, ["basket"]).withColumn("items", if_they_fit))
+
+
+def shared_baskets(
+    members: DataFrame, at_least: int, tile_size: int = TILE_SIZE, lists: DataFrame | None = None
+) -> DataFrame:
     """Rows of `item_a` < `item_b` and `baskets`, for pairs that share `at_least` baskets.
 
-    `members` holds distinct rows of `basket` and `item`, and is read several times.
+    `members` holds distinct rows of `basket` and `item`, and is read up to twice. `lists` are their
+    `basket_lists`, if the caller has them already.
 
     A huge basket has far more pairs than can ever reach the threshold. But a pair that does reach
     it also meets outside the `at_least - 1` largest baskets of each of its items. So each item
     sets those aside, pairs are found in what remains, and the baskets set aside are then counted
     for just these pairs. What remains of a large basket is paired in tiles, spread over tasks.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = checkpoint(sizes.where(F.col("size") > tile_size))
-    if large.isEmpty():
-        counts = _count(_pairs_within(_tiles(members, ["basket"])))
+    if lists is None:
+        lists = basket_lists(members, tile_size)
+    pairs = _pairs_within(lists)
+    unlisted = measured(lists.where(F.isnull("items")).select(F.col("basket").alias("unlisted")))
+    if unlisted.isEmpty():
+        counts = _count(pairs)
     else:
-        in_large = lookup(members, large, "basket", "inner")
+        is_unlisted = F.col("basket").eqNullSafe(F.col("unlisted"))
+        in_large = checkpoint(members.join(unlisted, is_unlisted, "left_semi"))
+        large = checkpoint(in_large.groupBy("basket").agg(F.count("*").alias("size")))
+        sized = lookup(in_large, large, "basket", "inner")
         largest_first = [F.desc("size"), "basket"]
-        aside = top_per_group(in_large, ["item"], largest_first, at_least - 1, "place")
+        aside = top_per_group(sized, ["item"], largest_first, at_least - 1, "place")
         aside = checkpoint(aside.select("basket", "item"))
-        kept = members.join(aside, ["basket", "item"], "left_anti")
-        found = checkpoint(_count(_tiled_pairs(kept, large, tile_size)))
-        counts = _add_baskets_set_aside(found, aside, in_large.select("basket", "item"))
+        kept = in_large.join(aside, ["basket", "item"], "left_anti")
+        found = checkpoint(_count(pairs.union(_tiled_pairs(kept, large, tile_size))))
+        counts = _add_baskets_set_aside(found, aside, in_large)
     return counts.where(F.col("baskets") >= at_least)
 
 
@@ -41,9 +61,15 @@ def _tiles(members: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _pairs_within(tiles: DataFrame) -> DataFrame:
-    """The pairs in each tile. Equal tiles are paired once, with their number as `baskets`."""
-    distinct = tiles.where(F.size("items") > 1).groupBy("items").agg(F.count("*").alias("baskets"))
-    firsts = distinct.select("*", F.posexplode("items").alias("place", "item_a"))
+    """The pairs in stored tiles. Equal long ones are paired once, with their number as `baskets`.
+
+    Long tiles are few bytes but many pairs, so they get as many tasks as all the tiles lie in.
+    """
+    is_short = F.size("items") <= SHORT_TILE
+    short = tiles.where(is_short).select("items", F.lit(1).alias("baskets"))
+    long = tiles.where(~is_short).groupBy("items").agg(F.count("*").alias("baskets"))
+    long = long.repartition(max(tiles.rdd.getNumPartitions(), 1))
+    firsts = short.union(long).select("*", F.posexplode("items").alias("place", "item_a"))
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
     return firsts.select("item_a", F.explode(later_items).alias("item_b"), "baskets")
 

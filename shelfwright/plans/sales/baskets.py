@@ -3,15 +3,15 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwright.operators.cooccurrence import shared_baskets
+from shelfwright.operators.cooccurrence import basket_lists, shared_baskets
 from shelfwright.operators.graphs import page_rank
 from shelfwright.operators.itemsets import frequent_sets
 from shelfwright.operators.joins import lookup
 from shelfwright.plans.orders.terms import items_of, simple_items, standing_orders
-from shelfwright.runtime.scratch import checkpoint
+from shelfwright.runtime.scratch import checkpoint, measured
 from shelfwright.sources.shop import Shop
 
 
@@ -21,15 +21,39 @@ def basket_members(orders: DataFrame, items: DataFrame) -> DataFrame:
     return checkpoint(items_of(standing_orders(orders), lines).toDF("basket", "item").distinct())
 
 
+def numbered(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members with a number for each sku, and each `number` with its `item` and basket `count`.
+
+    A sku's number is its hash, which a member can work out where it is. Only the rare skus that
+    share a hash need looking up: they get numbers of their own, beyond any hash.
+    """
+    hashed = F.hash("item")
+    shares_hash = F.count("*").over(Window.partitionBy(hashed)) > 1
+    spare = F.when(shares_hash, 2**31 + F.monotonically_increasing_id())
+    skus = measured(members.groupBy("item").count().withColumn("spare", spare))
+    clashes = measured(skus.select("item", "spare").dropna())
+    number = F.when(F.col("item").isNotNull(), F.coalesce("spare", hashed))
+    return (
+        lookup(members, clashes, "item").select("basket", number.alias("item")),
+        skus.select(number.alias("number"), "item", "count"),
+    )
+
+
 def pairs_with_lift(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs that share enough baskets, and how many times more that is than chance gives."""
-    basket_count = members.agg(F.count_distinct("basket").cast("double")).scalar()
-    support = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    pairs = shared_baskets(members, min_baskets)
+    """The pairs that share enough baskets, and how many times more that is than chance gives.
+
+    Far more pairs are counted than kept, so they are counted as numbers and named afterwards.
+    """
+    members, skus = numbered(members)
+    lists = basket_lists(members)
+    basket_count = lists.agg(F.count("basket").cast("double")).scalar()
+    support = skus.where(F.col("count") >= min_baskets).select("number", F.struct("item", "count"))
+    pairs = shared_baskets(members, min_baskets, lists=lists)
     for side in "ab":
-        pairs = lookup(pairs, support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
-    lift = F.col("baskets") * basket_count / F.col("baskets_a") / F.col("baskets_b")
-    return pairs.select("item_a", "item_b", "baskets", lift).toDF(
+        pairs = lookup(pairs, support.toDF(f"item_{side}", side), f"item_{side}")
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    lift = F.col("baskets") * basket_count / first["count"] / second["count"]
+    return pairs.select(first["item"], second["item"], "baskets", lift).toDF(
         "sku_a", "sku_b", "baskets", "lift"
     )
 

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from shelfwright.operators.cooccurrence import shared_baskets
+from shelfwright.operators.cooccurrence import SHORT_TILE, basket_lists, shared_baskets
 from shelfwright.operators.itemsets import frequent_sets
 from tests.support.frames import frame, tuples
 
@@ -29,6 +29,25 @@ def test_pair_counts_are_exact_with_baskets_larger_than_a_tile(spark, at_least,
     assert tuples(shared_baskets(members(spark, baskets), at_least, tile_size)) == expected
 
 
+def test_a_basket_is_listed_whole_or_not_at_all(spark):
+    lists = basket_lists(members(spark, ["a", "cba", "abcd", "abcdefgh"]), tile_size=3)
+    assert tuples(lists) == [(0, ["a"]), (1, ["a", "b", "c"]), (2, None), (3, None)]
+
+
+def test_equal_baskets_all_count_whether_short_or_long(spark):
+    baskets = [range(SHORT_TILE)] * 2 + [range(SHORT_TILE + 1)] * 3 + [range(SHORT_TILE + 2)]
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    expected = sorted((*pair, count) for pair, count in counts.items())
+    assert tuples(shared_baskets(members(spark, baskets), 1)) == expected
+
+
+@pytest.mark.parametrize("tile_size", [2, 512])
+def test_a_null_item_pairs_with_nothing_and_a_null_basket_is_a_basket(spark, tile_size):
+    rows = [(basket, item) for basket in (1, None) for item in (None, "a", "b", "c")]
+    pairs = shared_baskets(frame(spark, rows, "basket item"), 2, tile_size)
+    assert tuples(pairs) == [("a", "b", 2), ("a", "c", 2), ("b", "c", 2)]
+
+
 def test_one_huge_basket_is_counted_without_being_paired(spark):
     baskets = [list(range(100_000)), [1, 2, 3], [2, 3], [7, 100_001]]
     assert tuples(shared_baskets(members(spark, baskets), 2)) == [(1, 2, 2), (1, 3, 2), (2, 3, 3)]

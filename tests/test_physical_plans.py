@@ -30,6 +30,16 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def shuffles_of(plan_of):
+    def carried_columns(result: DataFrame) -> list[set[str]]:
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+        assert inputs, "nothing is shuffled"
+        return [set(re.findall(r"(\w+)#\d", columns)) for columns in inputs]
+
+    return carried_columns
+
+
 @pytest.fixture(scope="module")
 def without_broadcasts(spark):
     """A session that takes every table to be too large to broadcast."""
@@ -122,3 +132,11 @@ def test_orders_are_checked_and_assembled_from_one_pass_over_the_items(spark, sa
         tables = OrderTables.of(Shop(spark, sample_dir)).with_lines_in(scratch)
         read = " ".join(documents(checked_headers(tables), tables).inputFiles())
     assert "sales_order_address" in read and not re.findall("sales_order_item|catalog_", read)
+
+
+def test_pairs_are_shuffled_as_numbers_from_baskets_that_were_gathered_once(
+    spark, sample_dir, plan_of, shuffles_of
+):
+    pairs = all_jobs()["basket_pairs"](spark, sample_dir)
+    assert re.search(r"hashpartitioning\(item_a#\d+L, item_b#\d+L", plan_of(pairs))
+    assert not any("basket" in columns for columns in shuffles_of(pairs))
