@@ -2,10 +2,11 @@ import json
 from datetime import datetime, timedelta
 from functools import partial
 
-from shelfwright.plans.orders.documents import order_documents
+from shelfwright.plans.orders.documents import order_documents, order_line_items
 from shelfwright.plans.orders.incremental import DocumentStore, order_documents_upsert
 from shelfwright.sources.stored import Output, StoredTable
 from tests.support.comparison import assert_as_defined, by_key
+from tests.support.frames import tuples
 from tests.support.rows import EARLIER, NOW, address, item, order, payment, product, write_tables
 
 
@@ -38,6 +39,31 @@ def test_the_export_writes_documents_and_sets_unreadable_orders_aside(spark, add
     }
 
 
+def test_only_paid_orders_without_a_gap_or_a_faulty_line_have_lines(spark, add_rows):
+    required = ["increment_id", "state", "status", "shipping_description"]
+    required += ["base_grand_total", "base_shipping_amount"]
+    data_dir = add_rows(
+        product(1, "tent", name="Tent") + product(2, "tent", name="Other") + product(3, None),
+        [order(number) for number in range(1, 8)],
+        [order(number, **{field: None}) for number, field in enumerate(required, start=8)],
+        [payment(2, method=None), *[payment(number) for number in range(1, 15) if number != 3]],
+        [item(number, "tent") for number in (*range(1, 15), None)],
+        [item(4, None), item(5, "gone"), item(6, "tent")],
+        [*product(4, "rope"), item(7, "rope", None), item(1, "gone", product_type="bundle")],
+    )
+    assert tuples(order_line_items(spark, data_dir), "order_id", "name") == [(1, "Tent")]
+
+
+def test_repeated_orders_repeat_no_line_and_a_repeated_item_rejects_its_order(spark, add_rows):
+    data_dir = add_rows(
+        product(1, "tent") * 2,
+        [order(1), order(1), order(2), order(2, status=None), order(3)],
+        [payment(number) for number in (1, 2, 3)] * 2,
+        [item(1, "tent", 2.5), item(2, "tent", -0.5), *[item(3, "tent")] * 2],
+    )
+    assert tuples(order_line_items(spark, data_dir), "order_id", "quantity") == [(1, 3), (2, -1)]
+
+
 def test_stored_documents_follow_the_orders_through_a_stop(spark, tmp_path, output_dir, stopper):
     long_ago, paid = NOW - timedelta(days=9), [payment(number) for number in range(1, 7)]
     before = write_tables(

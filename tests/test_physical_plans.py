@@ -140,3 +140,11 @@ def test_pairs_are_shuffled_as_numbers_from_baskets_that_were_gathered_once(
     pairs = all_jobs()["basket_pairs"](spark, sample_dir)
     assert re.search(r"hashpartitioning\(item_a#\d+L, item_b#\d+L", plan_of(pairs))
     assert not any("basket" in columns for columns in shuffles_of(pairs))
+
+
+def test_order_lines_are_shuffled_without_product_texts_or_header_fields(
+    without_broadcasts, sample_dir, shuffles_of
+):
+    for columns in shuffles_of(all_jobs()["order_line_items"](without_broadcasts, sample_dir)):
+        assert not {"order_id", "description"} <= columns
+        assert not {"state", "status"} & columns
