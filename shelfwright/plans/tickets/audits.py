@@ -8,6 +8,7 @@ from shelfwright.functions.reuse import once
 from shelfwright.functions.text import names_where, split_outside_quotes
 from shelfwright.operators.groups import last_by
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.spans import Span
 from shelfwright.plans.orders.documents import address_labels
 from shelfwright.plans.orders.terms import ADDRESS_FIELDS, SHIPPING, order_per_number, simple_items
 from shelfwright.plans.tickets import records as layout
@@ -40,31 +41,39 @@ def shifted_headers(entries: DataFrame) -> DataFrame:
 
 
 def unit_differences(documents: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per order number and sku, where the current tickets and the order differ in units."""
-    versions = documents.select("pick_ticket_number", *VERSION_ORDER, "order_number", "line_items")
+    """Per order number and sku, where the current tickets and the order differ in units.
+
+    Orders are looked up by the tickets' order numbers alone, while their lines stay where they are.
+    """
+    lines = F.transform("line_items", lambda line: line.dropFields("line_number")).alias("lines")
+    versions = documents.select("pick_ticket_number", *VERSION_ORDER, "order_number", lines)
     current = last_by(versions, ["pick_ticket_number"], VERSION_ORDER).where(has_header())
-    order = ["order_number", "order_id"]
-    current = lookup(current, order_per_number(orders), "order_number")
-    current = measured(current.select(*order, "line_items"))
-    ticketed = current.select(*order, F.inline("line_items")).select(*order, "sku", "units")
-    ordered = lookup(simple_items(items), current.select(*order).distinct(), "order_id", "inner")
-    ordered = ordered.dropna(subset=["sku"]).select(*order, "sku", "qty_ordered")
+    current = measured(current.select("order_number", "lines"))
+    ticketed = current.select("order_number", F.inline("lines"))
+    numbers = current.select(F.col("order_number").alias("increment_id")).distinct()
+    named = lookup(orders.select("increment_id", "entity_id"), numbers, "increment_id", "left_semi")
+    # Stored in between, so that no task holds the join's rows and the groups at once.
+    known = measured(order_per_number(measured(named)))
+    # The shop keeps orders from before the feed began, whose items needn't be shuffled.
+    in_reach = simple_items(items).where(Span.of(known, "order_id").holds("order_id"))
+    ordered = lookup(in_reach, known, "order_id", "inner")
+    ordered = ordered.dropna(subset=["sku"]).select("order_number", "sku", "qty_ordered")
     finding = (
         F.when(F.col("order_id").isNull(), "UNKNOWN_ORDER")
         .when(F.col("ticket_units") < F.col("ordered_units"), "SHORT")
         .otherwise("EXCESS")
     )
-    return (
+    differences = (
         ticketed.unionByName(ordered, allowMissingColumns=True)
-        .groupBy(*order, "sku")
+        .groupBy("order_number", "sku")
         .agg(
             or_zero(F.sum(whole("qty_ordered"))).alias("ordered_units"),
             or_zero(F.sum("units")).alias("ticket_units"),
         )
         .where(F.col("ticket_units") != F.col("ordered_units"))
-        .withColumn("finding", finding)
-        .drop("order_id")
     )
+    judged = lookup(differences, known, "order_number").withColumn("finding", finding)
+    return judged.drop("order_id")
 
 
 def address_differences(documents: DataFrame, orders: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from shelfwright.sources.schemas import EXPORT_FILES
 from shelfwright.sources.shop import Shop
 from shelfwright.sources.stored import StoredTable
 from tests.support.frames import frame
-from tests.support.rows import EARLIER, NOW
+from tests.support.rows import EARLIER, NOW, export_file, header_record, order
 
 
 @pytest.fixture
@@ -148,3 +148,16 @@ def test_order_lines_are_shuffled_without_product_texts_or_header_fields(
     for columns in shuffles_of(all_jobs()["order_line_items"](without_broadcasts, sample_dir)):
         assert not {"order_id", "description"} <= columns
         assert not {"state", "status"} & columns
+
+
+def test_tickets_are_compared_only_with_the_items_in_the_span_of_their_orders(
+    without_broadcasts, add_rows, plan_of, shuffles_of
+):
+    # The ticket file is made up for the test.
+    headers = [header_record(f"T{number}", f"{number:09d}") for number in (3, 5)]
+    data_dir = add_rows(map(order, range(9)), export_file("PT_WSI_1", "\n".join(headers)))
+    differences = all_jobs()["pick_ticket_order_reconciliation"](without_broadcasts, data_dir)
+    pushed_down = " ".join(re.findall("PushedFilters: .*", plan_of(differences)))
+    assert "GreaterThanOrEqual(order_id,3), LessThanOrEqual(order_id,5)" in pushed_down
+    for columns in shuffles_of(differences):
+        assert not {"order_number", "order_id", "sku"} <= columns
